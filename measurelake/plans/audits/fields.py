@@ -7,37 +7,33 @@ from measurelake.functions.values import is_finite
 from measurelake.model import RAW_FIELDS, TEXT
 from measurelake.sources.tables import load, load_messages
 
-# A JSON string, closed or cut off. Possessive repeats keep the match linear on very long payloads.
-_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_STRING_MARK = "s"
-
 # JSON types by the first character of a value, once strings are marked. All else is a number.
-_TYPES = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+_TYPES = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
 def payload_fields(messages: DataFrame) -> DataFrame:
     """The top-level fields of the payloads by JSON type, with when each was first and last seen."""
-    # Reading values as text would make "1" and 1 look alike, so every string is marked beforehand.
-    marked = F.regexp_replace(F.col("payload").cast("string"), _JSON_STRING, f'"{_STRING_MARK}$1')
-    entries = F.map_entries(F.from_json(marked, "map<string, string>"))
-    shape = F.transform(
-        entries,
-        lambda entry: F.struct(entry["key"].alias("name"), _json_type(entry["value"]).alias("type")),
-    )
+    fields = F.from_json(_mark_strings(F.col("payload").cast("string")), "map<string, string>")
     # Producers use few shapes, so counting those first leaves little to explode.
-    shapes = messages.select(shape.alias("shape"), "broker_ts").groupBy("shape")
-    shapes = shapes.agg(F.count("*").alias("n"), *_span("broker_ts", "broker_ts"))
-    fields = shapes.select("*", F.posexplode("shape").alias("position", "field"))
-    later_names = F.slice("shape.name", F.col("position") + 2, F.size("shape"))
-    name = F.substr(F.col("field.name"), F.lit(len(_STRING_MARK) + 1))
+    shapes = (
+        messages.select(F.explode(F.array(fields)).alias("fields"), "broker_ts")
+        .groupBy(
+            F.map_keys("fields").alias("names"),
+            F.transform(F.map_values("fields"), _json_type).alias("types"),
+        )
+        .agg(F.count("*").alias("messages"), *_span("broker_ts", "broker_ts"))
+    )
+    position, name = F.col("position"), F.substr("marked_name", F.lit(2))
+    comes_again = F.array_contains(F.slice("names", position + 2, F.size("names")), F.col("marked_name"))
     return (
-        fields.where(~F.array_contains(later_names, F.col("field.name")))
+        shapes.select("*", F.posexplode("names").alias("position", "marked_name"))
+        .where(~comes_again)
         .groupBy(
             name.alias("field_name"),
-            F.col("field.type").alias("json_type"),
+            F.get("types", position).alias("json_type"),
             name.isin(*RAW_FIELDS).alias("declared"),
         )
-        .agg(F.sum("n").alias("messages"), *_span("first_seen", "last_seen"))
+        .agg(F.sum("messages").alias("messages"), *_span("first_seen", "last_seen"))
     )
 
 
@@ -87,6 +83,17 @@ def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_profile(load(spark, data_dir, "raw_measurements"))
 
 
+def _mark_strings(json_text: Column) -> Column:
+    """Start every JSON string with a space, so that "1" and 1 still differ when read as text.
+
+    With escaped backslashes and quotes respelled, each quote left opens or closes a string, and
+    after a closing one a space means nothing.
+    """
+    for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '" ')):
+        json_text = F.replace(json_text, F.lit(old), F.lit(new))
+    return json_text
+
+
 def _json_type(value: Column) -> Column:
     kind = F.when(value.isNull(), "null")
     for first_character, name in _TYPES.items():

@@ -57,8 +57,6 @@ def expired_folders(spark: SparkSession, path: str, cutoff: date | str) -> list[
 
 def purge(spark: SparkSession, path: str, cutoff: date | str, remove: Callable[[str], None]) -> int:
     """Hand each expired day's folder to the owner's ``remove``, and return how many there were."""
-    if files.exists(spark, f"{path}/_spark_metadata"):
-        raise ValueError(f"{path} belongs to a stream, whose file log would name deleted files")
     expired = expired_folders(spark, path, cutoff)
     for folder in expired:
         remove(folder)

@@ -26,7 +26,7 @@ def append_bronze(
     readings: DataFrame, path: str, partition_by: Sequence[str] = BRONZE_PARTITIONS
 ) -> None:
     """Append a batch of clean readings in files of a good size."""
-    if files.exists(readings.sparkSession, f"{path}/_spark_metadata"):
+    if _belongs_to_stream(readings.sparkSession, path):
         raise ValueError(
             f"{path} belongs to a stream, and Spark would hide rows that are not in its file log; "
             "append to another folder and pass both to read_bronze"
@@ -40,5 +40,14 @@ def read_bronze(spark: SparkSession, *paths: str) -> DataFrame:
 
     Empty text in a partition column comes back as null.
     """
-    reader = spark.read.schema(schema_of(**CLEAN_FIELDS))
-    return reduce(DataFrame.union, (reader.parquet(path).select(*CLEAN_FIELDS) for path in paths))
+
+    def read(path: str) -> DataFrame:
+        # A stream's file log goes on naming the files of days that have been purged.
+        reader = spark.read.option("ignoreMissingFiles", _belongs_to_stream(spark, path))
+        return reader.schema(schema_of(**CLEAN_FIELDS)).parquet(path).select(*CLEAN_FIELDS)
+
+    return reduce(DataFrame.union, map(read, paths))
+
+
+def _belongs_to_stream(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, f"{path}/_spark_metadata")

@@ -1,27 +1,29 @@
 """A Parquet table with one row for each key."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from measurelake.operators import merge
-from measurelake.operators.sizing import clustered_by
+from measurelake.operators.merge import join_on_key, upsert
+from measurelake.operators.sizing import broadcast_if_small, clustered_by
 from measurelake.storage import files
 from measurelake.storage.commits import Commits, read_folders
+from measurelake.storage.workspace import checkpointed
 
-_PART = "part"
+MAX_FOLDERS_PER_PARTITION = 32
 
-Merge = Callable[[DataFrame, DataFrame, int], DataFrame]
+_PART = "part"
+_ADDED = ".added"
 
 
 class KeyedTable:
-    """A table for one writer, in which a change rewrites only the partitions it touches.
+    """A table for one writer, in which an upsert takes effect whole or not at all.
 
-    ``partition`` must be computed from key columns, so that a key never moves. The rewritten
-    partitions go to a new folder, and the newest complete copy of each partition is the current one.
-    So a change takes effect whole or not at all, and no stored file is ever overwritten.
+    ``partition`` must be computed from key columns, so that a key never moves. Each upsert writes
+    one new folder. It holds a whole new copy of each partition in which a stored key is replaced,
+    and only the added rows of the other partitions it touches. No stored file is overwritten.
     """
 
     def __init__(
@@ -37,57 +39,68 @@ class KeyedTable:
         self._key = list(key)
         self._partition = F.lit("all") if partition is None else partition.cast("string")
         self._commits = Commits(spark, path, schema)
-        self._copies: dict[str, list[str]] = {}
+        self._current: dict[str, list[str]] = {}
+        self._superseded: list[str] = []
         for _, folder in sorted(self._commits.folders.items()):
             self._take_note_of(folder)
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        wanted = self._copies.keys() if partitions is None else set(map(str, partitions))
-        current = (copies[-1] for name, copies in self._copies.items() if name in wanted)
-        return read_folders(self._spark, current, self._schema)
+        names = self._current if partitions is None else sorted(set(map(str, partitions)))
+        folders = (folder for name in names for folder in self._current.get(name, ()))
+        return read_folders(self._spark, folders, self._schema)
 
     def create(self, rows: DataFrame) -> None:
         """Fill a new table with rows whose keys are unique."""
-        if self._copies:
+        if self._current:
             raise ValueError("the table has rows already")
-        self._write(self._clustered(rows))
+        self._write(self._clustered(rows), rewritten=())
 
     def upsert(self, changes: DataFrame, retained: Sequence[str] = ()) -> int:
-        """Insert or replace rows, at most one for each key, and return their number."""
-
-        def replace(stored: DataFrame, changed: DataFrame, count: int) -> DataFrame:
-            return merge.upsert(stored, changed, self._key, retained, count)
+        """Insert or replace rows, at most one for each key, and return their number.
 
-        return self.merge(changes, replace)
-
-    def merge(self, changes: DataFrame, combine: Merge) -> int:
-        """Replace the touched partitions by ``combine(their rows, changes, number of changes)``.
-
-        Returns the number of changes. Without any, nothing is written.
+        The ``retained`` columns keep their stored values. Without rows nothing is written.
         """
-        changes.persist()
-        try:
-            touched = dict(changes.groupBy(self._partition).count().collect())
-            count = sum(touched.values())
-            if count:
-                self._write(combine(self.read(touched), self._clustered(changes), count))
-            return count
-        finally:
-            changes.unpersist()
+        changes = checkpointed(changes)
+        touched = dict(changes.groupBy(self._partition).count().collect())
+        count = sum(touched.values())
+        if count:
+            rewritten = self._to_rewrite(touched, changes.select(*self._key), count)
+            stored = self.read(rewritten)
+            rows = self._clustered(changes.drop(*retained))
+            if rewritten:
+                rows = upsert(stored, rows, self._key, retained, count)
+            else:
+                rows = stored.unionByName(rows, allowMissingColumns=True)
+            self._write(rows, rewritten)
+        return count
 
     def superseded_folders(self) -> list[str]:
         """Old copies of partitions, which the table's owner can delete once nobody reads them."""
-        return [folder for copies in self._copies.values() for folder in copies[:-1]]
+        return list(self._superseded)
+
+    def _to_rewrite(self, touched: Iterable[str], keys: DataFrame, count: int) -> set[str]:
+        """The touched partitions that lie in too many folders or hold one of the keys."""
+        stored = {name for name in touched if name in self._current}
+        scattered = {name for name in stored if len(self._current[name]) >= MAX_FOLDERS_PER_PARTITION}
+        if stored == scattered:
+            return scattered
+        keys = broadcast_if_small(keys, count)
+        replaced = join_on_key(self.read(stored - scattered), keys, self._key, "left_semi")
+        return scattered | {name for (name,) in replaced.select(self._partition).distinct().collect()}
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return clustered_by(rows.withColumn(_PART, self._partition), _PART).drop(_PART)
 
-    def _write(self, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, rewritten: Collection[str]) -> None:
+        suffix = F.when(self._partition.isin(*rewritten), "").otherwise(_ADDED)
+        labelled = rows.withColumn(_PART, F.concat(self._partition, suffix))
         number = max(self._commits.folders, default=-1) + 1
-        partitioned = rows.withColumn(_PART, self._partition)
-        self._take_note_of(self._commits.write(number, partitioned, [_PART]))
-
-    def _take_note_of(self, folder: str) -> None:
-        for name in files.names_in(self._spark, folder, f"{_PART}="):
-            self._copies.setdefault(name.removeprefix(f"{_PART}="), []).append(f"{folder}/{name}")
+        self._take_note_of(self._commits.write(number, labelled, [_PART]))
+
+    def _take_note_of(self, commit: str) -> None:
+        for name in files.names_in(self._spark, commit, f"{_PART}="):
+            partition = name.removeprefix(f"{_PART}=").removesuffix(_ADDED)
+            if not name.endswith(_ADDED):
+                self._superseded += self._current.pop(partition, [])
+            self._current.setdefault(partition, []).append(f"{commit}/{name}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from measurelake.functions.times import utc_day
 from measurelake.operators.ordered import SLICE, with_earlier_sum, with_slices
-from measurelake.sources.folder_topic import SegmentFolder
+from measurelake.sources.folder_topic import Position, SegmentFolder
 from measurelake.storage import files
 from measurelake.storage.workspace import Workspace
 
@@ -32,9 +32,10 @@ class Replay:
         names = files.names_in(self._spark, self._staging, "cut=")
         self._waiting = deque(sorted(names, key=lambda name: int(name.removeprefix("cut="))))
         self._segment_bytes = files.size_in_bytes(self._spark, self._staging) / max(len(names), 1)
-        self._next_number = 0
+        self._next = Position()
         schema = staged.drop("cut").schema
-        self.folder = SegmentFolder(self._spark, self._workspace.path("topic"), schema).create()
+        self.folder = SegmentFolder(self._spark, self._workspace.path("topic"), schema)
+        self.folder.begin(self._next.generation)
 
     @classmethod
     def by_delivery(cls, messages: DataFrame) -> "Replay":
@@ -68,13 +69,13 @@ class Replay:
         return len(self._waiting)
 
     def stream(self) -> DataFrame:
-        return self.folder.stream().drop("segment")
+        return self.folder.stream()
 
     def deliver(self) -> None:
         """Hand over the next segment, if there is one."""
         if self._waiting:
-            self.folder.adopt(f"{self._staging}/{self._waiting.popleft()}", self._next_number)
-            self._next_number += 1
+            self.folder.adopt(f"{self._staging}/{self._waiting[0]}", self._next)
+            self.pass_over()
 
     def arrivals(self, at_most: int | None = None) -> Iterator[None]:
         """Hand over the waiting segments, pausing after each."""
@@ -82,17 +83,17 @@ class Replay:
             self.deliver()
             yield
 
-    def let_expire(self) -> None:
-        """Pass over the next segment, as if retention had removed it unread."""
+    def pass_over(self) -> None:
+        """Move on without the next segment, as if retention had removed it unread."""
         if self._waiting:
             self._waiting.popleft()
-            self._next_number += 1
+            self._next = Position(self._next.generation, self._next.segment + 1)
 
     def recreate_topic(self) -> None:
         """Delete the topic and go on in a new one at the same place."""
         self._workspace.remove(self.folder.path)
-        self.folder.create()
-        self._next_number = 0
+        self._next = Position(self._next.generation + 1)
+        self.folder.begin(self._next.generation)
 
     def __enter__(self) -> "Replay":
         return self

@@ -38,11 +38,11 @@ def start_latest_readings(messages: DataFrame, table: KeyedTable, checkpoint: st
     """
     recency = F.struct("observed_at", "msg_offset")
 
-    def newer(stored: DataFrame, arrived: DataFrame, _: int) -> DataFrame:
-        return last_per_key(stored.unionByName(arrived), recency, SERIES)
-
     def update(batch: DataFrame, _: int) -> None:
-        table.merge(last_per_key(batch, recency, SERIES), newer)
+        stored = table.read().select(*SERIES, recency.alias("stored"))
+        arrived = last_per_key(batch, recency, SERIES).join(stored, SERIES, "left")
+        is_newer = F.col("stored").isNull() | (recency > F.col("stored"))
+        table.upsert(arrived.where(is_newer).drop("stored"))
 
     readings = clean_messages(messages).where(is_credible()).select(*_SCHEMA.names)
     return start_for_each_batch(readings, update, checkpoint)

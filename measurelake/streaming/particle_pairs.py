@@ -11,7 +11,7 @@ from measurelake.operators.cleaning import clean_messages
 from measurelake.sources.replay import Replay
 from measurelake.sources.tables import load_messages
 from measurelake.storage.commits import Commits
-from measurelake.storage.workspace import Workspace
+from measurelake.storage.workspace import Workspace, checkpointed
 from measurelake.streaming.control import run_through, start_for_each_batch
 
 _WAITING_SCHEMA = schema_of(
@@ -53,22 +53,17 @@ class ParticlePairs:
         return self._pairs.read_all()
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            carried = self.waiting.read_last_before(batch_id).withColumn("new", F.lit(False))
-            rows = carried.unionByName(batch.withColumn("new", F.lit(True)))
-
-            pairs = _side(rows, "pm25").join(_side(rows, "pm10"), ["station_id", "observed_at"])
-            apart = F.abs(F.unix_micros("pm25_arrival") - F.unix_micros("pm10_arrival"))
-            in_time = apart <= self._wait_minutes * MICROS_PER_MINUTE
-            pairs = pairs.where(in_time & (F.col("pm25_new") | F.col("pm10_new")))
-            implausible = F.col("pm25") > F.col("pm10")
-            self._pairs.write(batch_id, pairs.withColumn("implausible", implausible))
-
-            horizon = rows.agg(plus_minutes(F.max("broker_ts"), -self._wait_minutes)).scalar()
-            self.waiting.write(batch_id, rows.where(F.col("broker_ts") >= horizon))
-        finally:
-            batch.unpersist()
+        carried = self.waiting.read_last_before(batch_id).withColumn("new", F.lit(False))
+        rows = checkpointed(carried.unionByName(batch.withColumn("new", F.lit(True))))
+
+        pairs = _side(rows, "pm25").join(_side(rows, "pm10"), ["station_id", "observed_at"])
+        apart = F.abs(F.unix_micros("pm25_arrival") - F.unix_micros("pm10_arrival"))
+        in_time = apart <= self._wait_minutes * MICROS_PER_MINUTE
+        pairs = pairs.where(in_time & (F.col("pm25_new") | F.col("pm10_new")))
+        self._pairs.write(batch_id, pairs.withColumn("implausible", F.col("pm25") > F.col("pm10")))
+
+        horizon = rows.agg(plus_minutes(F.max("broker_ts"), -self._wait_minutes)).scalar()
+        self.waiting.write(batch_id, rows.where(F.col("broker_ts") >= horizon))
 
 
 def stream_particle_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def live_ingest_after_data_loss(spark: SparkSession, data_dir: str) -> DataFrame
     with Replay.by_delivery(load_messages(spark, data_dir)) as replay:
         settings = replay_settings(spark, replay)
         batches |= _run_and_report(spark, settings, replay, deliveries=1)
-        replay.let_expire()
+        replay.pass_over()
         batches |= _run_and_report(spark, settings, replay, deliveries=replay.waiting)
     _, curated = _sinks(spark, settings)
     in_curated = _by_delivery(curated).agg(F.count("*").alias("curated_rows"))
