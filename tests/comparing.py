@@ -3,9 +3,30 @@
 import math
 from collections import Counter
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from measurelake.plain_sql import plain_sql
+from measurelake.sources.tables import SCHEMAS
+
+
+def run_sql(statement: str, data_dir: str, **results: pa.Table) -> pa.Table:
+    """DuckDB's answer over the tables in a folder and any further named ones."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for table in SCHEMAS:
+            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for name, rows in results.items():
+            connection.register(name, rows)
+        return connection.sql(statement).to_arrow_table()
+
+
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+    """The result agrees with the statement of that name in all columns that the statement has."""
+    expected = run_sql(plain_sql(name), data_dir)
+    assert_same_rows(result.toArrow().select(expected.schema.names), expected)
+
 
 def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Same columns, types and rows in any order; doubles may differ by rounding noise."""
