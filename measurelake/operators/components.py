@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         merges.append(workspace.store(f"merges-{step}", _merge_targets(links, step)))
         contracted = _relabel(_relabel(links, "a", merges[-1]), "b", merges[-1])
         links = workspace.store(f"links-{step + 1}", _without_repeats(contracted))
-        workspace.remove(workspace.path(f"links-{step}"))
+        workspace.remove(f"links-{step}")
 
     labels = merges.pop() if merges else links.toDF("node", "component")
     for earlier in reversed(merges):

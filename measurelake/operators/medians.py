@@ -24,9 +24,8 @@ class GroupMedians:
         self._group = list(group)
         sizes = rows.groupBy(*group).count()
         crowded = checkpointed(sizes.where(F.col("count") > max_rows).select(*group))
-        crowded_count = crowded.count()
-        self.any_crowded = crowded_count > 0
-        self._crowded = broadcast_if_small(crowded, crowded_count)
+        self.any_crowded = not crowded.isEmpty()
+        self._crowded = broadcast_if_small(crowded) if self.any_crowded else crowded
 
     def attach(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add the group's ``row_count`` and the median of each value, under the value's name.

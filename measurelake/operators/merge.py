@@ -5,14 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from measurelake.operators.sizing import broadcast_if_small
+from measurelake.operators.sizing import is_small
 
 
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join on columns in which null matches null. The key columns are those of the left side."""
+    """Join on columns in which null matches null. Each key column comes out once."""
     other = {name: f"other_{name}" for name in key}
-    same_key = [F.col(name).eqNullSafe(F.col(other[name])) for name in key]
-    return left.join(right.withColumnsRenamed(other), same_key, how).drop(*other.values())
+    same_key = F.expr(" AND ".join(f"`{name}` <=> `{other[name]}`" for name in key))
+    joined = left.join(right.withColumnsRenamed(other), same_key, how)
+    if how == "full":
+        joined = joined.withColumns({name: F.coalesce(name, other[name]) for name in key})
+    return joined.drop(*other.values())
 
 
 def upsert(
@@ -20,20 +23,38 @@ def upsert(
     changes: DataFrame,
     key: Sequence[str],
     retained: Sequence[str] = (),
-    change_count: int | None = None,
+    few_changes: bool | None = None,
 ) -> DataFrame:
     """``stored`` with ``changes`` applied, which must hold each key once.
 
     A change replaces the stored row whole, nulls included, except for the ``retained`` columns,
-    which keep their stored values and are null for new keys. If the changes are few, the stored
-    rows are filtered where they lie and never shuffled.
+    such as a numeric id, which keep their stored values and are null for new keys.
+
+    If the changed keys are few enough to broadcast, the stored rows are filtered where they lie and
+    never shuffled; otherwise each side is shuffled once. The keys are measured here unless the
+    caller has done so and passes the outcome as ``few_changes``.
     """
-    if change_count is None:
-        change_count = changes.count()
-    changed_keys = broadcast_if_small(changes.select(*key), change_count)
+    changes = changes.select(*(name for name in stored.columns if name not in retained))
+    if few_changes is None:
+        few_changes = is_small(changes.select(*key))
+    if few_changes:
+        return _upsert_in_place(stored, changes, key, retained)
+    return _upsert_by_shuffle(stored, changes, key)
+
+
+def _upsert_in_place(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], retained: Sequence[str]
+) -> DataFrame:
+    changed_keys = F.broadcast(changes.select(*key))
     if retained:
+        # There is at most one of these for each changed key.
         replaced = join_on_key(stored.select(*key, *retained), changed_keys, key, "left_semi")
-        replaced = broadcast_if_small(replaced, change_count)
-        changes = join_on_key(changes.drop(*retained), replaced, key, "left")
-    unchanged = join_on_key(stored, changed_keys, key, "left_anti")
-    return unchanged.unionByName(changes.select(*stored.columns))
+        changes = join_on_key(changes, F.broadcast(replaced), key, "left")
+    return join_on_key(stored, changed_keys, key, "left_anti").unionByName(changes)
+
+
+def _upsert_by_shuffle(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    overwritten = [name for name in changes.columns if name not in key]
+    packed = changes.select(*key, F.struct(*overwritten).alias("change"))
+    current = {name: F.nvl2("change", f"change.{name}", name) for name in overwritten}
+    return join_on_key(stored, packed, key, "full").withColumns(current).drop("change")

@@ -1,44 +1,73 @@
 """Choices that depend on how large a DataFrame is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from measurelake.storage.workspace import checkpointed
 
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+_BYTES_PER_FIELD = 8
 
-def broadcast_if_small(table: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Mark a narrow join side for broadcast if counting shows it to be small.
+
+def total_bytes(table: DataFrame) -> Column:
+    """An aggregate for the uncompressed size of a table, in which long texts count in full."""
+    widths = (_width(f"`{field.name}`", field.dataType) for field in table.schema)
+    return F.expr(f"zeroifnull(sum({' + '.join(widths)}))")
+
+
+def is_small(table: DataFrame) -> bool:
+    """Measure a table, and tell whether every executor can hold a copy."""
+    return table.agg(total_bytes(table)).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a join side for broadcast if measuring shows it to be small.
 
     A larger one is shuffled, and adaptive execution splits the partitions of hot keys.
     """
-    if row_count is None:
-        row_count = table.count()
-    return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def lookup_table(computed: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join with rows whose keys may be hot.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
-    an aggregate on the join keys doesn't. Its checkpoint does, and can be counted cheaply.
+    an aggregate on the join keys doesn't. Its checkpoint does, and can be measured cheaply.
     """
     return broadcast_if_small(checkpointed(computed))
 
 
-def use_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores. Larger scans aren't shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() * 2 > cores:
-        return rows
-    return rows.repartition(cores, unique_column)
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """True if a scan has splits for at most half of the cores."""
+    return scan.rdd.getNumPartitions() * 2 <= scan.sparkSession.sparkContext.defaultParallelism
+
 
+def over_all_cores(rows: DataFrame, by: Column | str) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, by)
 
-def clustered_by(rows: DataFrame, *columns: str) -> DataFrame:
+
+def use_all_cores(scan: DataFrame, by: Column | str) -> DataFrame:
+    """Spread a scan that would leave cores idle. Larger scans aren't shuffled."""
+    return over_all_cores(scan, by) if leaves_cores_idle(scan) else scan
+
+
+def clustered_by(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Bring the rows of each output partition together, in as many tasks as its size needs.
 
-    Without adaptive execution a large partition would end in one task, so the rows stay as they are.
+    Without adaptive execution a large partition would end in one task, so the rows stay put.
     """
     adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
     return rows.hint("rebalance", *columns) if adaptive else rows
+
+
+def _width(value: str, kind: DataType) -> str:
+    """SQL for the bytes that one value takes."""
+    if isinstance(kind, StructType):
+        return " + ".join(_width(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, ArrayType | MapType):
+        return _width(f"to_json({value})", StringType())
+    if isinstance(kind, StringType | BinaryType):
+        return f"{_BYTES_PER_FIELD}L + zeroifnull(octet_length({value}))"
+    return f"{_BYTES_PER_FIELD}L"

@@ -10,10 +10,11 @@ from measurelake.functions.values import is_finite
 from measurelake.model import CURATED_FIELDS
 from measurelake.operators.cleaning import clean, clean_messages
 from measurelake.operators.dedup import first_per_key, last_per_key
-from measurelake.settings import BRONZE_PARTITIONS, Settings, SettingsError
+from measurelake.settings import BRONZE_PARTITIONS, Bronze, Curated, Settings
 from measurelake.sinks.bronze import append_bronze, read_bronze
 from measurelake.sinks.curated import CuratedSink, CuratedTable, open_curated
-from measurelake.sources.tables import load, load_messages
+from measurelake.sources.table_topic import stored_messages
+from measurelake.sources.tables import load
 from measurelake.sources.topics import open_topic
 from measurelake.storage.workspace import Workspace, checkpointed
 
@@ -35,21 +36,17 @@ def load_batch(
 def backfill(spark: SparkSession, settings: Settings) -> int:
     """Load the topic from ``source.start_at`` to its present end, and count the keys written."""
     settings.check(streaming=False)
-    if settings.source.start_at == "latest":
-        raise SettingsError("a backfill needs source.start_at to be 'earliest' or an offset")
-    readings = clean_messages(open_topic(spark, settings.source).read())
+    readings = clean_messages(open_topic(spark, settings.source).read().drop("msg_key"))
     bronze, curated = settings.bronze, open_curated(spark, settings.curated)
     return load_batch(readings, "msg_offset", bronze.path, curated, bronze.partition_by)
 
 
-def topic_backfill(spark: SparkSession, data_dir: str, from_offset: int | None = None) -> DataFrame:
-    """Load the stored messages over a copy of curated in one run, and return that table."""
-    messages = load_messages(spark, data_dir).drop("msg_key")
-    if from_offset is not None:
-        messages = messages.where(F.col("msg_offset") >= from_offset)
+def topic_backfill(spark: SparkSession, data_dir: str, start_at: str = "earliest") -> DataFrame:
+    """Load the stored messages from an offset on over a copy of curated, and return that table."""
     path = Workspace(spark, "backfill").path
     curated = CuratedTable.import_from(load(spark, data_dir, "curated_readings"), path("curated"))
-    load_batch(clean_messages(messages), "msg_offset", path("bronze"), curated)
+    source = stored_messages(data_dir, start_at)
+    backfill(spark, Settings(source, Bronze(path("bronze")), Curated(path("curated"))))
     return curated.read_with_origin()
 
 
@@ -79,8 +76,8 @@ def history_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the waiting updates into a copy of curated, each key's last one winning, and return it."""
+    """Merge the waiting updates into a copy of curated and return it; a key's last update wins."""
     path = Workspace(spark, "upsert").path("curated")
-    curated = CuratedTable.import_from(load(spark, data_dir, "curated_readings"), path)
-    curated.upsert(last_per_key(load(spark, data_dir, "curated_updates"), "update_id"))
+    changes = last_per_key(load(spark, data_dir, "curated_updates"), "update_id")
+    curated = CuratedTable.import_from(load(spark, data_dir, "curated_readings"), path, changes)
     return curated.read().select("id", *CURATED_FIELDS)

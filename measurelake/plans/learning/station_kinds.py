@@ -9,7 +9,6 @@ from measurelake.functions.times import HOURS_PER_DAY, hour_number
 from measurelake.functions.values import is_comparable, is_finite
 from measurelake.operators.medians import MAX_GROUP_ROWS, GroupMedians
 from measurelake.operators.resampling import daily_means
-from measurelake.operators.sizing import broadcast_if_small
 from measurelake.sources.tables import load
 from measurelake.storage.workspace import Workspace, checkpointed
 
@@ -71,7 +70,8 @@ def profile_clusters(readings: DataFrame, clusters: int = 4, seed: int = 1) -> D
     centres = assigned.groupBy("cluster_no").agg(centre.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(broadcast_if_small(centres, clusters), "cluster_no").select(
+    # There is one centre for each cluster, however many stations there are.
+    return assigned.join(F.broadcast(centres), "cluster_no").select(
         "station_id", "readings", "cluster_no", distance.alias("distance")
     )
 

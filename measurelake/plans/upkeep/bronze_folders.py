@@ -1,6 +1,6 @@
 """Compacting, expiring and slicing the bronze history."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,9 @@ class CompactionError(RuntimeError):
     """The compacted folder doesn't hold the rows of the original."""
 
 
-def compact(spark: SparkSession, source: str, target: str) -> DataFrame:
+def compact(
+    spark: SparkSession, source: str, target: str, partition_by: Sequence[str] = BRONZE_PARTITIONS
+) -> DataFrame:
     """Rewrite a bronze folder into a new one with few, large files.
 
     The source is only read, so an interrupted run loses nothing. If this returns, every partition has
@@ -33,11 +35,13 @@ def compact(spark: SparkSession, source: str, target: str) -> DataFrame:
     if files.exists(spark, target):
         raise FileExistsError(target)
     original = read_bronze(spark, source)
-    append_bronze(original, target)
-    sides = _stock(original, before=True).union(_stock(read_bronze(spark, target), before=False))
+    append_bronze(original, target, partition_by)
+    sides = _stock(original, partition_by, before=True).union(
+        _stock(read_bronze(spark, target), partition_by, before=False)
+    )
     before, sign = F.col("before"), F.when(F.col("before"), 1).otherwise(-1)
     balance = checkpointed(
-        sides.groupBy(*BRONZE_PARTITIONS).agg(
+        sides.groupBy(*partition_by).agg(
             F.count_if(before).alias("files_before"),
             F.count_if(~before).alias("files_after"),
             *(F.sum(sign * F.col(name)).alias(name) for name in ("rows", "checksum")),
@@ -48,18 +52,18 @@ def compact(spark: SparkSession, source: str, target: str) -> DataFrame:
     return balance.drop("rows", "checksum")
 
 
-def expired_folders(spark: SparkSession, path: str, cutoff: date | str) -> list[str]:
-    """The folders of the days before the cut-off, found without reading any data."""
+def expired_days(spark: SparkSession, path: str, cutoff: date | str) -> list[str]:
+    """The names of the day folders before the cut-off, found without reading any data."""
     first_kept = date.fromisoformat(str(cutoff))
     days = {name: _day_of(name) for name in files.names_in(spark, path, _DAY_PREFIX)}
-    return [f"{path}/{name}" for name, day in days.items() if day and day < first_kept]
+    return [name for name, day in days.items() if day and day < first_kept]
 
 
-def purge(spark: SparkSession, path: str, cutoff: date | str, remove: Callable[[str], None]) -> int:
-    """Hand each expired day's folder to the owner's ``remove``, and return how many there were."""
-    expired = expired_folders(spark, path, cutoff)
-    for folder in expired:
-        remove(folder)
+def purge(workspace: Workspace, history: str, cutoff: date | str) -> int:
+    """Delete the expired days of a history in a workspace, and return how many there were."""
+    expired = expired_days(workspace.spark, workspace.path(history), cutoff)
+    for day in expired:
+        workspace.remove(f"{history}/{day}")
     return len(expired)
 
 
@@ -69,11 +73,11 @@ def in_slice(first_day: date | str, last_day: date | str, countries: Sequence[st
     return F.col("event_date").between(first, last) & F.col("country").isin(*countries)
 
 
-def compaction_report(workspace: Workspace, source: str) -> DataFrame:
-    """Compact a folder of a workspace, give up the old files, and describe each partition."""
+def compaction_report(workspace: Workspace, history: str) -> DataFrame:
+    """Compact a history in a workspace, give up the old files, and describe each partition."""
     spark, target = workspace.spark, workspace.path("compacted")
-    file_counts = compact(spark, source, target)
-    workspace.remove(source)
+    file_counts = compact(spark, workspace.path(history), target)
+    workspace.remove(history)
     content = (
         read_bronze(spark, target)
         .groupBy(*BRONZE_PARTITIONS)
@@ -94,7 +98,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         writers, hour_number("ingested_at"), *KEY
     )
     commits.write.partitionBy(*BRONZE_PARTITIONS).parquet(workspace.path("bronze"))
-    return compaction_report(workspace, workspace.path("bronze"))
+    return compaction_report(workspace, "bronze")
 
 
 def bronze_retention_purge(
@@ -109,7 +113,7 @@ def bronze_retention_purge(
         return read_bronze(spark, path).groupBy(*BRONZE_PARTITIONS).agg(F.count("*").alias(name))
 
     before = checkpointed(row_counts("rows_before"))
-    purge(spark, path, cutoff, workspace.remove)
+    purge(workspace, "bronze", cutoff)
     both = join_on_key(before, row_counts("rows_after"), BRONZE_PARTITIONS, "left")
     return both.fillna(0, ["rows_after"])
 
@@ -127,9 +131,9 @@ def bronze_slice_read(
     return read_bronze(spark, path).where(in_slice(first_day, last_day, countries))
 
 
-def _stock(bronze: DataFrame, before: bool) -> DataFrame:
+def _stock(bronze: DataFrame, partition_by: Sequence[str], before: bool) -> DataFrame:
     """The row count and an order-independent checksum of each file."""
-    per_file = bronze.select("*", "_metadata.file_path").groupBy(*BRONZE_PARTITIONS, "file_path")
+    per_file = bronze.select("*", "_metadata.file_path").groupBy(*partition_by, "file_path")
     checksum = F.sum(F.hash(*CLEAN_FIELDS)).cast("decimal(38, 0)")
     return per_file.agg(
         F.lit(before).alias("before"), F.count("*").alias("rows"), checksum.alias("checksum")

@@ -41,9 +41,10 @@ def reconcile(bronze: DataFrame, curated: DataFrame) -> DataFrame:
 
 def repair(table: CuratedTable, bronze: DataFrame) -> int:
     """Insert the first arrival of each key that the table lacks, and return how many there were."""
-    days = [day for (day,) in bronze.select(utc_day("observed_at").cast("string")).distinct().collect()]
+    days = bronze.select(utc_day("observed_at").cast("string")).distinct().collect()
+    stored = table.read(day for (day,) in days)
     firsts = first_per_key(bronze.select(*CURATED_FIELDS), _arrival())
-    return table.upsert(firsts.join(table.read(days), KEY, "left_anti"))
+    return table.upsert(firsts.join(stored, KEY, "left_anti"))
 
 
 def newest_versions(bronze: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def rebuild(bronze: DataFrame, path: str) -> DataFrame:
     rebuilt = checkpointed(newest_versions(bronze))
     if repeated := rebuilt.groupBy(*KEY).count().where(F.col("count") > 1).first():
         raise ValueError(f"the rebuilt table repeats a key: {repeated}")
-    table = KeyedTable(bronze.sparkSession, path, rebuilt.schema, KEY, utc_day("observed_at"))
+    table = KeyedTable(bronze.sparkSession, path, rebuilt.schema, KEY, "observed_at")
     table.create(rebuilt)
     return table.read()
 

@@ -9,10 +9,10 @@ from measurelake.model import DAY, FLAG, INTEGER, KEY, NUMBER, TEXT, schema_of
 from measurelake.operators.dedup import last_per_key
 from measurelake.operators.merge import upsert
 from measurelake.operators.resampling import SERIES_DAY
-from measurelake.operators.sizing import lookup_table
+from measurelake.operators.sizing import is_small
 from measurelake.sinks.keyed_table import KeyedTable
 from measurelake.sources.tables import load
-from measurelake.storage.workspace import Workspace
+from measurelake.storage.workspace import Workspace, checkpointed
 
 _SCHEMA = schema_of(
     station_id=TEXT,
@@ -29,7 +29,7 @@ class DailySummary:
     """The number of readings and their finite mean and maximum for each series and day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _SCHEMA, SERIES_DAY, F.col("event_date"))
+        self._table = KeyedTable(spark, path, _SCHEMA, SERIES_DAY, "event_date")
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -43,10 +43,14 @@ class DailySummary:
         A corrected maximum can't be derived from the old figures, so these groups are read again.
         It doesn't matter whether ``curated`` has the updates yet.
         """
-        changes = _values_by_day(last_per_key(updates.select(*KEY, "value", "update_id"), "update_id"))
-        touched = lookup_table(_values_by_day(updates).select(*SERIES_DAY).distinct())
-        stored = _values_by_day(curated).join(touched, SERIES_DAY, "left_semi")
-        current = upsert(stored, changes, KEY, change_count=updates.count())
+        last_updates = last_per_key(updates.select(*KEY, "value", "update_id"), "update_id")
+        changes = checkpointed(_values_by_day(last_updates))
+        few = is_small(changes)
+        touched = checkpointed(changes.select(*SERIES_DAY).distinct())
+        stored = _values_by_day(curated).join(
+            F.broadcast(touched) if few else touched, SERIES_DAY, "left_semi"
+        )
+        current = upsert(stored, changes, KEY, few_changes=few)
         return self._table.upsert(_summarize(current, refreshed=True))
 
 

@@ -3,7 +3,8 @@
 import os
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
+from operator import attrgetter
 from string import Template
 
 from measurelake.operators.dedup import DEFAULT_FLOOD_LANES, DEFAULT_WATERMARK_MINUTES
@@ -17,10 +18,14 @@ class SettingsError(ValueError):
 
 @dataclass(frozen=True)
 class Source:
-    """The topic: on ``kafka_servers``, or archived in a ``folder`` of numbered segments."""
+    """The topic: on ``kafka_servers``, archived in a ``folder`` of segments, or a Parquet ``table``.
+
+    ``client`` holds Kafka's own client properties, such as ``security.protocol``.
+    """
 
     kafka_servers: str = ""
     folder: str = ""
+    table: str = ""
     topic: str = "measurements.raw"
     start_at: str = "latest"
     fail_on_data_loss: bool = False
@@ -55,7 +60,22 @@ class Curated:
     checkpoint: str = ""
     watermark_minutes: int = DEFAULT_WATERMARK_MINUTES
     flood_lanes: int = DEFAULT_FLOOD_LANES
-    state_partitions: int | None = None
+
+    @property
+    def is_sqlite(self) -> bool:
+        return self.database_url.removeprefix("jdbc:").startswith("sqlite:")
+
+
+@dataclass(frozen=True)
+class State:
+    """How a stream keeps what it has seen. Its checkpoint fixes both values at the first start.
+
+    ``partitions`` defaults to the session's shuffle partitions. State ``on_disk`` lies in RocksDB
+    and may be far larger than the executors' memory.
+    """
+
+    partitions: int | None = None
+    on_disk: bool = True
 
 
 @dataclass(frozen=True)
@@ -88,49 +108,72 @@ class Settings:
     source: Source = field(default_factory=Source)
     bronze: Bronze = field(default_factory=Bronze)
     curated: Curated = field(default_factory=Curated)
+    state: State = field(default_factory=State)
     object_store: ObjectStore = field(default_factory=ObjectStore)
 
     @classmethod
-    def from_toml(cls, text: str, environment: Mapping[str, str] = os.environ) -> "Settings":
-        """Read one section for each field. ``${NAME}`` in a text takes an environment variable."""
-        sections = dict(source=Source, bronze=Bronze, curated=Curated, object_store=ObjectStore)
+    def from_toml(cls, *texts: str, environment: Mapping[str, str] = os.environ) -> "Settings":
+        """Read one section for each field; a later text overrides single settings of earlier ones.
+
+        ``${NAME}`` in a value takes an environment variable, which keeps secrets out of files.
+        """
+        document: dict[str, dict] = {}
         unset: set[str] = set()
-        document = _expand(tomllib.loads(text), environment, unset)
+        sections = {section.name: section.default_factory for section in fields(cls)}
+        try:
+            for text in texts:
+                for name, values in tomllib.loads(text).items():
+                    document[name] = document.get(name, {}) | values
+            document = _expand(document, environment, unset)
+            settings = cls(**{name: sections[name](**values) for name, values in document.items()})
+        except (KeyError, TypeError, tomllib.TOMLDecodeError) as error:
+            raise SettingsError(f"unknown or unreadable setting: {error}") from error
         if unset:
             raise SettingsError(f"environment variables not set: {', '.join(sorted(unset))}")
-        try:
-            return cls(**{name: sections[name](**values) for name, values in document.items()})
-        except (KeyError, TypeError) as error:
-            raise SettingsError(f"unknown section or setting: {error}") from error
+        return settings
+
+    def require(self, *names: str) -> None:
+        """Raise one error that names all the given settings that are empty."""
+        if missing := self._missing(names):
+            raise SettingsError("; ".join(missing))
 
     def check(self, streaming: bool = True) -> None:
-        """Raise one error that names everything missing or contradictory."""
+        """Raise one error that names everything an ingest job would miss or find contradictory."""
         source, bronze, curated = self.source, self.bronze, self.curated
-        needs_login = bool(curated.database_url) and not curated.database_url.startswith("sqlite:")
-        given = {
-            "source.kafka_servers or source.folder": source.kafka_servers or source.folder,
-            "bronze.path": bronze.path,
-            "bronze.checkpoint": bronze.checkpoint or not streaming,
-            "curated.path or curated.database_url": curated.path or curated.database_url,
-            "curated.user": curated.user or not needs_login,
-            "curated.password": curated.password or not needs_login,
-            "curated.checkpoint": curated.checkpoint or not streaming,
-        }
+        required = [
+            "source.kafka_servers or source.folder or source.table",
+            "bronze.path",
+            "curated.path or curated.database_url",
+        ]
+        if streaming:
+            required += ["bronze.checkpoint", "curated.checkpoint"]
+        if curated.database_url and not curated.is_sqlite:
+            required += ["curated.user", "curated.password"]
+        origins = sum(map(bool, (source.kafka_servers, source.folder, source.table)))
         conflicts = {
-            "source has both kafka_servers and folder": source.kafka_servers and source.folder,
+            "source has more than one of kafka_servers, folder and table": origins > 1,
             "curated has both path and database_url": curated.path and curated.database_url,
-            "source.folder is read in whole segments and takes no max_messages_per_batch": (
-                source.folder and source.max_messages_per_batch
+            "files are read whole, so source.max_messages_per_batch needs kafka_servers": (
+                source.max_messages_per_batch and not source.kafka_servers
+            ),
+            "a backfill or source.table needs source.start_at to be 'earliest' or an offset": (
+                source.start_at == "latest" and (source.table or not streaming)
             ),
             "each sink needs a checkpoint of its own": (
                 bronze.checkpoint and bronze.checkpoint == curated.checkpoint
             ),
         }
-        problems = [f"missing {name}" for name, value in given.items() if not value]
+        problems = self._missing(required)
         problems += [problem for problem, applies in conflicts.items() if applies]
         if problems:
             raise SettingsError("; ".join(problems))
 
+    def _missing(self, names: Sequence[str]) -> list[str]:
+        def is_given(alternatives: str) -> bool:
+            return any(attrgetter(name)(self) for name in alternatives.split(" or "))
+
+        return [f"missing {name}" for name in names if not is_given(name)]
+
 
 def _expand(value, environment: Mapping[str, str], unset: set[str]):
     if isinstance(value, dict):

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from measurelake.model import CLEAN_FIELDS, schema_of
 from measurelake.operators.sizing import clustered_by
@@ -12,13 +12,14 @@ from measurelake.settings import BRONZE_PARTITIONS, Bronze
 from measurelake.storage import files
 
 
-def start_bronze_stream(readings: DataFrame, bronze: Bronze) -> StreamingQuery:
-    """Append a stream of clean readings, each exactly once and without a shuffle."""
+def bronze_writer(readings: DataFrame, bronze: Bronze) -> DataStreamWriter:
+    """Appends a stream of clean readings, each exactly once and without a shuffle."""
     return (
         readings.select(*CLEAN_FIELDS)
-        .writeStream.partitionBy(*bronze.partition_by)
+        .writeStream.format("parquet")
+        .option("path", bronze.path)
+        .partitionBy(*bronze.partition_by)
         .trigger(processingTime=f"{bronze.commit_seconds} seconds")
-        .start(bronze.path, format="parquet", checkpointLocation=bronze.checkpoint)
     )
 
 

@@ -1,29 +1,34 @@
 """A Parquet table with one row for each key."""
 
-from collections.abc import Collection, Iterable, Sequence
+import json
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from measurelake.functions.times import hour_number, utc_day
+from measurelake.model import DAY
+from measurelake.operators import sizing
 from measurelake.operators.merge import join_on_key, upsert
-from measurelake.operators.sizing import broadcast_if_small, clustered_by
 from measurelake.storage import files
-from measurelake.storage.commits import Commits, read_folders
-from measurelake.storage.workspace import checkpointed
+from measurelake.storage.commits import read_folders
 
-MAX_FOLDERS_PER_PARTITION = 32
+MAX_ADDED_FOLDERS_PER_DAY = 32
 
-_PART = "part"
-_ADDED = ".added"
+_PARTITION = "day"
+_ADDED, _MERGED = "added-", "merged-"
+
+Listing = dict[str, list[str]]
 
 
 class KeyedTable:
-    """A table for one writer, in which an upsert takes effect whole or not at all.
+    """A table for one writer at a time, in which an upsert takes effect whole or not at all.
 
-    ``partition`` must be computed from key columns, so that a key never moves. Each upsert writes
-    one new folder. It holds a whole new copy of each partition in which a stored key is replaced,
-    and only the added rows of the other partitions it touches. No stored file is overwritten.
+    It is partitioned by the UTC day of ``time``, one of the key columns, so a key never moves. Every
+    write goes to a new folder, and counts once a small JSON file lists it among the folders of its
+    days. New keys are only added; a day is written again only if one of its stored keys is replaced.
     """
 
     def __init__(
@@ -32,75 +37,129 @@ class KeyedTable:
         path: str,
         schema: StructType,
         key: Sequence[str],
-        partition: Column | None = None,
+        time: str | None = None,
     ):
         self._spark = spark
+        self._path = path
         self._schema = schema
         self._key = list(key)
-        self._partition = F.lit("all") if partition is None else partition.cast("string")
-        self._commits = Commits(spark, path, schema)
-        self._current: dict[str, list[str]] = {}
-        self._superseded: list[str] = []
-        for _, folder in sorted(self._commits.folders.items()):
-            self._take_note_of(folder)
-
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones."""
-        names = self._current if partitions is None else sorted(set(map(str, partitions)))
-        folders = (folder for name in names for folder in self._current.get(name, ()))
-        return read_folders(self._spark, folders, self._schema)
-
-    def create(self, rows: DataFrame) -> None:
-        """Fill a new table with rows whose keys are unique."""
-        if self._current:
-            raise ValueError("the table has rows already")
-        self._write(self._clustered(rows), rewritten=())
+        self._instant = _as_instant(schema, time)
+        self._day = utc_day(self._instant)
+        published = files.names_in(spark, f"{path}/listings", "v")
+        self._version = int(published[-1][1:].removesuffix(".json")) - 1 if published else 0
+        self._listing: Listing = {}
+
+    def read(self, days: Iterable[object] | None = None) -> DataFrame:
+        """The current rows, of all days or of the given ones."""
+        listing = self._current()
+        return self._rows_of(listing, listing if days is None else set(map(str, days)))
+
+    def create(self, rows: DataFrame, in_time_order: bool = False) -> None:
+        """Fill a new table with rows whose keys are unique.
+
+        Rows that lie roughly ``in_time_order`` make good files as they are, without a shuffle.
+        """
+        if self._current():
+            raise ValueError(f"{self._path} has rows already")
+        self._publish(self._write(rows if in_time_order else self._by_time(rows), _MERGED))
 
     def upsert(self, changes: DataFrame, retained: Sequence[str] = ()) -> int:
         """Insert or replace rows, at most one for each key, and return their number.
 
-        The ``retained`` columns keep their stored values. Without rows nothing is written.
+        The ``retained`` columns keep their stored values. ``changes`` is computed exactly once, and
+        if it is empty the table stays as it is.
         """
-        changes = checkpointed(changes)
-        touched = dict(changes.groupBy(self._partition).count().collect())
-        count = sum(touched.values())
-        if count:
-            rewritten = self._to_rewrite(touched, changes.select(*self._key), count)
-            stored = self.read(rewritten)
-            rows = self._clustered(changes.drop(*retained))
-            if rewritten:
-                rows = upsert(stored, rows, self._key, retained, count)
-            else:
-                rows = stored.unionByName(rows, allowMissingColumns=True)
-            self._write(rows, rewritten)
+        stored = self._current()
+        unset = {name: F.lit(None).cast(self._schema[name].dataType) for name in retained}
+        added = self._write(self._by_time(changes.withColumns(unset)), _ADDED)
+        if not added:
+            return 0
+
+        keys = self._rows_of(added, added).select(*self._key)
+        count, key_bytes, earliest = keys.agg(
+            F.count("*"), sizing.total_bytes(keys), F.unix_micros(F.min(self._instant))
+        ).first()
+        few = key_bytes <= sizing.MAX_BROADCAST_BYTES
+
+        listing = stored | {day: stored.get(day, []) + added[day] for day in added}
+        if days := self._days_with_replaced_keys(stored, added, earliest, few):
+            old, new = self._rows_of(stored, days), self._rows_of(added, days)
+            merged = upsert(old, new, self._key, retained, few)
+            listing |= self._write(merged if few else self._by_time(merged), _MERGED)
+        self._publish(self._with_fewer_folders(listing))
         return count
 
-    def superseded_folders(self) -> list[str]:
-        """Old copies of partitions, which the table's owner can delete once nobody reads them."""
-        return list(self._superseded)
-
-    def _to_rewrite(self, touched: Iterable[str], keys: DataFrame, count: int) -> set[str]:
-        """The touched partitions that lie in too many folders or hold one of the keys."""
-        stored = {name for name in touched if name in self._current}
-        scattered = {name for name in stored if len(self._current[name]) >= MAX_FOLDERS_PER_PARTITION}
-        if stored == scattered:
-            return scattered
-        keys = broadcast_if_small(keys, count)
-        replaced = join_on_key(self.read(stored - scattered), keys, self._key, "left_semi")
-        return scattered | {name for (name,) in replaced.select(self._partition).distinct().collect()}
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return clustered_by(rows.withColumn(_PART, self._partition), _PART).drop(_PART)
-
-    def _write(self, rows: DataFrame, rewritten: Collection[str]) -> None:
-        suffix = F.when(self._partition.isin(*rewritten), "").otherwise(_ADDED)
-        labelled = rows.withColumn(_PART, F.concat(self._partition, suffix))
-        number = max(self._commits.folders, default=-1) + 1
-        self._take_note_of(self._commits.write(number, labelled, [_PART]))
-
-    def _take_note_of(self, commit: str) -> None:
-        for name in files.names_in(self._spark, commit, f"{_PART}="):
-            partition = name.removeprefix(f"{_PART}=").removesuffix(_ADDED)
-            if not name.endswith(_ADDED):
-                self._superseded += self._current.pop(partition, [])
-            self._current.setdefault(partition, []).append(f"{commit}/{name}")
+    def unused_paths(self) -> list[str]:
+        """What old versions and failed writes left, for the owner to delete while nobody writes."""
+        used = {folder for folders in self._current().values() for folder in folders}
+        unused = [self._listing_file(version) for version in range(1, self._version)]
+        unused = [path for path in unused if files.exists(self._spark, path)]
+        for write in files.names_in(self._spark, f"{self._path}/data"):
+            days = files.names_in(self._spark, f"{self._path}/data/{write}", f"{_PARTITION}=")
+            idle = [f"{write}/{day}" for day in days if f"{write}/{day}" not in used]
+            unused += [f"{self._path}/data/{f}" for f in ([write] if len(idle) == len(days) else idle)]
+        return unused
+
+    def _days_with_replaced_keys(
+        self, stored: Listing, added: Listing, earliest: int, few: bool
+    ) -> set[str]:
+        shared = stored.keys() & added.keys()
+        if not shared:
+            return shared
+        # A stream's changes are recent, so Parquet statistics skip most of the day.
+        recent = self._instant >= F.timestamp_micros(F.lit(earliest))
+        old = self._rows_of(stored, shared).where(recent)
+        keys = self._rows_of(added, shared).select(*self._key)
+        replaced = join_on_key(old, F.broadcast(keys) if few else keys, self._key, "left_semi")
+        return {day for (day,) in replaced.select(self._day.cast("string")).distinct().collect()}
+
+    def _with_fewer_folders(self, listing: Listing) -> Listing:
+        """Combine the folders that frequent upserts add to a day. No row is combined twice."""
+        combined = {}
+        for day, folders in listing.items():
+            small = [folder for folder in folders if folder.startswith(_ADDED)]
+            if len(small) > MAX_ADDED_FOLDERS_PER_DAY:
+                rows = self._by_time(self._rows_of({day: small}, [day]))
+                large = [folder for folder in folders if folder not in small]
+                combined[day] = large + self._write(rows, _MERGED)[day]
+        return listing | combined
+
+    def _by_time(self, rows: DataFrame) -> DataFrame:
+        return sizing.clustered_by(rows.withColumn("_hour", hour_number(self._instant)), "_hour")
+
+    def _rows_of(self, listing: Listing, days: Iterable[str]) -> DataFrame:
+        folders = (folder for day in sorted(days) for folder in listing.get(day, ()))
+        return read_folders(self._spark, (f"{self._path}/data/{f}" for f in folders), self._schema)
+
+    def _write(self, rows: DataFrame, kind: str) -> Listing:
+        name = f"{kind}{uuid.uuid4().hex}"
+        folder = f"{self._path}/data/{name}"
+        dated = rows.select(*self._schema.names, self._day.alias(_PARTITION))
+        dated.write.parquet(folder, partitionBy=_PARTITION)
+        days = files.names_in(self._spark, folder, f"{_PARTITION}=")
+        return {day.partition("=")[2]: [f"{name}/{day}"] for day in days}
+
+    def _current(self) -> Listing:
+        """The newest listing, which another writer may have published since the last look."""
+        while files.exists(self._spark, newer := self._listing_file(self._version + 1)):
+            self._version += 1
+            self._listing = json.loads(files.read_text(self._spark, newer))
+        return self._listing
+
+    def _publish(self, listing: Listing) -> None:
+        """Raises ``FileExistsError`` if another writer came first."""
+        files.publish_text(self._spark, self._listing_file(self._version + 1), json.dumps(listing))
+        self._version += 1
+        self._listing = listing
+
+    def _listing_file(self, version: int) -> str:
+        return f"{self._path}/listings/v{version:010d}.json"
+
+
+def _as_instant(schema: StructType, time: str | None) -> Column:
+    """A day counts as its first instant in UTC. A table without time has a single partition."""
+    if time is None:
+        return F.timestamp_seconds(F.lit(0))
+    if schema[time].dataType == DAY:
+        return F.timestamp_seconds(F.unix_date(time).cast("long") * 86_400)
+    return F.col(time)

@@ -1,4 +1,4 @@
-"""A stored table as a stream, in micro-batches of a chosen cut."""
+"""A stored table as a stream, in micro-batches of a chosen order and cut."""
 
 import math
 from collections import deque
@@ -13,56 +13,62 @@ from measurelake.sources.folder_topic import Position, SegmentFolder
 from measurelake.storage import files
 from measurelake.storage.workspace import Workspace
 
-_INPUT_BYTES_PER_STATE_PARTITION = 512 * 1024
+_CUT = "cut"
+_MIN_ROWS_PER_FILE = 10_000
+_FILES_PER_CORE = 4
+_BATCH_ROWS_PER_CORE = 10_000_000
 
 
 class Replay:
     """Cuts a table into segments with one parallel write and hands them to a folder one by one.
 
-    A query that reads the folder and catches up after each segment sees one segment per micro-batch.
-    Leaving the ``with`` block deletes the segments.
+    A query that reads the folder and catches up after each segment sees one segment per
+    micro-batch. Leaving the ``with`` block deletes the segments. Jobs that accept any order need
+    none of this and stream the table's own files.
     """
 
-    def __init__(self, rows: DataFrame, cut: Column, helper_columns: tuple[str, ...] = ()):
-        self._spark = rows.sparkSession
+    def __init__(self, numbered: DataFrame, row_count: int):
+        """``numbered`` has a whole number ``cut``, which rises from segment to segment."""
+        self._spark = numbered.sparkSession
         self._workspace = Workspace(self._spark, "replay")
         self._staging = self._workspace.path("waiting")
-        staged = rows.withColumn("cut", cut).drop(*helper_columns)
-        staged.write.partitionBy("cut").parquet(self._staging)
-        names = files.names_in(self._spark, self._staging, "cut=")
-        self._waiting = deque(sorted(names, key=lambda name: int(name.removeprefix("cut="))))
-        self._segment_bytes = files.size_in_bytes(self._spark, self._staging) / max(len(names), 1)
+        # A segment may come from a single input split, and should still keep all cores busy.
+        wanted_files = _FILES_PER_CORE * self._spark.sparkContext.defaultParallelism
+        rows_per_file = max(row_count // wanted_files, _MIN_ROWS_PER_FILE)
+        writer = numbered.write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(self._staging, partitionBy=_CUT)
+
+        names = files.names_in(self._spark, self._staging, f"{_CUT}=")
+        self._waiting = deque(sorted(names, key=lambda name: int(name.partition("=")[2])))
         self._next = Position()
-        schema = staged.drop("cut").schema
+        self.rows_per_segment = math.ceil(row_count / max(len(names), 1))
+        schema = numbered.drop(_CUT).schema
         self.folder = SegmentFolder(self._spark, self._workspace.path("topic"), schema)
         self.folder.begin(self._next.generation)
 
     @classmethod
     def by_delivery(cls, messages: DataFrame) -> "Replay":
         """One segment for each *delivery*: the messages of one UTC day of ``broker_ts``."""
-        return cls(messages, F.unix_date(utc_day("broker_ts")))
+        return cls(messages.withColumn(_CUT, F.unix_date(utc_day("broker_ts"))), messages.count())
 
     @classmethod
-    def in_order(cls, rows: DataFrame, order: str, segments: int = 3) -> "Replay":
-        """Segments of about equal size that follow a numeric column."""
-        return cls(with_slices(rows, F.col(order), segments), F.col(SLICE), (SLICE,))
+    def in_order(cls, rows: DataFrame, order: Column, segments: int | None = None) -> "Replay":
+        """Segments of about equal size that follow a numeric order; two or more by default."""
+        count = rows.count()
+        if segments is None:
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            segments = max(math.ceil(count / (cores * _BATCH_ROWS_PER_CORE)), 2)
+        return cls(with_slices(rows, order, segments).withColumnRenamed(SLICE, _CUT), count)
 
     @classmethod
-    def capped(cls, messages: DataFrame, max_messages: int | None) -> "Replay":
-        """Segments of exactly ``max_messages`` in offset order, but for the last; one if unlimited."""
-        if max_messages is None:
-            return cls(messages, F.lit(0))
+    def capped(cls, messages: DataFrame, max_messages: int) -> "Replay":
+        """Segments of exactly ``max_messages`` in offset order, but for the last."""
         if max_messages < 1:
             raise ValueError("max_messages must be at least 1")
         sliced = with_slices(messages, F.col("msg_offset"))
         numbered = with_earlier_sum(sliced, [], "msg_offset", F.lit(1), "earlier")
-        return cls(numbered, F.floor(F.col("earlier") / max_messages), (SLICE, "earlier"))
-
-    @property
-    def state_partitions(self) -> int:
-        """As many state partitions as a segment keeps busy; each costs a commit per micro-batch."""
-        useful = math.ceil(self._segment_bytes / _INPUT_BYTES_PER_STATE_PARTITION)
-        return max(1, min(useful, int(self._spark.conf.get("spark.sql.shuffle.partitions"))))
+        cut = F.floor(F.col("earlier") / max_messages).alias(_CUT)
+        return cls(numbered.select(*messages.columns, cut), messages.count())
 
     @property
     def waiting(self) -> int:
@@ -91,7 +97,7 @@ class Replay:
 
     def recreate_topic(self) -> None:
         """Delete the topic and go on in a new one at the same place."""
-        self._workspace.remove(self.folder.path)
+        self._workspace.remove("topic")
         self._next = Position(self._next.generation + 1)
         self.folder.begin(self._next.generation)
 
@@ -99,5 +105,5 @@ class Replay:
         return self
 
     def __exit__(self, *_) -> None:
-        self._workspace.remove(self._staging)
-        self._workspace.remove(self.folder.path)
+        self._workspace.remove("waiting")
+        self._workspace.remove("topic")

@@ -1,10 +1,12 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from measurelake import model
 from measurelake.model import FLAG, INTEGER, NUMBER, TEXT, schema_of
 from measurelake.operators.sizing import use_all_cores
+from measurelake.storage import files
 
 SCHEMAS = {
     "topic_messages": schema_of(**model.MESSAGE_FIELDS),
@@ -21,12 +23,27 @@ SCHEMAS = {
     "unit_factors": schema_of(pollutant=TEXT, unit=TEXT, factor=NUMBER),
 }
 
+_BATCH_BYTES_PER_CORE = 1024**3
+
+
+def path_of(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(SCHEMAS[table]).parquet(path_of(data_dir, table))
 
 
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored messages, spread for decoding, which costs far more than reading them."""
     return use_all_cores(load(spark, data_dir, "topic_messages"), "msg_offset")
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet file or folder as a stream, in no particular order and in bounded micro-batches."""
+    if not files.is_folder(spark, path):
+        # Spark streams from a folder or a pattern, so a single file is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)

@@ -1,7 +1,8 @@
 """Numbered Parquet folders that are written once and count only when complete."""
 
+import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,7 @@ def read_folders(spark: SparkSession, folders: Iterable[str], schema: StructType
     folders = list(folders)
     if folders:
         return spark.read.schema(schema).parquet(*folders)
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 class Commits:
@@ -39,20 +39,18 @@ class Commits:
             if files.exists(spark, f"{path}/{name}/{_MARKER}")
         }
 
-    def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Store the rows of a step unless they are there already, and return their folder."""
+    def write(self, number: int, rows: DataFrame) -> None:
+        """Store the rows of a step unless they are there already."""
         if number not in self.folders:
             folder = f"{self._path}/{_PREFIX}{number:010d}-{uuid.uuid4().hex[:8]}"
-            columns = [*self._schema.names, *partition_by]
-            rows.select(*columns).write.parquet(folder, partitionBy=list(partition_by))
+            rows.select(*self._schema.names).write.parquet(folder)
             files.write_text(self._spark, f"{folder}/{_MARKER}", "")
             self.folders[number] = folder
-        return self.folders[number]
 
     def read_all(self) -> DataFrame:
         return read_folders(self._spark, self.folders.values(), self._schema)
 
-    def read_last_before(self, number: int) -> DataFrame:
-        """What the previous step wrote: the same rows however often this step is retried."""
-        last = max((earlier for earlier in self.folders if earlier < number), default=None)
-        return read_folders(self._spark, [] if last is None else [self.folders[last]], self._schema)
+    def read_last(self, before: float = math.inf) -> DataFrame:
+        """What the last step wrote. A step passes its own number, so that retries read the same."""
+        earlier = sorted(number for number in self.folders if number < before)
+        return read_folders(self._spark, (self.folders[n] for n in earlier[-1:]), self._schema)

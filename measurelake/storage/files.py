@@ -1,5 +1,7 @@
 """Listing and small files on any file system that Spark can reach: local, HDFS or object store."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,9 +31,9 @@ def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    return system.getFileStatus(location).isDirectory()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -65,3 +67,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """As :func:`write_text`, but nobody ever sees the file half written."""
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    rename(spark, draft, path)

@@ -48,9 +48,10 @@ class Workspace:
         rows.write.parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def remove(self, path: str) -> None:
-        """Delete something that this run put into the workspace; refuse any other path."""
-        if not files.qualified(self.spark, path).startswith(f"{self._root}/"):
-            raise ValueError(f"{path} is not inside the workspace {self._root}")
+    def remove(self, name: str) -> None:
+        """Delete something that this run put into the workspace."""
+        path = files.qualified(self.spark, self.path(name))
+        if not path.startswith(f"{self._root}/"):
+            raise ValueError(f"{name} is not inside the workspace {self._root}")
         system, location = files.locate(self.spark, path)
         system.delete(location, True)

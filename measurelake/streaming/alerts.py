@@ -9,7 +9,7 @@ from measurelake.operators.cleaning import clean_messages
 from measurelake.operators.limits import with_limit
 from measurelake.operators.ordered import SLICE, with_earlier_max, with_slices
 from measurelake.sources.replay import Replay
-from measurelake.sources.tables import load, load_messages
+from measurelake.sources.tables import load
 from measurelake.storage.commits import Commits
 from measurelake.storage.workspace import Workspace, checkpointed
 from measurelake.streaming.control import run_through, start_for_each_batch
@@ -49,7 +49,7 @@ class LimitAlerts:
         standing = F.struct(
             "observed_at", F.bitwise_not("msg_offset").alias("earliness"), "msg_offset", "over"
         )
-        carried = self._states.read_last_before(batch_id).withColumn(SLICE, F.lit(-1))
+        carried = self._states.read_last(before=batch_id).withColumn(SLICE, F.lit(-1))
         arrived = with_slices(checkpointed(batch), F.col("msg_offset"))
         rows = carried.unionByName(arrived, allowMissingColumns=True)
 
@@ -67,7 +67,7 @@ class LimitAlerts:
 def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that raised or cleared the hourly limit alert of its series."""
     alerts = LimitAlerts(spark, Workspace(spark, "alerts").path("limits"))
-    with Replay.in_order(load_messages(spark, data_dir), "msg_offset") as replay:
+    with Replay.in_order(load(spark, data_dir, "topic_messages"), F.col("msg_offset")) as replay:
         query = alerts.start(replay.stream(), load(spark, data_dir, "pollutant_limits"))
         run_through(query, replay.arrivals())
     return alerts.read()

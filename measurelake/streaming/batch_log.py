@@ -9,8 +9,9 @@ from measurelake.model import DAY, INSTANT, INTEGER, KEY, schema_of
 from measurelake.operators.cleaning import is_valid, normalize
 from measurelake.operators.decode import decode
 from measurelake.operators.dedup import DEFAULT_WATERMARK_MINUTES, drop_repeats
+from measurelake.settings import State
 from measurelake.sources.replay import Replay
-from measurelake.sources.tables import load_messages
+from measurelake.sources.tables import load
 from measurelake.storage.commits import Commits
 from measurelake.storage.workspace import Workspace
 from measurelake.streaming import control
@@ -27,7 +28,7 @@ def start_batch_log(
     log: Commits,
     checkpoint: str,
     watermark_minutes: int = DEFAULT_WATERMARK_MINUTES,
-    state_partitions: int | None = None,
+    state: State = State(),
 ) -> StreamingQuery:
     """Deduplicate a message stream and store one record for each micro-batch.
 
@@ -45,7 +46,7 @@ def start_batch_log(
     )
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        earlier = log.read_last_before(batch_id).select(F.unix_micros("next_watermark")).first()
+        earlier = log.read_last(before=batch_id).select(F.unix_micros("next_watermark")).first()
         watermark = F.timestamp_micros(F.lit(earlier[0] if earlier else None).cast("long"))
         arrived, written = F.count_if(~F.col("passed")), F.count_if("passed")
         valid, late = F.count("clean_time"), F.count_if(F.col("clean_time") <= watermark)
@@ -62,18 +63,16 @@ def start_batch_log(
             entry.collect()
         log.write(batch_id, entry)
 
-    options = control.CURRENT_WATERMARK, control.NO_IDLE_BATCHES
-    with control.query_options(messages.sparkSession, state_partitions, *options):
-        return control.start_for_each_batch(both, record, checkpoint)
+    options = control.state_options(state) | control.CURRENT_WATERMARK | control.NO_IDLE_BATCHES
+    return control.start_for_each_batch(both, record, checkpoint, options)
 
 
 def curated_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery: its watermark, and the rows that were rejected, late, repeated or new."""
     path = Workspace(spark, "batch-log").path
     log = Commits(spark, path("log"), LOG_SCHEMA)
-    with Replay.by_delivery(load_messages(spark, data_dir)) as replay:
-        query = start_batch_log(
-            replay.stream(), log, path("checkpoint"), state_partitions=replay.state_partitions
-        )
+    with Replay.by_delivery(load(spark, data_dir, "topic_messages")) as replay:
+        state = control.state_for(spark, replay.rows_per_segment)
+        query = start_batch_log(replay.stream(), log, path("checkpoint"), state=state)
         control.run_through(query, replay.arrivals())
     return log.read_all().drop("next_watermark")

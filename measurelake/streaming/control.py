@@ -1,52 +1,111 @@
 """Starting, feeding and stopping streaming queries."""
 
+import math
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from measurelake.settings import State
+from measurelake.storage import files
+
+Options = Mapping[str, str]
+
+_STREAMING = "spark.sql.streaming"
+_CLASSES = "org.apache.spark.sql.execution.streaming"
 
 # Judge lateness by all earlier micro-batches. By default Spark leaves out the one just before,
 # unless an idle batch or a restart came in between, which makes results depend on timing.
-CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+CURRENT_WATERMARK = {f"{_STREAMING}.statefulOperator.allowMultiple": "false"}
 
 # Don't run a micro-batch merely because the watermark moved.
-NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+NO_IDLE_BATCHES = {f"{_STREAMING}.noDataMicroBatches.enabled": "false"}
 
+_STATE_ON_DISK = {
+    f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On a mounted disk a plain rename is atomic, and Spark's default starts several processes for each.
+_MOUNTED_CHECKPOINT = {
+    f"{_STREAMING}.checkpointFileManagerClass": (
+        f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
+_ROWS_PER_STATE_PARTITION = 20_000
+_HEAP_ROWS_PER_CORE = 500_000
+
+_starting = threading.Lock()
+
+
+def state_for(spark: SparkSession, rows_per_batch: int) -> State:
+    """As many partitions as a micro-batch keeps busy, on disk if the heap might not hold them."""
+    useful = math.ceil(rows_per_batch / _ROWS_PER_STATE_PARTITION)
+    return State(
+        partitions=max(1, min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))),
+        on_disk=rows_per_batch > _HEAP_ROWS_PER_CORE * spark.sparkContext.defaultParallelism,
+    )
 
-@contextmanager
-def query_options(
-    spark: SparkSession, state_partitions: int | None, *options: Mapping[str, str]
-) -> Iterator[None]:
-    """Session settings for the queries started inside, which copy them; restored afterwards."""
-    wanted = {name: value for group in options for name, value in group.items()}
-    if state_partitions:
-        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
-    before = {name: spark.conf.get(name) for name in wanted}
-    try:
-        for name, value in wanted.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+
+def state_options(state: State) -> dict[str, str]:
+    options = dict(_STATE_ON_DISK) if state.on_disk else {}
+    if state.partitions:
+        options["spark.sql.shuffle.partitions"] = str(state.partitions)
+    return options
+
+
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, options: Options | None = None
+) -> StreamingQuery:
+    """Start a query with session settings of its own; the session itself is left as it was."""
+    mounted = files.qualified(spark, checkpoint).startswith("file:")
+    wanted = {**(_MOUNTED_CHECKPOINT if mounted else {}), **(options or {})}
+    with _starting, _session_options(spark, wanted):
+        return writer.start(checkpointLocation=checkpoint)
 
 
 def start_for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],
     checkpoint: str,
+    options: Options | None = None,
     mode: str = "append",
 ) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handle)
-    return writer.start(outputMode=mode, checkpointLocation=checkpoint)
+    writer = stream.writeStream.foreachBatch(handle).outputMode(mode)
+    return start(stream.sparkSession, writer, checkpoint, options)
 
 
-def run_through(query: StreamingQuery, arrivals: Iterable[object]) -> None:
-    """Let a query catch up after each arrival, then stop it."""
+def start_appending(
+    stream: DataFrame, path: str, checkpoint: str, options: Options | None = None
+) -> StreamingQuery:
+    """Append each row of a stream to a Parquet folder exactly once."""
+    writer = stream.writeStream.format("parquet").option("path", path)
+    return start(stream.sparkSession, writer, checkpoint, options)
+
+
+def run_through(query: StreamingQuery, arrivals: Iterable[object] = ()) -> None:
+    """Let a query catch up after each arrival and at the end, then stop it."""
     try:
         for _ in arrivals:
             query.processAllAvailable()
         query.processAllAvailable()
     finally:
         query.stop()
+
+
+@contextmanager
+def _session_options(spark: SparkSession, options: Options) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

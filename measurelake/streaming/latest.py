@@ -9,9 +9,8 @@ from measurelake.functions.values import is_finite
 from measurelake.model import CURATED_FIELDS, INTEGER, KEY, SERIES, schema_of
 from measurelake.operators.cleaning import clean_messages
 from measurelake.operators.dedup import last_per_key
-from measurelake.sinks.keyed_table import KeyedTable
-from measurelake.sources.replay import Replay
-from measurelake.sources.tables import load_messages
+from measurelake.sources.table_topic import TableTopic, stored_messages
+from measurelake.storage.commits import Commits
 from measurelake.storage.workspace import Workspace
 from measurelake.streaming.control import run_through, start_for_each_batch
 
@@ -26,33 +25,32 @@ def is_credible() -> Column:
     return is_finite() & (F.col("observed_at") <= plus_minutes("broker_ts", MAX_LEAD_MINUTES))
 
 
-def latest_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _SCHEMA, SERIES)
+class LatestReadings:
+    """Keeps the reading with the greatest time, then offset, of each series.
 
+    The table has one row per series and is the only state. Each micro-batch stores a new edition.
+    A maximum doesn't depend on the order of its inputs, so neither does the table.
+    """
 
-def start_latest_readings(messages: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
-    """Keep the reading with the greatest time, then offset, of each series.
+    def __init__(self, spark: SparkSession, path: str):
+        self._checkpoint = f"{path}/checkpoint"
+        self._editions = Commits(spark, f"{path}/editions", _SCHEMA)
 
-    The table is the only state. Taking a maximum again changes nothing, so retries and the order of
-    arrival don't matter.
-    """
-    recency = F.struct("observed_at", "msg_offset")
+    def start(self, messages: DataFrame) -> StreamingQuery:
+        readings = clean_messages(messages).where(is_credible()).select(*_SCHEMA.names)
+        return start_for_each_batch(readings, self._advance, self._checkpoint)
 
-    def update(batch: DataFrame, _: int) -> None:
-        stored = table.read().select(*SERIES, recency.alias("stored"))
-        arrived = last_per_key(batch, recency, SERIES).join(stored, SERIES, "left")
-        is_newer = F.col("stored").isNull() | (recency > F.col("stored"))
-        table.upsert(arrived.where(is_newer).drop("stored"))
+    def read(self) -> DataFrame:
+        return self._editions.read_last()
 
-    readings = clean_messages(messages).where(is_credible()).select(*_SCHEMA.names)
-    return start_for_each_batch(readings, update, checkpoint)
+    def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        candidates = self._editions.read_last(before=batch_id).unionByName(batch)
+        recency = F.struct("observed_at", "msg_offset")
+        self._editions.write(batch_id, last_per_key(candidates, recency, SERIES))
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest reading of each series, which late and far-future messages can't displace."""
-    path = Workspace(spark, "latest").path
-    table = latest_table(spark, path("latest"))
-    with Replay.by_delivery(load_messages(spark, data_dir)) as replay:
-        query = start_latest_readings(replay.stream(), table, path("checkpoint"))
-        run_through(query, replay.arrivals())
-    return table.read()
+    latest = LatestReadings(spark, Workspace(spark, "latest").path("series"))
+    run_through(latest.start(TableTopic(spark, stored_messages(data_dir)).stream()))
+    return latest.read()

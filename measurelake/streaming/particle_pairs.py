@@ -9,7 +9,7 @@ from measurelake.functions.values import is_comparable
 from measurelake.model import CURATED_FIELDS, FLAG, INSTANT, INTEGER, KEY, NUMBER, TEXT, schema_of
 from measurelake.operators.cleaning import clean_messages
 from measurelake.sources.replay import Replay
-from measurelake.sources.tables import load_messages
+from measurelake.sources.tables import load
 from measurelake.storage.commits import Commits
 from measurelake.storage.workspace import Workspace, checkpointed
 from measurelake.streaming.control import run_through, start_for_each_batch
@@ -53,7 +53,7 @@ class ParticlePairs:
         return self._pairs.read_all()
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        carried = self.waiting.read_last_before(batch_id).withColumn("new", F.lit(False))
+        carried = self.waiting.read_last(before=batch_id).withColumn("new", F.lit(False))
         rows = checkpointed(carried.unionByName(batch.withColumn("new", F.lit(True))))
 
         pairs = _side(rows, "pm25").join(_side(rows, "pm10"), ["station_id", "observed_at"])
@@ -69,7 +69,8 @@ class ParticlePairs:
 def stream_particle_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of fine and coarse particle messages, marked where the fine value is the greater."""
     pairs = ParticlePairs(spark, Workspace(spark, "pairs").path("particles"))
-    with Replay.by_delivery(load_messages(spark, data_dir)) as replay:
+    messages = load(spark, data_dir, "topic_messages")
+    with Replay.in_order(messages, F.unix_micros("broker_ts")) as replay:
         run_through(pairs.start(replay.stream()), replay.arrivals())
     return pairs.read()
 

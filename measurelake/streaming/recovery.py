@@ -16,7 +16,7 @@ from measurelake.settings import Settings
 from measurelake.sinks.bronze import read_bronze
 from measurelake.sinks.curated import CuratedSink, CuratedTable, open_curated
 from measurelake.sources.replay import Replay
-from measurelake.sources.tables import load_messages
+from measurelake.sources.tables import load
 from measurelake.streaming import live
 from measurelake.streaming.ingest import bronze_batch_table, replay_settings
 
@@ -38,7 +38,7 @@ def live_ingest_restart(
     spark: SparkSession, data_dir: str, watermark_minutes: int = 180
 ) -> DataFrame:
     """Restart the live job for every delivery, with one crash, and count each key in both sinks."""
-    with Replay.by_delivery(load_messages(spark, data_dir)) as replay:
+    with Replay.by_delivery(load(spark, data_dir, "topic_messages")) as replay:
         settings = replay_settings(spark, replay, watermark_minutes=watermark_minutes)
         crash_at = min(1, replay.waiting - 1)
         for number, _ in enumerate(replay.arrivals()):
@@ -60,7 +60,7 @@ def live_ingest_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     The backlog is skipped, but the restart resumes from the checkpoints and misses nothing.
     Gives the rows of both sinks by day and pollutant.
     """
-    with Replay.by_delivery(load_messages(spark, data_dir)) as replay:
+    with Replay.by_delivery(load(spark, data_dir, "topic_messages")) as replay:
         settings = replay_settings(spark, replay, start_at="latest")
         replay.deliver()
         live.run(spark, settings, replay.arrivals(at_most=1))
@@ -76,7 +76,7 @@ def live_ingest_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_ingest_after_data_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the second delivery expire while the live job is down, and account for the others."""
     batches = {}
-    with Replay.by_delivery(load_messages(spark, data_dir)) as replay:
+    with Replay.by_delivery(load(spark, data_dir, "topic_messages")) as replay:
         settings = replay_settings(spark, replay)
         batches |= _run_and_report(spark, settings, replay, deliveries=1)
         replay.pass_over()

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from measurelake.functions.times import plus_minutes
 from measurelake.model import INSTANT, INTEGER, TEXT, schema_of
 from measurelake.operators.cleaning import clean_messages
+from measurelake.settings import State
 from measurelake.sources.replay import Replay
-from measurelake.sources.tables import load_messages
+from measurelake.sources.tables import load
 from measurelake.storage import files
 from measurelake.storage.workspace import Workspace
 from measurelake.streaming import control
@@ -34,7 +35,7 @@ class StationSessions:
         self._gap_minutes = gap_minutes
 
     def start(
-        self, messages: DataFrame, disorder_minutes: int = 10, state_partitions: int | None = None
+        self, messages: DataFrame, disorder_minutes: int = 10, state: State = State()
     ) -> StreamingQuery:
         """``disorder_minutes`` is how far a micro-batch may reach back before earlier ones."""
         counted = (
@@ -44,10 +45,9 @@ class StationSessions:
             .groupBy("station_id", F.session_window("broker_ts", f"{self._gap_minutes} minutes"))
             .count()
         )
-        writer = self._as_sessions(counted).writeStream
-        options = _MERGE_BEFORE_SHUFFLE, control.NO_IDLE_BATCHES
-        with control.query_options(self._spark, state_partitions, *options):
-            return writer.start(self._closed, "parquet", checkpointLocation=self._checkpoint)
+        options = control.state_options(state) | _MERGE_BEFORE_SHUFFLE | control.NO_IDLE_BATCHES
+        sessions = self._as_sessions(counted)
+        return control.start_appending(sessions, self._closed, self._checkpoint, options)
 
     def read(self) -> DataFrame:
         """The closed sessions and those still open in the state, as of the stream's last stop."""
@@ -69,7 +69,8 @@ class StationSessions:
 def stream_station_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's sessions of clean messages, open ones included, so that silences show."""
     sessions = StationSessions(spark, Workspace(spark, "sessions").path("stations"))
-    with Replay.by_delivery(load_messages(spark, data_dir)) as replay:
-        query = sessions.start(replay.stream(), state_partitions=replay.state_partitions)
-        control.run_through(query, replay.arrivals())
+    messages = load(spark, data_dir, "topic_messages")
+    with Replay.in_order(messages, F.unix_micros("broker_ts")) as replay:
+        state = control.state_for(spark, replay.rows_per_segment)
+        control.run_through(sessions.start(replay.stream(), state=state), replay.arrivals())
     return sessions.read()

@@ -2,20 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from measurelake.functions.times import utc_day
 from measurelake.functions.values import is_comparable
-from measurelake.model import KEY
+from measurelake.model import INSTANT, INTEGER, KEY, NUMBER, TEXT, schema_of
 from measurelake.operators.cleaning import clean_messages
 from measurelake.operators.dedup import DEFAULT_WATERMARK_MINUTES, drop_repeats
 from measurelake.sinks.keyed_table import KeyedTable
 from measurelake.sources.replay import Replay
-from measurelake.sources.tables import load, load_messages
+from measurelake.sources.tables import SCHEMAS, load, path_of, stream_files
 from measurelake.storage.workspace import Workspace
 from measurelake.streaming import control
 
 WINDOW_KEY = ["window_start", "country", "pollutant"]
 
+_MEANS_SCHEMA = schema_of(
+    window_start=INSTANT,
+    window_end=INSTANT,
+    country=TEXT,
+    pollutant=TEXT,
+    readings=INTEGER,
+    mean_value=NUMBER,
+    max_value=NUMBER,
+)
+
 
 def hourly_coverage(
     messages: DataFrame, watermark_minutes: int = DEFAULT_WATERMARK_MINUTES
@@ -49,36 +59,43 @@ def sliding_day_means(readings: DataFrame) -> DataFrame:
     )
 
 
+class SlidingDayMeans:
+    """A table of :func:`sliding_day_means`, into which each micro-batch upserts its windows.
+
+    There is no watermark, so a reading counts however late it is. The state is one row for each
+    window, country and pollutant, and doesn't grow with the number of stations.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._checkpoint = f"{path}/checkpoint"
+        self._table = KeyedTable(spark, f"{path}/table", _MEANS_SCHEMA, WINDOW_KEY)
+
+    def start(self, readings: DataFrame) -> StreamingQuery:
+        def store(changed: DataFrame, _: int) -> None:
+            self._table.upsert(changed)
+
+        means = sliding_day_means(readings)
+        return control.start_for_each_batch(means, store, self._checkpoint, mode="update")
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+
 def stream_hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the number of readings of each hour and pollutant once the watermark has closed it."""
+    """Publish each hour's number of readings by pollutant, once the watermark has closed it."""
     path = Workspace(spark, "coverage").path
-    with Replay.by_delivery(load_messages(spark, data_dir)) as replay:
+    with Replay.by_delivery(load(spark, data_dir, "topic_messages")) as replay:
         hours = hourly_coverage(replay.stream())
-        writer = hours.writeStream.option("checkpointLocation", path("checkpoint"))
-        with control.query_options(spark, replay.state_partitions, control.CURRENT_WATERMARK):
-            query = writer.start(path("hours"), "parquet")
+        state = control.state_for(spark, replay.rows_per_segment)
+        options = control.state_options(state) | control.CURRENT_WATERMARK
+        query = control.start_appending(hours, path("hours"), path("checkpoint"), options)
         control.run_through(query, replay.arrivals())
     return spark.read.schema(hours.schema).parquet(path("hours"))
 
 
 def stream_sliding_day_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of sliding 24-hour means current while curated readings stream in.
-
-    There is no watermark, so a reading counts however late it is. The state is one row for each
-    window, country and pollutant.
-    """
-    path = Workspace(spark, "sliding-means").path
-    used = ["id", "country", "pollutant", "observed_at", "value", "unit"]
-    with Replay.in_order(load(spark, data_dir, "curated_readings").select(*used), "id") as replay:
-        means = sliding_day_means(replay.stream())
-        table = KeyedTable(spark, path("means"), means.schema, WINDOW_KEY, _month_of("window_start"))
-        with control.query_options(spark, replay.state_partitions):
-            query = control.start_for_each_batch(
-                means, lambda changed, _: table.upsert(changed), path("checkpoint"), "update"
-            )
-        control.run_through(query, replay.arrivals())
-    return table.read()
-
-
-def _month_of(instant: str):
-    return F.trunc(utc_day(instant), "month")
+    """Keep a table of sliding 24-hour means current while curated readings stream in."""
+    means = SlidingDayMeans(spark, Workspace(spark, "sliding-means").path("means"))
+    table = "curated_readings"
+    control.run_through(means.start(stream_files(spark, path_of(data_dir, table), SCHEMAS[table])))
+    return means.read()
