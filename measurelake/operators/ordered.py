@@ -30,7 +30,8 @@ def with_slices(rows: DataFrame, order: Column, slices: int | None = None) -> Da
         slices = min(2 * max(shuffle_tasks, spark.sparkContext.defaultParallelism), MAX_SLICES)
     placed = rows.withColumn("slice_position", order.cast("double"))
     shares = [step / slices for step in range(1, slices)]
-    cuts = placed.approxQuantile("slice_position", shares, 1 / (_ACCURACY_PER_SLICE * slices))
+    rank_error = 1 / (_ACCURACY_PER_SLICE * slices)
+    cuts = placed.approxQuantile("slice_position", shares, rank_error) if shares else []
     if not cuts:
         return rows.withColumn(SLICE, F.lit(0))
     bucketizer = Bucketizer(

@@ -50,7 +50,7 @@ class Workspace:
 
     def remove(self, name: str) -> None:
         """Delete something that this run put into the workspace."""
-        path = files.qualified(self.spark, self.path(name))
+        path = files.qualified(self.spark, self.path(name)).rstrip("/")
         if not path.startswith(f"{self._root}/"):
             raise ValueError(f"{name} is not inside the workspace {self._root}")
         system, location = files.locate(self.spark, path)

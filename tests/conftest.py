@@ -5,8 +5,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from measurelake.session import SESSION_DEFAULTS
+from tests.awkward_tables import write_awkward_tables
+from tests.rows import write_tables
+
 pytest.register_assert_rewrite("tests.comparing")
 
+# Tiny inputs never repay the optimizing compiler.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -14,11 +21,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*, 2]")
+        .config(map=SESSION_DEFAULTS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -41,3 +50,13 @@ def small_tables(data_root) -> str:
 @pytest.fixture(scope="session")
 def tables(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,10 +1,11 @@
 """Every job that has a plain SQL statement returns what that statement says."""
 
+import pyarrow as pa
 import pytest
 
 from measurelake.jobs import all_jobs
 from measurelake.plain_sql import sql_names
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if name in sql_names()]
@@ -13,3 +14,32 @@ STATED = [name for name in JOBS if name in sql_names()]
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_sample_tables(spark, tables, name):
     assert_matches_sql(JOBS[name](spark, tables), name, tables)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_tables(spark, awkward_tables, name):
+    assert_matches_sql(JOBS[name](spark, awkward_tables), name, awkward_tables)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "live_ingest_both_sinks",
+        "stream_rate_limited_ingest",
+        "stream_station_sessions",
+        "topic_backfill",
+        "bronze_compaction",
+        "curated_health_check",
+        "watermark_delay_tradeoff",
+        "poll_volume_monitor",
+        "colocated_station_groups",
+    ],
+)
+def test_on_empty_tables(spark, empty_tables, name):
+    assert_matches_sql(JOBS[name](spark, empty_tables), name, empty_tables)
+
+
+@pytest.mark.parametrize("wrong", [[1.0], [1.0, 1.0, 2.0], [1.0, 2.0001], [1.0, None], [1, 2]])
+def test_the_comparison_notices_differences(wrong):
+    with pytest.raises(AssertionError):
+        assert_same_rows(pa.table({"x": wrong}), pa.table({"x": [2.0, 1.0]}))
