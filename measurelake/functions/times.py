@@ -7,7 +7,7 @@ MICROS_PER_MINUTE = 60_000_000
 SECONDS_PER_HOUR = 3_600
 HOURS_PER_DAY = 24
 
-_TEXT_AFTER_SECONDS = r":\d+:[\d.]++\s*\S"
+_AFTER_SECONDS = r":\d+:[\d.]++\s*\S"
 _LONGER_THAN_A_YEAR = r"^[+-]?\d{5}"
 
 
@@ -16,7 +16,9 @@ def parse_instant(text: Column | str) -> Column:
     trimmed = F.trim(text)
     # Spark takes a zone only after the seconds, so short forms are spelled out before adding one.
     spelled_out = F.coalesce(trimmed.try_cast("timestamp_ntz").cast("string"), trimmed)
-    zoned = F.when(trimmed.rlike(_TEXT_AFTER_SECONDS), trimmed).when(
+    # The first two tests spare nearly all texts the slower pattern.
+    has_zone = trimmed.endswith("Z") | (F.instr(trimmed, "+") > 1) | trimmed.rlike(_AFTER_SECONDS)
+    zoned = F.when(has_zone, trimmed).when(
         ~trimmed.rlike(_LONGER_THAN_A_YEAR), F.concat(spelled_out, F.lit("Z"))
     )
     return zoned.try_cast("timestamp_ltz")

@@ -6,10 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from measurelake.operators.ordered import SLICE, with_slices
-from measurelake.operators.sizing import broadcast_if_small, lookup_table
+from measurelake.operators.sizing import MAX_GROUP_ROWS, crowded_groups, lookup_table
 from measurelake.storage.workspace import checkpointed
 
-MAX_GROUP_ROWS = 250_000
+
+def median_of(values: Column) -> Column:
+    """The median of a sorted array, for groups that are small by construction; null if empty."""
+    size = F.size(values)
+    lower, upper = (F.get(values, (position / 2).cast("int")) for position in (size - 1, size))
+    return lower / 2 + upper / 2
 
 
 class GroupMedians:
@@ -22,10 +27,8 @@ class GroupMedians:
 
     def __init__(self, rows: DataFrame, group: Sequence[str], max_rows: int = MAX_GROUP_ROWS):
         self._group = list(group)
-        sizes = rows.groupBy(*group).count()
-        crowded = checkpointed(sizes.where(F.col("count") > max_rows).select(*group))
-        self.any_crowded = not crowded.isEmpty()
-        self._crowded = broadcast_if_small(crowded) if self.any_crowded else crowded
+        self._crowded = crowded_groups(rows, group, max_rows)
+        self.any_crowded = self._crowded is not None
 
     def attach(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add the group's ``row_count`` and the median of each value, under the value's name.

@@ -12,35 +12,46 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from measurelake.operators.sizing import MAX_GROUP_ROWS, crowded_groups
+
 SLICE = "order_slice"
-MAX_SLICES = 50_000
 
 _ENDS = -2
-_ACCURACY_PER_SLICE = 20
+_MIN_SLICES, _SLICES_PER_TASK, _MAX_SLICES = 128, 4, 50_000
+_MIN_PROBES, _PROBES_PER_SLICE = 20_000, 40
 
 
 def with_slices(rows: DataFrame, order: Column, slices: int | None = None) -> DataFrame:
-    """Add the column ``SLICE``, from 0 up, which cuts a numeric order at its quantiles.
+    """Add the column ``SLICE``, from 0 up, which cuts a numeric order into about equal parts.
 
-    This reads the order column once. By default a slice is half of an even share of a shuffle.
+    Finding the cuts reads the order column only. By default each task gets a few slices.
     """
-    spark = rows.sparkSession
-    if slices is None:
-        shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(2 * max(shuffle_tasks, spark.sparkContext.defaultParallelism), MAX_SLICES)
     placed = rows.withColumn("slice_position", order.cast("double"))
-    shares = [step / slices for step in range(1, slices)]
-    rank_error = 1 / (_ACCURACY_PER_SLICE * slices)
-    cuts = placed.approxQuantile("slice_position", shares, rank_error) if shares else []
+    cuts = _cuts(placed.select("slice_position"), slices or _slices_for(rows))
     if not cuts:
         return rows.withColumn(SLICE, F.lit(0))
     bucketizer = Bucketizer(
-        splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="slice_position", outputCol=SLICE
+        splits=[-math.inf, *cuts, math.inf], inputCol="slice_position", outputCol=SLICE
     )
     sliced = bucketizer.transform(placed)
     return sliced.withColumn(SLICE, F.col(SLICE).cast("int")).drop("slice_position")
 
 
+def with_slices_where_crowded(
+    rows: DataFrame, group: Sequence[str], order: Column, max_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """As :func:`with_slices`, but groups of up to ``max_rows`` rows stay whole, in slice 0.
+
+    Counting the groups pays off where there are far fewer groups than rows.
+    """
+    whole = rows.withColumn(SLICE, F.lit(0))
+    crowded = crowded_groups(rows, group, max_rows)
+    if crowded is None:
+        return whole
+    cut = with_slices(rows.join(crowded, list(group), "left_semi"), order)
+    return whole.join(crowded, list(group), "left_anti").unionByName(cut)
+
+
 def with_previous(
     sliced: DataFrame, group: Sequence[str], order: str, value: Column, name: str
 ) -> DataFrame:
@@ -97,6 +108,26 @@ def equal_value_runs(
     )
 
 
+def _slices_for(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffle_tasks, spark.sparkContext.defaultParallelism)
+    return min(max(_SLICES_PER_TASK * tasks, _MIN_SLICES), _MAX_SLICES)
+
+
+def _cuts(positions: DataFrame, slices: int) -> list[float]:
+    """Rough quantiles, from a bounded number of probes as in Spark's own range partitioning.
+
+    They only balance the work: every row gets a slice, and no result depends on where they lie.
+    """
+    if slices == 1:
+        return []
+    probes = max(_PROBES_PER_SLICE * slices, _MIN_PROBES)
+    probed = positions.sample(probes / max(positions.count(), probes), seed=0)
+    shares = [step / slices for step in range(1, slices)]
+    return sorted(set(probed.approxQuantile(positions.columns[0], shares, 1 / probes)))
+
+
 def _meeting(is_end: Column) -> Column:
     """Where a row goes in the second step: ends of slices together, the others by slice."""
     return F.when(is_end, _ENDS).otherwise(F.col(SLICE))

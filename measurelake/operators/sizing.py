@@ -1,5 +1,7 @@
 """Choices that depend on how large a DataFrame is."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -7,6 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from measurelake.storage.workspace import checkpointed
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_GROUP_ROWS = 50_000
 
 _BYTES_PER_FIELD = 8
 
@@ -39,6 +42,20 @@ def lookup_table(computed: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpointed(computed))
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join: leave out the rows that can't match, if that is possible without a shuffle."""
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
+
+
+def crowded_groups(
+    rows: DataFrame, group: Sequence[str], max_rows: int = MAX_GROUP_ROWS
+) -> DataFrame | None:
+    """The groups that are too large for one task, ready for a join; ``None`` if there are none."""
+    sizes = rows.groupBy(*group).count()
+    crowded = checkpointed(sizes.where(F.col("count") > max_rows).select(*group))
+    return None if crowded.isEmpty() else broadcast_if_small(crowded)
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """True if a scan has splits for at most half of the cores."""
     return scan.rdd.getNumPartitions() * 2 <= scan.sparkSession.sparkContext.defaultParallelism

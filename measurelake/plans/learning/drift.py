@@ -12,6 +12,7 @@ from measurelake.functions.times import day_of_hour, hour_number
 from measurelake.functions.values import is_finite
 from measurelake.model import SERIES
 from measurelake.operators.dedup import last_per_key
+from measurelake.operators.medians import median_of
 from measurelake.operators.neighbours import nearest_neighbours
 from measurelake.operators.resampling import SERIES_DAY
 from measurelake.plans.stations.geography import neighbour_values
@@ -60,7 +61,8 @@ def _merit() -> Column:
 def _offsets(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per series and day: ``y``, its log level against its own usual one, less its neighbours'.
 
-    Medians keep spikes and a faulty neighbour out, and ratios make the unit irrelevant.
+    Medians keep spikes and a faulty neighbour out, and ratios make the unit irrelevant. No list
+    is longer than the hours of a day or the number of neighbours.
     """
     channel = [*SERIES, "unit"]
     hours = (
@@ -68,14 +70,16 @@ def _offsets(readings: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy(*channel, hour_number("observed_at").alias("hour"))
         .agg(F.avg(F.log("value")).alias("level"))
     )
-    # A stuck sensor has few different levels in a day, and that day says nothing about calibration.
-    telling = F.size(F.collect_set("level")) >= F.greatest(F.count("*") / 2, F.lit(_MIN_HOURS))
     days = hours.groupBy(*channel, day_of_hour(F.col("hour")).alias("event_date")).agg(
-        F.when(telling, F.median("level")).alias("level")
+        F.sort_array(F.collect_list("level")).alias("levels")
     )
+    # A stuck sensor has few different levels in a day, and that day says nothing about calibration.
+    different = F.size(F.array_distinct("levels"))
+    telling = different >= F.greatest(F.size("levels") / 2, F.lit(_MIN_HOURS))
     anomaly = F.col("level") - F.median("level").over(Window.partitionBy(*channel))
     anomalies = checkpointed(
-        days.dropna(subset="level")
+        days.where(telling)
+        .withColumn("level", median_of(F.col("levels")))
         .withColumn("anomaly", anomaly)
         .groupBy(*SERIES_DAY)
         .agg(F.avg("anomaly").alias("anomaly"))
@@ -84,10 +88,11 @@ def _offsets(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     weather = (
         neighbour_values(anomalies, neighbours)
         .groupBy(*SERIES_DAY)
-        .agg(F.count("*").alias("neighbours"), F.median("anomaly").alias("weather"))
+        .agg(F.sort_array(F.collect_list("anomaly")).alias("theirs"))
+        .where(F.size("theirs") >= _MIN_NEIGHBOURS)
     )
-    compared = anomalies.join(weather.where(F.col("neighbours") >= _MIN_NEIGHBOURS), SERIES_DAY)
-    return compared.select(*SERIES_DAY, (F.col("anomaly") - F.col("weather")).alias("y"))
+    offset = F.col("anomaly") - median_of(F.col("theirs"))
+    return anomalies.join(weather, SERIES_DAY).select(*SERIES_DAY, offset.alias("y"))
 
 
 def _candidates(offsets: DataFrame) -> DataFrame:

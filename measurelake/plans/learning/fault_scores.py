@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from measurelake.functions.times import hour_number, parse_instant
 from measurelake.functions.values import is_finite
 from measurelake.model import KEY, SERIES
+from measurelake.operators.medians import median_of
 from measurelake.operators.resampling import hourly_means, hours_of_series
 from measurelake.plans.learning.linear import clipped, fit_probability
 from measurelake.sources.tables import load
@@ -26,10 +27,15 @@ def fault_scores(readings: DataFrame, verdicts: DataFrame, cutoff: str) -> DataF
     """
     timed = readings.select("id", *KEY, "value", hour_number("observed_at").alias("hour"))
     labelled = timed.join(verdicts.select(F.col("reading_id").alias("id"), "faulty"), "id", "left")
-    rows = labelled.join(checkpointed(_surroundings(readings)), [*SERIES, "hour"], "left")
     known = F.col("observed_at") < parse_instant(F.lit(cutoff))
-    examples = rows.where(known & F.col("faulty").isNotNull())
-    score = fit_probability(examples, _features(), F.col("faulty"))
+    features = {f"feature_{number}": feature for number, feature in enumerate(_features())}
+    rows = checkpointed(
+        labelled.where(~known | F.col("faulty").isNotNull())
+        .join(_surroundings(readings), [*SERIES, "hour"], "left")
+        .withColumns(features)
+        .select("id", *KEY, "faulty", *features)
+    )
+    score = fit_probability(rows.where(known), list(map(F.col, features)), F.col("faulty"))
     return rows.where(~known).select("id", *KEY, score.alias("fault_score"), "faulty")
 
 
@@ -64,8 +70,7 @@ def _surroundings(readings: DataFrame) -> DataFrame:
         F.sort_array(F.array_compact(F.array(*levels))).alias("levels"),
         *(F.when(F.col("readings") > 1, F.col(end)).alias(end) for end in ("first", "last")),
     )
-    middle = F.get("levels", F.floor(F.size("levels") / 2).cast("int"))
-    return around.withColumn("usual", middle).drop("levels")
+    return around.withColumn("usual", median_of(F.col("levels"))).drop("levels")
 
 
 def _features() -> list[Column]:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from measurelake.functions.times import HOURS_PER_DAY, hour_number
 from measurelake.functions.values import is_comparable, is_finite
-from measurelake.operators.medians import MAX_GROUP_ROWS, GroupMedians
+from measurelake.operators.medians import GroupMedians
 from measurelake.operators.resampling import daily_means
+from measurelake.operators.sizing import MAX_GROUP_ROWS
 from measurelake.sources.tables import load
 from measurelake.storage.workspace import Workspace, checkpointed
 

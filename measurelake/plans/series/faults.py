@@ -6,16 +6,20 @@ from pyspark.sql import functions as F
 from measurelake.functions.times import utc_day
 from measurelake.functions.values import exceeds, is_finite
 from measurelake.model import KEY, SERIES
-from measurelake.operators.medians import MAX_GROUP_ROWS, GroupMedians
-from measurelake.operators.ordered import equal_value_runs, with_slices
+from measurelake.operators.medians import GroupMedians
+from measurelake.operators.ordered import equal_value_runs, with_slices_where_crowded
 from measurelake.operators.resampling import SERIES_DAY
+from measurelake.operators.sizing import MAX_GROUP_ROWS
 from measurelake.sources.tables import load
 
 
-def stuck_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
+def stuck_runs(
+    readings: DataFrame, min_readings: int = 6, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """The runs in which a series' finite readings repeat one value at least so many times."""
     finite = readings.where(is_finite()).select(*KEY, "value")
-    sliced = with_slices(finite, F.unix_micros("observed_at"))
+    time = F.unix_micros("observed_at")
+    sliced = with_slices_where_crowded(finite, SERIES, time, max_group_rows)
     return equal_value_runs(sliced, SERIES, "observed_at", "observed_at", min_readings).select(
         *SERIES,
         F.col("first_stamp").alias("run_start"),

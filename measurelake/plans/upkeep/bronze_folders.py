@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from measurelake.functions.times import hour_number
 from measurelake.functions.values import is_finite
 from measurelake.model import CLEAN_FIELDS, KEY
 from measurelake.operators.merge import join_on_key
+from measurelake.operators.sizing import broadcast_if_small
 from measurelake.settings import BRONZE_PARTITIONS
 from measurelake.sinks.bronze import append_bronze, read_bronze
 from measurelake.sources.tables import load
@@ -17,6 +17,7 @@ from measurelake.storage import files
 from measurelake.storage.workspace import Workspace, checkpointed
 
 _DAY_PREFIX = "event_date="
+_SMALL_FILES_PER_CORE = 4
 
 
 class CompactionError(RuntimeError):
@@ -24,32 +25,34 @@ class CompactionError(RuntimeError):
 
 
 def compact(
-    spark: SparkSession, source: str, target: str, partition_by: Sequence[str] = BRONZE_PARTITIONS
+    spark: SparkSession,
+    source: str,
+    target: str,
+    partition_by: Sequence[str] = BRONZE_PARTITIONS,
+    file_bytes: int = 128 * 1024 * 1024,
 ) -> DataFrame:
-    """Rewrite a bronze folder into a new one with few, large files.
+    """Rewrite a bronze folder into a new one with a file for every ``file_bytes`` of a partition.
 
-    The source is only read, so an interrupted run loses nothing. If this returns, every partition has
-    the same row count and checksum in both, and the source's owner can give it up. The result has
-    ``files_before`` and ``files_after`` for each partition.
+    The source is only read, so an interrupted run loses nothing. If this returns, every partition
+    has the same row count and checksum in both, and the source's owner can give it up. The result
+    has ``files_before`` and ``files_after`` for each partition.
     """
     if files.exists(spark, target):
         raise FileExistsError(target)
-    original = read_bronze(spark, source)
-    append_bronze(original, target, partition_by)
-    sides = _stock(original, partition_by, before=True).union(
-        _stock(read_bronze(spark, target), partition_by, before=False)
-    )
-    before, sign = F.col("before"), F.when(F.col("before"), 1).otherwise(-1)
+    original = _located(read_bronze(spark, source), partition_by)
+    before = checkpointed(_stock(original))
+    packed = _one_task_per_file(original, before, file_bytes)
+    packed.select(*CLEAN_FIELDS).write.parquet(target, partitionBy=list(partition_by))
+
+    after = _stock(_located(read_bronze(spark, target), partition_by))
     balance = checkpointed(
-        sides.groupBy(*partition_by).agg(
-            F.count_if(before).alias("files_before"),
-            F.count_if(~before).alias("files_after"),
-            *(F.sum(sign * F.col(name)).alias(name) for name in ("rows", "checksum")),
+        before.selectExpr("part", "files AS files_before", "content AS expected").join(
+            after.selectExpr("part", "files AS files_after", "content AS found"), "part", "full"
         )
     )
-    if differing := balance.where((F.col("rows") != 0) | (F.col("checksum") != 0)).first():
+    if differing := balance.where(~F.col("found").eqNullSafe(F.col("expected"))).first():
         raise CompactionError(f"{target} differs from {source} in {differing}")
-    return balance.drop("rows", "checksum")
+    return balance.select("part.*", "files_before", "files_after")
 
 
 def expired_days(spark: SparkSession, path: str, cutoff: date | str) -> list[str]:
@@ -93,11 +96,10 @@ def compaction_report(workspace: Workspace, history: str) -> DataFrame:
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a copy of the history that lies in small files, as frequent commits leave it."""
     workspace = Workspace(spark, "compaction")
-    writers = spark.sparkContext.defaultParallelism
-    commits = load(spark, data_dir, "bronze_readings").repartition(
-        writers, hour_number("ingested_at"), *KEY
-    )
-    commits.write.partitionBy(*BRONZE_PARTITIONS).parquet(workspace.path("bronze"))
+    history = load(spark, data_dir, "bronze_readings")
+    rows_per_file = history.count() // (_SMALL_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+    writer = history.write.option("maxRecordsPerFile", rows_per_file + 1)
+    writer.parquet(workspace.path("bronze"), partitionBy=list(BRONZE_PARTITIONS))
     return compaction_report(workspace, "bronze")
 
 
@@ -131,15 +133,33 @@ def bronze_slice_read(
     return read_bronze(spark, path).where(in_slice(first_day, last_day, countries))
 
 
-def _stock(bronze: DataFrame, partition_by: Sequence[str], before: bool) -> DataFrame:
-    """The row count and an order-independent checksum of each file."""
-    per_file = bronze.select("*", "_metadata.file_path").groupBy(*partition_by, "file_path")
-    checksum = F.sum(F.hash(*CLEAN_FIELDS)).cast("decimal(38, 0)")
-    return per_file.agg(
-        F.lit(before).alias("before"), F.count("*").alias("rows"), checksum.alias("checksum")
+def _located(bronze: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Add each row's partition as the struct ``part``, and the piece of a file that holds it."""
+    place = (f"_metadata.{name}" for name in ("file_path", "file_size", "file_block_start"))
+    return bronze.select("*", F.struct(*partition_by).alias("part"), *place)
+
+
+def _stock(located: DataFrame) -> DataFrame:
+    """Each partition's ``files``, ``bytes`` and ``content``: a row count and an unordered checksum."""
+    per_file = located.groupBy("part", "file_path", "file_size").agg(
+        F.count("*").alias("rows"), F.sum(F.hash(*CLEAN_FIELDS)).cast("decimal(28)").alias("hashes")
+    )
+    return per_file.groupBy("part").agg(
+        F.count("*").alias("files"),
+        F.sum("file_size").alias("bytes"),
+        F.struct(F.sum("rows").alias("rows"), F.sum("hashes").alias("checksum")).alias("content"),
     )
 
 
+def _one_task_per_file(located: DataFrame, stock: DataFrame, file_bytes: int) -> DataFrame:
+    """Deal each partition's pieces out to as many new files as its size calls for."""
+    wanted = F.least("files", F.ceil(F.col("bytes") / file_bytes)).alias("wanted")
+    plan = stock.select("part", wanted)
+    file_no = F.pmod(F.xxhash64("file_path", "file_block_start"), "wanted")
+    tasks = plan.agg(F.sum("wanted")).first()[0] or 1
+    return located.join(broadcast_if_small(plan), "part").repartition(tasks, "part", file_no)
+
+
 def _day_of(folder_name: str) -> date | None:
     """None for a name that is no ordinary date; such folders never expire."""
     try:

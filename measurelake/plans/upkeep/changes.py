@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from measurelake.model import CURATED_FIELDS, KEY
 from measurelake.operators.cleaning import clean_messages
 from measurelake.operators.ordered import equal_value_runs, with_previous, with_slices
+from measurelake.operators.sizing import narrowed_to
 from measurelake.sources.tables import load, load_messages
 from measurelake.storage.workspace import Workspace
 
@@ -21,7 +22,9 @@ def change_log(curated: DataFrame, updates: DataFrame) -> DataFrame:
     chained = chained.withColumn(
         "lane", F.when(F.col("earlier_update").isNull(), -1).otherwise(F.abs("update_id"))
     )
-    stored = curated.select(*KEY, F.lit(-1).cast("long").alias("lane"), content.alias("stored"))
+    stored = narrowed_to(curated, updates.select(*KEY)).select(
+        *KEY, F.lit(-1).cast("long").alias("lane"), content.alias("stored")
+    )
     compared = chained.join(stored, [*KEY, "lane"], "left")
 
     old = F.coalesce("earlier_update", "stored")

@@ -10,33 +10,34 @@ from pyspark.sql import functions as F
 from measurelake.functions.times import utc_day
 from measurelake.model import CURATED_FIELDS, KEY
 from measurelake.operators.dedup import first_per_key, last_per_key
+from measurelake.operators.sizing import lookup_table
 from measurelake.sinks.curated import CuratedTable
 from measurelake.sinks.keyed_table import KeyedTable
 from measurelake.sources.tables import load
-from measurelake.storage.workspace import Workspace, checkpointed
+from measurelake.storage.workspace import Workspace
 
 
 def reconcile(bronze: DataFrame, curated: DataFrame) -> DataFrame:
     """Per station and day: the keys in only one table, and those whose values agree or differ."""
-    tagged = bronze.select(*KEY, "value", F.lit(True).alias("in_bronze")).union(
-        curated.select(*KEY, "value", F.lit(False))
+    day = utc_day("observed_at").alias("event_date")
+    # Bronze is purged and curated isn't, so most curated days need counting but no matching.
+    bronze_days = lookup_table(bronze.select(day).distinct())
+    dated = curated.select(*KEY, "value", day)
+    unmatched = (
+        dated.join(bronze_days, "event_date", "left_anti")
+        .groupBy("station_id", "event_date")
+        .agg(F.count("*").alias("only_curated"))
     )
-    values = tagged.groupBy(*KEY, "value").agg(
-        F.count_if("in_bronze").alias("bronze_rows"), F.bool_or(~F.col("in_bronze")).alias("curated")
-    )
-    in_bronze, in_curated = F.col("bronze_rows") > 0, F.col("curated")
-    keys = values.groupBy(*KEY).agg(
-        F.bool_or(in_bronze & in_curated).alias("agrees"),
-        F.sum("bronze_rows").alias("bronze_rows"),
-        F.bool_or("curated").alias("curated"),
-    )
-    return keys.groupBy("station_id", utc_day("observed_at").alias("event_date")).agg(
+    keys = _matched_keys(bronze, dated.join(bronze_days, "event_date", "left_semi"))
+    in_bronze, in_curated = F.col("bronze_rows") > 0, F.col("in_curated")
+    matched = keys.groupBy("station_id", day).agg(
         F.count_if(~in_curated).alias("only_bronze"),
         F.count_if(~in_bronze).alias("only_curated"),
         F.count_if("agrees").alias("agreeing"),
         F.count_if(in_bronze & in_curated & ~F.col("agrees")).alias("differing"),
         F.sum("bronze_rows").alias("bronze_rows"),
     )
+    return matched.unionByName(unmatched, allowMissingColumns=True).fillna(0)
 
 
 def repair(table: CuratedTable, bronze: DataFrame) -> int:
@@ -56,11 +57,9 @@ def newest_versions(bronze: DataFrame) -> DataFrame:
 
 def rebuild(bronze: DataFrame, path: str) -> DataFrame:
     """Publish :func:`newest_versions` as a new curated table, once its key is known to be unique."""
-    rebuilt = checkpointed(newest_versions(bronze))
-    if repeated := rebuilt.groupBy(*KEY).count().where(F.col("count") > 1).first():
-        raise ValueError(f"the rebuilt table repeats a key: {repeated}")
+    rebuilt = newest_versions(bronze)
     table = KeyedTable(bronze.sparkSession, path, rebuilt.schema, KEY, "observed_at")
-    table.create(rebuilt)
+    table.create(rebuilt, verify=True)
     return table.read()
 
 
@@ -105,6 +104,19 @@ def missed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return later_corrections(*_both_tables(spark, data_dir))
 
 
+def _matched_keys(bronze: DataFrame, curated: DataFrame) -> DataFrame:
+    """Each key's ``bronze_rows``, whether it is ``in_curated``, and whether any value ``agrees``.
+
+    Aggregating instead of joining lets each task reduce the copies of a hot key first.
+    """
+    tagged = bronze.selectExpr(*KEY, "value", "1 AS bronze_rows", "false AS in_curated").union(
+        curated.selectExpr(*KEY, "value", "0", "true")
+    )
+    totals = F.sum("bronze_rows").alias("bronze_rows"), F.bool_or("in_curated").alias("in_curated")
+    agrees = F.bool_or((F.col("bronze_rows") > 0) & F.col("in_curated")).alias("agrees")
+    return tagged.groupBy(*KEY, "value").agg(*totals).groupBy(*KEY).agg(agrees, *totals)
+
+
 def _arrival() -> Column:
     """The order of a key's bronze rows. The value decides within a micro-batch."""
     return F.struct("ingested_at", "value")

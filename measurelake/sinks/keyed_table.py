@@ -54,14 +54,19 @@ class KeyedTable:
         listing = self._current()
         return self._rows_of(listing, listing if days is None else set(map(str, days)))
 
-    def create(self, rows: DataFrame, in_time_order: bool = False) -> None:
-        """Fill a new table with rows whose keys are unique.
+    def create(self, rows: DataFrame, in_time_order: bool = False, verify: bool = False) -> None:
+        """Fill a new table with rows whose keys are unique; ``verify`` checks that before publishing.
 
         Rows that lie roughly ``in_time_order`` make good files as they are, without a shuffle.
         """
         if self._current():
             raise ValueError(f"{self._path} has rows already")
-        self._publish(self._write(rows if in_time_order else self._by_time(rows), _MERGED))
+        listing = self._write(rows if in_time_order else self._by_time(rows), _MERGED)
+        if verify:
+            copies = self._rows_of(listing, listing).groupBy(*self._key).count()
+            if repeated := copies.where(F.col("count") > 1).first():
+                raise ValueError(f"a key is repeated: {repeated}")
+        self._publish(listing)
 
     def upsert(self, changes: DataFrame, retained: Sequence[str] = ()) -> int:
         """Insert or replace rows, at most one for each key, and return their number.

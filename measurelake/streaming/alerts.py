@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from measurelake.model import FLAG, INSTANT, INTEGER, KEY, NUMBER, SERIES, TEXT, schema_of
 from measurelake.operators.cleaning import clean_messages
 from measurelake.operators.limits import with_limit
-from measurelake.operators.ordered import SLICE, with_earlier_max, with_slices
+from measurelake.operators.ordered import SLICE, with_earlier_max, with_slices_where_crowded
 from measurelake.sources.replay import Replay
 from measurelake.sources.tables import load
 from measurelake.storage.commits import Commits
@@ -50,7 +50,7 @@ class LimitAlerts:
             "observed_at", F.bitwise_not("msg_offset").alias("earliness"), "msg_offset", "over"
         )
         carried = self._states.read_last(before=batch_id).withColumn(SLICE, F.lit(-1))
-        arrived = with_slices(checkpointed(batch), F.col("msg_offset"))
+        arrived = with_slices_where_crowded(checkpointed(batch), SERIES, F.col("msg_offset"))
         rows = carried.unionByName(arrived, allowMissingColumns=True)
 
         compared = with_earlier_max(rows, SERIES, "msg_offset", standing, "before")

@@ -55,13 +55,20 @@ def test_compaction_keeps_every_copy(spark, history, tmp_path):
         bronze_folders.compact(spark, source, target)
 
 
-def test_old_files_stay_if_the_new_ones_differ(spark, history, monkeypatch):
-    def lossy(rows, *place):
-        append_bronze(rows.distinct(), *place)
+@pytest.mark.parametrize("layout", [("country",), ()])
+def test_only_large_partitions_get_several_files(spark, tmp_path, layout):
+    rows = table(spark, [reading("B", country="NL")] * 2 + [reading("A")] * 22, "bronze_readings")
+    rows.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/old", partitionBy=list(layout))
+    limit = 6 * max(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    counts = bronze_folders.compact(spark, f"{tmp_path}/old", f"{tmp_path}/new", layout, limit)
+    *small, (_, large) = tuples(counts, "files_before", "files_after")
+    assert 1 < large <= 4 and small == [(2, 1)] * len(layout)
+
 
+def test_old_files_stay_if_the_new_ones_differ(spark, history, monkeypatch):
     workspace = Workspace(spark, "test")
     append_bronze(history, workspace.path("old"))
-    monkeypatch.setattr(bronze_folders, "append_bronze", lossy)
+    monkeypatch.setattr(bronze_folders, "_one_task_per_file", lambda rows, *_: rows.distinct())
     with pytest.raises(bronze_folders.CompactionError):
         bronze_folders.compaction_report(workspace, "old")
     assert_same_rows(read_bronze(spark, workspace.path("old")), history)

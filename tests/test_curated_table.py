@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from measurelake.model import KEY
 from measurelake.operators import sizing
 from measurelake.plans.upkeep.reconciliation import repair
 from measurelake.sinks import keyed_table
@@ -87,6 +88,14 @@ def test_an_import_never_replaces_a_table(spark, curated, path):
         CuratedTable.import_from(table(spark, STORED, "curated_readings"), path)
 
 
+def test_repeated_keys_are_not_published(spark, path):
+    rows = changes(spark, reading("A"), reading("A"))
+    target = keyed_table.KeyedTable(spark, path, rows.schema, KEY, "observed_at")
+    with pytest.raises(ValueError, match="repeated"):
+        target.create(rows, verify=True)
+    assert target.read().isEmpty()
+
+
 def test_a_repair_only_inserts_and_only_once(spark, curated):
     bronze = changes(spark, reading("A", 0, 50.0), reading("C", 0, 8.0), reading("C", 0, 6.0))
     assert [repair(curated, bronze) for _ in range(2)] == [1, 0]

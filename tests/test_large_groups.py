@@ -1,5 +1,6 @@
 """The operators that split large groups give what a loop over the whole group gives."""
 
+from functools import partial
 from itertools import groupby
 from random import Random
 from statistics import median
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 
 from measurelake.operators import ordered
 from measurelake.operators.medians import GroupMedians
+from measurelake.plans.learning.station_kinds import level_factors
+from measurelake.plans.series.faults import spikes, stuck_runs
+from measurelake.sources.tables import load
+from tests.comparing import assert_same_rows
 from tests.rows import tuples
 
 _draw = Random(3)
@@ -82,3 +87,13 @@ def test_medians(rows, max_rows):
     assert tuples(attached, "name", "step", "centre", "spread") == [
         (name, step, centres[name], spreads[name]) for name, step, _ in sorted(ROWS)
     ]
+
+
+@pytest.mark.parametrize(
+    "job, max_group_rows", [(stuck_runs, 200), (spikes, 20), (partial(level_factors, sweeps=2), 5)]
+)
+def test_jobs_give_the_same_when_their_groups_are_split(spark, awkward_tables, job, max_group_rows):
+    readings = load(spark, awkward_tables, "curated_readings")
+    whole = job(readings).toArrow()
+    assert whole.num_rows
+    assert_same_rows(job(readings, max_group_rows=max_group_rows), whole)
