@@ -56,6 +56,11 @@ def plus_minutes(instant: Column | str, minutes: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + elapsed)
 
 
+def is_timely(max_lead_minutes: int) -> Column:
+    """True unless a reading is dated more than so many minutes after its own arrival."""
+    return F.col("observed_at") <= plus_minutes("broker_ts", max_lead_minutes)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start``, rounded down to whole seconds."""
     return F.unix_seconds(F.timestamp_micros(F.unix_micros(end) - F.unix_micros(start)))

@@ -1,7 +1,7 @@
 """The rules that turn raw readings into clean ones, shared by every batch and streaming job."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -21,29 +21,18 @@ def normalize(
     Numbers may arrive as text; what can't be read becomes null. ``ingested_at`` is the processing
     time unless another is given.
     """
-    station, city = blank_to_null("station_id"), F.initcap("city")
-    rules = {
-        "station_id": station,
-        "country": F.upper(F.trim("country")),
-        "city": city,
-        "location_name": F.coalesce("location_name", city, station),
-        "source": F.lower("source"),
-        "observed_at": F.col("instant"),
-        "event_date": utc_day("instant"),
-        "ingested_at": F.current_timestamp() if ingested_at is None else ingested_at,
-        **{name: F.lower(blank_to_null(name)) for name in ("pollutant", "unit")},
-        **{name: F.col(name).try_cast("double") for name in ("value", "lat", "lon")},
-    }
-    # As the output of a generator, the time is parsed once however many columns and filters use it.
-    timed = raw.withColumn("instant", F.explode(F.array(parse_instant("timestamp"))))
-    return timed.select(*keep, *(rules[name].alias(name) for name in CLEAN_FIELDS))
+    instant, columns = _rules()
+    normalized = raw.withColumn("instant", instant).select(*keep, *columns)
+    return normalized if ingested_at is None else normalized.withColumn("ingested_at", ingested_at)
 
 
+@cache
 def is_complete() -> Column:
     """True if a normalized reading has its whole key and a value."""
     return reduce(and_, (F.col(name).isNotNull() for name in [*KEY, "value"]))
 
 
+@cache
 def is_valid() -> Column:
     """True if a normalized reading is complete and not negative. Zero, NaN and +Infinity pass."""
     return is_complete() & (F.col("value") >= 0)
@@ -69,3 +58,24 @@ def clean_messages(messages: DataFrame) -> DataFrame:
     """Decode and clean messages. All their columns but the payload stay with the readings."""
     envelope = [name for name in messages.columns if name != "payload"]
     return clean(decode(messages, envelope), envelope)
+
+
+@cache
+def _rules() -> tuple[Column, list[Column]]:
+    """The column ``instant``, and the clean columns that are built on it and the raw ones."""
+    station, city = blank_to_null("station_id"), F.initcap("city")
+    rules = {
+        "station_id": station,
+        "country": F.upper(F.trim("country")),
+        "city": city,
+        "location_name": F.coalesce("location_name", city, station),
+        "source": F.lower("source"),
+        "observed_at": F.col("instant"),
+        "event_date": utc_day("instant"),
+        "ingested_at": F.current_timestamp(),
+        **{name: F.lower(blank_to_null(name)) for name in ("pollutant", "unit")},
+        **{name: F.col(name).try_cast("double") for name in ("value", "lat", "lon")},
+    }
+    # As the output of a generator, the time is parsed once however many columns and filters use it.
+    instant = F.explode(F.array(parse_instant("timestamp")))
+    return instant, [rules[name].alias(name) for name in CLEAN_FIELDS]

@@ -12,10 +12,10 @@ from measurelake.storage.workspace import Workspace
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of undirected links ``(a, b)``: one row of ``node`` and ``component`` each.
 
-    In every step each node merges towards its neighbour with the lowest hash, which shrinks the graph
-    by a constant factor. So the number of steps grows with the logarithm of the largest component,
-    however long its chains are. A component's label is one of its nodes. Nodes that are linked only
-    to themselves get no row.
+    In every step each node merges towards its neighbour with the lowest hash, which shrinks the
+    graph by a constant factor. So the number of steps grows with the logarithm of the largest
+    component, however long its chains are. A component's label is one of its nodes. Nodes that are
+    linked only to themselves get no row.
     """
     workspace = Workspace(links.sparkSession, "components")
     merges: list[DataFrame] = []

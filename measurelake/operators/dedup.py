@@ -39,8 +39,9 @@ def drop_repeats(
     observation by the given minutes (one at least), and forgets the keys behind it.
 
     Spark's streaming deduplication sends all copies of a key to one task. Where readings have a
-    ``msg_offset``, copies are first thinned out in ``flood_lanes`` separate lanes, so that a producer
-    stuck in a retry loop can't stall the stream. One lane turns that step off and halves the state.
+    ``msg_offset``, copies are first thinned out in ``flood_lanes`` separate lanes, so that a
+    producer stuck in a retry loop can't stall the stream. One lane turns that step off and halves
+    the state.
     """
     if readings.isStreaming:
         readings = readings.withWatermark("observed_at", f"{max(watermark_minutes, 1)} minutes")

@@ -15,6 +15,6 @@ def with_limit(readings: DataFrame, limits: DataFrame, limit: str) -> DataFrame:
 
 
 def with_factor(readings: DataFrame, factors: DataFrame) -> DataFrame:
-    """Add the ``factor`` that converts a reading to the standard unit, or null if none is listed."""
+    """Add the ``factor`` that converts a reading to the standard unit; null if none is listed."""
     known = factors.select(*_POLLUTANT_UNIT, "factor")
     return readings.join(broadcast_if_small(known), _POLLUTANT_UNIT, "left")

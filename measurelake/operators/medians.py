@@ -63,7 +63,7 @@ class GroupMedians:
         group = self._group
         levels = with_slices(rows.select(*group, (value + 0.0).alias("level")), F.col("level"))
 
-        # Positions count from 0; a span of rows covers those from `start` to before `start + count`.
+        # Positions count from 0; a span covers those from `start` to before `start + count`.
         start, end = F.col("start"), F.col("start") + F.col("count")
         holds_middle = (2 * start <= F.col("row_count")) & (2 * end >= F.col("row_count"))
 

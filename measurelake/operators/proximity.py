@@ -62,7 +62,7 @@ class ProximityGraph:
             pairs = self._parts_of(unsettled, boxes)
 
     def _boxes(self, points: DataFrame, side: float) -> DataFrame:
-        """The occupied boxes, each with its points; one point too many shows that there are more."""
+        """The occupied boxes with their points; one point too many shows that there are more."""
         boxed = points.withColumn("box", geo.cell_of(F.col("point"), side))
         shuffled = Window.partitionBy("node", "box").orderBy(F.xxhash64("point"), "point")
         chosen = boxed.withColumn("turn", F.row_number().over(shuffled))

@@ -20,7 +20,7 @@ MIN_HOURS_PER_DAY = 18
 
 
 def hourly_means(readings: DataFrame, **more: Column) -> DataFrame:
-    """Per series and ``hour``: the number of finite ``readings``, their ``hourly_mean``, and more."""
+    """Per series and ``hour``: the finite ``readings``, their ``hourly_mean``, and more."""
     return (
         readings.where(is_finite())
         .groupBy(*SERIES, hour_number("observed_at").alias("hour"))

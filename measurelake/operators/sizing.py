@@ -43,7 +43,7 @@ def lookup_table(computed: DataFrame) -> DataFrame:
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Ahead of a join: leave out the rows that can't match, if that is possible without a shuffle."""
+    """Ahead of a join: leave out the rows that can't match, if that needs no shuffle."""
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
 
 

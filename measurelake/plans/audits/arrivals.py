@@ -45,7 +45,7 @@ def daily_sketches(bronze: DataFrame) -> DataFrame:
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
-    """The estimates of each day in :func:`daily_sketches`, and of all together under a null date."""
+    """The estimates of each day in :func:`daily_sketches`, and of all days under a null date."""
     total = sketches.agg(
         F.lit(None).alias("ingest_date"),
         F.zeroifnull(F.sum("row_count")).alias("row_count"),

@@ -24,7 +24,8 @@ def payload_fields(messages: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("messages"), *_span("broker_ts", "broker_ts"))
     )
     position, name = F.col("position"), F.substr("marked_name", F.lit(2))
-    comes_again = F.array_contains(F.slice("names", position + 2, F.size("names")), F.col("marked_name"))
+    later_names = F.slice("names", position + 2, F.size("names"))
+    comes_again = F.array_contains(later_names, F.col("marked_name"))
     return (
         shapes.select("*", F.posexplode("names").alias("position", "marked_name"))
         .where(~comes_again)

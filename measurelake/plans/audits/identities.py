@@ -10,7 +10,7 @@ from measurelake.sources.tables import load
 
 
 def provider_collisions(bronze: DataFrame) -> DataFrame:
-    """Per station and pair of providers: the keys that both sent, and those on which they differ."""
+    """Per station and pair of providers: the keys that both sent, and those they differ on."""
     sent = bronze.select(*KEY, "value", blank_to_null("source").alias("provider"))
     sent = sent.dropna(subset="provider")
     stations = sent.select("station_id", "provider").distinct().groupBy("station_id").count()
@@ -39,7 +39,7 @@ def provider_collisions(bronze: DataFrame) -> DataFrame:
 
 
 def id_variants(curated: DataFrame) -> DataFrame:
-    """Each spelling of an id that has several, with the most used one and the clashes of a rename."""
+    """Each spelling of an id that has several, with the main one and the clashes of a rename."""
     family = F.lower(F.btrim("station_id", F.lit(" \t")))
     spellings = curated.groupBy("station_id").agg(F.count("*").alias("readings"))
     spellings = spellings.withColumn("family", family)
@@ -64,7 +64,7 @@ def id_variants(curated: DataFrame) -> DataFrame:
 
 
 def provider_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ids that two providers use; the provider is no part of the key, so one displaces the other."""
+    """Find station ids that two providers use, so that their readings displace each other."""
     return provider_collisions(load(spark, data_dir, "bronze_readings"))
 
 

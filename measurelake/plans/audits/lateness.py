@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from measurelake.functions.times import MICROS_PER_MINUTE, seconds_between, utc_day
+from measurelake.functions.times import MICROS_PER_MINUTE, plus_minutes, seconds_between, utc_day
 from measurelake.model import KEY
 from measurelake.operators.cleaning import clean_messages
 from measurelake.operators.dedup import DEFAULT_WATERMARK_MINUTES
@@ -43,7 +43,7 @@ def late_messages(
 
 
 def delay_tradeoff(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
-    """For each delay: the late rows, the kept and lost keys, and the most keys held in the state."""
+    """For each delay: the late rows, the kept and lost keys, and the most keys in the state."""
     arrivals = checkpointed(clean_messages(messages).groupBy(*KEY, _delivery()).count())
     every_delivery = messages.select(_delivery())
     highs = _earlier_highs(arrivals.unionByName(every_delivery, allowMissingColumns=True))
@@ -63,7 +63,7 @@ def delay_tradeoff(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS
 
     # The watermark never falls, so a time is ahead of it up to some turn and behind it ever after.
     each_delay = F.explode(_array(sorted(set(delays)), "int")).alias("delay_minutes")
-    deadline = F.unix_micros("observed_at") + F.col("delay_minutes").cast("long") * MICROS_PER_MINUTE
+    deadline = F.unix_micros(plus_minutes("observed_at", F.col("delay_minutes")))
     overtaken = F.filter(_array(highs.values(), "long"), lambda high: high >= deadline)
     fates = cohorts.select("*", each_delay).withColumn("last_turn", len(highs) - F.size(overtaken))
     fates = fates.groupBy("delay_minutes", "turn", "last_turn").agg(

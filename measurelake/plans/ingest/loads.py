@@ -26,7 +26,7 @@ def load_batch(
     curated: CuratedSink,
     partition_by: Sequence[str] = BRONZE_PARTITIONS,
 ) -> int:
-    """Append clean readings to bronze, upsert each key's first ``arrival``, and count those keys."""
+    """Append clean readings to bronze, upsert each key's first ``arrival``, and count the keys."""
     # Both sinks get the same rows with the same processing time, from one pass over the input.
     readings = checkpointed(readings)
     append_bronze(readings, bronze_path, partition_by)

@@ -35,6 +35,7 @@ def quarantine(messages: DataFrame, path: str) -> DataFrame:
 
 def quarantine_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rejected messages, and list each with its reason and size."""
-    kept = quarantine(load_messages(spark, data_dir), Workspace(spark, "quarantine").path("rejected"))
+    path = Workspace(spark, "quarantine").path("rejected")
+    kept = quarantine(load_messages(spark, data_dir), path)
     payload_bytes = F.octet_length("payload").cast("long").alias("payload_bytes")
     return kept.select("msg_offset", "broker_ts", "reason", payload_bytes)

@@ -24,7 +24,7 @@ def parse_observed_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of cleaning: every raw reading normalized, with the rule it would be dropped for."""
+    """A dry run of cleaning: every raw reading normalized, with the rule that would drop it."""
     normalized = normalize(load(spark, data_dir, "raw_measurements"), keep=["record_id"])
     return normalized.drop("ingested_at").withColumn("rejected_for", rejection_reason())
 
@@ -46,6 +46,6 @@ def dedup_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated rows that the messages amount to, without writing them: one per key, the first."""
+    """The curated rows that the messages amount to, each key's first, without writing them."""
     firsts = first_per_key(clean_messages(load_messages(spark, data_dir)), "msg_offset")
     return firsts.select(*CURATED_FIELDS)

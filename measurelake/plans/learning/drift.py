@@ -49,7 +49,7 @@ def calibration_changes(
 
 
 def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each series whether it drifted or jumped against nearby stations, when and how far."""
+    """Tell whether each series drifted or jumped against nearby stations, when and how far."""
     curated = load(spark, data_dir, "curated_readings")
     return calibration_changes(curated, load(spark, data_dir, "station_catalog"))
 
@@ -96,7 +96,7 @@ def _offsets(readings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _candidates(offsets: DataFrame) -> DataFrame:
-    """The fit of a step and of a ramp that begin on each day, from sums over the days from there on."""
+    """The fit of a step and a ramp that begin on each day, from sums over the days from there."""
     series = Window.partitionBy(*SERIES)
     from_here = series.orderBy(F.desc("event_date")).rowsBetween(Window.unboundedPreceding, 0)
     t, y = F.col("t"), F.col("y")

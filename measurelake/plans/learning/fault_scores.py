@@ -20,7 +20,7 @@ _MAX_DEVIATION = 3.0
 
 
 def fault_scores(readings: DataFrame, verdicts: DataFrame, cutoff: str) -> DataFrame:
-    """Fit on the verdicts for readings before ``cutoff``, and score every later reading from 0 to 1.
+    """Fit on the verdicts for readings before ``cutoff``, and score all later ones from 0 to 1.
 
     A logistic regression sees whether the value is not finite or zero, how far it is from the
     series' level in the hours around it, and how many nearby readings repeat it exactly.
@@ -42,7 +42,7 @@ def fault_scores(readings: DataFrame, verdicts: DataFrame, cutoff: str) -> DataF
 def faulty_reading_scores(
     spark: SparkSession, data_dir: str, cutoff: str = "2025-03-29"
 ) -> DataFrame:
-    """Score the readings from the cut-off on for spikes, dropouts, error codes and stuck sensors."""
+    """Score readings from the cut-off on for spikes, dropouts, error codes and stuck sensors."""
     curated = load(spark, data_dir, "curated_readings")
     return fault_scores(curated, load(spark, data_dir, "reading_reviews"), cutoff)
 

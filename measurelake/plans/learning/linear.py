@@ -21,7 +21,7 @@ def clipped(value: Column, limit: float) -> Column:
 
 
 def fit_regression(rows: DataFrame, features: Sequence[Column], target: Column) -> Column:
-    """The least-squares prediction of ``target``, without intercept; 0 if there is nothing to learn."""
+    """The least-squares prediction of ``target``, without intercept; 0 with nothing to learn."""
     examples = _examples(rows, features, target)
     if not examples.agg(F.min("label") < F.max("label")).first()[0]:
         return F.lit(0.0)

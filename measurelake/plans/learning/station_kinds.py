@@ -17,10 +17,10 @@ from measurelake.storage.workspace import Workspace, checkpointed
 def level_factors(
     readings: DataFrame, sweeps: int = 10, max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
-    """Each station's level as a factor of its country's, by Tukey's median polish of log daily means.
+    """Each station's level as a factor of its country's, by median polish of log daily means.
 
-    Each sweep sets the day effects to medians over stations, then the station effects to medians over
-    days. So a station that missed the smoggy days doesn't look cleaner for it.
+    Each sweep sets the day effects to medians over stations, then the station effects to medians
+    over days. So a station that missed the smoggy days doesn't look cleaner for it.
     """
     usable = readings.where(is_comparable() & (F.col("value") > 0) & (F.col("country") != ""))
     station, day = ["country", "pollutant", "station_id"], ["country", "pollutant", "event_date"]
@@ -44,7 +44,7 @@ def level_factors(
 
 
 def daily_profiles(readings: DataFrame, pollutant: str = "pm10") -> DataFrame:
-    """Each station's 24 medians by UTC hour of day, scaled to a mean of 1, as an array ``profile``."""
+    """Each station's ``profile``: its 24 medians by UTC hour of day, scaled to a mean of 1."""
     usable = is_finite() & (F.col("value") > 0) & (F.col("pollutant") == pollutant)
     hour = F.pmod(hour_number("observed_at"), HOURS_PER_DAY).alias("hour")
     values = readings.where(usable).select("station_id", hour, "value")
@@ -55,11 +55,12 @@ def daily_profiles(readings: DataFrame, pollutant: str = "pm10") -> DataFrame:
         F.avg("median").alias("mean"),
     )
     profile = F.transform("hours", lambda entry: entry["median"] / F.col("mean")).alias("profile")
-    return stations.where(F.size("hours") == HOURS_PER_DAY).select("station_id", "readings", profile)
+    complete = stations.where(F.size("hours") == HOURS_PER_DAY)
+    return complete.select("station_id", "readings", profile)
 
 
 def profile_clusters(readings: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
-    """The k-means cluster of each daily profile, and the profile's distance from the cluster's mean."""
+    """The k-means cluster of each daily profile, and its distance from the cluster's mean."""
     profiles = checkpointed(daily_profiles(readings))
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_no", F.lit(0))
@@ -83,5 +84,5 @@ def station_level_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort stations into kinds, such as roadside or heating-dominated, by their daily pm10 curve."""
+    """Sort stations into kinds, such as roadside or heating-dominated, by their pm10 curve."""
     return profile_clusters(load(spark, data_dir, "curated_readings"))

@@ -30,31 +30,34 @@ _PRIOR_WEIGHTS = (0.03, 0.2, 1.0, 5.0)
 _MOMENT = ["pollutant", "hour"]
 _CELL = [*_MOMENT, "degrees", "row", "col"]
 _CORNERS = tuple(product((0, 1), (0, 1)))
-_NO_WEIGHT = 1e-9
+_HAS_DATA = "weight_0 > 1e-9"
 
 
 def station_hours(readings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The log ``level`` of each listed station's pollutant and ``hour``, at its catalog position."""
+    """The log ``level`` of each listed station's pollutant and ``hour``, with its position."""
     hours = hourly_means(readings.where(is_comparable() & (F.col("value") > 0)))
-    placed = hours.join(catalog.where(has_position()).select("station_id", "lat", "lon"), "station_id")
+    positions = catalog.where(has_position()).select("station_id", "lat", "lon")
+    placed = hours.join(positions, "station_id")
     return placed.select("station_id", *_MOMENT, "lat", "lon", F.log("hourly_mean").alias("level"))
 
 
 class Surface:
-    """Fitted on :func:`station_hours`; intervals are to hold ``coverage`` of what would be measured."""
+    """Fitted on :func:`station_hours`; intervals are to hold ``coverage`` of all measurements."""
 
     def __init__(self, observed: DataFrame, coverage: float = 0.9):
         self._cells = checkpointed(_cell_table(observed))
-        held_out = checkpointed(self._with_sums(observed, without_own=True).where(_has_data()))
+        held_out = checkpointed(self._with_sums(observed, without_own=True).where(_HAS_DATA))
 
         choices = list(product(_PRIOR_WEIGHTS, repeat=len(GRID_DEGREES) - 1))
-        losses = held_out.agg(*(F.avg(F.abs(F.col("level") - _blend(c)[0])) for c in choices)).first()
+        misses = (F.abs(F.col("level") - _blend(choice)) for choice in choices)
+        losses = held_out.agg(*map(F.avg, misses)).first()
         self.prior_weights = min(zip((loss or 0.0 for loss in losses), choices))[1]
 
-        self._level, remoteness = _blend(self.prior_weights)
+        self._level, remoteness = _blend(self.prior_weights), _remoteness()
         error = F.col("level") - self._level
         size = F.abs(error)
-        line = held_out.agg(F.regr_intercept(size, remoteness), F.regr_slope(size, remoteness)).first()
+        fit = F.regr_intercept(size, remoteness), F.regr_slope(size, remoteness)
+        line = held_out.agg(*fit).first()
         base, growth = (max(value or 0.0, 0.0) for value in line)
         self._spread = max(base, 0.01) + growth * remoteness
         tails = [(1 - coverage) / 2, (1 + coverage) / 2]
@@ -62,7 +65,7 @@ class Surface:
         self._bounds = held_out.agg(scaled_errors).first()[0] or [None, None]
 
     def estimate(self, places: DataFrame) -> DataFrame:
-        """Add ``estimate``, ``low`` and ``high`` to rows of ``pollutant``, ``hour``, ``lat``, ``lon``.
+        """Add ``estimate``, ``low`` and ``high`` to rows with a pollutant, hour and position.
 
         They are null where even the coarse grid has no station. The interval is also null if no
         station could be predicted from others.
@@ -100,7 +103,8 @@ def concentration_map(readings: DataFrame, catalog: DataFrame, degrees: float =
     )
     corners = [
         F.struct(
-            ((F.col("lat") + up) * degrees).alias("lat"), ((F.col("lon") + right) * degrees).alias("lon")
+            ((F.col("lat") + up) * degrees).alias("lat"),
+            ((F.col("lon") + right) * degrees).alias("lon"),
         )
         for up, right in _CORNERS
     ]
@@ -142,7 +146,9 @@ def _cell_table(observed: DataFrame) -> DataFrame:
 
     grid = [*_MOMENT, "degrees"]
     gifts = [
-        F.struct(*moved(corner, 1), F.sum(share).alias("w"), F.sum(share * F.col("level")).alias("t"))
+        F.struct(
+            *moved(corner, 1), F.sum(share).alias("w"), F.sum(share * F.col("level")).alias("t")
+        )
         for corner, share in enumerate(_shares())
     ]
     nodes = (
@@ -159,18 +165,19 @@ def _cell_table(observed: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("corner") == corner, F.col(name))).alias(f"{name}{corner}")
         for name, corner in product("wt", corners)
     ]
-    return nodes.select(*grid, "w", "t", F.inline(F.array(*touching))).groupBy(*_CELL).agg(*by_corner)
+    cells = nodes.select(*grid, "w", "t", F.inline(F.array(*touching)))
+    return cells.groupBy(*_CELL).agg(*by_corner)
 
 
-def _has_data() -> Column:
-    return F.col("weight_0") > _NO_WEIGHT
+def _blend(prior_weights: tuple[float, ...]) -> Column:
+    """The log estimate, in which each grid pulls that of the coarser one towards its own data."""
+    level = f"if({_HAS_DATA}, total_0 / weight_0, NULL)"
+    for grid, prior in enumerate(prior_weights, start=1):
+        level = f"(total_{grid} + {prior} * {level}) / (weight_{grid} + {prior})"
+    return F.expr(level)
 
 
-def _blend(prior_weights: tuple[float, ...]) -> tuple[Column, Column]:
-    """The log estimate, and how remote the place is from stations, between 0 and 1."""
-    level, remoteness = F.when(_has_data(), F.col("total_0") / F.col("weight_0")), F.lit(0.0)
-    for grid, prior in enumerate(prior_weights, start=1):
-        weight = F.col(f"weight_{grid}")
-        level = (F.col(f"total_{grid}") + prior * level) / (weight + prior)
-        remoteness += 1 / (1 + weight) / len(prior_weights)
-    return level, remoteness
+def _remoteness() -> Column:
+    """How far a place is from stations, between 0 and 1."""
+    finer = range(1, len(GRID_DEGREES))
+    return sum(1 / (1 + F.col(f"weight_{grid}")) for grid in finer) / len(finer)

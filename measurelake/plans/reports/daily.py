@@ -73,7 +73,7 @@ def daily_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_max_8h_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The highest running eight-hour mean of each day, the measure for ozone and carbon monoxide."""
+    """Each day's highest running eight-hour mean, the measure for ozone and carbon monoxide."""
     return max_8h_means(load(spark, data_dir, "curated_readings"))
 
 

@@ -9,14 +9,15 @@ from measurelake.sources.tables import load
 
 
 def correlations(readings: DataFrame, min_pairs: int = 24) -> DataFrame:
-    """Pearson's coefficient for each two pollutants of a station, over the times both were measured.
+    """Pearson's coefficient for each two pollutants of a station, over their shared times.
 
     It is null if either is constant. Keys are unique, so a station and time joins no more rows than
     there are pollutants, however often the station reports.
     """
     finite = readings.where(is_finite()).select(*KEY, "value")
     left, right = (
-        finite.withColumnsRenamed({"pollutant": f"pollutant_{side}", "value": side}) for side in "ab"
+        finite.withColumnsRenamed({"pollutant": f"pollutant_{side}", "value": side})
+        for side in "ab"
     )
     pairs = left.join(right, ["station_id", "observed_at"])
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))

@@ -21,7 +21,8 @@ def sites(catalog: DataFrame, metres: int = 200) -> DataFrame:
     """Each station's site: all stations that a chain of steps of at most ``metres`` leads to."""
     graph = ProximityGraph(metres)
     placed = graph.with_nodes(catalog.where(has_position()))
-    members = checkpointed(with_components(placed.select("station_id", "node"), graph.links(placed)))
+    links = graph.links(placed)
+    members = checkpointed(with_components(placed.select("station_id", "node"), links))
     totals = members.groupBy("component").agg(
         F.min("station_id").alias("site_id"), F.count("*").alias("site_stations")
     )
@@ -36,7 +37,7 @@ def neighbour_values(daily: DataFrame, neighbours: DataFrame) -> DataFrame:
 
 
 def cross_check(curated: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each daily mean beside that of the five nearest stations, weighted by inverse square distance."""
+    """Each daily mean beside that of the five nearest stations, by inverse square distance."""
     means = checkpointed(daily_means(curated.where(is_comparable())).drop("readings"))
     distance = F.greatest("distance_m", F.lit(_MIN_WEIGHT_DISTANCE_M))
     weight = 1 / (distance * distance)

@@ -97,7 +97,8 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a copy of the history that lies in small files, as frequent commits leave it."""
     workspace = Workspace(spark, "compaction")
     history = load(spark, data_dir, "bronze_readings")
-    rows_per_file = history.count() // (_SMALL_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+    small_files = _SMALL_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    rows_per_file = history.count() // small_files
     writer = history.write.option("maxRecordsPerFile", rows_per_file + 1)
     writer.parquet(workspace.path("bronze"), partitionBy=list(BRONZE_PARTITIONS))
     return compaction_report(workspace, "bronze")
@@ -140,7 +141,7 @@ def _located(bronze: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def _stock(located: DataFrame) -> DataFrame:
-    """Each partition's ``files``, ``bytes`` and ``content``: a row count and an unordered checksum."""
+    """Each partition's ``files``, ``bytes`` and ``content``: its row count and checksum."""
     per_file = located.groupBy("part", "file_path", "file_size").agg(
         F.count("*").alias("rows"), F.sum(F.hash(*CLEAN_FIELDS)).cast("decimal(28)").alias("hashes")
     )

@@ -56,7 +56,7 @@ def newest_versions(bronze: DataFrame) -> DataFrame:
 
 
 def rebuild(bronze: DataFrame, path: str) -> DataFrame:
-    """Publish :func:`newest_versions` as a new curated table, once its key is known to be unique."""
+    """Publish :func:`newest_versions` as a new curated table, once its key proves unique."""
     rebuilt = newest_versions(bronze)
     table = KeyedTable(bronze.sparkSession, path, rebuilt.schema, KEY, "observed_at")
     table.create(rebuilt, verify=True)

@@ -18,7 +18,7 @@ class SettingsError(ValueError):
 
 @dataclass(frozen=True)
 class Source:
-    """The topic: on ``kafka_servers``, archived in a ``folder`` of segments, or a Parquet ``table``.
+    """The topic: on ``kafka_servers``, in a ``folder`` of segments, or in a Parquet ``table``.
 
     ``client`` holds Kafka's own client properties, such as ``security.protocol``.
     """
@@ -48,7 +48,11 @@ class Bronze:
 
 @dataclass(frozen=True)
 class Curated:
-    """The keyed table: Parquet at ``path``, or a ``table`` of the database at ``database_url``."""
+    """The keyed table: Parquet at ``path``, or a ``table`` of the database at ``database_url``.
+
+    With ``max_lead_minutes``, the live job keeps readings that are dated further after their own
+    arrival out of this table, so that they can't push the watermark past all normal readings.
+    """
 
     path: str = ""
     database_url: str = field(default="", repr=False)
@@ -59,6 +63,7 @@ class Curated:
     connections: int = 8
     checkpoint: str = ""
     watermark_minutes: int = DEFAULT_WATERMARK_MINUTES
+    max_lead_minutes: int | None = None
     flood_lanes: int = DEFAULT_FLOOD_LANES
 
     @property

@@ -26,9 +26,10 @@ Listing = dict[str, list[str]]
 class KeyedTable:
     """A table for one writer at a time, in which an upsert takes effect whole or not at all.
 
-    It is partitioned by the UTC day of ``time``, one of the key columns, so a key never moves. Every
-    write goes to a new folder, and counts once a small JSON file lists it among the folders of its
-    days. New keys are only added; a day is written again only if one of its stored keys is replaced.
+    It is partitioned by the UTC day of ``time``, one of the key columns, so a key never moves.
+    Every write goes to a new folder, and counts once a small JSON file lists it among the folders
+    of its days. New keys are only added; a day is written again only if one of its stored keys is
+    replaced.
     """
 
     def __init__(
@@ -55,7 +56,7 @@ class KeyedTable:
         return self._rows_of(listing, listing if days is None else set(map(str, days)))
 
     def create(self, rows: DataFrame, in_time_order: bool = False, verify: bool = False) -> None:
-        """Fill a new table with rows whose keys are unique; ``verify`` checks that before publishing.
+        """Fill a new table with rows whose keys are unique; ``verify`` checks that first.
 
         Rows that lie roughly ``in_time_order`` make good files as they are, without a shuffle.
         """
@@ -102,7 +103,8 @@ class KeyedTable:
         for write in files.names_in(self._spark, f"{self._path}/data"):
             days = files.names_in(self._spark, f"{self._path}/data/{write}", f"{_PARTITION}=")
             idle = [f"{write}/{day}" for day in days if f"{write}/{day}" not in used]
-            unused += [f"{self._path}/data/{f}" for f in ([write] if len(idle) == len(days) else idle)]
+            folders = [write] if len(idle) == len(days) else idle
+            unused += [f"{self._path}/data/{folder}" for folder in folders]
         return unused
 
     def _days_with_replaced_keys(

@@ -23,8 +23,8 @@ _STATE_SCHEMA = schema_of(**_READING, over=FLAG)
 class LimitAlerts:
     """Raises a series when a reading is above its limit, and clears it when one is not.
 
-    Only a reading newer than all earlier ones of its series counts, so repeats, corrections and late
-    readings never flip an alert. Messages must arrive in offset order.
+    Only a reading newer than all earlier ones of its series counts, so repeats, corrections and
+    late readings never flip an alert. Messages must arrive in offset order.
 
     The state is each series' last counted reading, stored as a table after each micro-batch. A
     per-key state function would have to sort all messages of a busy series in one task.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from measurelake.functions.times import plus_minutes
+from measurelake.functions.times import is_timely
 from measurelake.functions.values import is_finite
 from measurelake.model import CURATED_FIELDS, INTEGER, KEY, SERIES, schema_of
 from measurelake.operators.cleaning import clean_messages
@@ -22,7 +22,7 @@ _SCHEMA = schema_of(**{name: CURATED_FIELDS[name] for name in _SHOWN}, msg_offse
 
 def is_credible() -> Column:
     """True for a finite reading that isn't dated more than a day after its own arrival."""
-    return is_finite() & (F.col("observed_at") <= plus_minutes("broker_ts", MAX_LEAD_MINUTES))
+    return is_finite() & is_timely(MAX_LEAD_MINUTES)
 
 
 class LatestReadings:

@@ -15,7 +15,9 @@ from measurelake.storage.workspace import Workspace, checkpointed
 from measurelake.streaming.control import run_through, start_for_each_batch
 
 _WAITING_SCHEMA = schema_of(
-    msg_offset=INTEGER, broker_ts=INSTANT, **{name: CURATED_FIELDS[name] for name in [*KEY, "value"]}
+    msg_offset=INTEGER,
+    broker_ts=INSTANT,
+    **{name: CURATED_FIELDS[name] for name in [*KEY, "value"]},
 )
 _PAIR_SCHEMA = schema_of(
     pm25_offset=INTEGER,
@@ -35,7 +37,8 @@ class ParticlePairs:
 
     Each micro-batch is joined with the messages still waiting for a partner, which are kept as a
     table. Unlike a stream-stream join, that batch join decodes the messages once and lets adaptive
-    execution split a reading that is sent over and over. Messages must arrive in ``broker_ts`` order.
+    execution split a reading that is sent over and over. Messages must arrive in ``broker_ts``
+    order.
     """
 
     def __init__(self, spark: SparkSession, path: str, wait_minutes: int = 120):

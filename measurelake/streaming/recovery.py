@@ -93,8 +93,9 @@ def ingest_across_recreated_topic(
     """Keep the checkpoints while the topic is deleted and created again, and account for each day.
 
     Messages from ``recreated_on`` belong to the new topic, whose offsets may start over. The job
-    notices the new topic and reads it from its beginning, even though it is set to start at the end.
-    The watermark and the seen keys carry over, so readings that are sent again are written once.
+    notices the new topic and reads it from its beginning, even though it is set to start at the
+    end. The watermark and the seen keys carry over, so readings that are sent again are written
+    once.
 
     Gives, for each delivery: ``topic_no`` (0 or 1), its messages, their offsets, the rows added to
     bronze, and the keys ``inserted`` into and ``updated`` in a copy of the ``stored`` curated rows.

@@ -33,7 +33,7 @@ _ODD_WHEN_RAW = dict(
     location_name=[None],
     timestamp=[None, "", "junk", "2025", "2025-03-20", "2025-02-30", "2025-03-20T01:00Z"],
 )
-_ODD_PAYLOADS = [None, b"", b"{}", b"null", b"[1]", b'{"value": 1', b"\xff\xfe", b'{"Value": [true]}']
+_ODD_PAYLOADS = [None, b"", b"{}", b"null", b"[1]", b'{"value": 1', b"\xff\xfe", b'{"Value": [1]}']
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:

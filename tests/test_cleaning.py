@@ -10,7 +10,8 @@ from tests.rows import at, message, raw, reading, records, table, tuples
 
 
 def test_a_whole_reading(spark):
-    sent = raw(" Ab1 ", pollutant=" NO2", unit="UG/M3 ", country=" de", city="oLD town", source="FEED")
+    untidy = dict(pollutant=" NO2", unit="UG/M3 ", country=" de", city="oLD town", source="FEED")
+    sent = raw(" Ab1 ", **untidy)
     cleaned = clean(table(spark, [sent], "raw_measurements"), ingested_at=F.lit(at(0.25)))
     assert cleaned.columns == list(CLEAN_FIELDS)
     assert records(cleaned) == [reading("Ab1", pollutant="no2", city="Old Town")]
@@ -56,14 +57,16 @@ def test_rows_pass_exactly_if_there_is_no_reason_against_them(spark):
 
 def test_numbers_as_text(spark):
     texts = [" +1.5e1 ", ".5", "INF", "1,5", "<5", "12 ug", "-", "", "-2"]
-    rows = table(spark, (raw(value=text, lat="n/a", lon="7") for text in texts), "text_measurements")
+    sent = (raw(value=text, lat="n/a", lon="7") for text in texts)
+    rows = table(spark, sent, "text_measurements")
     kept = tuples(clean(rows), "value", "lat", "lon")
     assert kept == [(value, None, 7.0) for value in (0.5, 15.0, math.inf)]
 
 
 def test_the_stamp_is_the_processing_time(spark):
     before = datetime.now(UTC)
-    first, second = tuples(clean(table(spark, [raw(), raw("B")], "raw_measurements")), "ingested_at")
+    rows = table(spark, [raw(), raw("B")], "raw_measurements")
+    first, second = tuples(clean(rows), "ingested_at")
     assert before <= first[0] == second[0] <= datetime.now(UTC)
 
 

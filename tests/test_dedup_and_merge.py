@@ -19,7 +19,8 @@ def test_winners_come_whole_with_their_nulls(spark):
     rows = table(spark, ARRIVALS, "curated_updates")
     firsts = first_per_key(rows, "update_id", copies=F.count("*"))
     assert firsts.columns == [*rows.columns, "copies"]
-    assert tuples(firsts, "value", "city", "copies") == [(1, None, 3), (4, "Town", 1), (5, "Town", 1)]
+    expected = [(1, None, 3), (4, "Town", 1), (5, "Town", 1)]
+    assert tuples(firsts, "value", "city", "copies") == expected
     lasts = tuples(last_per_key(rows, "update_id"), "value", "unit")
     assert lasts == [(3, None), (4, "ug/m3"), (5, "ug/m3")]
 

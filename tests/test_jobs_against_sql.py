@@ -1,5 +1,8 @@
 """Every job that has a plain SQL statement returns what that statement says."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -9,34 +12,47 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if name in sql_names()]
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, tables, name):
-    assert_matches_sql(JOBS[name](spark, tables), name, tables)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    assert_matches_sql(JOBS[name](spark, awkward_tables), name, awkward_tables)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "live_ingest_both_sinks",
-        "stream_rate_limited_ingest",
-        "stream_station_sessions",
-        "topic_backfill",
-        "bronze_compaction",
-        "curated_health_check",
-        "watermark_delay_tradeoff",
-        "poll_volume_monitor",
-        "colocated_station_groups",
-    ],
-)
-def test_on_empty_tables(spark, empty_tables, name):
-    assert_matches_sql(JOBS[name](spark, empty_tables), name, empty_tables)
+ALSO_WITHOUT_ROWS = [
+    "live_ingest_both_sinks",
+    "stream_rate_limited_ingest",
+    "stream_station_sessions",
+    "topic_backfill",
+    "bronze_compaction",
+    "curated_health_check",
+    "watermark_delay_tradeoff",
+    "poll_volume_monitor",
+    "colocated_station_groups",
+]
+CASES = [
+    *(("tables", name) for name in STATED),
+    *(("awkward_tables", name) for name in STATED),
+    *(("empty_tables", name) for name in ALSO_WITHOUT_ROWS),
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, running side by side because each leaves most cores idle."""
+
+    def compare(data_dir: str, name: str) -> None:
+        assert_matches_sql(JOBS[name](spark.newSession(), data_dir), name, data_dir)
+
+    selected = [
+        (test.callspec.params["folder"], test.callspec.params["name"])
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (folder, name): pool.submit(compare, request.getfixturevalue(folder), name)
+        for folder, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder, name", CASES)
+def test_job(comparisons, folder, name):
+    comparisons[folder, name].result()
 
 
 @pytest.mark.parametrize("wrong", [[1.0], [1.0, 1.0, 2.0], [1.0, 2.0001], [1.0, None], [1, 2]])

@@ -18,7 +18,7 @@ from tests.rows import tuples
 
 _draw = Random(3)
 ROWS = [
-    *((_draw.choice("aaab"), turn, _draw.choice([1.0, 1.0, 1.0, -2.0, 7.5])) for turn in range(300)),
+    *((_draw.choice("aaab"), n, _draw.choice([1.0, 1.0, 1.0, -2.0, 7.5])) for n in range(300)),
     *(("constant", turn, 4.0) for turn in range(0, 300, 7)),
     *(("distinct", turn, turn * 1.5) for turn in range(0, 300, 30)),
     ("single", 5, 0.0),
@@ -72,7 +72,8 @@ def test_runs(sliced, min_length):
             for number, (run, after) in enumerate(zip(runs, following), start=1)
             if len(run) >= min_length
         ]
-    assert tuples(ordered.equal_value_runs(sliced, ["name"], "step", "step", min_length)) == expected
+    found = ordered.equal_value_runs(sliced, ["name"], "step", "step", min_length)
+    assert tuples(found) == expected
 
 
 @pytest.mark.parametrize("max_rows", [0, 50, 1_000])

@@ -136,7 +136,7 @@ def test_the_surface_predicts_stations_that_it_has_not_seen(spark):
         ("pollution_surface", "estimate"),
     ],
 )
-def test_models_cope_with_awkward_and_empty_tables(spark, awkward_tables, empty_tables, name, figure):
+def test_on_awkward_and_empty_tables(spark, awkward_tables, empty_tables, name, figure):
     job = all_jobs()[name]
     figures = frame(job(spark, awkward_tables))[figure]
     assert np.isfinite(figures).all() and (figures >= 0).all()

@@ -63,7 +63,7 @@ def test_overrides_and_secrets():
     assert "hush" not in repr(settings)
 
 
-@pytest.mark.parametrize("text", ["[other]", "bronze.size = 1", "x = 1", "=", 'bronze.path = "${P}"'])
+@pytest.mark.parametrize("text", ["[other]", "bronze.size=1", "x=1", "=", 'bronze.path="${P}"'])
 def test_unreadable_files(text):
     with pytest.raises(SettingsError):
         Settings.from_toml(text, environment={})
@@ -99,5 +99,5 @@ def test_an_explicit_login_wins():
 
 
 def test_kafka_records_become_messages(spark):
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    columns = "key binary, value binary, partition int, offset long, timestamp timestamp"
     assert as_messages(spark.createDataFrame([], columns)).schema == SCHEMAS["topic_messages"]

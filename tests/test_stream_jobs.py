@@ -47,8 +47,9 @@ def test_alerts_alternate_and_ignore_old_news(spark, tmp_path):
         (25, raw("A", 5, 50.0)),
         (25, raw("B", 5, 99.0, unit="ppb")),
     )
-    limits = table(spark, [dict(pollutant="pm10", unit="ug/m3", hourly_limit=50)], "pollutant_limits")
-    run_with_restarts(replay, lambda s: LimitAlerts(spark, str(tmp_path)).start(s, limits), tmp_path)
+    limits = table(spark, [reading(hourly_limit=50)], "pollutant_limits")
+    path = str(tmp_path)
+    run_with_restarts(replay, lambda s: LimitAlerts(spark, path).start(s, limits), tmp_path)
     alerts = LimitAlerts(spark, str(tmp_path)).read()
     assert tuples(alerts, "msg_offset", "alert") == [(1, "raised"), (7, "cleared")]
 
@@ -98,7 +99,8 @@ def test_an_hour_is_published_once_when_it_is_closed(spark, tmp_path):
     def start(messages):
         options = control.state_options(SMALL_STATE) | control.CURRENT_WATERMARK
         hours = windows.hourly_coverage(messages)
-        return control.start_appending(hours, f"{tmp_path}/hours", f"{tmp_path}/checkpoint", options)
+        checkpoint = f"{tmp_path}/checkpoint"
+        return control.start_appending(hours, f"{tmp_path}/hours", checkpoint, options)
 
     sent = [(23, "A", 22.5), (25, "A", 22.5), (25, "B", 22), (25, "C", 20.5), (25, "A", 25)]
     replay = deliveries(spark, *((arrival, raw(name, hour)) for arrival, name, hour in sent))
@@ -107,7 +109,7 @@ def test_an_hour_is_published_once_when_it_is_closed(spark, tmp_path):
 
 
 def test_sliding_means_take_late_readings_once(spark, tmp_path):
-    rows = [reading("A", 6, 1.0, country=None), reading("B", 900), reading("C", 7, 3.0, country=None)]
+    rows = [reading("A", 6, country=None), reading("B", 900), reading("C", 7, 3.0, country=None)]
     replay = Replay.in_order(table(spark, rows, "curated_readings"), F.col("id"))
     means = windows.SlidingDayMeans(spark, str(tmp_path))
     run_with_restarts(replay, means.start, tmp_path)

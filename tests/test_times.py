@@ -55,5 +55,6 @@ def test_unreadable_texts_are_null(spark):
 
 def test_days_hours_and_seconds_round_down_before_1970(spark):
     instant, epoch = F.timestamp_micros(F.lit(-1)), F.timestamp_micros(F.lit(0))
-    columns = times.utc_day(instant), times.hour_number(instant), times.seconds_between(epoch, instant)
+    seconds = times.seconds_between(epoch, instant)
+    columns = times.utc_day(instant), times.hour_number(instant), seconds
     assert tuple(spark.range(1).select(*columns).first()) == (date(1969, 12, 31), -1, -1)
