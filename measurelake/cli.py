@@ -16,11 +16,13 @@ from measurelake.plans.ingest import loads
 from measurelake.plans.upkeep import bronze_folders, reconciliation
 from measurelake.plans.upkeep.health import health
 from measurelake.session import build_session
-from measurelake.settings import Settings, SettingsError
+from measurelake.settings import ANY_SOURCE, Settings, SettingsError
 from measurelake.sinks.bronze import read_bronze
 from measurelake.sinks.curated import CuratedTable, open_curated
 from measurelake.sinks.database import DatabaseTable
 from measurelake.streaming import live
+from measurelake.streaming.control import run_through
+from measurelake.streaming.monitors import KINDS, start_monitor
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -43,6 +45,19 @@ def _live(options: argparse.Namespace) -> None:
     live.run(_session("live", settings), settings, () if options.until_caught_up else None)
 
 
+def _monitor(options: argparse.Namespace) -> None:
+    """Run a monitoring stream on the topic, with its results and checkpoint in one folder."""
+    settings = _settings(options, ANY_SOURCE)
+    if (options.kind == "alerts") != bool(options.limits):
+        raise SettingsError("alerts, and only alerts, need --limits")
+    spark = _session(options.kind, settings)
+    query = start_monitor(spark, settings, options.kind, options.folder, options.limits)
+    if options.until_caught_up:
+        run_through(query)
+    else:
+        query.awaitTermination()
+
+
 def _backfill(options: argparse.Namespace) -> None:
     """Load the topic from source.start_at to its present end as one batch."""
     settings = _settings(options)
@@ -76,7 +91,9 @@ def _compact(options: argparse.Namespace) -> None:
     """Rewrite the bronze history into a new folder with few, large files, and verify it."""
     settings = _settings(options, "bronze.path")
     spark, bronze = _session("compact", settings), settings.bronze
-    partitions = bronze_folders.compact(spark, bronze.path, options.target, bronze.partition_by)
+    partitions = bronze_folders.compact(
+        spark, bronze.path, options.target, bronze.partition_by, cutoff=options.before
+    )
     partitions.groupBy().sum("files_before", "files_after").show()
 
 
@@ -142,17 +159,24 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--set", help="override a setting, in TOML syntax", **overrides)
         return added
 
-    add("live", _live).add_argument(
-        "--until-caught-up", action="store_true", help="stop at the present end of the topic"
-    )
+    ingest, monitor = add("live", _live), add("monitor", _monitor)
+    monitor.add_argument("kind", choices=KINDS)
+    monitor.add_argument("folder")
+    monitor.add_argument("--limits", help="a Parquet table of the pollutants' limits")
+    for stream in (ingest, monitor):
+        stream.add_argument(
+            "--until-caught-up", action="store_true", help="stop at the present end of the topic"
+        )
     add("backfill", _backfill)
     add("create-table", _create_table)
     add("health", _health)
     add("repair", _repair)
-    add("compact", _compact).add_argument("target", help="a folder that doesn't exist yet")
-    add("deletable", _deletable).add_argument(
-        "--before", type=date.fromisoformat, metavar="DAY", help="the first bronze day to keep"
-    )
+    compact, deletable = add("compact", _compact), add("deletable", _deletable)
+    compact.add_argument("target", help="a folder that doesn't exist yet")
+    for upkeep in (compact, deletable):
+        upkeep.add_argument(
+            "--before", type=date.fromisoformat, metavar="DAY", help="take earlier bronze days only"
+        )
     add("list", _list, with_settings=False)
     run = add("run", _run, with_settings=False)
     run.add_argument("job")

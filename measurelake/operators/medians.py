@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from measurelake.operators.ordered import SLICE, with_slices
 from measurelake.operators.sizing import MAX_GROUP_ROWS, crowded_groups, lookup_table
+from measurelake.operators.slices import SLICE, with_slices
 from measurelake.storage.workspace import checkpointed
 
 
@@ -20,8 +20,8 @@ def median_of(values: Column) -> Column:
 class GroupMedians:
     """Medians of finite values over a grouping whose sizes are measured once, up front.
 
-    Spark's ``median`` holds a whole group in one task's memory, so it gets only the groups of at
-    most ``max_rows`` rows. The *crowded* groups are cut into slices by value, and only the slices
+    Spark's ``median`` holds a whole group in one task's memory, so it gets only the groups of up to
+    about ``max_rows``. The *crowded* groups are cut into slices by value, and only the slices
     that hold the middle are sorted. The grouping columns must not be null.
     """
 

@@ -1,131 +1,146 @@
 """Window calculations over groups that may be too large for one task.
 
-A plain window sorts each group in a single task. Here the order is first cut into *slices* of
-equal size. Windows run within a group's slice, and only the rows at the ends of the slices meet
-afterwards to carry the result across the cuts. The results equal those of the plain window.
+A plain window sorts each group in a single task, so it gets only the groups of ordinary size. The
+order of a crowded group is cut into slices. Windows run within each slice, and only the rows at the
+ends of the slices meet afterwards to carry the result across the cuts.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from measurelake.operators.sizing import MAX_GROUP_ROWS, crowded_groups
+from measurelake.operators.slices import SLICE, with_slices
 
-SLICE = "order_slice"
+_ENDS = -1
+_RUN_COLUMNS = ("run_no", "value", "length", "first_stamp", "last_stamp", "next_stamp")
 
-_ENDS = -2
-_MIN_SLICES, _SLICES_PER_TASK, _MAX_SLICES = 128, 4, 50_000
-_MIN_PROBES, _PROBES_PER_SLICE = 20_000, 40
 
+class OrderedGroups:
+    """Rows in groups, each ordered by a number or an instant that is unique within it.
 
-def with_slices(rows: DataFrame, order: Column, slices: int | None = None) -> DataFrame:
-    """Add the column ``SLICE``, from 0 up, which cuts a numeric order into about equal parts.
-
-    Finding the cuts reads the order column only. By default each task gets a few slices.
-    """
-    placed = rows.withColumn("slice_position", order.cast("double"))
-    cuts = _cuts(placed.select("slice_position"), slices or _slices_for(rows))
-    if not cuts:
-        return rows.withColumn(SLICE, F.lit(0))
-    bucketizer = Bucketizer(
-        splits=[-math.inf, *cuts, math.inf], inputCol="slice_position", outputCol=SLICE
-    )
-    sliced = bucketizer.transform(placed)
-    return sliced.withColumn(SLICE, F.col(SLICE).cast("int")).drop("slice_position")
-
-
-def with_slices_where_crowded(
-    rows: DataFrame, group: Sequence[str], order: Column, max_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
-    """As :func:`with_slices`, but groups of up to ``max_rows`` rows stay whole, in slice 0.
-
-    Counting the groups pays off where there are far fewer groups than rows.
-    """
-    whole = rows.withColumn(SLICE, F.lit(0))
-    crowded = crowded_groups(rows, group, max_rows)
-    if crowded is None:
-        return whole
-    cut = with_slices(rows.join(crowded, list(group), "left_semi"), order)
-    return whole.join(crowded, list(group), "left_anti").unionByName(cut)
-
-
-def with_previous(
-    sliced: DataFrame, group: Sequence[str], order: str, value: Column, name: str
-) -> DataFrame:
-    """Add ``value`` of the group's preceding row, or null for its first row."""
-    in_slice = Window.partitionBy(*group, SLICE).orderBy(order)
-    among_ends = Window.partitionBy(*group, "meeting").orderBy(order)
-    marked = sliced.withColumns(
-        {
-            name: F.lag(value).over(in_slice),
-            "opens_slice": F.lag(SLICE).over(in_slice).isNull(),
-            "closes_slice": F.lead(SLICE).over(in_slice).isNull(),
-        }
-    ).withColumn("meeting", _meeting(F.col("opens_slice") | F.col("closes_slice")))
-    previous = F.when(F.col("opens_slice"), F.lag(value).over(among_ends)).otherwise(F.col(name))
-    return marked.select(*sliced.columns, previous.alias(name))
-
-
-def with_earlier_max(
-    sliced: DataFrame, group: Sequence[str], order: str, value: Column, name: str
-) -> DataFrame:
-    """Add the greatest ``value`` of the group's earlier rows, or null. Reads ``sliced`` twice."""
-    return _with_earlier(sliced, group, order, value, name, F.max, F.greatest)
-
-
-def with_earlier_sum(
-    sliced: DataFrame, group: Sequence[str], order: str, value: Column, name: str
-) -> DataFrame:
-    """Add the sum of ``value`` over the group's earlier rows, or 0. Reads ``sliced`` twice."""
-
-    def add(a: Column, b: Column) -> Column:
-        return F.zeroifnull(a) + F.zeroifnull(b)
-
-    return _with_earlier(sliced, group, order, value, name, F.sum, add)
-
-
-def equal_value_runs(
-    sliced: DataFrame, group: Sequence[str], order: str, stamp: str, min_length: int = 1
-) -> DataFrame:
-    """One row for each maximal run of a group's consecutive rows that have the same ``value``.
-
-    Gives the group, ``value``, ``length``, ``run_no`` (from 1, counting shorter runs too), and the
-    ``stamp`` column of the run's first row, its last row and the row after it, as ``first_stamp``,
-    ``last_stamp`` and ``next_stamp``.
+    The grouping columns must not be null; without any, all rows form one group. The rows are read
+    more than once, so pass a scan or a checkpoint.
     """
-    pieces = _pieces_of_runs(sliced, group, order, stamp)
-    is_end = (F.col("piece_no") == 1) | F.col("closes_slice")
-    pieces = pieces.where(is_end | (F.col("length") >= min_length))
-    runs = _join_pieces(pieces.withColumn("meeting", _meeting(is_end)), group)
-    # All runs that begin in a slice share one offset from their number within it.
-    offset = F.max("number_offset").over(Window.partitionBy(*group, SLICE))
-    numbered = runs.withColumn("run_no", offset + F.col("piece_no"))
-    return numbered.where(F.col("length") >= min_length).select(
-        *group, "run_no", "value", "length", "first_stamp", "last_stamp", "next_stamp"
-    )
-
 
-def _slices_for(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(shuffle_tasks, spark.sparkContext.defaultParallelism)
-    return min(max(_SLICES_PER_TASK * tasks, _MIN_SLICES), _MAX_SLICES)
-
-
-def _cuts(positions: DataFrame, slices: int) -> list[float]:
-    """Rough quantiles, from a bounded number of probes as in Spark's own range partitioning.
-
-    They only balance the work: every row gets a slice, and no result depends on where they lie.
-    """
-    if slices == 1:
-        return []
-    probes = max(_PROBES_PER_SLICE * slices, _MIN_PROBES)
-    probed = positions.sample(probes / max(positions.count(), probes), seed=0)
-    shares = [step / slices for step in range(1, slices)]
-    return sorted(set(probed.approxQuantile(positions.columns[0], shares, 1 / probes)))
+    def __init__(
+        self, rows: DataFrame, group: Sequence[str], order: str, max_rows: int = MAX_GROUP_ROWS
+    ):
+        self._group, self._order = list(group), order
+        self._whole: DataFrame | None = rows
+        self._sliced: DataFrame | None = None
+        if not group:
+            self._whole, self._sliced = None, with_slices(rows, F.col(order))
+        elif (crowded := crowded_groups(rows, group, max_rows)) is not None:
+            self._whole = rows.join(crowded, self._group, "left_anti")
+            self._sliced = with_slices(rows.join(crowded, self._group, "left_semi"), F.col(order))
+
+    def with_previous(self, value: Column, name: str) -> DataFrame:
+        """Add ``value`` of the group's preceding row, or null for its first row."""
+
+        def across_slices(sliced: DataFrame) -> DataFrame:
+            in_slice = self._window(SLICE)
+            opens, closes = (step(SLICE).over(in_slice).isNull() for step in (F.lag, F.lead))
+            marks = {"opens": opens, "meeting": _meeting(opens | closes)}
+            marked = sliced.withColumns({name: F.lag(value).over(in_slice), **marks})
+            carried = F.lag(value).over(self._window("meeting"))
+            previous = F.when(F.col("opens"), carried).otherwise(F.col(name))
+            return marked.withColumn(name, previous).drop("opens", "meeting")
+
+        plain = F.lag(value).over(self._window())
+        return self._combined(lambda whole: whole.withColumn(name, plain), across_slices)
+
+    def with_earlier_max(self, value: Column, name: str) -> DataFrame:
+        """Add the greatest ``value`` of the group's earlier rows, or null."""
+        return self._with_earlier(value, name, F.max, F.greatest)
+
+    def with_earlier_sum(self, value: Column, name: str) -> DataFrame:
+        """Add the sum of ``value`` over the group's earlier rows, or 0."""
+        sums = self._with_earlier(value, name, F.sum, lambda a, b: F.coalesce(a + b, a, b))
+        return sums.withColumn(name, F.zeroifnull(name))
+
+    def equal_value_runs(self, stamp: str, min_length: int = 1) -> DataFrame:
+        """One row for each maximal run of a group's consecutive rows with the same ``value``.
+
+        Gives the group, ``run_no`` (from 1, counting shorter runs too), ``value``, ``length``, and
+        the ``stamp`` column of the run's first row, its last row and the row after it, as
+        ``first_stamp``, ``last_stamp`` and ``next_stamp``.
+        """
+        group, long_enough = self._group, F.col("length") >= min_length
+
+        def in_whole_groups(whole: DataFrame) -> DataFrame:
+            runs = self._pieces_of_runs(whole, stamp).withColumnRenamed("piece_no", "run_no")
+            return runs.select(*group, *_RUN_COLUMNS)
+
+        def across_slices(sliced: DataFrame) -> DataFrame:
+            is_end = (F.col("piece_no") == 1) | F.col("is_last")
+            pieces = self._pieces_of_runs(sliced, stamp, SLICE).where(is_end | long_enough)
+            runs = _join_pieces(pieces.withColumn("meeting", _meeting(is_end)), group)
+            # All runs that begin in a slice share one offset from their number within it.
+            offset = F.max("number_offset").over(Window.partitionBy(*group, SLICE))
+            numbered = runs.withColumn("run_no", offset + F.col("piece_no"))
+            return numbered.select(*group, *_RUN_COLUMNS)
+
+        return self._combined(in_whole_groups, across_slices).where(long_enough)
+
+    def _window(self, *also_by: str) -> WindowSpec:
+        return Window.partitionBy(*self._group, *also_by).orderBy(self._order)
+
+    def _combined(
+        self,
+        on_whole: Callable[[DataFrame], DataFrame],
+        on_sliced: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        if self._sliced is None:
+            return on_whole(self._whole)
+        crowded = on_sliced(self._sliced).drop(SLICE)
+        return crowded if self._whole is None else on_whole(self._whole).unionByName(crowded)
+
+    def _with_earlier(
+        self,
+        value: Column,
+        name: str,
+        aggregate: Callable[[Column | str], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> DataFrame:
+        def earlier(values: Column | str, window: WindowSpec) -> Column:
+            return aggregate(values).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+        def in_whole_groups(whole: DataFrame) -> DataFrame:
+            return whole.withColumn(name, earlier(value, self._window()))
+
+        def across_slices(sliced: DataFrame) -> DataFrame:
+            part, by_slice = [*self._group, SLICE], Window.partitionBy(*self._group).orderBy(SLICE)
+            totals = sliced.groupBy(*part).agg(aggregate(value).alias("total"))
+            carried = totals.select(*part, earlier("total", by_slice).alias("carried"))
+            inside = sliced.withColumn(name, earlier(value, self._window(SLICE)))
+            both = combine(F.col("carried"), F.col(name))
+            return inside.join(carried, part).withColumn(name, both).drop("carried")
+
+        return self._combined(in_whole_groups, across_slices)
+
+    def _pieces_of_runs(self, rows: DataFrame, stamp: str, *also_by: str) -> DataFrame:
+        """The runs within each group or slice, numbered from 1."""
+        in_order = self._window(*also_by)
+        changes = ~F.col("value").eqNullSafe(F.lag("value").over(in_order))
+        marked = rows.withColumns(
+            {
+                "opens_piece": changes | F.lag(self._order).over(in_order).isNull(),
+                "is_last": F.lead(self._order).over(in_order).isNull(),
+                "next_stamp": F.lead(stamp).over(in_order),
+            }
+        )
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+        numbered = marked.withColumn("piece_no", F.count_if("opens_piece").over(so_far))
+        return numbered.groupBy(*self._group, *also_by, "piece_no").agg(
+            F.max("value").alias("value"),
+            F.count("*").alias("length"),
+            F.min_by(stamp, self._order).alias("first_stamp"),
+            F.max_by(stamp, self._order).alias("last_stamp"),
+            F.max_by("next_stamp", self._order).alias("next_stamp"),
+            F.max("is_last").alias("is_last"),
+        )
 
 
 def _meeting(is_end: Column) -> Column:
@@ -133,52 +148,6 @@ def _meeting(is_end: Column) -> Column:
     return F.when(is_end, _ENDS).otherwise(F.col(SLICE))
 
 
-def _with_earlier(
-    sliced: DataFrame,
-    group: Sequence[str],
-    order: str,
-    value: Column,
-    name: str,
-    aggregate: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    def before(ordering: str, *partition: str):
-        window = Window.partitionBy(*partition).orderBy(ordering)
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-    totals = sliced.groupBy(*group, SLICE).agg(aggregate(value).alias("slice_total"))
-    carried = totals.select(
-        *group, SLICE, aggregate("slice_total").over(before(SLICE, *group)).alias("carried")
-    )
-    inside = sliced.withColumn(name, aggregate(value).over(before(order, *group, SLICE)))
-    return inside.join(carried, [*group, SLICE]).select(
-        *sliced.columns, combine(F.col("carried"), F.col(name)).alias(name)
-    )
-
-
-def _pieces_of_runs(sliced: DataFrame, group: Sequence[str], order: str, stamp: str) -> DataFrame:
-    """The runs within each slice, numbered from 1."""
-    in_slice = Window.partitionBy(*group, SLICE).orderBy(order)
-    changes = ~F.col("value").eqNullSafe(F.lag("value").over(in_slice))
-    marked = sliced.withColumns(
-        {
-            "opens_piece": changes | F.lag(SLICE).over(in_slice).isNull(),
-            "closes_slice": F.lead(SLICE).over(in_slice).isNull(),
-            "next_stamp": F.lead(stamp).over(in_slice),
-        }
-    )
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
-    numbered = marked.withColumn("piece_no", F.count_if("opens_piece").over(so_far))
-    return numbered.groupBy(*group, SLICE, "piece_no").agg(
-        F.max("value").alias("value"),
-        F.count("*").alias("length"),
-        F.min_by(stamp, order).alias("first_stamp"),
-        F.max_by(stamp, order).alias("last_stamp"),
-        F.max_by("next_stamp", order).alias("next_stamp"),
-        F.max("closes_slice").alias("closes_slice"),
-    )
-
-
 def _join_pieces(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
     """Glue each slice's first piece to the last piece before it if they have the same value."""
     in_turn = Window.partitionBy(*group, "meeting").orderBy(SLICE, "piece_no")
@@ -188,7 +157,7 @@ def _join_pieces(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
         & F.lag(SLICE).over(in_turn).isNotNull()
         & F.col("value").eqNullSafe(F.lag("value").over(in_turn))
     )
-    following = F.when(F.col("closes_slice"), F.lead("first_stamp").over(in_turn))
+    following = F.when(F.col("is_last"), F.lead("first_stamp").over(in_turn))
     marked = pieces.withColumns(
         {
             # A slice's last piece also stands for the pieces between it and the first.

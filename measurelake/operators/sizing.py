@@ -12,6 +12,7 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_GROUP_ROWS = 50_000
 
 _BYTES_PER_FIELD = 8
+_PROBES_PER_CROWD = 200
 
 
 def total_bytes(table: DataFrame) -> Column:
@@ -50,9 +51,15 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def crowded_groups(
     rows: DataFrame, group: Sequence[str], max_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame | None:
-    """The groups that are too large for one task, ready for a join; ``None`` if there are none."""
-    sizes = rows.groupBy(*group).count()
-    crowded = checkpointed(sizes.where(F.col("count") > max_rows).select(*group))
+    """The groups of more than about ``max_rows``, ready for a join; ``None`` if there are none.
+
+    Sizes are estimated from probes, which spares a shuffle of all groups. They only decide which of
+    two exact methods a group gets.
+    """
+    probes = min(_PROBES_PER_CROWD, max_rows)
+    probed = rows.select(*group).sample((probes + 1) / (max_rows + 1), seed=0)
+    sizes = probed.groupBy(*group).count()
+    crowded = checkpointed(sizes.where(F.col("count") > probes).select(*group))
     return None if crowded.isEmpty() else broadcast_if_small(crowded)
 
 

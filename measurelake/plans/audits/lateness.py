@@ -13,7 +13,7 @@ from measurelake.functions.times import MICROS_PER_MINUTE, plus_minutes, seconds
 from measurelake.model import KEY
 from measurelake.operators.cleaning import clean_messages
 from measurelake.operators.dedup import DEFAULT_WATERMARK_MINUTES
-from measurelake.operators.ordered import SLICE, with_earlier_max, with_slices
+from measurelake.operators.ordered import OrderedGroups
 from measurelake.operators.sizing import lookup_table
 from measurelake.sources.tables import load_messages
 from measurelake.storage.workspace import checkpointed
@@ -91,10 +91,10 @@ def delay_tradeoff(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS
 
 def future_readings(messages: DataFrame) -> DataFrame:
     """The clean messages observed after their arrival, and whether each moves the watermark on."""
-    readings = clean_messages(with_slices(messages, F.col("msg_offset")))
-    readings = checkpointed(readings.select("msg_offset", *KEY, "broker_ts", SLICE))
+    readings = checkpointed(clean_messages(messages).select("msg_offset", *KEY, "broker_ts"))
     observed_at, high = F.col("observed_at"), F.col("previous_high")
-    compared = with_earlier_max(readings, [], "msg_offset", observed_at, "previous_high")
+    in_order = OrderedGroups(readings, [], "msg_offset")
+    compared = in_order.with_earlier_max(observed_at, "previous_high")
     return compared.where(observed_at > F.col("broker_ts")).select(
         "msg_offset",
         *KEY,

@@ -7,7 +7,7 @@ from measurelake.functions.times import utc_day
 from measurelake.functions.values import exceeds, is_finite
 from measurelake.model import KEY, SERIES
 from measurelake.operators.medians import GroupMedians
-from measurelake.operators.ordered import equal_value_runs, with_slices_where_crowded
+from measurelake.operators.ordered import OrderedGroups
 from measurelake.operators.resampling import SERIES_DAY
 from measurelake.operators.sizing import MAX_GROUP_ROWS
 from measurelake.sources.tables import load
@@ -18,9 +18,8 @@ def stuck_runs(
 ) -> DataFrame:
     """The runs in which a series' finite readings repeat one value at least so many times."""
     finite = readings.where(is_finite()).select(*KEY, "value")
-    time = F.unix_micros("observed_at")
-    sliced = with_slices_where_crowded(finite, SERIES, time, max_group_rows)
-    return equal_value_runs(sliced, SERIES, "observed_at", "observed_at", min_readings).select(
+    series = OrderedGroups(finite, SERIES, "observed_at", max_group_rows)
+    return series.equal_value_runs("observed_at", min_readings).select(
         *SERIES,
         F.col("first_stamp").alias("run_start"),
         F.col("last_stamp").alias("run_end"),

@@ -30,9 +30,12 @@ def compact(
     target: str,
     partition_by: Sequence[str] = BRONZE_PARTITIONS,
     file_bytes: int = 128 * 1024 * 1024,
+    cutoff: date | str | None = None,
 ) -> DataFrame:
     """Rewrite a bronze folder into a new one with a file for every ``file_bytes`` of a partition.
 
+    With a ``cutoff`` only the days before it are taken, which archives them ahead of a purge.
+
     The source is only read, so an interrupted run loses nothing. If this returns, every partition
     has the same row count and checksum in both, and the source's owner can give it up. The result
     has ``files_before`` and ``files_after`` for each partition.
@@ -40,6 +43,8 @@ def compact(
     if files.exists(spark, target):
         raise FileExistsError(target)
     original = _located(read_bronze(spark, source), partition_by)
+    if cutoff:
+        original = original.where(F.col("event_date") < F.lit(cutoff).cast("date"))
     before = checkpointed(_stock(original))
     packed = _one_task_per_file(original, before, file_bytes)
     packed.select(*CLEAN_FIELDS).write.parquet(target, partitionBy=list(partition_by))

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from measurelake.model import CURATED_FIELDS, KEY
 from measurelake.operators.cleaning import clean_messages
-from measurelake.operators.ordered import equal_value_runs, with_previous, with_slices
+from measurelake.operators.ordered import OrderedGroups
 from measurelake.operators.sizing import narrowed_to
 from measurelake.sources.tables import load, load_messages
-from measurelake.storage.workspace import Workspace
+from measurelake.storage.workspace import Workspace, checkpointed
 
 _OVERWRITTEN = [name for name in CURATED_FIELDS if name not in KEY]
 
@@ -16,8 +16,7 @@ _OVERWRITTEN = [name for name in CURATED_FIELDS if name not in KEY]
 def change_log(curated: DataFrame, updates: DataFrame) -> DataFrame:
     """What each update does to its key when the updates are applied in ``update_id`` order."""
     content = F.struct(*_OVERWRITTEN)
-    sliced = with_slices(updates, F.col("update_id"))
-    chained = with_previous(sliced, KEY, "update_id", content, "earlier_update")
+    chained = OrderedGroups(updates, KEY, "update_id").with_previous(content, "earlier_update")
     # Only a key's first update needs the stored row. The others are spread out and match nothing.
     chained = chained.withColumn(
         "lane", F.when(F.col("earlier_update").isNull(), -1).otherwise(F.abs("update_id"))
@@ -43,8 +42,9 @@ def change_log(curated: DataFrame, updates: DataFrame) -> DataFrame:
 
 def revisions(messages: DataFrame) -> DataFrame:
     """Each run of a key's messages with one value, and the arrival times between which it stood."""
-    readings = clean_messages(with_slices(messages, F.col("msg_offset")))
-    return equal_value_runs(readings, KEY, "msg_offset", stamp="broker_ts").select(
+    readings = clean_messages(messages).select(*KEY, "value", "msg_offset", "broker_ts")
+    keys = OrderedGroups(checkpointed(readings), KEY, "msg_offset")
+    return keys.equal_value_runs(stamp="broker_ts").select(
         *KEY,
         F.col("run_no").alias("version_no"),
         "value",

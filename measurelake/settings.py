@@ -10,6 +10,7 @@ from string import Template
 from measurelake.operators.dedup import DEFAULT_FLOOD_LANES, DEFAULT_WATERMARK_MINUTES
 
 BRONZE_PARTITIONS = ("event_date", "country")
+ANY_SOURCE = "source.kafka_servers or source.folder or source.table"
 
 
 class SettingsError(ValueError):
@@ -145,11 +146,7 @@ class Settings:
     def check(self, streaming: bool = True) -> None:
         """Raise one error that names everything an ingest job would miss or find contradictory."""
         source, bronze, curated = self.source, self.bronze, self.curated
-        required = [
-            "source.kafka_servers or source.folder or source.table",
-            "bronze.path",
-            "curated.path or curated.database_url",
-        ]
+        required = [ANY_SOURCE, "bronze.path", "curated.path or curated.database_url"]
         if streaming:
             required += ["bronze.checkpoint", "curated.checkpoint"]
         if curated.database_url and not curated.is_sqlite:

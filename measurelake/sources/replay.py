@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from measurelake.functions.times import utc_day
-from measurelake.operators.ordered import SLICE, with_earlier_sum, with_slices
+from measurelake.operators.ordered import OrderedGroups
+from measurelake.operators.slices import SLICE, with_slices
 from measurelake.sources.folder_topic import Position, SegmentFolder
 from measurelake.storage import files
 from measurelake.storage.workspace import Workspace
@@ -65,8 +66,7 @@ class Replay:
         """Segments of exactly ``max_messages`` in offset order, but for the last."""
         if max_messages < 1:
             raise ValueError("max_messages must be at least 1")
-        sliced = with_slices(messages, F.col("msg_offset"))
-        numbered = with_earlier_sum(sliced, [], "msg_offset", F.lit(1), "earlier")
+        numbered = OrderedGroups(messages, [], "msg_offset").with_earlier_sum(F.lit(1), "earlier")
         cut = F.floor(F.col("earlier") / max_messages).alias(_CUT)
         return cls(numbered.select(*messages.columns, cut), messages.count())
 

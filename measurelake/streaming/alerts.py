@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from measurelake.model import FLAG, INSTANT, INTEGER, KEY, NUMBER, SERIES, TEXT, schema_of
 from measurelake.operators.cleaning import clean_messages
 from measurelake.operators.limits import with_limit
-from measurelake.operators.ordered import SLICE, with_earlier_max, with_slices_where_crowded
+from measurelake.operators.ordered import OrderedGroups
 from measurelake.sources.replay import Replay
 from measurelake.sources.tables import load
 from measurelake.storage.commits import Commits
@@ -15,9 +15,13 @@ from measurelake.storage.workspace import Workspace, checkpointed
 from measurelake.streaming.control import run_through, start_for_each_batch
 from measurelake.streaming.latest import is_credible
 
-_READING = dict(msg_offset=INTEGER, station_id=TEXT, pollutant=TEXT, observed_at=INSTANT)
-_ALERT_SCHEMA = schema_of(**_READING, value=NUMBER, hourly_limit=NUMBER, alert=TEXT)
+_READING = dict(station_id=TEXT, pollutant=TEXT, observed_at=INSTANT)
 _STATE_SCHEMA = schema_of(**_READING, over=FLAG)
+_ALERT_SCHEMA = schema_of(
+    msg_offset=INTEGER, **_READING, value=NUMBER, hourly_limit=NUMBER, alert=TEXT
+)
+
+_BEFORE_ALL_OFFSETS = -(2**63)
 
 
 class LimitAlerts:
@@ -46,17 +50,16 @@ class LimitAlerts:
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         # The newest reading so far sets the state; of several with that time, the first to arrive.
-        standing = F.struct(
-            "observed_at", F.bitwise_not("msg_offset").alias("earliness"), "msg_offset", "over"
-        )
-        carried = self._states.read_last(before=batch_id).withColumn(SLICE, F.lit(-1))
-        arrived = with_slices_where_crowded(checkpointed(batch), SERIES, F.col("msg_offset"))
-        rows = carried.unionByName(arrived, allowMissingColumns=True)
-
-        compared = with_earlier_max(rows, SERIES, "msg_offset", standing, "before")
+        standing = F.struct("observed_at", F.bitwise_not("msg_offset").alias("earliness"), "over")
+        carried = self._states.read_last(before=batch_id)
+        carried = carried.withColumn("msg_offset", F.lit(_BEFORE_ALL_OFFSETS))
+        arrived = batch.withColumn("new", F.lit(True))
+        rows = checkpointed(carried.unionByName(arrived, allowMissingColumns=True))
+
+        compared = OrderedGroups(rows, SERIES, "msg_offset").with_earlier_max(standing, "before")
         counts = F.col("before").isNull() | (F.col("observed_at") > F.col("before.observed_at"))
         flips = F.col("over") != F.coalesce("before.over", F.lit(False))
-        alerts = compared.where((F.col(SLICE) >= 0) & counts & flips)
+        alerts = compared.where(F.col("new") & counts & flips)
         alert = F.when(F.col("over"), "raised").otherwise("cleared")
         self._alerts.write(batch_id, alerts.withColumn("alert", alert))
 

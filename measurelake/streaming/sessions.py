@@ -35,7 +35,7 @@ class StationSessions:
         self._gap_minutes = gap_minutes
 
     def start(
-        self, messages: DataFrame, disorder_minutes: int = 10, state: State = State()
+        self, messages: DataFrame, state: State = State(), disorder_minutes: int = 10
     ) -> StreamingQuery:
         """``disorder_minutes`` is how far a micro-batch may reach back before earlier ones."""
         counted = (

@@ -8,6 +8,7 @@ from measurelake.functions.values import is_comparable
 from measurelake.model import INSTANT, INTEGER, KEY, NUMBER, TEXT, schema_of
 from measurelake.operators.cleaning import clean_messages
 from measurelake.operators.dedup import DEFAULT_WATERMARK_MINUTES, drop_repeats
+from measurelake.settings import State
 from measurelake.sinks.keyed_table import KeyedTable
 from measurelake.sources.replay import Replay
 from measurelake.sources.tables import SCHEMAS, load, path_of, stream_files
@@ -16,6 +17,12 @@ from measurelake.streaming import control
 
 WINDOW_KEY = ["window_start", "country", "pollutant"]
 
+# Each task sums its readings up before the shuffle, so only about this many rows leave it.
+_WINDOWS_PER_TASK = 2_000
+
+_HOURS_SCHEMA = schema_of(
+    hour_start=INSTANT, pollutant=TEXT, readings=INTEGER, last_observed_at=INSTANT
+)
 _MEANS_SCHEMA = schema_of(
     window_start=INSTANT,
     window_end=INSTANT,
@@ -59,6 +66,23 @@ def sliding_day_means(readings: DataFrame) -> DataFrame:
     )
 
 
+class HourlyCoverage:
+    """A table to which each hour of :func:`hourly_coverage` is appended once it is closed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._hours = f"{path}/hours"
+        self._checkpoint = f"{path}/checkpoint"
+
+    def start(self, messages: DataFrame, state: State = State()) -> StreamingQuery:
+        options = control.state_options(state) | control.CURRENT_WATERMARK
+        hours = hourly_coverage(messages)
+        return control.start_appending(hours, self._hours, self._checkpoint, options)
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(_HOURS_SCHEMA).parquet(self._hours)
+
+
 class SlidingDayMeans:
     """A table of :func:`sliding_day_means`, into which each micro-batch upserts its windows.
 
@@ -69,13 +93,16 @@ class SlidingDayMeans:
     def __init__(self, spark: SparkSession, path: str):
         self._checkpoint = f"{path}/checkpoint"
         self._table = KeyedTable(spark, f"{path}/table", _MEANS_SCHEMA, WINDOW_KEY)
+        tasks = spark.sparkContext.defaultParallelism
+        self._state = control.state_for(spark, _WINDOWS_PER_TASK * tasks)
 
     def start(self, readings: DataFrame) -> StreamingQuery:
         def store(changed: DataFrame, _: int) -> None:
             self._table.upsert(changed)
 
         means = sliding_day_means(readings)
-        return control.start_for_each_batch(means, store, self._checkpoint, mode="update")
+        options = control.state_options(self._state)
+        return control.start_for_each_batch(means, store, self._checkpoint, options, "update")
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -83,14 +110,11 @@ class SlidingDayMeans:
 
 def stream_hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each hour's number of readings by pollutant, once the watermark has closed it."""
-    path = Workspace(spark, "coverage").path
+    coverage = HourlyCoverage(spark, Workspace(spark, "coverage").path("pollutants"))
     with Replay.by_delivery(load(spark, data_dir, "topic_messages")) as replay:
-        hours = hourly_coverage(replay.stream())
         state = control.state_for(spark, replay.rows_per_segment)
-        options = control.state_options(state) | control.CURRENT_WATERMARK
-        query = control.start_appending(hours, path("hours"), path("checkpoint"), options)
-        control.run_through(query, replay.arrivals())
-    return spark.read.schema(hours.schema).parquet(path("hours"))
+        control.run_through(coverage.start(replay.stream(), state), replay.arrivals())
+    return coverage.read()
 
 
 def stream_sliding_day_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,11 @@ from pathlib import Path
 import pytest
 
 from measurelake import cli
+from measurelake.streaming.alerts import LimitAlerts
+from measurelake.streaming.latest import LatestReadings
+from measurelake.streaming.particle_pairs import ParticlePairs
+from measurelake.streaming.sessions import StationSessions
+from measurelake.streaming.windows import HourlyCoverage
 from tests.rows import at, message, raw, reading, tuples, write_tables
 
 EXAMPLE = str(Path(__file__).parents[1] / "config" / "local.toml")
@@ -16,6 +21,7 @@ def run(spark, tmp_path, monkeypatch, capsys):
         tmp_path / "data",
         topic_messages=[message(n, content) for n, content in enumerate(sent)],
         bronze_readings=[reading("A", 0), reading("B", 30)],
+        pollutant_limits=[reading(hourly_limit=0.5)],
     )
     monkeypatch.setenv("DATA_DIR", data_dir)
     monkeypatch.setenv("LAKE", str(tmp_path))
@@ -23,12 +29,14 @@ def run(spark, tmp_path, monkeypatch, capsys):
     return lambda *arguments: (cli.main(arguments), "".join(capsys.readouterr()))
 
 
-def test_the_life_of_a_lake(run, tmp_path):
+def test_the_life_of_a_lake(run, spark, tmp_path):
     assert run("live", EXAMPLE, "--until-caught-up")[0] == 0
     assert "|2|2|" in run("health", EXAMPLE)[1].replace(" ", "")
-    assert run("compact", EXAMPLE, f"{tmp_path}/compacted")[0] == 0
+    old_days = "--before", str(at(24).date())
+    assert run("compact", EXAMPLE, f"{tmp_path}/archive", *old_days)[0] == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/archive"), "station_id") == [("A",), ("A",)]
     expired = tmp_path / "bronze" / f"event_date={at(0).date()}"
-    assert run("deletable", EXAMPLE, "--before", str(at(24).date())) == (0, f"{expired}\n")
+    assert run("deletable", EXAMPLE, *old_days) == (0, f"{expired}\n")
     assert expired.exists()
     assert run("repair", EXAMPLE) == (0, "0 keys inserted\n")
 
@@ -39,6 +47,22 @@ def test_a_backfill_into_a_database(run):
     assert run("backfill", EXAMPLE, *database) == (0, "2 keys written\n")
 
 
+@pytest.mark.parametrize(
+    "kind, monitor, row_count",
+    [
+        ("alerts", LimitAlerts, 2),
+        ("coverage", HourlyCoverage, 1),
+        ("latest", LatestReadings, 2),
+        ("pairs", ParticlePairs, 0),
+        ("sessions", StationSessions, 2),
+    ],
+)
+def test_monitors(run, spark, tmp_path, kind, monitor, row_count):
+    limits = ["--limits", f"{tmp_path}/data/pollutant_limits.parquet"] if kind == "alerts" else []
+    assert run("monitor", EXAMPLE, kind, f"{tmp_path}/out", "--until-caught-up", *limits)[0] == 0
+    assert monitor(spark, f"{tmp_path}/out").read().count() == row_count
+
+
 def test_a_job_with_a_parameter(run, spark, tmp_path):
     options = "--set", f"cutoff={at(24).date()}", "--output", f"{tmp_path}/out"
     assert run("run", "bronze_retention_purge", f"{tmp_path}/data", *options)[0] == 0
@@ -58,6 +82,7 @@ def test_every_job_is_listed_with_a_sentence(run):
         (["live", EXAMPLE, "--set", 'bronze.path=""'], "missing bronze.path"),
         (["live", "absent.toml"], "absent.toml"),
         (["create-table", EXAMPLE], "missing curated.database_url"),
+        (["monitor", EXAMPLE, "alerts", "."], "--limits"),
         (["run", "nothing", "."], "no job nothing"),
         (["run", "series_gaps", ".", "--set", "depth=1"], "depth"),
     ],

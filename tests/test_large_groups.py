@@ -8,8 +8,10 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from measurelake.operators import ordered
+from measurelake.operators import slices
 from measurelake.operators.medians import GroupMedians
+from measurelake.operators.ordered import OrderedGroups
+from measurelake.operators.sizing import crowded_groups
 from measurelake.plans.learning.station_kinds import level_factors
 from measurelake.plans.series.faults import spikes, stuck_runs
 from measurelake.sources.tables import load
@@ -31,14 +33,24 @@ def rows(spark):
     return spark.createDataFrame(ROWS, "name string, step long, value double").checkpoint()
 
 
-@pytest.fixture(params=[1, 7, 400])
-def sliced(request, rows):
-    return ordered.with_slices(rows, F.col("step"), request.param)
+@pytest.fixture(params=[(0, 1), (0, 7), (0, 400), (50, 7), (1_000, 7)], ids=str)
+def groups(request, rows, monkeypatch) -> OrderedGroups:
+    """All, some or none of the groups are crowded, and cut into few or many slices."""
+    max_rows, slice_count = request.param
+    monkeypatch.setattr(slices, "_slices_for", lambda _: slice_count)
+    return OrderedGroups(rows, ["name"], "step", max_rows)
+
+
+def test_only_large_groups_are_crowded(spark):
+    name = F.when(F.col("id") < 100_000, -1).otherwise(F.col("id") % 10).alias("name")
+    rows = spark.range(300_000).select(name)
+    assert tuples(crowded_groups(rows, ["name"])) == [(-1,)]
+    assert crowded_groups(rows.where("name >= 0"), ["name"]) is None
 
 
 def test_slices_are_even_and_follow_the_order(spark):
-    sliced = ordered.with_slices(spark.range(10_000), F.pow("id", 4), 10)
-    spans = tuples(sliced.groupBy(ordered.SLICE).agg(F.min("id"), F.max("id"), F.count("*")))
+    sliced = slices.with_slices(spark.range(10_000), F.pow("id", 4), 10)
+    spans = tuples(sliced.groupBy(slices.SLICE).agg(F.min("id"), F.max("id"), F.count("*")))
     assert all(900 <= count <= 1_100 for *_, count in spans)
     assert all(one[2] < following[1] for one, following in zip(spans, spans[1:]))
 
@@ -46,23 +58,23 @@ def test_slices_are_even_and_follow_the_order(spark):
 @pytest.mark.parametrize(
     "operator, of_earlier",
     [
-        (ordered.with_previous, lambda values: values[-1] if values else None),
-        (ordered.with_earlier_max, lambda values: max(values, default=None)),
-        (ordered.with_earlier_sum, sum),
+        (OrderedGroups.with_previous, lambda values: values[-1] if values else None),
+        (OrderedGroups.with_earlier_max, lambda values: max(values, default=None)),
+        (OrderedGroups.with_earlier_sum, sum),
     ],
 )
-def test_looking_back(sliced, operator, of_earlier):
+def test_looking_back(groups, operator, of_earlier):
     expected = [
         (name, step, of_earlier([value for _, value in group[:position]]))
         for name, group in GROUPS.items()
         for position, (step, _) in enumerate(group)
     ]
-    found = operator(sliced, ["name"], "step", F.col("value"), "result")
+    found = operator(groups, F.col("value"), "result")
     assert tuples(found, "name", "step", "result") == expected
 
 
 @pytest.mark.parametrize("min_length", [1, 3])
-def test_runs(sliced, min_length):
+def test_runs(groups, min_length):
     expected = []
     for name, group in GROUPS.items():
         runs = [list(run) for _, run in groupby(group, lambda row: row[1])]
@@ -72,7 +84,7 @@ def test_runs(sliced, min_length):
             for number, (run, after) in enumerate(zip(runs, following), start=1)
             if len(run) >= min_length
         ]
-    found = ordered.equal_value_runs(sliced, ["name"], "step", "step", min_length)
+    found = groups.equal_value_runs("step", min_length)
     assert tuples(found) == expected
 
 

@@ -96,16 +96,11 @@ def test_sessions_end_after_more_than_the_gap(spark, tmp_path, on_disk):
 
 
 def test_an_hour_is_published_once_when_it_is_closed(spark, tmp_path):
-    def start(messages):
-        options = control.state_options(SMALL_STATE) | control.CURRENT_WATERMARK
-        hours = windows.hourly_coverage(messages)
-        checkpoint = f"{tmp_path}/checkpoint"
-        return control.start_appending(hours, f"{tmp_path}/hours", checkpoint, options)
-
     sent = [(23, "A", 22.5), (25, "A", 22.5), (25, "B", 22), (25, "C", 20.5), (25, "A", 25)]
     replay = deliveries(spark, *((arrival, raw(name, hour)) for arrival, name, hour in sent))
-    run_with_restarts(replay, start, tmp_path)
-    assert tuples(spark.read.parquet(f"{tmp_path}/hours")) == [(at(22), "pm10", 2, at(22.5))]
+    coverage = windows.HourlyCoverage(spark, str(tmp_path))
+    run_with_restarts(replay, lambda s: coverage.start(s, SMALL_STATE), tmp_path)
+    assert tuples(coverage.read()) == [(at(22), "pm10", 2, at(22.5))]
 
 
 def test_sliding_means_take_late_readings_once(spark, tmp_path):
