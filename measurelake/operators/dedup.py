@@ -9,6 +9,7 @@ from measurelake.model import KEY
 
 DEFAULT_WATERMARK_MINUTES = 120
 DEFAULT_FLOOD_LANES = 1024
+EVENT_TIME = "event_time"
 
 
 def first_per_key(
@@ -36,19 +37,24 @@ def drop_repeats(
     """Pass on one row for each key; in a stream, one from the first micro-batch that has the key.
 
     A stream also drops rows observed at or before the watermark, which trails the newest
-    observation by the given minutes (one at least), and forgets the keys behind it.
+    observation by the given minutes (one at least), and forgets the keys behind it. It gains the
+    column ``EVENT_TIME``, which carries that watermark.
 
     Spark's streaming deduplication sends all copies of a key to one task. Where readings have a
     ``msg_offset``, copies are first thinned out in ``flood_lanes`` separate lanes, so that a
     producer stuck in a retry loop can't stall the stream. One lane turns that step off and halves
     the state.
     """
-    if readings.isStreaming:
-        readings = readings.withWatermark("observed_at", f"{max(watermark_minutes, 1)} minutes")
-        if flood_lanes > 1 and "msg_offset" in readings.columns:
-            in_lanes = readings.withColumn("lane", F.pmod(F.xxhash64("msg_offset"), flood_lanes))
-            readings = in_lanes.dropDuplicates([*KEY, "lane"]).drop("lane")
-    return readings.dropDuplicates(KEY)
+    if not readings.isStreaming:
+        return readings.dropDuplicates(KEY)
+    # Spark's watermark starts at 1970, which would make readings of unset clocks late at once.
+    event_time = F.greatest("observed_at", F.timestamp_seconds(F.lit(1)))
+    delay, key = f"{max(watermark_minutes, 1)} minutes", [*KEY, EVENT_TIME]
+    readings = readings.withColumn(EVENT_TIME, event_time).withWatermark(EVENT_TIME, delay)
+    if flood_lanes > 1 and "msg_offset" in readings.columns:
+        in_lanes = readings.withColumn("lane", F.pmod(F.xxhash64("msg_offset"), flood_lanes))
+        readings = in_lanes.dropDuplicates([*key, "lane"]).drop("lane")
+    return readings.dropDuplicates(key)
 
 
 def _other_columns(rows: DataFrame, key: Sequence[str]) -> Column:

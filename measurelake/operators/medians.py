@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from measurelake.operators.sizing import MAX_GROUP_ROWS, crowded_groups, lookup_table
+from measurelake.operators.lookups import look_up
+from measurelake.operators.sizing import MAX_GROUP_ROWS, crowded_groups
 from measurelake.operators.slices import SLICE, with_slices
 from measurelake.storage.workspace import checkpointed
 
@@ -42,7 +43,8 @@ class GroupMedians:
             ordinary = ordinary.withColumn(name, F.median(value).over(whole_group))
             if crowded is not None:
                 medians = self._by_slices(crowded, value).withColumnRenamed("median", name)
-                crowded = crowded.drop("row_count", name).join(lookup_table(medians), self._group)
+                crowded = crowded.drop("row_count", name)
+                crowded = look_up(crowded, checkpointed(medians), self._group)
         return ordinary if crowded is None else ordinary.unionByName(crowded)
 
     def aggregate(self, rows: DataFrame, value: Column) -> DataFrame:
@@ -78,9 +80,9 @@ class GroupMedians:
                 "row_count": F.sum("count").over(Window.partitionBy(*group)),
             }
         )
-        middle_slices = lookup_table(slices.where(holds_middle).drop("count"))
+        middle_slices = checkpointed(slices.where(holds_middle).drop("count"))
         middle_levels = (
-            levels.join(middle_slices, [*group, SLICE])
+            look_up(levels, middle_slices, [*group, SLICE])
             .groupBy(*group, SLICE, "start", "row_count", "level")
             .count()
             .withColumn("start", start + rows_before("level", *group, SLICE))

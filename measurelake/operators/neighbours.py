@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from measurelake.functions import geo
-from measurelake.operators.sizing import lookup_table
+from measurelake.operators.lookups import look_up
 from measurelake.storage.workspace import checkpointed
 
 # A station this much farther away can round to the same distance and then win by its id.
@@ -38,7 +38,7 @@ def nearest_neighbours(stations: DataFrame, count: int = 5, metres: int = 10_000
         .agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour_id"))).alias("nearest"))
     )
     others = F.filter("nearest", lambda found: found["neighbour_id"] != F.col("station_id"))
-    ranked = placed.join(lookup_table(nearest), "spot").select(
+    ranked = look_up(placed, checkpointed(nearest), ["spot"]).select(
         "station_id", F.posexplode(F.slice(others, 1, count)).alias("position", "found")
     )
     rank_no = (F.col("position") + 1).alias("rank_no")
@@ -69,12 +69,12 @@ def _search_radii(gridded: DataFrame, wanted: int, reach: float) -> DataFrame:
         geo.per_axis(lambda axis: F.min(spot[axis])).alias("low"),
         geo.per_axis(lambda axis: F.max(spot[axis])).alias("high"),
     )
-    full_cells = lookup_table(cells.where(F.col("stations") >= wanted))
+    full_cells = checkpointed(cells.where(F.col("stations") >= wanted))
     farthest_corner = geo.length(
         lambda axis: F.greatest(spot[axis] - F.col("low")[axis], F.col("high")[axis] - spot[axis])
     )
     radius = F.least(F.min(farthest_corner) + _ROUNDING_SLACK_M, F.lit(reach))
-    spots = gridded.where(F.col("turn") == 1).join(full_cells, ["level", "cell"], "left")
+    spots = look_up(gridded.where(F.col("turn") == 1), full_cells, ["level", "cell"], "left")
     return spots.groupBy("spot").agg(radius.alias("radius"))
 
 

@@ -34,20 +34,6 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
-def lookup_table(computed: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join with rows whose keys may be hot.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
-    an aggregate on the join keys doesn't. Its checkpoint does, and can be measured cheaply.
-    """
-    return broadcast_if_small(checkpointed(computed))
-
-
-def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Ahead of a join: leave out the rows that can't match, if that needs no shuffle."""
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
-
-
 def crowded_groups(
     rows: DataFrame, group: Sequence[str], max_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame | None:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from measurelake.functions.values import blank_to_null
 from measurelake.model import KEY
-from measurelake.operators.sizing import lookup_table
+from measurelake.operators.lookups import look_up
 from measurelake.sources.tables import load
+from measurelake.storage.workspace import checkpointed
 
 
 def provider_collisions(bronze: DataFrame) -> DataFrame:
@@ -14,8 +15,8 @@ def provider_collisions(bronze: DataFrame) -> DataFrame:
     sent = bronze.select(*KEY, "value", blank_to_null("source").alias("provider"))
     sent = sent.dropna(subset="provider")
     stations = sent.select("station_id", "provider").distinct().groupBy("station_id").count()
-    contested = lookup_table(stations.where(F.col("count") > 1))
-    claims = sent.join(contested, "station_id", "left_semi").distinct()
+    contested = checkpointed(stations.where(F.col("count") > 1))
+    claims = look_up(sent, contested, ["station_id"], "left_semi").distinct()
 
     def providers_meeting_on(*columns: str) -> DataFrame:
         # Repeats are gone, so a key yields only the pairs of providers that the result lists.
@@ -47,13 +48,13 @@ def id_variants(curated: DataFrame) -> DataFrame:
         F.count("*").alias("spellings"),
         F.min_by("station_id", F.struct(-F.col("readings"), "station_id")).alias("main_id"),
     )
-    variants = lookup_table(
+    variants = checkpointed(
         spellings.join(families.where(F.col("spellings") > 1), "family").select(
             "station_id", "main_id", "readings"
         )
     )
 
-    renamed = curated.select(*KEY).join(variants, "station_id")
+    renamed = look_up(curated.select(*KEY), variants, ["station_id"])
     is_main, new_key = F.col("station_id") == F.col("main_id"), ["main_id", *KEY[1:]]
     taken = renamed.where(is_main).select(*new_key, F.lit(True).alias("taken"))
     return (

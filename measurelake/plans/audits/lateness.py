@@ -13,8 +13,8 @@ from measurelake.functions.times import MICROS_PER_MINUTE, plus_minutes, seconds
 from measurelake.model import KEY
 from measurelake.operators.cleaning import clean_messages
 from measurelake.operators.dedup import DEFAULT_WATERMARK_MINUTES
+from measurelake.operators.lookups import look_up
 from measurelake.operators.ordered import OrderedGroups
-from measurelake.operators.sizing import lookup_table
 from measurelake.sources.tables import load_messages
 from measurelake.storage.workspace import checkpointed
 
@@ -37,8 +37,8 @@ def late_messages(
     judged = readings.withColumn("watermark", F.timestamp_micros(watermark))
     is_late = F.coalesce(F.col("observed_at") <= F.col("watermark"), F.lit(False))
     keys = judged.groupBy(*KEY).agg(F.bool_or(is_late).alias("any"), F.every(is_late).alias("lost"))
-    verdicts = lookup_table(keys.where(F.col("any")))
-    late = judged.where(is_late).join(verdicts, KEY)
+    verdicts = checkpointed(keys.where(F.col("any")))
+    late = look_up(judged.where(is_late), verdicts, KEY)
     return late.select("msg_offset", *KEY, "value", "watermark", "lost")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from measurelake.functions.values import is_comparable
-from measurelake.operators.sizing import lookup_table
+from measurelake.operators.lookups import look_up
 from measurelake.sources.tables import load
 from measurelake.storage.workspace import checkpointed
 
@@ -34,8 +34,8 @@ def estimate_fine_particles(readings: DataFrame, min_pairs: int = 30) -> DataFra
             F.regr_intercept(y, x).alias("intercept"),
         )
     )
-    unpaired = coarse.where(F.col("pm25").isNull()).join(lookup_table(lines), "country", "left")
-    return unpaired.select(
+    unpaired = coarse.where(F.col("pm25").isNull())
+    return look_up(unpaired, checkpointed(lines), ["country"], "left").select(
         "id",
         *moment,
         "country",

@@ -7,7 +7,7 @@ from measurelake.functions.geo import has_position
 from measurelake.functions.times import plus_minutes
 from measurelake.functions.values import blank_to_null
 from measurelake.model import KEY
-from measurelake.operators.sizing import broadcast_if_small
+from measurelake.operators.lookups import look_up
 from measurelake.sources.tables import load
 
 
@@ -38,9 +38,7 @@ def enrich(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     Adds ``listed`` and ``filled_fields``. The two coordinates are only ever replaced together.
     """
     entry = F.struct("country", "city", "lat", "lon").alias("entry")
-    joined = readings.join(
-        broadcast_if_small(catalog.select("station_id", entry)), "station_id", "left"
-    )
+    joined = look_up(readings, catalog.select("station_id", entry), ["station_id"], "left")
     fills = {
         (name,): blank_to_null(name).isNull() & blank_to_null(f"entry.{name}").isNotNull()
         for name in ("country", "city")

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from measurelake.functions.geo import has_position
 from measurelake.functions.values import is_comparable
 from measurelake.operators.components import with_components
+from measurelake.operators.lookups import look_up
 from measurelake.operators.neighbours import nearest_neighbours
 from measurelake.operators.proximity import ProximityGraph
 from measurelake.operators.resampling import SERIES_DAY, daily_means
-from measurelake.operators.sizing import lookup_table
 from measurelake.sources.tables import load
 from measurelake.storage.workspace import checkpointed
 
@@ -26,7 +26,7 @@ def sites(catalog: DataFrame, metres: int = 200) -> DataFrame:
     totals = members.groupBy("component").agg(
         F.min("station_id").alias("site_id"), F.count("*").alias("site_stations")
     )
-    grouped = members.join(lookup_table(totals), "component")
+    grouped = look_up(members, checkpointed(totals), ["component"])
     unplaced = catalog.where(~has_position()).select("station_id", "station_id", F.lit(1))
     return grouped.select("station_id", "site_id", "site_stations").union(unplaced)
 

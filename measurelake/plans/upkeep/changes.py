@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from measurelake.model import CURATED_FIELDS, KEY
 from measurelake.operators.cleaning import clean_messages
+from measurelake.operators.lookups import narrowed_to
 from measurelake.operators.ordered import OrderedGroups
-from measurelake.operators.sizing import narrowed_to
 from measurelake.sources.tables import load, load_messages
 from measurelake.storage.workspace import Workspace, checkpointed
 

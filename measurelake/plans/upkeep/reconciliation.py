@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 from measurelake.functions.times import utc_day
 from measurelake.model import CURATED_FIELDS, KEY
 from measurelake.operators.dedup import first_per_key, last_per_key
-from measurelake.operators.sizing import lookup_table
+from measurelake.operators.sizing import broadcast_if_small
 from measurelake.sinks.curated import CuratedTable
 from measurelake.sinks.keyed_table import KeyedTable
 from measurelake.sources.tables import load
-from measurelake.storage.workspace import Workspace
+from measurelake.storage.workspace import Workspace, checkpointed
 
 
 def reconcile(bronze: DataFrame, curated: DataFrame) -> DataFrame:
     """Per station and day: the keys in only one table, and those whose values agree or differ."""
     day = utc_day("observed_at").alias("event_date")
     # Bronze is purged and curated isn't, so most curated days need counting but no matching.
-    bronze_days = lookup_table(bronze.select(day).distinct())
+    bronze_days = broadcast_if_small(checkpointed(bronze.select(day).distinct()))
     dated = curated.select(*KEY, "value", day)
     unmatched = (
         dated.join(bronze_days, "event_date", "left_anti")

@@ -7,9 +7,9 @@ from measurelake.functions.times import utc_day
 from measurelake.functions.values import is_finite
 from measurelake.model import DAY, FLAG, INTEGER, KEY, NUMBER, TEXT, schema_of
 from measurelake.operators.dedup import last_per_key
+from measurelake.operators.lookups import look_up
 from measurelake.operators.merge import upsert
 from measurelake.operators.resampling import SERIES_DAY
-from measurelake.operators.sizing import is_small, lookup_table
 from measurelake.sinks.keyed_table import KeyedTable
 from measurelake.sources.tables import load
 from measurelake.storage.workspace import Workspace, checkpointed
@@ -45,12 +45,9 @@ class DailySummary:
         """
         last_updates = last_per_key(updates.select(*KEY, "value", "update_id"), "update_id")
         changes = checkpointed(_values_by_day(last_updates))
-        few = is_small(changes)
-        touched = changes.select(*SERIES_DAY).distinct()
-        touched = F.broadcast(touched) if few else lookup_table(touched)
-        stored = _values_by_day(curated).join(touched, SERIES_DAY, "left_semi")
-        current = upsert(stored, changes, KEY, few_changes=few)
-        return self._table.upsert(_summarize(current, refreshed=True))
+        touched = checkpointed(changes.select(*SERIES_DAY).distinct())
+        stored = look_up(_values_by_day(curated), touched, SERIES_DAY, "left_semi")
+        return self._table.upsert(_summarize(upsert(stored, changes, KEY), refreshed=True))
 
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

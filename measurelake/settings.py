@@ -131,12 +131,11 @@ class Settings:
                 for name, values in tomllib.loads(text).items():
                     document[name] = document.get(name, {}) | values
             document = _expand(document, environment, unset)
-            settings = cls(**{name: sections[name](**values) for name, values in document.items()})
-        except (KeyError, TypeError, tomllib.TOMLDecodeError) as error:
+            if not unset:
+                return cls(**{name: _filled(sections[name], document[name]) for name in document})
+        except (KeyError, TypeError, ValueError) as error:
             raise SettingsError(f"unknown or unreadable setting: {error}") from error
-        if unset:
-            raise SettingsError(f"environment variables not set: {', '.join(sorted(unset))}")
-        return settings
+        raise SettingsError(f"environment variables not set: {', '.join(sorted(unset))}")
 
     def require(self, *names: str) -> None:
         """Raise one error that names all the given settings that are empty."""
@@ -177,6 +176,22 @@ class Settings:
         return [f"missing {name}" for name in names if not is_given(name)]
 
 
+def _filled(section: type, values: Mapping[str, object]):
+    """A section with each value in its declared type; one from the environment is always text."""
+    types = {setting.name: setting.type for setting in fields(section)}
+    return section(**{name: _converted(value, types[name]) for name, value in values.items()})
+
+
+def _converted(value, kind):
+    if kind is bool:
+        return {"true": True, "false": False}[str(value).lower()]
+    if kind in (int, int | None):
+        return int(value)
+    if kind == Sequence[str] and isinstance(value, str):
+        return value.replace(",", " ").split()
+    return str(value) if kind is str else value
+
+
 def _expand(value, environment: Mapping[str, str], unset: set[str]):
     if isinstance(value, dict):
         return {name: _expand(item, environment, unset) for name, item in value.items()}

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from measurelake.functions.times import hour_number, start_of_hour
 from measurelake.functions.values import is_comparable
 from measurelake.model import INSTANT, INTEGER, KEY, NUMBER, TEXT, schema_of
 from measurelake.operators.cleaning import clean_messages
-from measurelake.operators.dedup import DEFAULT_WATERMARK_MINUTES, drop_repeats
+from measurelake.operators.dedup import DEFAULT_WATERMARK_MINUTES, EVENT_TIME, drop_repeats
 from measurelake.settings import State
 from measurelake.sinks.keyed_table import KeyedTable
 from measurelake.sources.replay import Replay
@@ -42,11 +43,11 @@ def hourly_coverage(
     In append mode an hour comes out once, when the watermark has passed its end.
     """
     keys = clean_messages(messages).select(*KEY, "msg_offset")
+    hour_start = start_of_hour(hour_number("observed_at")).alias("hour_start")
     return (
         drop_repeats(keys, watermark_minutes)
-        .groupBy(F.window("observed_at", "1 hour"), "pollutant")
+        .groupBy(F.window(EVENT_TIME, "1 hour"), hour_start, "pollutant")
         .agg(F.count("*").alias("readings"), F.max("observed_at").alias("last_observed_at"))
-        .select(F.col("window.start").alias("hour_start"), "*")
         .drop("window")
     )
 

@@ -85,6 +85,8 @@ class _Draw(Random):
             arrival = number * 96 // count + self.choice([0, 0, 0, 0.5, 2.5])
             arrival += 24 * (arrival >= 48)
             content = self.raw(int(arrival) - self.choice([0, 0, 0, 1, 2, 3, 30, -1]))
+            if number % 100 == 5:
+                content["timestamp"] = self.choice(["1970-01-01T00:00:00Z", "1960-06-01"])
             sent = dict(msg_key=content["station_id"], payload=json.dumps(content).encode())
             sent = self.spoiled(sent, dict(payload=_ODD_PAYLOADS))
             found.append(dict(sent, msg_offset=7 * number - 50, broker_ts=at(arrival)))

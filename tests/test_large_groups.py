@@ -8,7 +8,8 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from measurelake.operators import slices
+from measurelake.operators import sizing, slices
+from measurelake.operators.lookups import look_up
 from measurelake.operators.medians import GroupMedians
 from measurelake.operators.ordered import OrderedGroups
 from measurelake.operators.sizing import crowded_groups
@@ -48,6 +49,14 @@ def test_only_large_groups_are_crowded(spark):
     assert crowded_groups(rows.where("name >= 0"), ["name"]) is None
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_lookups_in_a_table_that_is_too_large_to_broadcast(spark, rows, monkeypatch, how):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 40)
+    table = spark.createDataFrame([("a", 1), ("single", 2), ("unused", 3)], ["name", "entry"])
+    found = look_up(rows, table, ["name"], how, max_group_rows=50)
+    assert_same_rows(found, rows.join(table, "name", how))
+
+
 def test_slices_are_even_and_follow_the_order(spark):
     sliced = slices.with_slices(spark.range(10_000), F.pow("id", 4), 10)
     spans = tuples(sliced.groupBy(slices.SLICE).agg(F.min("id"), F.max("id"), F.count("*")))

@@ -63,7 +63,19 @@ def test_overrides_and_secrets():
     assert "hush" not in repr(settings)
 
 
-@pytest.mark.parametrize("text", ["[other]", "bronze.size=1", "x=1", "=", 'bronze.path="${P}"'])
+def test_values_get_their_declared_types():
+    text = """
+        source = {start_at = 7, fail_on_data_loss = "${STRICT}", min_partitions = "${N}"}
+        bronze = {partition_by = "${COLUMNS}", commit_seconds = "${N}"}
+    """
+    settings = Settings.from_toml(text, environment=dict(STRICT="False", N="3", COLUMNS="a, b"))
+    assert settings.source == Source(start_at="7", fail_on_data_loss=False, min_partitions=3)
+    assert settings.bronze == Bronze(partition_by=["a", "b"], commit_seconds=3)
+
+
+@pytest.mark.parametrize(
+    "text", ["[other]", "bronze.size=1", "x=1", "=", 'bronze.path="${P}"', 'state.partitions="few"']
+)
 def test_unreadable_files(text):
     with pytest.raises(SettingsError):
         Settings.from_toml(text, environment={})
@@ -93,6 +105,10 @@ def test_kafka_limits_and_login():
     assert login.endswith('PlainLoginModule required username="u" password="p\\"q";')
 
 
+def test_a_bare_offset_is_one_of_the_only_partition():
+    assert kafka_options(topic="t", start_at="42")["startingOffsets"] == '{"t": {"0": 42}}'
+
+
 def test_an_explicit_login_wins():
     client = {"sasl.mechanism": "OAUTHBEARER", "sasl.jaas.config": "own"}
     assert kafka_options(user="u", password="p", client=client)["kafka.sasl.jaas.config"] == "own"
