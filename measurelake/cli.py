@@ -165,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("--limits", help="a Parquet table of the pollutants' limits")
     for stream in (ingest, monitor):
         stream.add_argument(
-            "--until-caught-up", action="store_true", help="stop at the present end of the topic"
+            "--until-caught-up", action="store_true", help="stop once nothing is left to read"
         )
     add("backfill", _backfill)
     add("create-table", _create_table)

@@ -8,12 +8,17 @@ from measurelake.functions.times import MICROS_PER_MINUTE, plus_minutes
 from measurelake.functions.values import is_comparable
 from measurelake.model import CURATED_FIELDS, FLAG, INSTANT, INTEGER, KEY, NUMBER, TEXT, schema_of
 from measurelake.operators.cleaning import clean_messages
+from measurelake.operators.sizing import MAX_GROUP_ROWS, broadcast_if_small, crowded_groups
 from measurelake.sources.replay import Replay
 from measurelake.sources.tables import load
 from measurelake.storage.commits import Commits
 from measurelake.storage.workspace import Workspace, checkpointed
 from measurelake.streaming.control import run_through, start_for_each_batch
 
+_SIZES = ("pm25", "pm10")
+_MOMENT = ["station_id", "observed_at"]
+_LANES_PER_CORE = 8
+
 _WAITING_SCHEMA = schema_of(
     msg_offset=INTEGER,
     broker_ts=INSTANT,
@@ -36,9 +41,8 @@ class ParticlePairs:
     Fine particles are part of the coarse ones, so a pair with more ``pm25`` is implausible.
 
     Each micro-batch is joined with the messages still waiting for a partner, which are kept as a
-    table. Unlike a stream-stream join, that batch join decodes the messages once and lets adaptive
-    execution split a reading that is sent over and over. Messages must arrive in ``broker_ts``
-    order.
+    table. Unlike a stream-stream join, that batch join decodes the messages once and can spread a
+    reading that is sent over and over. Messages must arrive in ``broker_ts`` order.
     """
 
     def __init__(self, spark: SparkSession, path: str, wait_minutes: int = 120):
@@ -48,7 +52,7 @@ class ParticlePairs:
         self.waiting = Commits(spark, f"{path}/waiting", _WAITING_SCHEMA)
 
     def start(self, messages: DataFrame) -> StreamingQuery:
-        is_particle = F.col("pollutant").isin("pm25", "pm10") & is_comparable()
+        is_particle = F.col("pollutant").isin(*_SIZES) & is_comparable()
         particles = clean_messages(messages).where(is_particle).select(*_WAITING_SCHEMA.names)
         return start_for_each_batch(particles, self._advance, self._checkpoint)
 
@@ -59,10 +63,9 @@ class ParticlePairs:
         carried = self.waiting.read_last(before=batch_id).withColumn("new", F.lit(False))
         rows = checkpointed(carried.unionByName(batch.withColumn("new", F.lit(True))))
 
-        pairs = _side(rows, "pm25").join(_side(rows, "pm10"), ["station_id", "observed_at"])
         apart = F.abs(F.unix_micros("pm25_arrival") - F.unix_micros("pm10_arrival"))
         in_time = apart <= self._wait_minutes * MICROS_PER_MINUTE
-        pairs = pairs.where(in_time & (F.col("pm25_new") | F.col("pm10_new")))
+        pairs = _same_moment(rows).where(in_time & (F.col("pm25_new") | F.col("pm10_new")))
         self._pairs.write(batch_id, pairs.withColumn("implausible", F.col("pm25") > F.col("pm10")))
 
         horizon = rows.agg(plus_minutes(F.max("broker_ts"), -self._wait_minutes)).scalar()
@@ -78,10 +81,32 @@ def stream_particle_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.read()
 
 
-def _side(rows: DataFrame, pollutant: str) -> DataFrame:
+def _same_moment(rows: DataFrame) -> DataFrame:
+    """Each fine message beside each coarse one of its station and time."""
+    key = _MOMENT
+    if (flooded := crowded_groups(rows, KEY, MAX_GROUP_ROWS)) is not None:
+        rows, key = _in_lanes(rows, flooded), [*key, *(f"{size}_lane" for size in _SIZES)]
+    fine, coarse = (_side(rows, size, key) for size in _SIZES)
+    # Spark knows only the size of the compressed messages, which would invite a broadcast.
+    return fine.join(coarse.hint("merge"), key)
+
+
+def _in_lanes(rows: DataFrame, flooded: DataFrame) -> DataFrame:
+    """Deal the copies of each flooded key out to lanes, and put its partners into all of them."""
+    lane_count = _LANES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    moments = flooded.groupBy(*_MOMENT).agg(F.collect_set("pollutant").alias("flooded"))
+    rows = rows.join(broadcast_if_small(moments), _MOMENT, "left")
+    for size in _SIZES:
+        lanes = F.when(F.array_contains("flooded", size), lane_count).otherwise(1)
+        own, every = F.array(F.pmod(F.hash("msg_offset"), lanes)), F.sequence(F.lit(0), lanes - 1)
+        chosen = F.when(F.col("pollutant") == size, own).otherwise(every)
+        rows = rows.withColumn(f"{size}_lane", F.explode(chosen))
+    return rows
+
+
+def _side(rows: DataFrame, pollutant: str, key: list[str]) -> DataFrame:
     return rows.where(F.col("pollutant") == pollutant).select(
-        "station_id",
-        "observed_at",
+        *key,
         F.col("value").alias(pollutant),
         F.col("msg_offset").alias(f"{pollutant}_offset"),
         F.col("broker_ts").alias(f"{pollutant}_arrival"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from measurelake.settings import State
 from measurelake.sources.replay import Replay
-from measurelake.streaming import control, windows
+from measurelake.streaming import control, particle_pairs, windows
 from measurelake.streaming.alerts import LimitAlerts
 from measurelake.streaming.latest import LatestReadings
 from measurelake.streaming.particle_pairs import ParticlePairs
@@ -69,7 +69,9 @@ def test_only_newer_readings_and_corrections_become_the_latest(spark, tmp_path):
     assert tuples(latest, "station_id", "msg_offset") == [("A", 2), ("B", 1)]
 
 
-def test_particles_pair_across_batches_within_two_hours(spark, tmp_path):
+@pytest.mark.parametrize("flood_above", [0, 1, 1_000])
+def test_particles_pair_across_batches_within_two_hours(spark, tmp_path, monkeypatch, flood_above):
+    monkeypatch.setattr(particle_pairs, "MAX_GROUP_ROWS", flood_above)
     coarse, fine = raw("A", 0, 5.0), raw("A", 0, 6.0, pollutant="pm25")
     replay = deliveries(
         spark, (21, coarse), (22.5, coarse), (23, fine), (24.5, fine), (40, raw("B"))
