@@ -206,11 +206,16 @@ def _join_intervals(own: _Windows, holders: pa.Table, votes: int) -> pa.Table:
     start = np.maximum(start[voted], opens[first[voted]]) - origin[voted]
     end = np.minimum(end[voted], closes[last[voted]]) - origin[voted]
 
-    alignment, example = _numbered(pair[voted], shift[matched[voted]])
-    alignment, start, end = arrays.merge_spans(alignment, start, end)
-    window = matched[voted][example[alignment]]
-    sides = {"doc_id": own.doc_id[window], "source_id": source_id[window], "shift": shift[window]}
-    return table_of(_CANDIDATES, **sides, start=start, end=end)
+    # In repetitive text, the first holder may lie too near its document's start to be aligned with.
+    window, shift = matched[voted], shift[matched[voted]]
+    sticks_out = np.flatnonzero(start + shift < 0)
+    tried = np.append(np.arange(len(window)), sticks_out)
+    shift = np.append(shift, -start[sticks_out])
+    alignment, example = _numbered(pair[voted][tried], shift)
+    alignment, start, end = arrays.merge_spans(alignment, start[tried], end[tried])
+    window, shift = window[tried[example[alignment]]], shift[example[alignment]]
+    sides = {"doc_id": own.doc_id[window], "source_id": source_id[window]}
+    return table_of(_CANDIDATES, **sides, shift=shift, start=start, end=end)
 
 
 def _numbered(numbers: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
