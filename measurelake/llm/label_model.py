@@ -11,33 +11,49 @@ from dataclasses import dataclass
 import numpy as np
 
 _SMOOTHING = 0.5
+# A vote counts as independent of its parent until about this many rows have shown otherwise.
+_ROWS_FOR_INDEPENDENCE = 20
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``joint[label, a, b, i, j]`` is the chance that voter i says a and voter j says b."""
+    """``joint[label, a, b, i, j]`` is the chance that voter i says a and voter j says b.
+
+    ``given_parent[label, a, b, i]`` is the chance that voter i says a when its parent says b.
+    """
 
     prior: np.ndarray
     joint: np.ndarray
     parents: np.ndarray
+    given_parent: np.ndarray
 
     @classmethod
     def fit(
-        cls, votes: np.ndarray, unknown: np.ndarray, known: np.ndarray, steps: int = 20
+        cls, votes: np.ndarray, unknown: np.ndarray, known: np.ndarray, steps: int = 100
     ) -> "LabelModel":
         """Fit to distinct rows of 0/1 ``votes``.
 
         Each occurs ``unknown`` times without a label and ``known[label]`` times with one. Known
         labels keep the hidden class from drifting to whatever else the voters agree on, so where
-        there are any, the other rows together weigh no more than they do.
+        there are any, the other rows together weigh no more than they do. Without them each voter
+        is trusted in turn for a start, and the likeliest outcome wins.
         """
         if known.any():
             unknown = unknown * min(1, known.sum() / max(unknown.sum(), 1))
-        belief = (known[1] + (votes.sum(axis=1) > 1)) / (known.sum(axis=0) + 1)
-        for _ in range(steps):
-            model = cls._most_likely(votes, known + unknown * np.stack([1 - belief, belief]))
-            belief = model.posterior(votes)
-        return model
+            starts = [(known[1] + (votes.sum(axis=1) > 1)) / (known.sum(axis=0) + 1)]
+        else:
+            starts = votes.T
+
+        def improved(belief: np.ndarray) -> "LabelModel":
+            for _ in range(steps):
+                model = cls._most_likely(votes, known + unknown * np.stack([1 - belief, belief]))
+                belief = model.posterior(votes)
+            return model
+
+        def likelihood(model: "LabelModel") -> float:
+            return unknown @ np.logaddexp(*model._log_chances(votes))
+
+        return max(map(improved, starts), key=likelihood)
 
     @property
     def accuracies(self) -> np.ndarray:
@@ -56,24 +72,30 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance that the label is 1, for each row of votes."""
-        voters = np.arange(len(self.parents))
-        with_parent = self.joint[:, :, :, voters, self.parents]
-        given_parent = with_parent / with_parent.sum(axis=1, keepdims=True)
-        given_parent[..., 0] = with_parent[..., 0].sum(axis=2, keepdims=True)
-        logs = np.log(given_parent)[:, votes, votes[:, self.parents], voters].sum(axis=2)
-        logs += np.log(self.prior)[:, None]
+        logs = self._log_chances(votes)
         return np.exp(logs[1] - np.logaddexp(*logs))
 
+    def _log_chances(self, votes: np.ndarray) -> np.ndarray:
+        """For each label and row of votes, the logarithm of the chance to see both."""
+        voters = np.arange(len(self.parents))
+        logs = np.log(self.given_parent)[:, votes, votes[:, self.parents], voters].sum(axis=2)
+        return logs + np.log(self.prior)[:, None]
+
     @classmethod
     def _most_likely(cls, votes: np.ndarray, weights: np.ndarray) -> "LabelModel":
         said = np.stack([1 - votes, votes]).astype(float)
         counts = np.array([[[(a.T * weight) @ b for b in said] for a in said] for weight in weights])
-        counts += _SMOOTHING
-        totals = counts[..., 0, 0].sum(axis=(1, 2))
-        prior, joint = totals / totals.sum(), counts / totals.reshape(2, 1, 1, 1, 1)
-        independent = joint.sum(axis=1, keepdims=True) * joint.sum(axis=2, keepdims=True)
+        totals = weights.sum(axis=1) + 4 * _SMOOTHING
+        prior, joint = totals / totals.sum(), (counts + _SMOOTHING) / totals.reshape(2, 1, 1, 1, 1)
+        alone = joint.sum(axis=2, keepdims=True)
+        independent = joint.sum(axis=1, keepdims=True) * alone
         information = (joint * np.log(joint / independent)).sum(axis=(1, 2))
-        return cls(prior, joint, _heaviest_tree(np.tensordot(prior, information, 1)))
+        parents = _heaviest_tree(np.tensordot(prior, information, 1))
+
+        with_parent = counts[..., np.arange(len(parents)), parents]
+        with_parent[..., 0] = 0
+        with_parent += _ROWS_FOR_INDEPENDENCE * alone[..., 0]
+        return cls(prior, joint, parents, with_parent / with_parent.sum(axis=1, keepdims=True))
 
 
 def _heaviest_tree(weights: np.ndarray) -> np.ndarray:
