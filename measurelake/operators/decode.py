@@ -2,18 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
-from measurelake.model import RAW_FIELDS, schema_of
+from measurelake.model import NUMBER, RAW_FIELDS, schema_of
+
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
+_NUMBERS = [name for name, kind in RAW_FIELDS.items() if kind == NUMBER]
+_NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
 
 def decode(messages: DataFrame, keep: Sequence[str] = (), payload: str = "payload") -> DataFrame:
     """One row of raw fields for each message, after the columns in ``keep``.
 
     A payload that isn't a JSON object gives nulls in all fields, and a field of the wrong type
-    gives null in that field. Works on batches and streams.
+    gives null in that field. A field given twice takes its last value, right or wrong. Works on
+    batches and streams.
     """
-    reading = F.from_json(F.col(payload).cast("string"), schema_of(**RAW_FIELDS))
+    # Read as a double, a wrong value would be skipped and leave an earlier one standing.
+    schema = schema_of(**RAW_FIELDS | dict.fromkeys(_NUMBERS, VariantType()))
+    reading = F.from_json(F.col(payload).cast("string"), schema, STRICT_JSON)
     # Filters aren't pushed through a generator, so they can't each parse the payload again.
-    return messages.select(*keep, F.inline(F.array(reading)))
+    fields = messages.select(*keep, F.inline(F.array(reading)))
+    return fields.withColumns({name: _number(F.col(name)) for name in _NUMBERS})
+
+
+def _number(value: Column) -> Column:
+    """A JSON number or the quoted name of a non-finite one; null for anything else."""
+    # Of all JSON values only a string has bytes. Booleans would pass for 0 and 1.
+    quoted, number = value.try_cast("binary").cast("string"), value.try_cast("double")
+    is_boolean = number.isin(0, 1) & (F.schema_of_variant(value) == "BOOLEAN")
+    return F.when(F.coalesce(quoted.isin(*_NON_FINITE), ~is_boolean), number)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from measurelake.functions.values import is_finite
 from measurelake.model import RAW_FIELDS, TEXT
+from measurelake.operators.decode import STRICT_JSON
 from measurelake.sources.tables import load, load_messages
 
 # JSON types by the first character of a value, once strings are marked. All else is a number.
@@ -13,7 +14,8 @@ _TYPES = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "bool
 
 def payload_fields(messages: DataFrame) -> DataFrame:
     """The top-level fields of the payloads by JSON type, with when each was first and last seen."""
-    fields = F.from_json(_mark_strings(F.col("payload").cast("string")), "map<string, string>")
+    marked = _mark_strings(F.col("payload").cast("string"))
+    fields = F.from_json(marked, "map<string, string>", STRICT_JSON)
     # Producers use few shapes, so counting those first leaves little to explode.
     shapes = (
         messages.select(F.explode(F.array(fields)).alias("fields"), "broker_ts")

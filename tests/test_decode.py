@@ -23,6 +23,7 @@ def test_a_reading_survives_the_round_trip(spark):
 
 def test_what_is_no_object_gives_a_row_of_nulls(spark):
     bad = [None, b"", b"null", b"7", b"hello", b'[{"value": 1}]', b'{"value": 1, "la', b"\xff\xfe{"]
+    bad.append(b"{'station_id':'A','value':1}")
     assert decoded(spark, bad) == [{}] * len(bad)
 
 
@@ -32,6 +33,13 @@ def test_odd_fields_affect_only_themselves(spark):
         b'{"value": true, "lat": {"a": [1]}, "lon": 2}': {"lon": 2.0},
         b'{"Value": 1, "other": 2, "city": null}': {},
         b'{"value": 1, "value": 2}': {"value": 2.0},
+        b'{"value": 1, "value": "2", "lat": 1, "lat": null, "lon": "x", "lon": 0}': {"lon": 0.0},
+        b'{"value": "+INF", "lat": "-INF", "lon": "+Infinity", "unit": "u"}': {"unit": "u"},
+        b'{"value": false, "lat": "inf", "lon": [1], "unit": "u"}': {"unit": "u"},
+        b'{"value": {"a": 1, "a": 2}, "unit": "u"}': {"unit": "u"},
+        b'{"value": 0.30000000000000004, "lat": 5e-324, "lon": 123456789012345678901234}': dict(
+            value=0.1 + 0.2, lat=5e-324, lon=1.2345678901234569e23
+        ),
         b'{"value": 1}{"value": 2}': {"value": 1.0},
         b'{"station_id": 17, "city": [1], "unit": false}': dict(
             station_id="17", city="[1]", unit="false"
