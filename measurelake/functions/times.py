@@ -1,5 +1,8 @@
 """Instants, UTC days and UTC clock hours."""
 
+from collections.abc import Callable, Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +47,25 @@ def utc_day(instant: Column | str) -> Column:
     return day_of_hour(hour_number(instant))
 
 
+def day_number(day: date | str | int) -> int:
+    """A day counted from 1970."""
+    return day if isinstance(day, int) else (date.fromisoformat(str(day)) - date(1970, 1, 1)).days
+
+
+def within_runs(
+    value: Column, numbers: Iterable[int], start_of: Callable[[int], Column] = F.lit
+) -> Column:
+    """True in the given hours or days, as ranges that Parquet statistics can skip data by."""
+    numbers = set(numbers)
+    firsts = sorted(number for number in numbers if number - 1 not in numbers)
+    ends = sorted(number + 1 for number in numbers if number + 1 not in numbers)
+    tests = [(value >= start_of(first)) & (value < start_of(end)) for first, end in zip(firsts, ends)]
+    # Joining them in pairs keeps the expression shallow.
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return tests[0] if tests else F.lit(False)
+
+
 def utc_clock(instant: Column | str) -> Column:
     """What a clock in UTC shows at an instant, as a timestamp without zone."""
     elapsed = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")

@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 NUMBER = DoubleType()
 INTEGER = LongType()
+SMALL_INTEGER = IntegerType()
 FLAG = BooleanType()
 INSTANT = TimestampType()
 DAY = DateType()
@@ -28,6 +30,7 @@ def schema_of(**columns: DataType) -> StructType:
 
 SERIES = ["station_id", "pollutant"]
 KEY = [*SERIES, "observed_at"]
+PARTITION = "topic_partition"
 
 STANDARD_UNIT = "ug/m3"
 
@@ -35,6 +38,10 @@ PLACE_FIELDS = dict(country=TEXT, city=TEXT, location_name=TEXT, lat=NUMBER, lon
 _MEASURED_FIELDS = dict(station_id=TEXT, pollutant=TEXT, value=NUMBER, unit=TEXT, **PLACE_FIELDS)
 
 MESSAGE_FIELDS = dict(msg_offset=INTEGER, msg_key=TEXT, payload=BinaryType(), broker_ts=INSTANT)
+TOPIC_FIELDS = {**MESSAGE_FIELDS, PARTITION: SMALL_INTEGER}
 RAW_FIELDS = dict(**_MEASURED_FIELDS, timestamp=TEXT, source=TEXT)
 CURATED_FIELDS = dict(**_MEASURED_FIELDS, observed_at=INSTANT, source=TEXT, ingested_at=INSTANT)
 CLEAN_FIELDS = dict(**CURATED_FIELDS, event_date=DAY)
+HEALTH_FIELDS = dict(
+    row_count=INTEGER, stations=INTEGER, newest_observed_at=INSTANT, newest_ingested_at=INSTANT
+)

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from measurelake.functions.times import HOURS_PER_DAY, start_of_hour, utc_day, within_runs
 from measurelake.operators.sizing import (
     MAX_GROUP_ROWS,
     broadcast_if_small,
@@ -41,3 +42,13 @@ def look_up(
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Ahead of a join: leave out the rows that can't match, if that needs no shuffle."""
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
+
+
+def on_days_of(readings: DataFrame, others: DataFrame) -> DataFrame:
+    """Ahead of a join: the readings of the UTC days that ``others`` has, as a filter on the scan."""
+
+    def midnight(day: int) -> Column:
+        return start_of_hour(F.lit(day * HOURS_PER_DAY).cast("long"))
+
+    days = others.agg(F.collect_set(F.unix_date(utc_day("observed_at")))).first()[0]
+    return readings.where(within_runs(F.col("observed_at"), days, midnight))

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from measurelake import model
-from measurelake.model import FLAG, INTEGER, NUMBER, TEXT, schema_of
+from measurelake.model import FLAG, INTEGER, NUMBER, SMALL_INTEGER, TEXT, schema_of
 from measurelake.operators.sizing import use_all_cores
 from measurelake.storage import files
 
 SCHEMAS = {
     "topic_messages": schema_of(**model.MESSAGE_FIELDS),
+    "recreated_topic_messages": schema_of(**model.TOPIC_FIELDS, topic_epoch=SMALL_INTEGER),
     "raw_measurements": schema_of(record_id=INTEGER, **model.RAW_FIELDS),
     "text_measurements": schema_of(line_id=INTEGER, **dict.fromkeys(model.RAW_FIELDS, TEXT)),
     "bronze_readings": schema_of(**model.CLEAN_FIELDS),
@@ -35,15 +36,20 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path_of(data_dir, table))
 
 
-def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_messages(spark: SparkSession, data_dir: str, table: str = "topic_messages") -> DataFrame:
     """The stored messages, spread for decoding, which costs far more than reading them."""
-    return use_all_cores(load(spark, data_dir, "topic_messages"), "msg_offset")
+    return use_all_cores(load(spark, data_dir, table), "msg_offset")
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet file or folder as a stream, in no particular order and in bounded micro-batches."""
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, max_bytes: int | None = None
+) -> DataFrame:
+    """A Parquet file or folder as a stream, only for jobs whose result doesn't depend on order.
+
+    A micro-batch takes files of about ``max_bytes``, by default 1 GiB for each core.
+    """
     if not files.is_folder(spark, path):
         # Spark streams from a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = max_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)

@@ -1,5 +1,6 @@
 """Listing and small files on any file system that Spark can reach: local, HDFS or object store."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,24 @@ def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths under a folder that match a glob pattern."""
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    system, location = locate(spark, f"{literal}/{pattern}")
+    return sorted(entry.getPath().toString() for entry in system.globStatus(location) or ())
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in seconds since 1970."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).getModificationTime() // 1000
+
+
+def set_modified_at(spark: SparkSession, path: str, second: int) -> None:
+    system, location = locate(spark, path)
+    system.setTimes(location, second * 1000, -1)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.getFileStatus(location).isDirectory()
@@ -59,18 +78,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file; fails if it exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, replace: bool = False) -> None:
+    """Create a small file; fails if it exists, unless it is to be replaced."""
     system, location = locate(spark, path)
-    stream = system.create(location, False)
+    stream = system.create(location, replace)
     try:
         stream.write(content)
     finally:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    write_bytes(spark, path, text.encode())
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
+    write_bytes(spark, path, text.encode(), replace)
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:

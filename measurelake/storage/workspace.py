@@ -35,9 +35,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 class Workspace:
     """A new folder that belongs to one run. It is the only place where this library deletes."""
 
-    def __init__(self, spark: SparkSession, label: str):
+    def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
+        """It is made in the shared folder, unless it belongs to a sink with a place of its own."""
         self.spark = spark
-        self._root = files.qualified(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+        parent = parent or shared_folder(spark)
+        self._root = files.qualified(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
         files.make_folder(spark, self._root)
 
     def path(self, name: str) -> str:
