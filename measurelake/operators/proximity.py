@@ -43,7 +43,8 @@ class ProximityGraph:
 
         Two cells are first compared by a few points of each. If that finds no link and points were
         left out, both are split into smaller boxes, and the boxes that might still be close enough
-        are compared in turn, until every pair of cells is settled.
+        are compared in turn, until every pair of cells is settled. Boxes that are too small to
+        split are compared by all their points.
         """
         workspace = Workspace(placed.sparkSession, "proximity")
         points = placed.select("node", "point").distinct()
@@ -53,7 +54,7 @@ class ProximityGraph:
             compared = workspace.store(f"compared-{len(found)}", self._compare(pairs, side))
             found.append(compared.where("linked").select("a", "b"))
             unsettled = compared.where(~F.col("linked"))
-            if side < _SMALLEST_SIDE_M or unsettled.isEmpty():
+            if unsettled.isEmpty():
                 return reduce(DataFrame.union, found)
             unsettled = unsettled.join(found[-1], ["a", "b"], "left_anti")
             nodes = unsettled.select(F.explode(F.array("a", "b")).alias("node"))
@@ -61,12 +62,15 @@ class ProximityGraph:
             boxes = self._boxes(points.join(nodes, "node", "left_semi"), side)
             pairs = self._parts_of(unsettled, boxes)
 
+    def _points_for(self, side: float) -> float:
+        return math.inf if side < _SMALLEST_SIDE_M else self._box_points
+
     def _boxes(self, points: DataFrame, side: float) -> DataFrame:
         """The occupied boxes with their points; one point too many shows that there are more."""
         boxed = points.withColumn("box", geo.cell_of(F.col("point"), side))
         shuffled = Window.partitionBy("node", "box").orderBy(F.xxhash64("point"), "point")
         chosen = boxed.withColumn("turn", F.row_number().over(shuffled))
-        chosen = chosen.where(F.col("turn") <= self._box_points + 1)
+        chosen = chosen.where(F.col("turn") <= self._points_for(side) + 1)
         return chosen.groupBy("node", "box").agg(F.collect_list("point").alias("points"))
 
     def _adjacent(self, cells: DataFrame) -> DataFrame:
@@ -98,7 +102,7 @@ class ProximityGraph:
         def has_partner(point: Column) -> Column:
             return F.exists("b_points", lambda other: geo.chord(point, other) < self._reach)
 
-        left_out = F.greatest(F.size("a_points"), F.size("b_points")) > self._box_points
+        left_out = F.greatest(F.size("a_points"), F.size("b_points")) > self._points_for(side)
         return (
             pairs.where(geo.length(boxes_between) * side < self._reach)
             .withColumn("linked", F.exists("a_points", has_partner))

@@ -5,6 +5,8 @@ be flat. For every possible first day, a step and a ramp are fitted to that diff
 squares, and the best of them is judged against the noise that it leaves.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,50 +21,88 @@ from measurelake.plans.stations.geography import neighbour_values
 from measurelake.sources.tables import load
 from measurelake.storage.workspace import checkpointed
 
-_NEIGHBOURS, _NEIGHBOUR_METRES = 12, 50_000
-_MIN_HOURS, _MIN_NEIGHBOURS, _MIN_DAYS, _MIN_DAYS_EACH_SIDE = 8, 2, 8, 3
-
 # No sensor is taken to be steadier than this from day to day, on the log scale.
 _NOISE_FLOOR = 0.02
 
 
+@dataclass(frozen=True)
+class DriftLimits:
+    """What a comparison needs, and from where a change counts.
+
+    A day counts with ``min_hours`` different hourly levels, and is compared if ``min_neighbours`` of
+    the ``neighbours`` nearest stations within ``metres`` have it too. A verdict takes ``min_days``
+    such days, of which ``min_days_each_side`` lie on either side of a jump. A change counts from
+    ``min_score`` and from ``min_factor`` up or down.
+    """
+
+    neighbours: int = 12
+    metres: int = 50_000
+    min_hours: int = 8
+    min_neighbours: int = 2
+    min_days: int = 8
+    min_days_each_side: int = 3
+    min_score: float = 5.0
+    min_factor: float = 1.3
+
+
 def calibration_changes(
-    readings: DataFrame, catalog: DataFrame, min_score: float = 5.0, min_factor: float = 1.3
+    readings: DataFrame, catalog: DataFrame, limits: DriftLimits = DriftLimits()
 ) -> DataFrame:
-    """One row for each series that can be compared with its neighbours on enough days.
+    """One row for every series.
 
-    ``verdict`` is ``drift``, ``jump`` or ``stable``. ``score`` is the best change's t statistic.
-    Unless the series is stable, ``since`` is the first day affected and ``factor`` is what the
-    sensor's readings had been multiplied by on its last day. A change counts from ``min_score`` and
-    from ``min_factor`` up or down.
+    ``verdict`` is ``drift``, ``jump``, ``stable`` or ``not_comparable``. The last has a ``reason``:
+    ``no_position``, ``too_few_days`` or ``too_few_neighbours``. The others have a ``score``, the best
+    change's t statistic. For a change, ``since`` is the first day affected and ``factor`` is what the
+    sensor's readings had been multiplied by on its last day.
     """
-    best = last_per_key(_candidates(_offsets(readings, catalog)), _merit(), SERIES)
-    changed = (F.col("score") >= min_score) & (F.exp(F.abs("change")) >= min_factor)
-    return best.select(
+    days = checkpointed(_offsets(readings, catalog, limits))
+    best = last_per_key(_candidates(days.dropna(subset="y"), limits), _merit(), SERIES)
+    counts = days.groupBy(*SERIES).agg(F.count("*").alias("days"), F.count("y").alias("compared"))
+    placed = catalog.where(has_position()).select("station_id", F.lit(True).alias("placed"))
+    series = (
+        readings.select(*SERIES)
+        .distinct()
+        .join(counts, SERIES, "left")
+        .join(best, SERIES, "left")
+        .join(placed, "station_id", "left")
+    )
+    changed = (F.col("score") >= limits.min_score) & (F.exp(F.abs("change")) >= limits.min_factor)
+    unjudged = F.col("score").isNull()
+    verdict = F.when(unjudged, "not_comparable").when(changed, F.col("shape")).otherwise("stable")
+    reason = (
+        F.when(F.col("placed").isNull(), "no_position")
+        .when(F.zeroifnull("days") < limits.min_days, "too_few_days")
+        .otherwise("too_few_neighbours")
+    )
+    return series.select(
         *SERIES,
-        F.col("n").alias("compared_days"),
-        F.when(changed, F.col("shape")).otherwise("stable").alias("verdict"),
+        F.zeroifnull("compared").alias("compared_days"),
+        verdict.alias("verdict"),
+        F.when(unjudged, reason).alias("reason"),
         F.when(changed, F.col("event_date")).alias("since"),
         F.when(changed, F.exp("change")).alias("factor"),
         "score",
     )
 
 
-def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether each series drifted or jumped against nearby stations, when and how far."""
-    curated = load(spark, data_dir, "curated_readings")
-    return calibration_changes(curated, load(spark, data_dir, "station_catalog"))
+def sensor_drift_detection(spark: SparkSession, data_dir: str, **limits) -> DataFrame:
+    """Tell whether each series drifted or jumped against nearby stations, when and how far.
+
+    ``limits`` takes the fields of :class:`DriftLimits`.
+    """
+    curated, catalog = (load(spark, data_dir, t) for t in ("curated_readings", "station_catalog"))
+    return calibration_changes(curated, catalog, DriftLimits(**limits))
 
 
 def _merit() -> Column:
     return F.struct("explained", "event_date", "shape")
 
 
-def _offsets(readings: DataFrame, catalog: DataFrame) -> DataFrame:
+def _offsets(readings: DataFrame, catalog: DataFrame, limits: DriftLimits) -> DataFrame:
     """Per series and day: ``y``, its log level against its own usual one, less its neighbours'.
 
-    Medians keep spikes and a faulty neighbour out, and ratios make the unit irrelevant. No list
-    is longer than the hours of a day or the number of neighbours.
+    It is null without enough neighbours. Medians keep spikes and a faulty neighbour out, and ratios
+    make the unit irrelevant. No list is longer than the hours of a day or the number of neighbours.
     """
     channel = [*SERIES, "unit"]
     hours = (
@@ -75,7 +115,7 @@ def _offsets(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     # A stuck sensor has few different levels in a day, and that day says nothing about calibration.
     different = F.size(F.array_distinct("levels"))
-    telling = different >= F.greatest(F.size("levels") / 2, F.lit(_MIN_HOURS))
+    telling = different >= F.greatest(F.size("levels") / 2, F.lit(limits.min_hours))
     anomaly = F.col("level") - F.median("level").over(Window.partitionBy(*channel))
     anomalies = checkpointed(
         days.where(telling)
@@ -84,18 +124,18 @@ def _offsets(readings: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy(*SERIES_DAY)
         .agg(F.avg("anomaly").alias("anomaly"))
     )
-    neighbours = nearest_neighbours(catalog, _NEIGHBOURS, _NEIGHBOUR_METRES)
+    neighbours = nearest_neighbours(catalog, limits.neighbours, limits.metres)
     weather = (
         neighbour_values(anomalies, neighbours)
         .groupBy(*SERIES_DAY)
         .agg(F.sort_array(F.collect_list("anomaly")).alias("theirs"))
-        .where(F.size("theirs") >= _MIN_NEIGHBOURS)
+        .where(F.size("theirs") >= limits.min_neighbours)
     )
     offset = F.col("anomaly") - median_of(F.col("theirs"))
-    return anomalies.join(weather, SERIES_DAY).select(*SERIES_DAY, offset.alias("y"))
+    return anomalies.join(weather, SERIES_DAY, "left").select(*SERIES_DAY, offset.alias("y"))
 
 
-def _candidates(offsets: DataFrame) -> DataFrame:
+def _candidates(offsets: DataFrame, limits: DriftLimits) -> DataFrame:
     """The fit of a step and a ramp that begin on each day, from sums over the days from there."""
     series = Window.partitionBy(*SERIES)
     from_here = series.orderBy(F.desc("event_date")).rowsBetween(Window.unboundedPreceding, 0)
@@ -120,8 +160,8 @@ def _candidates(offsets: DataFrame) -> DataFrame:
     foot = t - 1
     ramp_squares = stt - 2 * foot * st + m * foot * foot
     ramp = shape("drift", st - m * foot, ramp_squares, sty - foot * sy, -foot)
-    step = F.when(n - m >= _MIN_DAYS_EACH_SIDE, shape("jump", m, m, sy, F.lit(1.0)))
-    fits = sums.where((n >= _MIN_DAYS) & (m >= _MIN_DAYS_EACH_SIDE)).select(
+    step = F.when(n - m >= limits.min_days_each_side, shape("jump", m, m, sy, F.lit(1.0)))
+    fits = sums.where((n >= limits.min_days) & (m >= limits.min_days_each_side)).select(
         *SERIES_DAY, "n", "variance", F.inline(F.array(ramp, step))
     )
     left_over = (n * F.col("variance") - F.col("explained")) / (n - 2)

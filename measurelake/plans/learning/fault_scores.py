@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from measurelake.functions.times import hour_number, parse_instant
 from measurelake.functions.values import is_finite
 from measurelake.model import KEY, SERIES
+from measurelake.operators.lookups import look_up
 from measurelake.operators.medians import median_of
 from measurelake.operators.resampling import hourly_means, hours_of_series
 from measurelake.plans.learning.linear import clipped, fit_probability
@@ -29,12 +30,9 @@ def fault_scores(readings: DataFrame, verdicts: DataFrame, cutoff: str) -> DataF
     labelled = timed.join(verdicts.select(F.col("reading_id").alias("id"), "faulty"), "id", "left")
     known = F.col("observed_at") < parse_instant(F.lit(cutoff))
     features = {f"feature_{number}": feature for number, feature in enumerate(_features())}
-    rows = checkpointed(
-        labelled.where(~known | F.col("faulty").isNotNull())
-        .join(_surroundings(readings), [*SERIES, "hour"], "left")
-        .withColumns(features)
-        .select("id", *KEY, "faulty", *features)
-    )
+    wanted = checkpointed(labelled.where(~known | F.col("faulty").isNotNull()))
+    placed = look_up(wanted, checkpointed(_surroundings(readings)), [*SERIES, "hour"], "left")
+    rows = checkpointed(placed.withColumns(features).select("id", *KEY, "faulty", *features))
     score = fit_probability(rows.where(known), list(map(F.col, features)), F.col("faulty"))
     return rows.where(~known).select("id", *KEY, score.alias("fault_score"), "faulty")
 

@@ -18,6 +18,7 @@ from measurelake.functions.geo import has_position
 from measurelake.functions.times import start_of_hour
 from measurelake.functions.values import is_comparable
 from measurelake.operators.resampling import hourly_means
+from measurelake.operators.sizing import broadcast_if_small, over_all_cores
 from measurelake.sources.tables import load
 from measurelake.storage.workspace import checkpointed
 
@@ -45,7 +46,7 @@ class Surface:
     """Fitted on :func:`station_hours`; intervals are to hold ``coverage`` of all measurements."""
 
     def __init__(self, observed: DataFrame, coverage: float = 0.9):
-        self._cells = checkpointed(_cell_table(observed))
+        self._cells = broadcast_if_small(checkpointed(_cell_table(observed)))
         held_out = checkpointed(self._with_sums(observed, without_own=True).where(_HAS_DATA))
 
         choices = list(product(_PRIOR_WEIGHTS, repeat=len(GRID_DEGREES) - 1))
@@ -64,6 +65,10 @@ class Surface:
         scaled_errors = F.percentile_approx(error / self._spread, tails, 1_000)
         self._bounds = held_out.agg(scaled_errors).first()[0] or [None, None]
 
+    def coarse_cells(self) -> DataFrame:
+        """The cells of the coarse grid that have data, for each pollutant and hour."""
+        return self._cells.where(F.col("degrees") == GRID_DEGREES[0]).select(*_CELL)
+
     def estimate(self, places: DataFrame) -> DataFrame:
         """Add ``estimate``, ``low`` and ``high`` to rows with a pollutant, hour and position.
 
@@ -96,28 +101,43 @@ class Surface:
 
 
 def concentration_map(readings: DataFrame, catalog: DataFrame, degrees: float = 0.25) -> DataFrame:
-    """The surface at the corners of the map cells in which a station measured that hour."""
+    """The surface on a grid over the whole network, wherever and whenever the coarse grid has data.
+
+    The network is the box around all stations that measured. A station that is more than a coarse
+    cell away from the others gets a box of its own, so one wrong position doesn't add an ocean.
+    """
     observed = checkpointed(station_hours(readings, catalog).drop("station_id"))
-    cells = observed.select(
-        *_MOMENT, *(F.floor(F.col(name) / degrees).alias(name) for name in ("lat", "lon"))
-    )
-    corners = [
-        F.struct(
-            ((F.col("lat") + up) * degrees).alias("lat"),
-            ((F.col("lon") + right) * degrees).alias("lon"),
-        )
-        for up, right in _CORNERS
-    ]
-    places = cells.distinct().select(*_MOMENT, F.inline(F.array(*corners))).distinct()
-    estimates = Surface(observed).estimate(places.where(has_position()))
+    surface = Surface(observed)
+    # There is at most one box for each coarse cell of the globe.
+    boxes = F.broadcast(_network_boxes(observed, degrees))
+    spread = over_all_cores(surface.coarse_cells(), F.hash(*_CELL)).join(boxes, ["row", "col"])
+    places = spread.withColumn("lat", F.explode("lats")).withColumn("lon", F.explode("lons"))
+    estimates = surface.estimate(places.select(*_MOMENT, "lat", "lon").where(has_position()))
     hour_start = start_of_hour(F.col("hour")).alias("hour_start")
-    return estimates.select("pollutant", hour_start, "lat", "lon", "estimate", "low", "high")
+    mapped = estimates.where(F.col("estimate").isNotNull())
+    return mapped.select("pollutant", hour_start, "lat", "lon", "estimate", "low", "high")
 
 
-def pollution_surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly concentrations with 90% intervals at the quarter-degree points around the stations."""
+def pollution_surface(spark: SparkSession, data_dir: str, degrees: float = 0.25) -> DataFrame:
+    """Hourly concentrations with 90% intervals on a quarter-degree grid over the whole network."""
     curated = load(spark, data_dir, "curated_readings")
-    return concentration_map(curated, load(spark, data_dir, "station_catalog"))
+    return concentration_map(curated, load(spark, data_dir, "station_catalog"), degrees)
+
+
+def _network_boxes(observed: DataFrame, degrees: float) -> DataFrame:
+    """For each coarse cell, its grid lines within the box around its own and adjacent stations."""
+    side = GRID_DEGREES[0]
+    spots = observed.select("lat", "lon").distinct()
+    lines = []
+    for axis, cell in (("lat", "row"), ("lon", "col")):
+        own = F.floor(F.col(axis) / side)
+        spots = spots.withColumn(cell, F.explode(F.sequence(own - 1, own + 1)))
+        steps = F.sequence(F.floor(F.min(axis) / degrees), F.floor(F.max(axis) / degrees) + 1)
+        in_box = F.transform(steps, lambda step: step * degrees)
+        in_cell = F.filter(in_box, lambda line: F.floor(line / side) == F.col(cell))
+        lines.append(in_cell.alias(f"{axis}s"))
+    boxes = spots.groupBy("row", "col").agg(*lines)
+    return boxes.withColumn("col", F.pmod("col", F.lit(round(360 / side))))
 
 
 def _wrapped(col: Column) -> Column:

@@ -96,12 +96,17 @@ def test_drift_and_jumps_stand_out_from_the_weather(spark):
         for hour in range(0, 16 * 24, 2)
     ]
     rows += [reading("steady 0", 1, 9999.0), reading("steady 1", 1, math.nan), reading("unlisted")]
-    catalog = [reading(name, lat=52 + n / 100) for n, name in enumerate(gains)]
+    rows += [reading("brief"), *(row | dict(station_id="remote") for row in rows[: 16 * 12])]
+    catalog = [reading(name, lat=52 + n / 100) for n, name in enumerate([*gains, "brief"])]
+    catalog.append(reading("remote", lat=40.0))
     found = drift.calibration_changes(
         table(spark, rows, "curated_readings"), table(spark, catalog, "station_catalog")
     )
     verdicts = {r["station_id"]: (r["verdict"], r["since"], r["factor"]) for r in records(found)}
+    reasons = dict(brief="too_few_days", remote="too_few_neighbours", unlisted="no_position")
+    assert {r["station_id"]: r["reason"] for r in records(found) if r["reason"]} == reasons
     assert verdicts == dict.fromkeys(gains, ("stable", None, None)) | {
+        **dict.fromkeys(reasons, ("not_comparable", None, None)),
         "jumping": ("jump", at(9 * 24).date(), pytest.approx(0.5, rel=0.1)),
         "drifting": ("drift", at(6 * 24).date(), pytest.approx(math.exp(0.8), rel=0.1)),
     }
@@ -126,13 +131,50 @@ def test_the_surface_predicts_stations_that_it_has_not_seen(spark):
     assert 0.8 <= np.exp(found.level).between(found.low, found.high).mean() <= 0.98
 
 
+def test_a_drift_planted_in_the_sample_is_found_and_no_series_is_left_out(spark, tables):
+    curated, catalog = (load(spark, tables, name) for name in ("curated_readings", "station_catalog"))
+    found = frame(drift.sensor_drift_detection(spark, tables))
+    assert len(found) == curated.select("station_id", "pollutant").distinct().count()
+    assert (found.reason.notna() == found.score.isna()).all()
+    steady = found[found.verdict == "stable"].sort_values(["compared_days", "station_id"]).iloc[-1]
+    chosen = (F.col("station_id") == steady.station_id) & (F.col("pollutant") == steady.pollutant)
+    days = F.greatest((F.unix_seconds("observed_at") - at(4 * 24).timestamp()) / 86_400, F.lit(0))
+    gain = F.when(chosen & (days < 30), F.exp(0.15 * days)).otherwise(1)
+    planted = drift.calibration_changes(curated.withColumn("value", F.col("value") * gain), catalog)
+    (verdict,) = records(planted.where(chosen))
+    assert verdict["verdict"] == "drift" and abs((verdict["since"] - at(4 * 24).date()).days) <= 2
+    assert verdict["factor"] == pytest.approx(math.exp(0.15 * 8.5), rel=0.25)
+
+
+def test_the_map_of_the_sample_has_no_holes_between_its_stations(spark, tables):
+    noon = at(5 * 24 + 12)
+    mapped = surface.pollution_surface(spark, tables)
+    points = frame(mapped.where((F.col("pollutant") == "pm10") & (F.col("hour_start") == noon)))
+    stations = frame(load(spark, tables, "station_catalog")).query("45 < lat < 56 and 2 < lon < 25")
+    lats, lons = (np.arange(np.ceil(4 * c.min()), 4 * c.max()) / 4 for c in (stations.lat, stations.lon))
+    grid = {(lat, lon) for lat in lats for lon in lons}
+    assert len(grid) > 5 * len(stations) and grid <= set(zip(points.lat, points.lon))
+    assert not points.duplicated(["lat", "lon"]).any()
+    assert points.estimate.between(points.low, points.high).all()
+
+
+def test_the_surface_holds_at_stations_left_out_of_the_sample(spark, data_root):
+    given = (load(spark, str(data_root / "sf0.1"), t) for t in ("curated_readings", "station_catalog"))
+    observed = surface.station_hours(*given).where("pollutant = 'pm10'")
+    held_out = F.pmod(F.hash("station_id"), F.lit(5)) == 0
+    found = frame(surface.Surface(observed.where(~held_out)).estimate(observed.where(held_out)))
+    flat_error = (found.level - found.groupby("hour")["level"].transform("mean")).abs().mean()
+    assert (np.log(found.estimate) - found.level).abs().mean() < 0.85 * flat_error
+    assert 0.82 <= np.exp(found.level).between(found.low, found.high).mean() <= 0.97
+
+
 @pytest.mark.parametrize(
     "name, figure",
     [
         ("forecast_next_hour", "forecast"),
         ("faulty_reading_scores", "fault_score"),
         ("station_profile_clusters", "distance"),
-        ("sensor_drift_detection", "score"),
+        ("sensor_drift_detection", "compared_days"),
         ("pollution_surface", "estimate"),
     ],
 )
