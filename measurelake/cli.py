@@ -18,12 +18,14 @@ from measurelake.plans.upkeep.health import health
 from measurelake.session import build_session
 from measurelake.settings import ANY_SOURCE, Settings, SettingsError
 from measurelake.sinks.bronze import read_bronze
-from measurelake.sinks.curated import CuratedTable, open_curated
+from measurelake.sinks.curated import CuratedTable
 from measurelake.sinks.database import DatabaseTable
 from measurelake.streaming import live
-from measurelake.streaming.control import run_through
+from measurelake.streaming.control import report_late_rows, run_through
 from measurelake.streaming.monitors import KINDS, start_monitor
 
+_REPORT_SECONDS = 10
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Wrong settings give exit status 2."""
@@ -42,7 +44,8 @@ def _live(options: argparse.Namespace) -> None:
     """Run the live job until either sink ends or fails."""
     settings = _settings(options)
     settings.check()
-    live.run(_session("live", settings), settings, () if options.until_caught_up else None)
+    run = live.catch_up if options.until_caught_up else live.run
+    run(_session("live", settings), settings)
 
 
 def _monitor(options: argparse.Namespace) -> None:
@@ -54,15 +57,25 @@ def _monitor(options: argparse.Namespace) -> None:
     query = start_monitor(spark, settings, options.kind, options.folder, options.limits)
     if options.until_caught_up:
         run_through(query)
-    else:
-        query.awaitTermination()
+    reported = -1
+    while not query.awaitTermination(_REPORT_SECONDS):
+        reported = report_late_rows(query, reported)
+    report_late_rows(query, reported)
 
 
 def _backfill(options: argparse.Namespace) -> None:
-    """Load the topic from source.start_at to its present end as one batch."""
+    """Work off the stopped live job's backlog as one micro-batch, from its checkpoints."""
+    settings = _settings(options)
+    settings.check()
+    batches = live.backfill(_session("backfill", settings), settings)
+    print(f"{sum(batch['messages'] for batch in batches.values())} messages read")
+
+
+def _load(options: argparse.Namespace) -> None:
+    """Load the topic from source.start_at to its present end, overwriting stored keys."""
     settings = _settings(options)
     settings.check(streaming=False)
-    print(f"{loads.backfill(_session('backfill', settings), settings)} keys written")
+    print(f"{loads.load_topic(_session('load', settings), settings)} keys written")
 
 
 def _create_table(options: argparse.Namespace) -> None:
@@ -74,8 +87,11 @@ def _create_table(options: argparse.Namespace) -> None:
 def _health(options: argparse.Namespace) -> None:
     """Count the curated table's rows and show how fresh it is."""
     settings = _settings(options, "curated.path or curated.database_url")
-    curated = open_curated(_session("health", settings), settings.curated)
-    health(curated.read()).show(truncate=False)
+    spark, curated = _session("health", settings), settings.curated
+    if curated.database_url:
+        DatabaseTable(spark, curated).health().show(truncate=False)
+    else:
+        health(CuratedTable(spark, curated.path).read()).show(truncate=False)
 
 
 def _repair(options: argparse.Namespace) -> None:
@@ -97,16 +113,12 @@ def _compact(options: argparse.Namespace) -> None:
     partitions.groupBy().sum("files_before", "files_after").show()
 
 
-def _deletable(options: argparse.Namespace) -> None:
-    """Print the expired bronze days and what the curated table no longer uses; delete nothing."""
-    settings = _settings(options)
-    spark, bronze = _session("deletable", settings), settings.bronze.path
-    if bronze and options.before:
-        for day in bronze_folders.expired_days(spark, bronze, options.before):
-            print(f"{bronze}/{day}")
-    if settings.curated.path:
-        for path in CuratedTable(spark, settings.curated.path).unused_paths():
-            print(path)
+def _expire(options: argparse.Namespace) -> None:
+    """Hide the bronze days before a date from readers, and print their folders; delete nothing."""
+    settings = _settings(options, "bronze.path")
+    spark = _session("expire", settings)
+    for folder in bronze_folders.expire(spark, settings.bronze.path, options.before):
+        print(folder)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -168,15 +180,15 @@ def _parser() -> argparse.ArgumentParser:
             "--until-caught-up", action="store_true", help="stop once nothing is left to read"
         )
     add("backfill", _backfill)
+    add("load", _load)
     add("create-table", _create_table)
     add("health", _health)
     add("repair", _repair)
-    compact, deletable = add("compact", _compact), add("deletable", _deletable)
+    compact = add("compact", _compact)
     compact.add_argument("target", help="a folder that doesn't exist yet")
-    for upkeep in (compact, deletable):
-        upkeep.add_argument(
-            "--before", type=date.fromisoformat, metavar="DAY", help="take earlier bronze days only"
-        )
+    day = dict(type=date.fromisoformat, metavar="DAY")
+    compact.add_argument("--before", help="take earlier days only", **day)
+    add("expire", _expire).add_argument("--before", required=True, **day)
     add("list", _list, with_settings=False)
     run = add("run", _run, with_settings=False)
     run.add_argument("job")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from measurelake.model import KEY
 
 DEFAULT_WATERMARK_MINUTES = 120
-DEFAULT_FLOOD_LANES = 1024
 EVENT_TIME = "event_time"
 
 
@@ -29,34 +28,49 @@ def last_per_key(
     return _one_per_key(rows, key, F.max_by(_other_columns(rows, key), order), totals)
 
 
-def drop_repeats(
-    readings: DataFrame,
-    watermark_minutes: int = DEFAULT_WATERMARK_MINUTES,
-    flood_lanes: int = DEFAULT_FLOOD_LANES,
+def first_sightings(
+    readings: DataFrame, watermark_minutes: int = DEFAULT_WATERMARK_MINUTES
 ) -> DataFrame:
-    """Pass on one row for each key; in a stream, one from the first micro-batch that has the key.
+    """From a stream of clean messages, each key once: its first row in its first micro-batch.
+
+    Rows observed at or before the watermark are dropped. It trails the newest observation by the
+    given minutes (one at least), and the keys behind it are forgotten.
+
+    This is an aggregate, to be run in update mode. Unlike Spark's own deduplication it reduces the
+    copies in each task before the shuffle, so a producer stuck in a retry loop can't stall the
+    stream, and the state still has just one row for each key.
+    """
+    timed = _with_watermark(readings, watermark_minutes)
+    firsts = first_per_key(timed, F.struct("ingested_at", "msg_offset"), [*KEY, EVENT_TIME])
+    # Both times are those of a micro-batch, so they differ for a key that has been passed on.
+    return firsts.where(F.col("ingested_at") == F.current_timestamp()).drop(EVENT_TIME)
 
-    A stream also drops rows observed at or before the watermark, which trails the newest
-    observation by the given minutes (one at least), and forgets the keys behind it. It gains the
-    column ``EVENT_TIME``, which carries that watermark.
 
-    Spark's streaming deduplication sends all copies of a key to one task. Where readings have a
-    ``msg_offset``, copies are first thinned out in ``flood_lanes`` separate lanes, so that a
-    producer stuck in a retry loop can't stall the stream. One lane turns that step off and halves
-    the state.
+def drop_repeats(
+    readings: DataFrame, watermark_minutes: int = DEFAULT_WATERMARK_MINUTES, flood_lanes: int = 1
+) -> DataFrame:
+    """Pass on any one row for each key, in a batch or in a stream in append mode.
+
+    A stream drops late rows as in :func:`first_sightings`, and gains the column ``EVENT_TIME``, which
+    carries the watermark to later windows. All copies of a key meet in one task, unless they are
+    first thinned out in several ``flood_lanes``, which takes a ``msg_offset`` and doubles the state.
     """
     if not readings.isStreaming:
         return readings.dropDuplicates(KEY)
-    # Spark's watermark starts at 1970, which would make readings of unset clocks late at once.
-    event_time = F.greatest("observed_at", F.timestamp_seconds(F.lit(1)))
-    delay, key = f"{max(watermark_minutes, 1)} minutes", [*KEY, EVENT_TIME]
-    readings = readings.withColumn(EVENT_TIME, event_time).withWatermark(EVENT_TIME, delay)
-    if flood_lanes > 1 and "msg_offset" in readings.columns:
+    readings, key = _with_watermark(readings, watermark_minutes), [*KEY, EVENT_TIME]
+    if flood_lanes > 1:
         in_lanes = readings.withColumn("lane", F.pmod(F.xxhash64("msg_offset"), flood_lanes))
         readings = in_lanes.dropDuplicates([*key, "lane"]).drop("lane")
     return readings.dropDuplicates(key)
 
 
+def _with_watermark(readings: DataFrame, minutes: int) -> DataFrame:
+    # Spark's watermark starts at 1970, which would make readings of unset clocks late at once.
+    event_time = F.greatest("observed_at", F.timestamp_seconds(F.lit(1)))
+    timed = readings.withColumn(EVENT_TIME, event_time)
+    return timed.withWatermark(EVENT_TIME, f"{max(minutes, 1)} minutes")
+
+
 def _other_columns(rows: DataFrame, key: Sequence[str]) -> Column:
     return F.struct(*(name for name in rows.columns if name not in key))
 

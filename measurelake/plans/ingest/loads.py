@@ -1,6 +1,8 @@
 """Batch loads into the bronze history and the curated table. In a batch nothing is late."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from measurelake.functions.times import utc_day
 from measurelake.functions.values import is_finite
 from measurelake.model import CURATED_FIELDS
+from measurelake.operators.arrivals import first_arrivals
 from measurelake.operators.cleaning import clean, clean_messages
 from measurelake.operators.dedup import first_per_key, last_per_key
 from measurelake.settings import BRONZE_PARTITIONS, Bronze, Curated, Settings
@@ -16,29 +19,37 @@ from measurelake.sinks.curated import CuratedSink, CuratedTable, open_curated
 from measurelake.sources.table_topic import stored_messages
 from measurelake.sources.tables import load
 from measurelake.sources.topics import open_topic
-from measurelake.storage.workspace import Workspace, checkpointed
+from measurelake.storage.workspace import Workspace
 
 
 def load_batch(
     readings: DataFrame,
-    arrival: str,
+    firsts_of: Callable[[DataFrame], DataFrame],
     bronze_path: str,
     curated: CuratedSink,
     partition_by: Sequence[str] = BRONZE_PARTITIONS,
 ) -> int:
-    """Append clean readings to bronze, upsert each key's first ``arrival``, and count the keys."""
-    # Both sinks get the same rows with the same processing time, from one pass over the input.
-    readings = checkpointed(readings)
+    """Upsert each key's first clean reading, append all of them to bronze, and count the keys.
+
+    Each sink reads the input for itself, which costs less than storing it in between. Bronze comes
+    last, so it has all that curated has even if the input grows meanwhile, and a load that fails on
+    the way can simply be repeated.
+    """
+    readings = readings.withColumn("ingested_at", F.lit(datetime.now(UTC)))
+    keys = curated.upsert(firsts_of(readings))
     append_bronze(readings, bronze_path, partition_by)
-    return curated.upsert(first_per_key(readings, arrival))
+    return keys
+
 
+def load_topic(spark: SparkSession, settings: Settings) -> int:
+    """Load the topic from ``source.start_at`` to its present end, and count the keys written.
 
-def backfill(spark: SparkSession, settings: Settings) -> int:
-    """Load the topic from ``source.start_at`` to its present end, and count the keys written."""
+    The live job's checkpoints play no part, so stored keys are overwritten.
+    """
     settings.check(streaming=False)
     readings = clean_messages(open_topic(spark, settings.source).read().drop("msg_key"))
     bronze, curated = settings.bronze, open_curated(spark, settings.curated)
-    return load_batch(readings, "msg_offset", bronze.path, curated, bronze.partition_by)
+    return load_batch(readings, first_arrivals, bronze.path, curated, bronze.partition_by)
 
 
 def topic_backfill(spark: SparkSession, data_dir: str, start_at: str = "earliest") -> DataFrame:
@@ -46,7 +57,7 @@ def topic_backfill(spark: SparkSession, data_dir: str, start_at: str = "earliest
     path = Workspace(spark, "backfill").path
     curated = CuratedTable.import_from(load(spark, data_dir, "curated_readings"), path("curated"))
     source = stored_messages(data_dir, start_at)
-    backfill(spark, Settings(source, Bronze(path("bronze")), Curated(path("curated"))))
+    load_topic(spark, Settings(source, Bronze(path("bronze")), Curated(path("curated"))))
     return curated.read_with_origin()
 
 
@@ -56,7 +67,7 @@ def history_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     append_bronze(load(spark, data_dir, "bronze_readings"), path("bronze"))
     curated = CuratedTable.import_from(load(spark, data_dir, "curated_readings"), path("curated"))
     history = clean(load(spark, data_dir, "raw_measurements"), keep=["record_id"])
-    load_batch(history, "record_id", path("bronze"), curated)
+    load_batch(history, partial(first_per_key, order="record_id"), path("bronze"), curated)
 
     group = [utc_day("observed_at").alias("event_date"), "pollutant"]
     bronze = read_bronze(spark, path("bronze"))
@@ -79,5 +90,6 @@ def upsert_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the waiting updates into a copy of curated and return it; a key's last update wins."""
     path = Workspace(spark, "upsert").path("curated")
     changes = last_per_key(load(spark, data_dir, "curated_updates"), "update_id")
-    curated = CuratedTable.import_from(load(spark, data_dir, "curated_readings"), path, changes)
+    curated = CuratedTable.import_from(load(spark, data_dir, "curated_readings"), path)
+    curated.upsert(changes)
     return curated.read().select("id", *CURATED_FIELDS)

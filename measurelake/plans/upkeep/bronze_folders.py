@@ -11,7 +11,7 @@ from measurelake.model import CLEAN_FIELDS, KEY
 from measurelake.operators.merge import join_on_key
 from measurelake.operators.sizing import broadcast_if_small
 from measurelake.settings import BRONZE_PARTITIONS
-from measurelake.sinks.bronze import append_bronze, read_bronze
+from measurelake.sinks.bronze import append_bronze, expire_before, folders_of, read_bronze
 from measurelake.sources.tables import load
 from measurelake.storage import files
 from measurelake.storage.workspace import Workspace, checkpointed
@@ -42,14 +42,14 @@ def compact(
     """
     if files.exists(spark, target):
         raise FileExistsError(target)
-    original = _located(read_bronze(spark, source), partition_by)
+    original = _located(spark, source, partition_by)
     if cutoff:
         original = original.where(F.col("event_date") < F.lit(cutoff).cast("date"))
     before = checkpointed(_stock(original))
     packed = _one_task_per_file(original, before, file_bytes)
     packed.select(*CLEAN_FIELDS).write.parquet(target, partitionBy=list(partition_by))
 
-    after = _stock(_located(read_bronze(spark, target), partition_by))
+    after = _stock(_located(spark, target, partition_by))
     balance = checkpointed(
         before.selectExpr("part", "files AS files_before", "content AS expected").join(
             after.selectExpr("part", "files AS files_after", "content AS found"), "part", "full"
@@ -60,18 +60,23 @@ def compact(
     return balance.select("part.*", "files_before", "files_after")
 
 
-def expired_days(spark: SparkSession, path: str, cutoff: date | str) -> list[str]:
-    """The names of the day folders before the cut-off, found without reading any data."""
+def expire(spark: SparkSession, path: str, cutoff: date | str) -> list[str]:
+    """Hide the days before the cut-off from readers, and return their folders. No data is read."""
     first_kept = date.fromisoformat(str(cutoff))
-    days = {name: _day_of(name) for name in files.names_in(spark, path, _DAY_PREFIX)}
-    return [name for name, day in days.items() if day and day < first_kept]
+    expire_before(spark, path, first_kept)
+    days = {
+        f"{folder}/{name}": _day_of(name)
+        for folder in folders_of(spark, path)
+        for name in files.names_in(spark, folder, _DAY_PREFIX)
+    }
+    return [folder for folder, day in days.items() if day and day < first_kept]
 
 
 def purge(workspace: Workspace, history: str, cutoff: date | str) -> int:
     """Delete the expired days of a history in a workspace, and return how many there were."""
-    expired = expired_days(workspace.spark, workspace.path(history), cutoff)
-    for day in expired:
-        workspace.remove(f"{history}/{day}")
+    expired = expire(workspace.spark, workspace.path(history), cutoff)
+    for folder in expired:
+        workspace.remove(folder.removeprefix(workspace.path("")))
     return len(expired)
 
 
@@ -139,10 +144,10 @@ def bronze_slice_read(
     return read_bronze(spark, path).where(in_slice(first_day, last_day, countries))
 
 
-def _located(bronze: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Add each row's partition as the struct ``part``, and the piece of a file that holds it."""
-    place = (f"_metadata.{name}" for name in ("file_path", "file_size", "file_block_start"))
-    return bronze.select("*", F.struct(*partition_by).alias("part"), *place)
+def _located(spark: SparkSession, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """Each row with its partition as the struct ``part``, and the piece of a file that holds it."""
+    rows = read_bronze(spark, path, ["file_path", "file_size", "file_block_start"])
+    return rows.withColumn("part", F.struct(*partition_by))
 
 
 def _stock(located: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from measurelake.functions.times import utc_day
 from measurelake.model import CURATED_FIELDS, KEY
 from measurelake.operators.dedup import first_per_key, last_per_key
+from measurelake.operators.lookups import on_days_of
 from measurelake.operators.sizing import broadcast_if_small
 from measurelake.sinks.curated import CuratedTable
 from measurelake.sinks.keyed_table import KeyedTable
@@ -42,8 +43,7 @@ def reconcile(bronze: DataFrame, curated: DataFrame) -> DataFrame:
 
 def repair(table: CuratedTable, bronze: DataFrame) -> int:
     """Insert the first arrival of each key that the table lacks, and return how many there were."""
-    days = bronze.select(utc_day("observed_at").cast("string")).distinct().collect()
-    stored = table.read(day for (day,) in days)
+    stored = table.read(bronze.agg(F.collect_set(F.unix_date(utc_day("observed_at")))).first()[0])
     firsts = first_per_key(bronze.select(*CURATED_FIELDS), _arrival())
     return table.upsert(firsts.join(stored, KEY, "left_anti"))
 
@@ -68,7 +68,8 @@ def later_corrections(bronze: DataFrame, curated: DataFrame) -> DataFrame:
     newest = bronze.groupBy(*KEY).agg(F.max(_arrival()).alias("newest"))
     came_later = F.col("newest.ingested_at") > F.col("ingested_at")
     return (
-        curated.join(newest, KEY)
+        on_days_of(curated, bronze)
+        .join(newest, KEY)
         .where(came_later & (F.col("newest.value") != F.col("value")))
         .select(
             "id",

@@ -7,7 +7,7 @@ from measurelake.functions.times import utc_day
 from measurelake.functions.values import is_finite
 from measurelake.model import DAY, FLAG, INTEGER, KEY, NUMBER, TEXT, schema_of
 from measurelake.operators.dedup import last_per_key
-from measurelake.operators.lookups import look_up
+from measurelake.operators.lookups import look_up, on_days_of
 from measurelake.operators.merge import upsert
 from measurelake.operators.resampling import SERIES_DAY
 from measurelake.sinks.keyed_table import KeyedTable
@@ -43,11 +43,16 @@ class DailySummary:
         A corrected maximum can't be derived from the old figures, so these groups are read again.
         It doesn't matter whether ``curated`` has the updates yet.
         """
-        last_updates = last_per_key(updates.select(*KEY, "value", "update_id"), "update_id")
-        changes = checkpointed(_values_by_day(last_updates))
-        touched = checkpointed(changes.select(*SERIES_DAY).distinct())
-        stored = look_up(_values_by_day(curated), touched, SERIES_DAY, "left_semi")
-        return self._table.upsert(_summarize(upsert(stored, changes, KEY), refreshed=True))
+        return self._table.upsert(touched_summaries(curated, updates))
+
+
+def touched_summaries(curated: DataFrame, updates: DataFrame) -> DataFrame:
+    """The new figures of the series days that have updates. Other days are skipped by the scan."""
+    last_updates = last_per_key(updates.select(*KEY, "value", "update_id"), "update_id")
+    changes = checkpointed(_values_by_day(last_updates))
+    touched = checkpointed(changes.select(*SERIES_DAY).distinct())
+    stored = look_up(_values_by_day(on_days_of(curated, changes)), touched, SERIES_DAY, "left_semi")
+    return _summarize(upsert(stored, changes, KEY), refreshed=True)
 
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 import os
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field, fields, replace
 from operator import attrgetter
 from string import Template
 
-from measurelake.operators.dedup import DEFAULT_FLOOD_LANES, DEFAULT_WATERMARK_MINUTES
+from measurelake.operators.dedup import DEFAULT_WATERMARK_MINUTES
 
 BRONZE_PARTITIONS = ("event_date", "country")
 ANY_SOURCE = "source.kafka_servers or source.folder or source.table"
@@ -22,6 +22,13 @@ class Source:
     """The topic: on ``kafka_servers``, in a ``folder`` of segments, or in a Parquet ``table``.
 
     ``client`` holds Kafka's own client properties, such as ``security.protocol``.
+
+    Raise ``epoch`` by one when the topic has been deleted and created again. The live job then reads
+    the new topic from its beginning, with new checkpoints, into the same two tables.
+
+    ``max_bytes_per_batch`` bounds those streams over a ``table`` whose result doesn't depend on
+    order. ``disorder_minutes`` is how far a message's arrival time may lie before that of a message
+    in an earlier micro-batch.
     """
 
     kafka_servers: str = ""
@@ -29,13 +36,39 @@ class Source:
     table: str = ""
     topic: str = "measurements.raw"
     start_at: str = "latest"
+    epoch: int = 1
     fail_on_data_loss: bool = False
     max_messages_per_batch: int | None = None
+    max_bytes_per_batch: int | None = None
+    disorder_minutes: int = 24 * 60
     min_partitions: int | None = None
     user: str = ""
     password: str = field(default="", repr=False)
     client: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @property
+    def login_kind(self) -> str | None:
+        """The first word of the SASL mechanism, if the login is to be made of user and password."""
+        if self.client.get("sasl.jaas.config") or not (self.user and self.password):
+            return None
+        return (self.client.get("sasl.mechanism") or "PLAIN").partition("-")[0]
+
+    def conflicts(self) -> list[str]:
+        origins = sum(map(bool, (self.kafka_servers, self.folder, self.table)))
+        conflicts = {
+            "source has more than one of kafka_servers, folder and table": origins > 1,
+            "a folder is read by segments, so it takes no source.max_messages_per_batch": (
+                self.max_messages_per_batch and self.folder
+            ),
+            "source.table needs source.start_at to be 'earliest' or an offset": (
+                self.table and self.start_at == "latest"
+            ),
+            "source.user and source.password need a PLAIN or SCRAM sasl.mechanism": (
+                self.login_kind not in (None, "PLAIN", "SCRAM")
+            ),
+        }
+        return [problem for problem, applies in conflicts.items() if applies]
+
 
 @dataclass(frozen=True)
 class Bronze:
@@ -65,7 +98,6 @@ class Curated:
     checkpoint: str = ""
     watermark_minutes: int = DEFAULT_WATERMARK_MINUTES
     max_lead_minutes: int | None = None
-    flood_lanes: int = DEFAULT_FLOOD_LANES
 
     @property
     def is_sqlite(self) -> bool:
@@ -137,10 +169,21 @@ class Settings:
             raise SettingsError(f"unknown or unreadable setting: {error}") from error
         raise SettingsError(f"environment variables not set: {', '.join(sorted(unset))}")
 
+    def of_epoch(self) -> "Settings":
+        """What the live job runs with. A checkpoint's offsets mean nothing in a later topic."""
+        if self.source.epoch == 1:
+            return self
+        sinks = {
+            name: replace(sink, checkpoint=f"{sink.checkpoint}/epoch-{self.source.epoch}")
+            for name, sink in dict(bronze=self.bronze, curated=self.curated).items()
+        }
+        return replace(self, source=replace(self.source, start_at="earliest"), **sinks)
+
     def require(self, *names: str) -> None:
-        """Raise one error that names all the given settings that are empty."""
-        if missing := self._missing(names):
-            raise SettingsError("; ".join(missing))
+        """Raise one error that names all the given settings that are empty or contradictory."""
+        conflicts = self.source.conflicts() if ANY_SOURCE in names else []
+        if problems := self._missing(names) + conflicts:
+            raise SettingsError("; ".join(problems))
 
     def check(self, streaming: bool = True) -> None:
         """Raise one error that names everything an ingest job would miss or find contradictory."""
@@ -150,21 +193,16 @@ class Settings:
             required += ["bronze.checkpoint", "curated.checkpoint"]
         if curated.database_url and not curated.is_sqlite:
             required += ["curated.user", "curated.password"]
-        origins = sum(map(bool, (source.kafka_servers, source.folder, source.table)))
         conflicts = {
-            "source has more than one of kafka_servers, folder and table": origins > 1,
             "curated has both path and database_url": curated.path and curated.database_url,
-            "files are read whole, so source.max_messages_per_batch needs kafka_servers": (
-                source.max_messages_per_batch and not source.kafka_servers
-            ),
-            "a backfill or source.table needs source.start_at to be 'earliest' or an offset": (
-                source.start_at == "latest" and (source.table or not streaming)
+            "a batch load needs source.start_at to be 'earliest' or an offset": (
+                source.start_at == "latest" and not streaming
             ),
             "each sink needs a checkpoint of its own": (
                 bronze.checkpoint and bronze.checkpoint == curated.checkpoint
             ),
         }
-        problems = self._missing(required)
+        problems = self._missing(required) + source.conflicts()
         problems += [problem for problem, applies in conflicts.items() if applies]
         if problems:
             raise SettingsError("; ".join(problems))

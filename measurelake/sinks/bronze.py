@@ -1,9 +1,15 @@
-"""The bronze history: every clean reading, repeats included, as append-only Parquet."""
+"""The bronze history: every clean reading, repeats included, as append-only Parquet.
+
+Spark shows of a stream's folder only the files in that stream's own log. So the first writer of a
+history takes its folder, any other gets a part under ``_parts``, and :func:`read_bronze` unites them.
+"""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from measurelake.model import CLEAN_FIELDS, schema_of
@@ -11,13 +17,18 @@ from measurelake.operators.sizing import clustered_by
 from measurelake.settings import BRONZE_PARTITIONS, Bronze
 from measurelake.storage import files
 
+_PARTS, _KEPT_FROM = "_parts", "_kept_from_"
+
 
-def bronze_writer(readings: DataFrame, bronze: Bronze) -> DataStreamWriter:
+def bronze_writer(readings: DataFrame, bronze: Bronze, epoch: int = 1) -> DataStreamWriter:
     """Appends a stream of clean readings, each exactly once and without a shuffle."""
+    spark, part = readings.sparkSession, f"{bronze.path}/{_PARTS}/epoch-{epoch}"
+    is_free = not any(name[0] not in "._" for name in files.names_in(spark, bronze.path))
+    is_first = _belongs_to_stream(spark, bronze.path) or is_free and not files.exists(spark, part)
     return (
         readings.select(*CLEAN_FIELDS)
         .writeStream.format("parquet")
-        .option("path", bronze.path)
+        .option("path", bronze.path if epoch == 1 and is_first else part)
         .partitionBy(*bronze.partition_by)
         .trigger(processingTime=f"{bronze.commit_seconds} seconds")
     )
@@ -28,26 +39,34 @@ def append_bronze(
 ) -> None:
     """Append a batch of clean readings in files of a good size."""
     if _belongs_to_stream(readings.sparkSession, path):
-        raise ValueError(
-            f"{path} belongs to a stream, and Spark would hide rows that are not in its file log; "
-            "append to another folder and pass both to read_bronze"
-        )
+        path = f"{path}/{_PARTS}/loaded"
     rows = clustered_by(readings.select(*CLEAN_FIELDS), *partition_by)
     rows.write.parquet(path, mode="append", partitionBy=list(partition_by))
 
 
-def read_bronze(spark: SparkSession, *paths: str) -> DataFrame:
-    """The rows of one or more bronze folders, in the usual column order whatever their layout.
+def read_bronze(spark: SparkSession, path: str, file_facts: Sequence[str] = ()) -> DataFrame:
+    """The rows of a history in the usual column order, and any of Spark's facts about their files.
 
-    Empty text in a partition column comes back as null.
+    Empty text in a partition column comes back as null. A missing file is an error, unless its day
+    has been given up with :func:`expire_before`.
     """
+    reader = spark.read.schema(schema_of(**CLEAN_FIELDS))
+    columns = [*CLEAN_FIELDS, *(f"_metadata.{fact}" for fact in file_facts)]
+    parts = (reader.parquet(folder).select(*columns) for folder in folders_of(spark, path))
+    rows = reduce(DataFrame.union, parts)
+    for note in files.names_in(spark, path, _KEPT_FROM)[-1:]:
+        rows = rows.where(F.col("event_date") >= F.lit(note.removeprefix(_KEPT_FROM)).cast("date"))
+    return rows
+
+
+def expire_before(spark: SparkSession, path: str, first_kept: date) -> None:
+    """Hide all earlier days from readers, now and later, so that their files may be deleted."""
+    files.write_text(spark, f"{path}/{_KEPT_FROM}{first_kept}", "", replace=True)
 
-    def read(path: str) -> DataFrame:
-        # A stream's file log goes on naming the files of days that have been purged.
-        reader = spark.read.option("ignoreMissingFiles", _belongs_to_stream(spark, path))
-        return reader.schema(schema_of(**CLEAN_FIELDS)).parquet(path).select(*CLEAN_FIELDS)
 
-    return reduce(DataFrame.union, map(read, paths))
+def folders_of(spark: SparkSession, path: str) -> list[str]:
+    parts = f"{path}/{_PARTS}"
+    return [path, *(f"{parts}/{name}" for name in files.names_in(spark, parts))]
 
 
 def _belongs_to_stream(spark: SparkSession, path: str) -> bool:

@@ -1,35 +1,33 @@
 """A Parquet table with one row for each key."""
 
 import json
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from functools import cached_property
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from measurelake.functions.times import hour_number, utc_day
-from measurelake.model import DAY
+from measurelake.functions.times import HOURS_PER_DAY, day_number, hour_number, within_runs
+from measurelake.model import DAY, INTEGER, schema_of
 from measurelake.operators import sizing
-from measurelake.operators.merge import join_on_key, upsert
+from measurelake.operators.merge import upsert
 from measurelake.storage import files
 from measurelake.storage.commits import read_folders
+from measurelake.storage.workspace import Workspace
 
-MAX_ADDED_FOLDERS_PER_DAY = 32
+_HOUR = "hour"
 
-_PARTITION = "day"
-_ADDED, _MERGED = "added-", "merged-"
-
-Listing = dict[str, list[str]]
+Listing = dict[int, str]
 
 
 class KeyedTable:
     """A table for one writer at a time, in which an upsert takes effect whole or not at all.
 
-    It is partitioned by the UTC day of ``time``, one of the key columns, so a key never moves.
-    Every write goes to a new folder, and counts once a small JSON file lists it among the folders
-    of its days. New keys are only added; a day is written again only if one of its stored keys is
-    replaced.
+    It is partitioned by the UTC hour of ``time``, one of the key columns, so a key never moves. An
+    upsert writes the hours that it touches to new folders, and then publishes a small JSON file that
+    names the folder of every hour. Hours that no upsert has touched share the table's first folder.
     """
 
     def __init__(
@@ -41,132 +39,121 @@ class KeyedTable:
         time: str | None = None,
     ):
         self._spark = spark
-        self._path = path
-        self._schema = schema
+        self._path = files.qualified(spark, path).rstrip("/")
+        self._columns = schema.names
+        self._with_hour = StructType([*schema, *schema_of(**{_HOUR: INTEGER})])
         self._key = list(key)
-        self._instant = _as_instant(schema, time)
-        self._day = utc_day(self._instant)
-        published = files.names_in(spark, f"{path}/listings", "v")
-        self._version = int(published[-1][1:].removesuffix(".json")) - 1 if published else 0
-        self._listing: Listing = {}
+        self._hour = _hour_of(schema, time).alias(_HOUR)
+        self._writes = count()
+        self._superseded: list[str] = []
 
     def read(self, days: Iterable[object] | None = None) -> DataFrame:
         """The current rows, of all days or of the given ones."""
-        listing = self._current()
-        return self._rows_of(listing, listing if days is None else set(map(str, days)))
-
-    def create(self, rows: DataFrame, in_time_order: bool = False, verify: bool = False) -> None:
-        """Fill a new table with rows whose keys are unique; ``verify`` checks that first.
-
-        Rows that lie roughly ``in_time_order`` make good files as they are, without a shuffle.
-        """
-        if self._current():
+        _, listing = self._current()
+        if days is not None:
+            wanted = set(map(day_number, days))
+            listing = _only(listing, [hour for hour in listing if hour // HOURS_PER_DAY in wanted])
+        return self._rows_of(listing)
+
+    def create(self, rows: DataFrame, verify: bool = False) -> None:
+        """Fill a new table, without a shuffle. Keys must be unique; ``verify`` checks that first."""
+        if self._current()[1]:
             raise ValueError(f"{self._path} has rows already")
-        listing = self._write(rows if in_time_order else self._by_time(rows), _MERGED)
-        if verify:
-            copies = self._rows_of(listing, listing).groupBy(*self._key).count()
-            if repeated := copies.where(F.col("count") > 1).first():
-                raise ValueError(f"a key is repeated: {repeated}")
-        self._publish(listing)
+        name = f"first-{next(self._writes)}"
+        stored = self._run.store(name, rows.select(*self._columns, self._hour))
+        if verify and (repeated := stored.groupBy(*self._key).count().where("count > 1").first()):
+            raise ValueError(f"a key is repeated: {repeated}")
+        hours = stored.agg(F.collect_set(_HOUR)).first()[0]
+        self._publish(dict.fromkeys(hours, self._run.path(name)))
 
     def upsert(self, changes: DataFrame, retained: Sequence[str] = ()) -> int:
         """Insert or replace rows, at most one for each key, and return their number.
 
-        The ``retained`` columns keep their stored values. ``changes`` is computed exactly once, and
-        if it is empty the table stays as it is.
+        The ``retained`` columns keep their stored values. Without changes the table stays as it is.
         """
-        stored = self._current()
-        unset = {name: F.lit(None).cast(self._schema[name].dataType) for name in retained}
-        added = self._write(self._by_time(changes.withColumns(unset)), _ADDED)
-        if not added:
-            return 0
-
-        keys = self._rows_of(added, added).select(*self._key)
-        count, key_bytes, earliest = keys.agg(
-            F.count("*"), sizing.total_bytes(keys), F.unix_micros(F.min(self._instant))
-        ).first()
-        few = key_bytes <= sizing.MAX_BROADCAST_BYTES
-
-        listing = stored | {day: stored.get(day, []) + added[day] for day in added}
-        if days := self._days_with_replaced_keys(stored, added, earliest, few):
-            old, new = self._rows_of(stored, days), self._rows_of(added, days)
-            merged = upsert(old, new, self._key, retained, few)
-            listing |= self._write(merged if few else self._by_time(merged), _MERGED)
-        self._publish(self._with_fewer_folders(listing))
-        return count
-
-    def unused_paths(self) -> list[str]:
-        """What old versions and failed writes left, for the owner to delete while nobody writes."""
-        used = {folder for folders in self._current().values() for folder in folders}
-        unused = [self._listing_file(version) for version in range(1, self._version)]
-        unused = [path for path in unused if files.exists(self._spark, path)]
-        for write in files.names_in(self._spark, f"{self._path}/data"):
-            days = files.names_in(self._spark, f"{self._path}/data/{write}", f"{_PARTITION}=")
-            idle = [f"{write}/{day}" for day in days if f"{write}/{day}" not in used]
-            folders = [write] if len(idle) == len(days) else idle
-            unused += [f"{self._path}/data/{folder}" for folder in folders]
-        return unused
-
-    def _days_with_replaced_keys(
-        self, stored: Listing, added: Listing, earliest: int, few: bool
-    ) -> set[str]:
-        shared = stored.keys() & added.keys()
-        if not shared:
-            return shared
-        # A stream's changes are recent, so Parquet statistics skip most of the day.
-        recent = self._instant >= F.timestamp_micros(F.lit(earliest))
-        old = self._rows_of(stored, shared).where(recent)
-        keys = self._rows_of(added, shared).select(*self._key)
-        replaced = join_on_key(old, F.broadcast(keys) if few else keys, self._key, "left_semi")
-        return {day for (day,) in replaced.select(self._day.cast("string")).distinct().collect()}
-
-    def _with_fewer_folders(self, listing: Listing) -> Listing:
-        """Combine the folders that frequent upserts add to a day. No row is combined twice."""
-        combined = {}
-        for day, folders in listing.items():
-            small = [folder for folder in folders if folder.startswith(_ADDED)]
-            if len(small) > MAX_ADDED_FOLDERS_PER_DAY:
-                rows = self._by_time(self._rows_of({day: small}, [day]))
-                large = [folder for folder in folders if folder not in small]
-                combined[day] = large + self._write(rows, _MERGED)[day]
-        return listing | combined
-
-    def _by_time(self, rows: DataFrame) -> DataFrame:
-        return sizing.clustered_by(rows.withColumn("_hour", hour_number(self._instant)), "_hour")
-
-    def _rows_of(self, listing: Listing, days: Iterable[str]) -> DataFrame:
-        folders = (folder for day in sorted(days) for folder in listing.get(day, ()))
-        return read_folders(self._spark, (f"{self._path}/data/{f}" for f in folders), self._schema)
-
-    def _write(self, rows: DataFrame, kind: str) -> Listing:
-        name = f"{kind}{uuid.uuid4().hex}"
-        folder = f"{self._path}/data/{name}"
-        dated = rows.select(*self._schema.names, self._day.alias(_PARTITION))
-        dated.write.parquet(folder, partitionBy=_PARTITION)
-        days = files.names_in(self._spark, folder, f"{_PARTITION}=")
-        return {day.partition("=")[2]: [f"{name}/{day}"] for day in days}
-
-    def _current(self) -> Listing:
-        """The newest listing, which another writer may have published since the last look."""
-        while files.exists(self._spark, newer := self._listing_file(self._version + 1)):
-            self._version += 1
-            self._listing = json.loads(files.read_text(self._spark, newer))
-        return self._listing
-
-    def _publish(self, listing: Listing) -> None:
-        """Raises ``FileExistsError`` if another writer came first."""
-        files.publish_text(self._spark, self._listing_file(self._version + 1), json.dumps(listing))
-        self._version += 1
-        self._listing = listing
-
-    def _listing_file(self, version: int) -> str:
-        return f"{self._path}/listings/v{version:010d}.json"
-
-
-def _as_instant(schema: StructType, time: str | None) -> Column:
-    """A day counts as its first instant in UTC. A table without time has a single partition."""
+        changes = changes.select(*self._columns).persist()
+        try:
+            key_bytes = sizing.total_bytes(changes.select(*self._key))
+            rows, size, hours = changes.agg(F.count("*"), key_bytes, F.collect_set(self._hour)).first()
+            if rows:
+                merged = self.merged(changes, hours, retained, size <= sizing.MAX_BROADCAST_BYTES)
+                self._publish(self._write_hours(merged, hours))
+            return rows
+        finally:
+            changes.unpersist()
+
+    def merged(
+        self, changes: DataFrame, hours: Collection[int], retained: Sequence[str], few: bool
+    ) -> DataFrame:
+        """The rows of some hours after changes to them. No other hour is read."""
+        if touched := _only(self._current()[1], hours):
+            return upsert(self._rows_of(touched), changes, self._key, retained, few)
+        kinds = {name: changes.schema[name].dataType for name in retained}
+        return changes.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()})
+
+    def _rows_of(self, listing: Listing) -> DataFrame:
+        shared = {hour: folder for hour, folder in listing.items() if not _is_hour(folder)}
+        own = read_folders(self._spark, filter(_is_hour, listing.values()), self._with_hour)
+        if shared:
+            first = read_folders(self._spark, set(shared.values()), self._with_hour)
+            own = first.where(within_runs(F.col(_HOUR), shared)).union(own)
+        return own.drop(_HOUR)
+
+    def _write_hours(self, rows: DataFrame, hours: Collection[int]) -> Listing:
+        folder = self._run.path(f"upsert-{next(self._writes)}")
+        clustered = sizing.clustered_by(rows.select(*self._columns, self._hour), _HOUR)
+        clustered.write.parquet(folder, partitionBy=_HOUR)
+        names = {hour: f"{_HOUR}={hour}" for hour in hours}
+        if set(files.names_in(self._spark, folder, _HOUR)) != set(names.values()):
+            raise RuntimeError("the changes came out differently when they were computed again")
+        return {hour: f"{folder}/{name}" for hour, name in names.items()}
+
+    def _current(self) -> tuple[str | None, Listing]:
+        """The newest listing, and the file that holds it."""
+        published = files.matching(self._spark, self._path, "run-*/listing-*.json")
+        newest = max(published, key=_version_of, default=None)
+        entries = json.loads(files.read_text(self._spark, newest)) if newest else {}
+        return newest, {int(hour): f"{self._path}/{folder}" for hour, folder in entries.items()}
+
+    def _publish(self, changed: Listing) -> None:
+        """Readers of the listing before this one can finish. What this run made earlier goes."""
+        previous, listing = self._current()
+        entries = {h: folder[len(self._path) + 1 :] for h, folder in (listing | changed).items()}
+        name = f"listing-{_version_of(previous) + 1 if previous else 0:010d}.json"
+        files.publish_text(self._spark, self._run.path(name), json.dumps(entries))
+        for path in self._superseded:
+            if path.startswith(self._run.path("")):
+                self._run.remove(path.removeprefix(self._run.path("")))
+        replaced = filter(_is_hour, _only(listing, changed).values())
+        in_use = {_parent(folder) for folder in (listing | changed).values()}
+        self._superseded = [old if _parent(old) in in_use else _parent(old) for old in replaced]
+        self._superseded += [previous] if previous else []
+
+    @cached_property
+    def _run(self) -> Workspace:
+        return Workspace(self._spark, "run", self._path)
+
+
+def _only(listing: Listing, hours: Iterable[int]) -> Listing:
+    return {hour: listing[hour] for hour in hours if hour in listing}
+
+
+def _is_hour(folder: str) -> bool:
+    return folder.rpartition("/")[2].startswith(f"{_HOUR}=")
+
+
+def _parent(folder: str) -> str:
+    return folder.rpartition("/")[0]
+
+
+def _version_of(listing_file: str) -> int:
+    return int(listing_file.rpartition("-")[2].removesuffix(".json"))
+
+
+def _hour_of(schema: StructType, time: str | None) -> Column:
+    """A day counts as its first hour. A table without time has a single partition."""
     if time is None:
-        return F.timestamp_seconds(F.lit(0))
+        return F.lit(0).cast("long")
     if schema[time].dataType == DAY:
-        return F.timestamp_seconds(F.unix_date(time).cast("long") * 86_400)
-    return F.col(time)
+        return F.unix_date(time).cast("long") * HOURS_PER_DAY
+    return hour_number(time)

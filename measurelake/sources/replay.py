@@ -1,8 +1,7 @@
 """A stored table as a stream, in micro-batches of a chosen order and cut."""
 
 import math
-from collections import deque
-from collections.abc import Iterator
+from collections import Counter, deque
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from measurelake.functions.times import utc_day
 from measurelake.operators.ordered import OrderedGroups
 from measurelake.operators.slices import SLICE, with_slices
-from measurelake.sources.folder_topic import Position, SegmentFolder
+from measurelake.sources.segments import SEGMENT, SegmentFolder
 from measurelake.storage import files
 from measurelake.storage.workspace import Workspace
 
@@ -21,36 +20,36 @@ _BATCH_ROWS_PER_CORE = 10_000_000
 
 
 class Replay:
-    """Cuts a table into segments with one parallel write and hands them to a folder one by one.
+    """Cuts a table into segments with one parallel write, and hands them to a segment folder.
 
-    A query that reads the folder and catches up after each segment sees one segment per
-    micro-batch. Leaving the ``with`` block deletes the segments. Jobs that accept any order need
-    none of this and stream the table's own files.
+    The folder is a new one that goes with the ``with`` block, unless a lasting ``path`` is given.
+    Jobs that accept any order need none of this and stream the table's own files.
     """
 
-    def __init__(self, numbered: DataFrame, row_count: int):
+    def __init__(self, numbered: DataFrame, row_count: int, path: str | None = None):
         """``numbered`` has a whole number ``cut``, which rises from segment to segment."""
         self._spark = numbered.sparkSession
-        self._workspace = Workspace(self._spark, "replay")
-        self._staging = self._workspace.path("waiting")
+        self._workspace = Workspace(self._spark, "replay", path and f"{path}-staging")
         # A segment may come from a single input split, and should still keep all cores busy.
         wanted_files = _FILES_PER_CORE * self._spark.sparkContext.defaultParallelism
         rows_per_file = max(row_count // wanted_files, _MIN_ROWS_PER_FILE)
         writer = numbered.write.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(self._staging, partitionBy=_CUT)
+        writer.parquet(self._workspace.path("waiting"), partitionBy=_CUT)
 
-        names = files.names_in(self._spark, self._staging, f"{_CUT}=")
-        self._waiting = deque(sorted(names, key=lambda name: int(name.partition("=")[2])))
-        self._next = Position()
-        self.rows_per_segment = math.ceil(row_count / max(len(names), 1))
+        written = files.matching(self._spark, self._workspace.path("waiting"), "*/*.parquet")
+        self._file_counts = Counter(file.rpartition("/")[0] for file in written)
+        self._waiting = deque(sorted(self._file_counts, key=lambda cut: int(cut.split("=")[-1])))
+        self.rows_per_segment = math.ceil(row_count / max(self.waiting, 1))
         schema = numbered.drop(_CUT).schema
-        self.folder = SegmentFolder(self._spark, self._workspace.path("topic"), schema)
-        self.folder.begin(self._next.generation)
+        self.folder = SegmentFolder(self._spark, path or self._workspace.path("topic"), schema)
+        self._max_files = self.folder.create(max(self._file_counts.values(), default=wanted_files))
+        self._next = max(self.folder.numbers(), default=-1) + 1
 
     @classmethod
-    def by_delivery(cls, messages: DataFrame) -> "Replay":
+    def by_delivery(cls, messages: DataFrame, path: str | None = None) -> "Replay":
         """One segment for each *delivery*: the messages of one UTC day of ``broker_ts``."""
-        return cls(messages.withColumn(_CUT, F.unix_date(utc_day("broker_ts"))), messages.count())
+        numbered = messages.withColumn(_CUT, F.unix_date(utc_day("broker_ts")))
+        return cls(numbered, messages.count(), path)
 
     @classmethod
     def in_order(cls, rows: DataFrame, order: Column, segments: int | None = None) -> "Replay":
@@ -62,44 +61,43 @@ class Replay:
         return cls(with_slices(rows, order, segments).withColumnRenamed(SLICE, _CUT), count)
 
     @classmethod
-    def capped(cls, messages: DataFrame, max_messages: int) -> "Replay":
-        """Segments of exactly ``max_messages`` in offset order, but for the last."""
+    def capped(cls, messages: DataFrame, max_messages: int, path: str | None = None) -> "Replay":
+        """Segments of exactly ``max_messages`` in offset order, but for the last.
+
+        Only the offsets are sorted, to find the first of each segment. No payload is shuffled.
+        """
         if max_messages < 1:
             raise ValueError("max_messages must be at least 1")
-        numbered = OrderedGroups(messages, [], "msg_offset").with_earlier_sum(F.lit(1), "earlier")
-        cut = F.floor(F.col("earlier") / max_messages).alias(_CUT)
-        return cls(numbered.select(*messages.columns, cut), messages.count())
+        offsets = OrderedGroups(messages.select("msg_offset"), [], "msg_offset")
+        ranked = offsets.with_earlier_sum(F.lit(1), "earlier")
+        firsts = ranked.where(F.col("earlier") % max_messages == 0).select("msg_offset").collect()
+        cut = F.expr(_place_among(sorted(offset for (offset,) in firsts)))
+        return cls(messages.withColumn(_CUT, cut), len(firsts) * max_messages, path)
 
     @property
     def waiting(self) -> int:
         return len(self._waiting)
 
     def stream(self) -> DataFrame:
-        return self.folder.stream()
+        """Hand over all segments, and read them one per micro-batch."""
+        self.deliver()
+        return self.folder.stream().drop(SEGMENT)
 
-    def deliver(self) -> None:
-        """Hand over the next segment, if there is one."""
-        if self._waiting:
-            self.folder.adopt(f"{self._staging}/{self._waiting[0]}", self._next)
-            self.pass_over()
-
-    def arrivals(self, at_most: int | None = None) -> Iterator[None]:
-        """Hand over the waiting segments, pausing after each."""
+    def deliver(self, at_most: int | None = None) -> None:
+        """Hand over the waiting segments, or the next few."""
         for _ in range(self.waiting if at_most is None else min(at_most, self.waiting)):
-            self.deliver()
-            yield
+            segment = self._waiting[0]
+            if self._file_counts[segment] > self._max_files:
+                rows, segment = self._spark.read.parquet(segment), f"{segment}-packed"
+                rows.coalesce(self._max_files).write.parquet(segment)
+            self.folder.adopt(segment, self._next)
+            self.pass_over()
 
     def pass_over(self) -> None:
         """Move on without the next segment, as if retention had removed it unread."""
         if self._waiting:
             self._waiting.popleft()
-            self._next = Position(self._next.generation, self._next.segment + 1)
-
-    def recreate_topic(self) -> None:
-        """Delete the topic and go on in a new one at the same place."""
-        self._workspace.remove("topic")
-        self._next = Position(self._next.generation + 1)
-        self.folder.begin(self._next.generation)
+            self._next += 1
 
     def __enter__(self) -> "Replay":
         return self
@@ -107,3 +105,11 @@ class Replay:
     def __exit__(self, *_) -> None:
         self._workspace.remove("waiting")
         self._workspace.remove("topic")
+
+
+def _place_among(firsts: list[int], skipped: int = 0) -> str:
+    """SQL that finds by bisection the last of some sorted offsets that ``msg_offset`` has reached."""
+    if not (half := len(firsts) // 2):
+        return str(skipped)
+    lower, upper = _place_among(firsts[:half], skipped), _place_among(firsts[half:], skipped + half)
+    return f"if(msg_offset < {firsts[half]}, {lower}, {upper})"

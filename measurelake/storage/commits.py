@@ -1,17 +1,18 @@
 """Numbered Parquet folders that are written once and count only when complete."""
 
 import math
-import uuid
 from collections.abc import Iterable
+from functools import cached_property
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from measurelake.storage import files
+from measurelake.storage.workspace import Workspace
 
-_PREFIX = "commit-"
-_MARKER = "_COMPLETE"
+_MARKER = ".complete"
 
 
 def read_folders(spark: SparkSession, folders: Iterable[str], schema: StructType) -> DataFrame:
@@ -27,25 +28,36 @@ class Commits:
 
     Every attempt writes to a folder of its own and marks it last. An attempt that fails is never
     read, and repeating a finished step writes nothing, so ``foreachBatch`` output is exactly-once.
+
+    Steps that are ``snapshots`` supersede each other. A run then keeps just the last two that it
+    wrote: the newest, and the one that a retry of the newest would start from.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, snapshots: bool = False):
         self._spark = spark
         self._path = path
         self._schema = schema
+        self._kept = 2 if snapshots else math.inf
+        self._attempts = count()
+        self._own: dict[int, str] = {}
         self.folders: dict[int, str] = {
-            int(name.split("-")[1]): f"{path}/{name}"
-            for name in files.names_in(spark, path, _PREFIX)
-            if files.exists(spark, f"{path}/{name}/{_MARKER}")
+            int(marker.split("-")[-2]): marker.removesuffix(_MARKER)
+            for marker in files.matching(spark, path, f"run-*/step-*{_MARKER}")
         }
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Store the rows of a step unless they are there already."""
-        if number not in self.folders:
-            folder = f"{self._path}/{_PREFIX}{number:010d}-{uuid.uuid4().hex[:8]}"
-            rows.select(*self._schema.names).write.parquet(folder)
-            files.write_text(self._spark, f"{folder}/{_MARKER}", "")
-            self.folders[number] = folder
+        if number in self.folders:
+            return
+        name = f"step-{number:010d}-{next(self._attempts)}"
+        rows.select(*self._schema.names).write.parquet(self._run.path(name))
+        files.write_text(self._spark, self._run.path(name + _MARKER), "")
+        self.folders[number], self._own[number] = self._run.path(name), name
+        if len(self._own) > self._kept:
+            oldest = min(self._own)
+            self._run.remove(self._own[oldest] + _MARKER)
+            self._run.remove(self._own.pop(oldest))
+            del self.folders[oldest]
 
     def read_all(self) -> DataFrame:
         return read_folders(self._spark, self.folders.values(), self._schema)
@@ -54,3 +66,7 @@ class Commits:
         """What the last step wrote. A step passes its own number, so that retries read the same."""
         earlier = sorted(number for number in self.folders if number < before)
         return read_folders(self._spark, (self.folders[n] for n in earlier[-1:]), self._schema)
+
+    @cached_property
+    def _run(self) -> Workspace:
+        return Workspace(self._spark, "run", self._path)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from measurelake.model import FLAG, INSTANT, INTEGER, KEY, NUMBER, SERIES, TEXT, schema_of
+from measurelake.operators.arrivals import arrival_number
 from measurelake.operators.cleaning import clean_messages
 from measurelake.operators.limits import with_limit
 from measurelake.operators.ordered import OrderedGroups
@@ -21,28 +22,29 @@ _ALERT_SCHEMA = schema_of(
     msg_offset=INTEGER, **_READING, value=NUMBER, hourly_limit=NUMBER, alert=TEXT
 )
 
-_BEFORE_ALL_OFFSETS = -(2**63)
+_BEFORE_ALL_ARRIVALS = -(2**63)
 
 
 class LimitAlerts:
     """Raises a series when a reading is above its limit, and clears it when one is not.
 
     Only a reading newer than all earlier ones of its series counts, so repeats, corrections and
-    late readings never flip an alert. Messages must arrive in offset order.
+    late readings never flip an alert. Micro-batches must follow the order of arrival.
 
-    The state is each series' last counted reading, stored as a table after each micro-batch. A
+    The state is each series' last counted reading, in a table that each micro-batch replaces. A
     per-key state function would have to sort all messages of a busy series in one task.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._checkpoint = f"{path}/checkpoint"
         self._alerts = Commits(spark, f"{path}/alerts", _ALERT_SCHEMA)
-        self._states = Commits(spark, f"{path}/states", _STATE_SCHEMA)
+        self._states = Commits(spark, f"{path}/states", _STATE_SCHEMA, snapshots=True)
 
     def start(self, messages: DataFrame, limits: DataFrame) -> StreamingQuery:
         readings = with_limit(clean_messages(messages).where(is_credible()), limits, "hourly_limit")
         over = (F.col("value") > F.col("hourly_limit")).alias("over")
-        judged = readings.select("msg_offset", *KEY, "value", "hourly_limit", over)
+        arrival = arrival_number(messages).alias("arrival")
+        judged = readings.select("msg_offset", *KEY, "value", "hourly_limit", over, arrival)
         return start_for_each_batch(judged, self._advance, self._checkpoint)
 
     def read(self) -> DataFrame:
@@ -50,13 +52,13 @@ class LimitAlerts:
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         # The newest reading so far sets the state; of several with that time, the first to arrive.
-        standing = F.struct("observed_at", F.bitwise_not("msg_offset").alias("earliness"), "over")
+        standing = F.struct("observed_at", (-1 - F.col("arrival")).alias("earliness"), "over")
         carried = self._states.read_last(before=batch_id)
-        carried = carried.withColumn("msg_offset", F.lit(_BEFORE_ALL_OFFSETS))
+        carried = carried.withColumn("arrival", F.lit(_BEFORE_ALL_ARRIVALS))
         arrived = batch.withColumn("new", F.lit(True))
         rows = checkpointed(carried.unionByName(arrived, allowMissingColumns=True))
 
-        compared = OrderedGroups(rows, SERIES, "msg_offset").with_earlier_max(standing, "before")
+        compared = OrderedGroups(rows, SERIES, "arrival").with_earlier_max(standing, "before")
         counts = F.col("before").isNull() | (F.col("observed_at") > F.col("before.observed_at"))
         flips = F.col("over") != F.coalesce("before.over", F.lit(False))
         alerts = compared.where(F.col("new") & counts & flips)
@@ -71,6 +73,5 @@ def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that raised or cleared the hourly limit alert of its series."""
     alerts = LimitAlerts(spark, Workspace(spark, "alerts").path("limits"))
     with Replay.in_order(load(spark, data_dir, "topic_messages"), F.col("msg_offset")) as replay:
-        query = alerts.start(replay.stream(), load(spark, data_dir, "pollutant_limits"))
-        run_through(query, replay.arrivals())
+        run_through(alerts.start(replay.stream(), load(spark, data_dir, "pollutant_limits")))
     return alerts.read()

@@ -8,7 +8,7 @@ from measurelake.functions.times import plus_minutes, utc_day
 from measurelake.model import DAY, INSTANT, INTEGER, KEY, schema_of
 from measurelake.operators.cleaning import is_valid, normalize
 from measurelake.operators.decode import decode
-from measurelake.operators.dedup import DEFAULT_WATERMARK_MINUTES, drop_repeats
+from measurelake.operators.dedup import DEFAULT_WATERMARK_MINUTES, first_sightings
 from measurelake.settings import State
 from measurelake.sources.replay import Replay
 from measurelake.sources.tables import load
@@ -40,7 +40,8 @@ def start_batch_log(
     entering = readings.select(
         "broker_ts", F.when(is_valid(), F.col("observed_at")).alias("clean_time")
     )
-    leaving = drop_repeats(readings.where(is_valid()).select(*KEY, *envelope), watermark_minutes)
+    keys = readings.where(is_valid()).select(*KEY, *envelope, "ingested_at")
+    leaving = first_sightings(keys, watermark_minutes)
     both = entering.withColumn("passed", F.lit(False)).unionByName(
         leaving.select("broker_ts", F.lit(True).alias("passed")), allowMissingColumns=True
     )
@@ -64,7 +65,7 @@ def start_batch_log(
         log.write(batch_id, entry)
 
     options = control.state_options(state) | control.CURRENT_WATERMARK | control.NO_IDLE_BATCHES
-    return control.start_for_each_batch(both, record, checkpoint, options)
+    return control.start_for_each_batch(both, record, checkpoint, options, "update")
 
 
 def curated_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,5 +75,5 @@ def curated_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     with Replay.by_delivery(load(spark, data_dir, "topic_messages")) as replay:
         state = control.state_for(spark, replay.rows_per_segment)
         query = start_batch_log(replay.stream(), log, path("checkpoint"), state=state)
-        control.run_through(query, replay.arrivals())
+        control.run_through(query)
     return log.read_all().drop("next_watermark")

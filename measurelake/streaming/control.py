@@ -1,8 +1,9 @@
 """Starting, feeding and stopping streaming queries."""
 
+import logging
 import math
 import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from measurelake.settings import State
 from measurelake.storage import files
 
+log = logging.getLogger(__name__)
+
 Options = Mapping[str, str]
 
 _STREAMING = "spark.sql.streaming"
@@ -58,9 +61,17 @@ def state_options(state: State) -> dict[str, str]:
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, options: Options | None = None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    options: Options | None = None,
+    bounded: bool = False,
 ) -> StreamingQuery:
-    """Start a query with session settings of its own; the session itself is left as it was."""
+    """Start a query with session settings of its own; the session itself is left as it was.
+
+    A ``bounded`` query ends by itself after what is waiting now.
+    """
+    writer = writer.trigger(availableNow=True) if bounded else writer
     mounted = files.qualified(spark, checkpoint).startswith("file:")
     wanted = {**(_MOUNTED_CHECKPOINT if mounted else {}), **(options or {})}
     with _starting, _session_options(spark, wanted):
@@ -86,16 +97,24 @@ def start_appending(
     return start(stream.sparkSession, writer, checkpoint, options)
 
 
-def run_through(query: StreamingQuery, arrivals: Iterable[object] = ()) -> None:
-    """Let a query catch up after each arrival and at the end, then stop it."""
+def run_through(query: StreamingQuery) -> None:
+    """Let a query catch up, then stop it."""
     try:
-        for _ in arrivals:
-            query.processAllAvailable()
         query.processAllAvailable()
     finally:
         query.stop()
 
 
+def report_late_rows(query: StreamingQuery, after_batch: int = -1) -> int:
+    """Log what the watermark dropped in recent micro-batches, and return the last one's id."""
+    for progress in query.recentProgress:
+        if progress.batchId > after_batch and progress.numInputRows:
+            after_batch = progress.batchId
+            if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                log.warning("micro-batch %d: %d rows or groups came too late", after_batch, late)
+    return after_batch
+
+
 @contextmanager
 def _session_options(spark: SparkSession, options: Options) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in options}

@@ -7,12 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from measurelake.functions.times import is_timely
 from measurelake.functions.values import is_finite
 from measurelake.model import CURATED_FIELDS, INTEGER, KEY, SERIES, schema_of
+from measurelake.operators.arrivals import arrival_number
 from measurelake.operators.cleaning import clean_messages
 from measurelake.operators.dedup import last_per_key
+from measurelake.settings import State
+from measurelake.sinks.keyed_table import KeyedTable
 from measurelake.sources.table_topic import TableTopic, stored_messages
-from measurelake.storage.commits import Commits
+from measurelake.sources.tables import load
 from measurelake.storage.workspace import Workspace
-from measurelake.streaming.control import run_through, start_for_each_batch
+from measurelake.streaming import control
 
 MAX_LEAD_MINUTES = 24 * 60
 
@@ -26,31 +29,35 @@ def is_credible() -> Column:
 
 
 class LatestReadings:
-    """Keeps the reading with the greatest time, then offset, of each series.
+    """Keeps the reading with the greatest time of each series; of several, the last to arrive.
 
-    The table has one row per series and is the only state. Each micro-batch stores a new edition.
-    A maximum doesn't depend on the order of its inputs, so neither does the table.
+    Spark's state store holds each series' maximum, which every task reduces before the shuffle. Each
+    micro-batch upserts the series that it touched into a table. A maximum doesn't depend on the
+    order of its inputs, so neither does the table.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._checkpoint = f"{path}/checkpoint"
-        self._editions = Commits(spark, f"{path}/editions", _SCHEMA)
+        self.checkpoint = f"{path}/checkpoint"
+        self._table = KeyedTable(spark, f"{path}/table", _SCHEMA, SERIES)
 
-    def start(self, messages: DataFrame) -> StreamingQuery:
-        readings = clean_messages(messages).where(is_credible()).select(*_SCHEMA.names)
-        return start_for_each_batch(readings, self._advance, self._checkpoint)
+    def start(self, messages: DataFrame, state: State = State()) -> StreamingQuery:
+        def store(changed: DataFrame, _: int) -> None:
+            self._table.upsert(changed)
 
-    def read(self) -> DataFrame:
-        return self._editions.read_last()
+        readings = clean_messages(messages).where(is_credible())
+        readings = readings.select(*_SCHEMA.names, arrival_number(messages).alias("arrival"))
+        latest = last_per_key(readings, F.struct("observed_at", "arrival"), SERIES)
+        options = control.state_options(state)
+        return control.start_for_each_batch(latest, store, self.checkpoint, options, "update")
 
-    def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        candidates = self._editions.read_last(before=batch_id).unionByName(batch)
-        recency = F.struct("observed_at", "msg_offset")
-        self._editions.write(batch_id, last_per_key(candidates, recency, SERIES))
+    def read(self) -> DataFrame:
+        return self._table.read()
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest reading of each series, which late and far-future messages can't displace."""
     latest = LatestReadings(spark, Workspace(spark, "latest").path("series"))
-    run_through(latest.start(TableTopic(spark, stored_messages(data_dir)).stream()))
+    topic = TableTopic(spark, stored_messages(data_dir))
+    state = control.state_for(spark, load(spark, data_dir, "topic_messages").count())
+    control.run_through(latest.start(topic.stream(latest.checkpoint, in_order=False), state))
     return latest.read()

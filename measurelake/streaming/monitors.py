@@ -18,16 +18,18 @@ def start_monitor(
     spark: SparkSession, settings: Settings, kind: str, path: str, limits_path: str | None = None
 ) -> StreamingQuery:
     """Start or resume the monitor in a folder. Its class's ``read`` gives the results."""
-    messages = open_topic(spark, settings.source).stream(f"{path}/checkpoint")
+    source = settings.source
+    messages = open_topic(spark, source).stream(f"{path}/checkpoint", in_order=kind != "latest")
     match kind:
         case "alerts":
             return LimitAlerts(spark, path).start(messages, spark.read.parquet(limits_path))
         case "coverage":
             return HourlyCoverage(spark, path).start(messages, settings.state)
         case "latest":
-            return LatestReadings(spark, path).start(messages)
+            return LatestReadings(spark, path).start(messages, settings.state)
         case "pairs":
             return ParticlePairs(spark, path).start(messages)
         case "sessions":
-            return StationSessions(spark, path).start(messages, settings.state)
+            sessions = StationSessions(spark, path)
+            return sessions.start(messages, settings.state, source.disorder_minutes)
     raise ValueError(f"{kind} is none of {', '.join(KINDS)}")

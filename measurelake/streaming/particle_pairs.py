@@ -49,7 +49,7 @@ class ParticlePairs:
         self._checkpoint = f"{path}/checkpoint"
         self._pairs = Commits(spark, f"{path}/pairs", _PAIR_SCHEMA)
         self._wait_minutes = wait_minutes
-        self.waiting = Commits(spark, f"{path}/waiting", _WAITING_SCHEMA)
+        self.waiting = Commits(spark, f"{path}/waiting", _WAITING_SCHEMA, snapshots=True)
 
     def start(self, messages: DataFrame) -> StreamingQuery:
         is_particle = F.col("pollutant").isin(*_SIZES) & is_comparable()
@@ -64,8 +64,9 @@ class ParticlePairs:
         rows = checkpointed(carried.unionByName(batch.withColumn("new", F.lit(True))))
 
         apart = F.abs(F.unix_micros("pm25_arrival") - F.unix_micros("pm10_arrival"))
-        in_time = apart <= self._wait_minutes * MICROS_PER_MINUTE
-        pairs = _same_moment(rows).where(in_time & (F.col("pm25_new") | F.col("pm10_new")))
+        wait = self._wait_minutes * MICROS_PER_MINUTE
+        is_new = F.col("pm25_new") | F.col("pm10_new")
+        pairs = _same_moment(rows, max(wait, 1)).where((apart <= wait) & is_new)
         self._pairs.write(batch_id, pairs.withColumn("implausible", F.col("pm25") > F.col("pm10")))
 
         horizon = rows.agg(plus_minutes(F.max("broker_ts"), -self._wait_minutes)).scalar()
@@ -77,15 +78,21 @@ def stream_particle_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = ParticlePairs(spark, Workspace(spark, "pairs").path("particles"))
     messages = load(spark, data_dir, "topic_messages")
     with Replay.in_order(messages, F.unix_micros("broker_ts")) as replay:
-        run_through(pairs.start(replay.stream()), replay.arrivals())
+        run_through(pairs.start(replay.stream()))
     return pairs.read()
 
 
-def _same_moment(rows: DataFrame) -> DataFrame:
-    """Each fine message beside each coarse one of its station and time."""
-    key = _MOMENT
+def _same_moment(rows: DataFrame, period_micros: int) -> DataFrame:
+    """Each fine message beside the coarse ones of its station and time that arrived around it.
+
+    Arrivals are cut into periods, and a fine message visits only its own and the two next to it.
+    """
+    key = [*_MOMENT, "period"]
     if (flooded := crowded_groups(rows, KEY, MAX_GROUP_ROWS)) is not None:
         rows, key = _in_lanes(rows, flooded), [*key, *(f"{size}_lane" for size in _SIZES)]
+    period = F.expr(f"unix_micros(broker_ts) div {period_micros}")
+    reach = (F.col("pollutant") == _SIZES[0]).cast("int")
+    rows = rows.withColumn("period", F.explode(F.sequence(period - reach, period + reach)))
     fine, coarse = (_side(rows, size, key) for size in _SIZES)
     # Spark knows only the size of the compressed messages, which would invite a broadcast.
     return fine.join(coarse.hint("merge"), key)

@@ -4,22 +4,28 @@ Each really stops and restarts the job, and reports what the two sinks hold in t
 before changing the rules, the watermark or the Spark version.
 """
 
-from datetime import date
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from measurelake.functions.times import utc_day
-from measurelake.model import KEY
+from measurelake.model import KEY, PARTITION
+from measurelake.plans.upkeep.bronze_folders import compact
+from measurelake.plans.upkeep.reconciliation import repair
 from measurelake.settings import Settings
 from measurelake.sinks.bronze import read_bronze
 from measurelake.sinks.curated import CuratedSink, CuratedTable, open_curated
 from measurelake.sources.replay import Replay
 from measurelake.sources.tables import load
+from measurelake.storage.workspace import Workspace, checkpointed
 from measurelake.streaming import live
 from measurelake.streaming.ingest import bronze_batch_table, replay_settings
 
+_DAY_AND_POLLUTANT = ["event_date", "pollutant"]
+
 
 class CrashAfterWrite:
     """A sink that writes a micro-batch and then fails, before the checkpoint can record it."""
@@ -41,11 +47,12 @@ def live_ingest_restart(
     with Replay.by_delivery(load(spark, data_dir, "topic_messages")) as replay:
         settings = replay_settings(spark, replay, watermark_minutes=watermark_minutes)
         crash_at = min(1, replay.waiting - 1)
-        for number, _ in enumerate(replay.arrivals()):
+        for number in range(replay.waiting):
+            replay.deliver(1)
             if number == crash_at:
                 _run_until_crash(spark, settings)
-            _run_once(spark, settings)
-        _run_once(spark, settings)
+            live.catch_up(spark, settings)
+        live.catch_up(spark, settings)
     bronze, curated = _sinks(spark, settings)
     in_curated = curated.groupBy(*KEY).agg(
         F.count("*").alias("curated_rows"), utc_day(F.min("broker_ts")).alias("curated_delivery")
@@ -62,97 +69,122 @@ def live_ingest_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with Replay.by_delivery(load(spark, data_dir, "topic_messages")) as replay:
         settings = replay_settings(spark, replay, start_at="latest")
+        replay.deliver(1)
+        with live.LiveJob(spark, settings) as job:
+            replay.deliver(1)
+            job.catch_up()
         replay.deliver()
-        live.run(spark, settings, replay.arrivals(at_most=1))
-        replay.deliver()
-        live.run(spark, settings, replay.arrivals())
+        live.catch_up(spark, settings)
     bronze, curated = _sinks(spark, settings)
-    group = [utc_day("observed_at").alias("event_date"), "pollutant"]
-    in_bronze = bronze.groupBy(*group).agg(F.count("*").alias("bronze_rows"))
-    in_curated = curated.groupBy(*group).agg(F.count("*").alias("curated_rows"))
-    return in_bronze.join(in_curated, ["event_date", "pollutant"], "left").fillna(0)
+    return _side_by_side(_daily(bronze, "bronze_rows"), _daily(curated, "curated_rows"))
 
 
 def live_ingest_after_data_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the second delivery expire while the live job is down, and account for the others."""
-    batches = {}
     with Replay.by_delivery(load(spark, data_dir, "topic_messages")) as replay:
         settings = replay_settings(spark, replay)
-        batches |= _run_and_report(spark, settings, replay, deliveries=1)
+        replay.deliver(1)
+        batches = live.catch_up(spark, settings)
         replay.pass_over()
-        batches |= _run_and_report(spark, settings, replay, deliveries=replay.waiting)
+        replay.deliver()
+        batches |= live.catch_up(spark, settings)
     _, curated = _sinks(spark, settings)
-    in_curated = _by_delivery(curated).agg(F.count("*").alias("curated_rows"))
+    in_curated = curated.groupBy(utc_day("broker_ts").alias("delivery"))
+    in_curated = in_curated.agg(F.count("*").alias("curated_rows"))
     processed = bronze_batch_table(spark, batches).drop("batch_no")
     return processed.join(in_curated, "delivery", "left").fillna(0)
 
 
-def ingest_across_recreated_topic(
-    messages: DataFrame, stored: DataFrame, recreated_on: date
-) -> DataFrame:
-    """Keep the checkpoints while the topic is deleted and created again, and account for each day.
-
-    Messages from ``recreated_on`` belong to the new topic, whose offsets may start over. The job
-    notices the new topic and reads it from its beginning, even though it is set to start at the
-    end. The watermark and the seen keys carry over, so readings that are sent again are written
-    once.
+def backfill_between_live_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the live job, backfill with its settings and resume; then compact and repair it all.
 
-    Gives, for each delivery: ``topic_no`` (0 or 1), its messages, their offsets, the rows added to
-    bronze, and the keys ``inserted`` into and ``updated`` in a copy of the ``stored`` curated rows.
+    The backfill takes all deliveries but the first and the last. Gives, by day and pollutant, the
+    bronze rows that each run appended and that compaction kept, and the curated rows before and
+    from the repair.
     """
-    delivery = utc_day("broker_ts")
-    old_deliveries = messages.where(delivery < recreated_on).select(delivery).distinct().count()
-    batches = {}
-    with Replay.by_delivery(messages) as replay:
-        spark = messages.sparkSession
-        settings = replay_settings(spark, replay, start_at="latest")
-        CuratedTable.import_from(stored, settings.curated.path)
-        _run_once(spark, settings)
-        batches |= _run_and_report(spark, settings, replay, old_deliveries)
-        replay.recreate_topic()
-        batches |= _run_and_report(spark, settings, replay, replay.waiting)
-    _, curated = _sinks(spark, settings)
-    in_curated = _by_delivery(curated).agg(
-        F.count_if(F.col("id").isNull()).alias("inserted"), F.count("id").alias("updated")
+    totals = []
+    with Replay.by_delivery(load(spark, data_dir, "topic_messages")) as replay:
+        settings = replay_settings(spark, replay)
+        runs = [(live.catch_up, 1), (live.backfill, replay.waiting - 2), (live.catch_up, 1)]
+        for number, (run, deliveries) in enumerate(runs):
+            replay.deliver(deliveries)
+            run(spark, settings)
+            history = read_bronze(spark, settings.bronze.path)
+            totals.append(checkpointed(_daily(history, f"total_{number}")))
+    compacted = Workspace(spark, "compaction").path("bronze")
+    compact(spark, settings.bronze.path, compacted)
+    history, curated = read_bronze(spark, compacted), CuratedTable(spark, settings.curated.path)
+    unrepaired = checkpointed(_daily(curated.read(), "curated_rows"))
+    repair(curated, history)
+    in_bronze, repaired = _daily(history, "bronze_rows"), _daily(curated.read(), "keys")
+    return _side_by_side(in_bronze, *totals, unrepaired, repaired).selectExpr(
+        *_DAY_AND_POLLUTANT,
+        "total_0 AS before_rows",
+        "total_1 - total_0 AS backfill_rows",
+        "total_2 - total_1 AS after_rows",
+        "bronze_rows",
+        "curated_rows",
+        "keys - curated_rows AS repaired_rows",
     )
-    processed = bronze_batch_table(spark, batches).drop("batch_no")
-    topic_no = (F.col("delivery") >= recreated_on).cast("int").alias("topic_no")
-    return processed.join(in_curated, "delivery", "left").fillna(0).select(topic_no, "*")
 
 
-def _run_once(spark: SparkSession, settings: Settings) -> None:
-    live.run(spark, settings, arrivals=())
+def live_ingest_topic_recreated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live job on a topic and then on its successor, whose offsets start over.
+
+    Only ``source.epoch`` changes between the runs. The new checkpoints know no keys, so readings
+    that the new topic sends again are written again, corrections included, and each key stays
+    unique. Gives for each epoch its partitions and messages, the rows added to bronze, and the keys
+    ``inserted`` into and ``updated`` in a copy of curated.
+    """
+    messages = load(spark, data_dir, "recreated_topic_messages")
+    counts = F.countDistinct(PARTITION).alias("partitions"), F.count("*").alias("messages")
+    epochs = checkpointed(messages.groupBy("topic_epoch").agg(*counts))
+    workspace, stored = Workspace(spark, "recreated"), load(spark, data_dir, "curated_readings")
+    curated = CuratedTable.import_from(stored, workspace.path("curated"))
+    report, history_rows, keys = [], 0, curated.read().count()
+    for epoch in sorted(row.topic_epoch for row in epochs.collect()):
+        sink = _CountingSink(curated)
+        with Replay.by_delivery(messages.where(F.col("topic_epoch") == epoch)) as replay:
+            replay.deliver()
+            settings = replay_settings(spark, replay, workspace=workspace)
+            live.catch_up(spark, replace(settings, source=replace(settings.source, epoch=epoch)), sink)
+        added = read_bronze(spark, settings.bronze.path).count() - history_rows
+        inserted = curated.read().count() - keys
+        report.append((epoch, added, inserted, sink.written - inserted))
+        history_rows, keys = history_rows + added, keys + inserted
+    columns = "topic_epoch int, bronze_rows long, inserted long, updated long"
+    return epochs.join(spark.createDataFrame(report, columns), "topic_epoch")
+
+
+class _CountingSink:
+    def __init__(self, sink: CuratedSink):
+        self._sink = sink
+        self.written = 0
+
+    def upsert(self, readings: DataFrame) -> int:
+        self.written += (rows := self._sink.upsert(readings))
+        return rows
 
 
 def _run_until_crash(spark: SparkSession, settings: Settings) -> None:
     sink = CrashAfterWrite(open_curated(spark, settings.curated))
     try:
-        with live.LiveJob(spark, settings, sink) as job:
-            job.catch_up()
+        live.catch_up(spark, settings, sink)
     except StreamingQueryException:
         if not sink.crashed:
             raise
 
 
-def _run_and_report(
-    spark: SparkSession, settings: Settings, replay: Replay, deliveries: int
-) -> dict[int, dict]:
-    """One run over some deliveries, of which the first arrives while the job is still down."""
-    arrivals = replay.arrivals(deliveries)
-    next(arrivals, None)
-    with live.LiveJob(spark, settings) as job:
-        job.catch_up()
-        batches = live.recent_bronze_batches(job.queries["bronze"])
-        for _ in arrivals:
-            job.catch_up()
-            batches |= live.recent_bronze_batches(job.queries["bronze"])
-    return batches
-
-
 def _sinks(spark: SparkSession, settings: Settings) -> tuple[DataFrame, DataFrame]:
     curated = CuratedTable(spark, settings.curated.path)
     return read_bronze(spark, settings.bronze.path), curated.read()
 
 
-def _by_delivery(curated: DataFrame):
-    return curated.where("written").groupBy(utc_day("broker_ts").alias("delivery"))
+def _daily(readings: DataFrame, name: str) -> DataFrame:
+    days = readings.groupBy(utc_day("observed_at").alias("event_date"), "pollutant")
+    return days.agg(F.count("*").alias(name))
+
+
+def _side_by_side(*counts: DataFrame) -> DataFrame:
+    """The groups of the first counts, with those of all others or else zero."""
+    return reduce(lambda a, b: a.join(b, _DAY_AND_POLLUTANT, "left"), counts).fillna(0)

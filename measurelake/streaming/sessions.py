@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from measurelake.functions.times import plus_minutes
 from measurelake.model import INSTANT, INTEGER, TEXT, schema_of
 from measurelake.operators.cleaning import clean_messages
-from measurelake.settings import State
+from measurelake.settings import Source, State
 from measurelake.sources.replay import Replay
 from measurelake.sources.tables import load
 from measurelake.storage import files
@@ -35,9 +35,16 @@ class StationSessions:
         self._gap_minutes = gap_minutes
 
     def start(
-        self, messages: DataFrame, state: State = State(), disorder_minutes: int = 10
+        self,
+        messages: DataFrame,
+        state: State = State(),
+        disorder_minutes: int = Source.disorder_minutes,
     ) -> StreamingQuery:
-        """``disorder_minutes`` is how far a micro-batch may reach back before earlier ones."""
+        """``disorder_minutes`` is how far a micro-batch may reach back before earlier ones.
+
+        A session stays open that much longer. A message for one that was closed all the same is
+        dropped, which ``control.report_late_rows`` tells.
+        """
         counted = (
             clean_messages(messages)
             .select("station_id", "broker_ts")
@@ -72,5 +79,5 @@ def stream_station_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = load(spark, data_dir, "topic_messages")
     with Replay.in_order(messages, F.unix_micros("broker_ts")) as replay:
         state = control.state_for(spark, replay.rows_per_segment)
-        control.run_through(sessions.start(replay.stream(), state=state), replay.arrivals())
+        control.run_through(sessions.start(replay.stream(), state=state))
     return sessions.read()

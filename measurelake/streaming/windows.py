@@ -20,6 +20,7 @@ WINDOW_KEY = ["window_start", "country", "pollutant"]
 
 # Each task sums its readings up before the shuffle, so only about this many rows leave it.
 _WINDOWS_PER_TASK = 2_000
+_FLOOD_LANES = 1024
 
 _HOURS_SCHEMA = schema_of(
     hour_start=INSTANT, pollutant=TEXT, readings=INTEGER, last_observed_at=INSTANT
@@ -45,7 +46,7 @@ def hourly_coverage(
     keys = clean_messages(messages).select(*KEY, "msg_offset")
     hour_start = start_of_hour(hour_number("observed_at")).alias("hour_start")
     return (
-        drop_repeats(keys, watermark_minutes)
+        drop_repeats(keys, watermark_minutes, _FLOOD_LANES)
         .groupBy(F.window(EVENT_TIME, "1 hour"), hour_start, "pollutant")
         .agg(F.count("*").alias("readings"), F.max("observed_at").alias("last_observed_at"))
         .drop("window")
@@ -93,7 +94,7 @@ class SlidingDayMeans:
 
     def __init__(self, spark: SparkSession, path: str):
         self._checkpoint = f"{path}/checkpoint"
-        self._table = KeyedTable(spark, f"{path}/table", _MEANS_SCHEMA, WINDOW_KEY)
+        self._table = KeyedTable(spark, f"{path}/table", _MEANS_SCHEMA, WINDOW_KEY, "window_start")
         tasks = spark.sparkContext.defaultParallelism
         self._state = control.state_for(spark, _WINDOWS_PER_TASK * tasks)
 
@@ -114,7 +115,7 @@ def stream_hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     coverage = HourlyCoverage(spark, Workspace(spark, "coverage").path("pollutants"))
     with Replay.by_delivery(load(spark, data_dir, "topic_messages")) as replay:
         state = control.state_for(spark, replay.rows_per_segment)
-        control.run_through(coverage.start(replay.stream(), state), replay.arrivals())
+        control.run_through(coverage.start(replay.stream(), state))
     return coverage.read()
 
 

@@ -1,6 +1,7 @@
 """Builders for small tables. All stations, places and values in the tests are made up."""
 
 import json
+import os
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from measurelake.model import TOPIC_FIELDS, schema_of
 from measurelake.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 20, tzinfo=UTC)
@@ -69,13 +71,13 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def write_segment(topic: Path, segment: int, messages: Iterable[Mapping], generation: int = 0):
-    """Let a segment appear whole in an archived topic."""
-    draft = topic / f"_draft-{generation}-{segment}"
+def write_segment(topic: Path, segment: int, messages: Iterable[Mapping]) -> None:
+    """Let a segment of one file appear whole in an archived topic."""
+    draft = topic / f"_draft-{segment}"
     draft.mkdir(parents=True)
-    pq.write_table(arrow_table(messages, "topic_messages"), draft / "messages.parquet")
-    (topic / f"generation={generation}").mkdir(exist_ok=True)
-    draft.rename(topic / f"generation={generation}" / f"segment={segment}")
+    pq.write_table(arrow_table(messages, schema_of(**TOPIC_FIELDS)), draft / "messages.parquet")
+    os.utime(draft / "messages.parquet", (0, at(segment).timestamp()))
+    draft.rename(topic / f"segment={segment}")
 
 
 def records(rows: DataFrame) -> list[dict]:

@@ -32,18 +32,35 @@ def test_every_layout_gives_the_rows_back(spark, history, tmp_path, layout):
     assert_same_rows(read_bronze(spark, str(tmp_path)), history)
 
 
-def test_a_batch_goes_beside_a_stream_and_not_into_it(spark, history, tmp_path):
-    data_dir = write_tables(tmp_path / "in", topic_messages=[message(0, raw("S", country=" "))])
-    bronze = Bronze(f"{tmp_path}/live", f"{tmp_path}/log", commit_seconds=0)
-    for _ in range(2):
-        control.run_through(live.start_bronze(spark, stored_messages(data_dir), bronze))
-    with pytest.raises(ValueError, match="belongs to a stream"):
-        append_bronze(history, bronze.path)
-    append_bronze(history.where("station_id = 'C'"), f"{tmp_path}/loaded")
-    both = read_bronze(spark, bronze.path, f"{tmp_path}/loaded")
+def stream_into(spark, tmp_path, *contents) -> str:
+    sent = [message(offset, content) for offset, content in enumerate(contents)]
+    source = stored_messages(write_tables(tmp_path / "in", topic_messages=sent))
+    bronze = Bronze(f"{tmp_path}/bronze", f"{tmp_path}/log", commit_seconds=0)
+    control.run_through(live.start_bronze(spark, source, bronze))
+    return bronze.path
+
+
+@pytest.mark.parametrize("writers", [["stream", "batch", "stream"], ["batch", "stream", "stream"]])
+def test_streams_and_batches_make_one_history(spark, history, tmp_path, writers):
+    for writer in writers:
+        if writer == "stream":
+            stream_into(spark, tmp_path, raw("S", country=" "))
+        else:
+            append_bronze(history.where("station_id = 'C'"), f"{tmp_path}/bronze")
+    bronze_folders.compact(spark, f"{tmp_path}/bronze", f"{tmp_path}/compacted")
+    both = read_bronze(spark, f"{tmp_path}/compacted")
     assert tuples(both, "station_id", "country") == [("C", "DE"), ("S", None)]
 
 
+def test_a_missing_file_is_an_error_unless_its_day_has_expired(spark, tmp_path):
+    path = stream_into(spark, tmp_path, raw("old", 0), raw("new", 24))
+    next(Path(path).glob(f"*={at(0).date()}/*/*.parquet")).unlink()
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        read_bronze(spark, path).collect()
+    assert bronze_folders.expire(spark, path, at(24).date()) == [f"{path}/event_date={at(0).date()}"]
+    assert tuples(read_bronze(spark, path), "station_id") == [("new",)]
+
+
 def test_compaction_keeps_every_copy(spark, history, tmp_path):
     source, target = f"{tmp_path}/old", f"{tmp_path}/new"
     for _ in range(2):

@@ -8,7 +8,7 @@ from measurelake.streaming.latest import LatestReadings
 from measurelake.streaming.particle_pairs import ParticlePairs
 from measurelake.streaming.sessions import StationSessions
 from measurelake.streaming.windows import HourlyCoverage
-from tests.rows import at, message, raw, reading, tuples, write_tables
+from tests.rows import at, message, raw, reading, tuples, write_segment, write_tables
 
 EXAMPLE = str(Path(__file__).parents[1] / "config" / "local.toml")
 
@@ -36,15 +36,28 @@ def test_the_life_of_a_lake(run, spark, tmp_path):
     assert run("compact", EXAMPLE, f"{tmp_path}/archive", *old_days)[0] == 0
     assert tuples(spark.read.parquet(f"{tmp_path}/archive"), "station_id") == [("A",), ("A",)]
     expired = tmp_path / "bronze" / f"event_date={at(0).date()}"
-    assert run("deletable", EXAMPLE, *old_days) == (0, f"{expired}\n")
+    assert run("expire", EXAMPLE, *old_days) == (0, f"{expired}\n")
     assert expired.exists()
     assert run("repair", EXAMPLE) == (0, "0 keys inserted\n")
 
 
-def test_a_backfill_into_a_database(run):
+def test_a_load_into_a_database(run):
     database = "--set", 'curated.path=""', "--set", 'curated.database_url="sqlite:${LAKE}/db"'
     assert run("create-table", EXAMPLE, *database) == (0, "")
-    assert run("backfill", EXAMPLE, *database) == (0, "2 keys written\n")
+    assert run("load", EXAMPLE, *database) == (0, "2 keys written\n")
+    assert "|2|2|" in run("health", EXAMPLE, *database)[1].replace(" ", "")
+
+
+def test_live_runs_and_a_backfill_leave_one_history(run, spark, tmp_path):
+    settings = EXAMPLE, "--set", 'source.table=""', "--set", 'source.folder="${LAKE}/topic"'
+    live = "live", *settings, "--until-caught-up"
+    for segment, command in enumerate([live, ("backfill", *settings), live]):
+        sent = raw("on time", 10 * segment), raw("late", -10 * segment)
+        write_segment(tmp_path / "topic", segment, map(message, (2 * segment, 2 * segment + 1), sent))
+        assert run(*command)[0] == 0
+    assert run("repair", *settings) == (0, "2 keys inserted\n")
+    assert run("compact", *settings, f"{tmp_path}/archive")[0] == 0
+    assert spark.read.parquet(f"{tmp_path}/archive").count() == 6
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,6 @@
 from pathlib import Path
-from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -43,12 +43,27 @@ def test_overwrites_whole_rows_and_keeps_ids(spark, curated, path, monkeypatch,
         ]
 
 
-def test_only_days_with_a_replaced_key_are_written_again(spark, curated):
-    first, second = at(0).date(), at(24).date()
-    before = {day: set(curated.read([day]).inputFiles()) for day in (first, second)}
-    curated.upsert(changes(spark, reading("A", 0, 7.0), reading("new", 24)))
-    assert before[first].isdisjoint(curated.read([first]).inputFiles())
-    assert before[second] < set(curated.read([second]).inputFiles())
+def rows_on_disk(path: str) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in Path(path).rglob("*.parquet"))
+
+
+def test_a_correction_writes_only_its_hour(spark, path):
+    stored = [reading(station, hour) for station in "ABC" for hour in range(48)]
+    curated = CuratedTable.import_from(table(spark, stored, "curated_readings"), path)
+    for corrections in (1, 2):
+        curated.upsert(changes(spark, reading("B", 7, 9.0)))
+        assert rows_on_disk(path) == len(stored) + 3 * corrections
+    assert curated.read().count() == 2 * curated.read([at(0).date()]).count() == len(stored)
+
+
+def test_many_changes_shuffle_only_their_hours(spark, path, capsys):
+    rows, hour = changes(spark, *STORED), int(at(5).timestamp()) // 3600
+    target = keyed_table.KeyedTable(spark, path, rows.schema, KEY, "observed_at")
+    target.create(rows)
+    merged = target.merged(changes(spark, reading("Z", 5)), [hour], retained=(), few=False)
+    merged.explain("formatted")
+    assert f"GreaterThanOrEqual(hour,{hour}), LessThan(hour,{hour + 1})" in capsys.readouterr().out
+    assert tuples(merged, "station_id") == [("B",), ("Z",)]
 
 
 def test_empty_and_failed_upserts_change_nothing(spark, curated, path):
@@ -66,21 +81,13 @@ def test_writers_that_take_turns_build_on_each_other(spark, curated, path):
     assert curated.read().count() == len(STORED) + 2
 
 
-def test_small_folders_are_combined(spark, curated, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_ADDED_FOLDERS_PER_DAY", 2)
-    for station in "CDE":
-        curated.upsert(changes(spark, reading(station)))
-    day = curated.read([at(0).date()])
-    assert len({name.rpartition("/")[0] for name in day.inputFiles()}) == 2
-    assert tuples(day, "station_id") == [(station,) for station in "ABCDE"]
-
-
-def test_unused_paths_cover_exactly_the_old_data(spark, curated, path):
-    curated.upsert(changes(spark, reading("A", 0, 7.0)))
-    used = {Path(urlsplit(name).path) for name in curated.read().inputFiles()}
-    unused = {file for name in curated.unused_paths() for file in Path(name).rglob("*.parquet")}
-    assert unused and unused == set(Path(path).rglob("*.parquet")) - used
-    assert str(max(Path(path, "listings").glob("v*"))) not in curated.unused_paths()
+def test_a_writer_clears_away_only_what_it_wrote_itself(spark, curated, path):
+    CuratedTable(spark, path).upsert(changes(spark, reading("A", 0, 5.0)))
+    for value in (6.0, 7.0, 8.0, 9.0):
+        reader = curated.read()
+        curated.upsert(changes(spark, reading("A", 0, value)))
+        assert tuples(reader, "value") == [(2.0,), (3.0,), (value - 1,)]
+    assert rows_on_disk(path) == len(STORED) + 1 + 2
 
 
 def test_an_import_never_replaces_a_table(spark, curated, path):

@@ -4,7 +4,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from measurelake.model import CLEAN_FIELDS, CURATED_FIELDS
+from measurelake.model import CURATED_FIELDS
+from measurelake.operators.dedup import drop_repeats
 from measurelake.plans.ingest.loads import load_batch
 from measurelake.settings import Bronze
 from measurelake.sinks.bronze import bronze_writer, read_bronze
@@ -42,9 +43,10 @@ def dying_once(tmp_path):
 
 def test_a_batch_load(spark, data_dir, dying_once, tmp_path):
     rows, curated = load(spark, data_dir, TABLE), CuratedTable(spark, f"{tmp_path}/curated")
-    assert load_batch(dying_once(rows), "ingested_at", f"{tmp_path}/bronze", curated) == 200
-    assert_same_rows(read_bronze(spark, f"{tmp_path}/bronze"), rows.select(*CLEAN_FIELDS))
-    assert_same_rows(curated.read().select(*CURATED_FIELDS), rows.select(*CURATED_FIELDS))
+    assert load_batch(dying_once(rows), drop_repeats, f"{tmp_path}/bronze", curated) == 200
+    bronze = read_bronze(spark, f"{tmp_path}/bronze")
+    assert_same_rows(bronze.drop("ingested_at"), rows.drop("ingested_at"))
+    assert_same_rows(curated.read().select(*CURATED_FIELDS), bronze.select(*CURATED_FIELDS))
 
 
 def test_the_bronze_stream(spark, data_dir, dying_once, tmp_path):

@@ -6,8 +6,11 @@ import pytest
 
 from measurelake.jobs import all_jobs
 from measurelake.model import KEY
+from measurelake.operators import lookups
 from measurelake.operators.cleaning import clean_messages
 from measurelake.operators.merge import upsert
+from measurelake.plans.learning import fault_scores
+from measurelake.plans.upkeep.summary_refresh import touched_summaries
 from measurelake.sources.tables import load
 
 
@@ -47,3 +50,24 @@ def test_a_ranking_is_cut_before_its_shuffle_and_reads_little(spark, small_table
     assert "row_number(), 10, Partial" in plan
     assert "EqualTo(unit,ug/m3)" in plan
     assert "location_name" not in plan
+
+
+def test_upkeep_scans_only_the_days_that_it_needs(spark, small_tables, plan_of):
+    curated, updates = (load(spark, small_tables, t) for t in ("curated_readings", "curated_updates"))
+    corrections = all_jobs()["missed_corrections"](spark, small_tables)
+    for rows in (corrections, touched_summaries(curated, updates)):
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(observed_at,", plan_of(rows))
+
+
+def test_fault_scores_leave_a_hot_hour_where_it_lies(spark, awkward_tables, plan_of, monkeypatch):
+    plans = []
+
+    def with_tiny_groups(*arguments):
+        joined = lookups.look_up(*arguments, max_group_rows=1)
+        plans.append(plan_of(joined))
+        return joined
+
+    monkeypatch.setattr(lookups, "is_small", lambda _: False)
+    monkeypatch.setattr(fault_scores, "look_up", with_tiny_groups)
+    fault_scores.faulty_reading_scores(spark, awkward_tables)
+    assert "Union" in plans[0] and "BroadcastHashJoin LeftOuter" in plans[0]

@@ -6,9 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from measurelake.model import TOPIC_FIELDS, schema_of
 from measurelake.settings import Bronze, Curated, ObjectStore, Settings, SettingsError, Source
 from measurelake.sources.kafka import KafkaTopic, as_messages
-from measurelake.sources.tables import SCHEMAS
 from measurelake.sources.topics import open_topic
 
 EXAMPLES = sorted((Path(__file__).parents[1] / "config").glob("*.toml"))
@@ -37,7 +37,8 @@ def test_one_error_names_everything_missing():
     "change, complaint",
     [
         (dict(source=Source("broker:9092", folder="f")), "more than one"),
-        (dict(source=Source(folder="f", max_messages_per_batch=5)), "needs kafka_servers"),
+        (dict(source=Source(folder="f", max_messages_per_batch=5)), "read by segments"),
+        (dict(source=Source("b", user="u", password="p", client={"sasl.mechanism": "X"})), "SCRAM"),
         (dict(source=Source(table="t")), "'earliest' or an offset"),
         (dict(curated=Curated("c", "sqlite:x", checkpoint="c-log")), "both path and database_url"),
         (dict(bronze=Bronze("b", "c-log")), "checkpoint of its own"),
@@ -116,4 +117,4 @@ def test_an_explicit_login_wins():
 
 def test_kafka_records_become_messages(spark):
     columns = "key binary, value binary, partition int, offset long, timestamp timestamp"
-    assert as_messages(spark.createDataFrame([], columns)).schema == SCHEMAS["topic_messages"]
+    assert as_messages(spark.createDataFrame([], columns)).schema == schema_of(**TOPIC_FIELDS)

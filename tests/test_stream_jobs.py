@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from measurelake.settings import State
+from measurelake.sources import replay as replay_module
 from measurelake.sources.replay import Replay
+from measurelake.sources.segments import SEGMENT
 from measurelake.streaming import control, particle_pairs, windows
 from measurelake.streaming.alerts import LimitAlerts
 from measurelake.streaming.latest import LatestReadings
@@ -26,8 +28,9 @@ def deliveries(spark, *arrivals_and_contents) -> Replay:
 def run_with_restarts(replay: Replay, start, folder: Path) -> None:
     """The last micro-batch runs twice, as if the job had died just before recording it."""
     with replay:
-        for _ in replay.arrivals():
-            control.run_through(start(replay.stream()))
+        while replay.waiting:
+            replay.deliver(1)
+            control.run_through(start(replay.folder.stream().drop(SEGMENT)))
         commits = folder / "checkpoint" / "commits"
         for record in commits.glob(f"*{max(commits.glob('[0-9]*')).name}*"):
             record.unlink()
@@ -118,8 +121,60 @@ def test_a_cap_counts_messages_and_not_offsets(spark):
     offsets = [2**60 + 1, 5, 2**60, -3, 900]
     sent = table(spark, (message(offset, None) for offset in offsets), "topic_messages")
     with Replay.capped(sent, 2) as replay:
-        seen = [tuples(replay.folder.read(), "msg_offset") for _ in replay.arrivals()]
-    assert seen == [[(offset,) for offset in sorted(offsets)[:count]] for count in (2, 4, 5)]
+        replay.deliver()
+        found = tuples(replay.folder.read(), SEGMENT, "msg_offset")
+    assert found == list(zip([0, 0, 1, 1, 2], sorted(offsets)))
+
+
+def test_segments_of_several_files_stay_whole_and_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay_module, "_MIN_ROWS_PER_FILE", 1)
+    path, batches = f"{tmp_path}/topic", []
+    for hours in ([50, 1, 25, 1, 1, 50], [99] * 7):
+        sent = table(spark, (message(n, None, hour) for n, hour in enumerate(hours)), "topic_messages")
+        with Replay.by_delivery(sent, path) as replay:
+            stream = replay.stream()
+
+    def note(batch, _) -> None:
+        batches.append((tuples(batch, "broker_ts"), batch.rdd.getNumPartitions()))
+
+    control.run_through(control.start_for_each_batch(stream, note, f"{tmp_path}/log"))
+    sizes = {1: 3, 25: 1, 50: 2, 99: 7}
+    assert batches == [([(at(hour),)] * size, min(size, 3)) for hour, size in sizes.items()]
+
+
+@pytest.mark.parametrize("kind", ["alerts", "latest", "pairs"])
+def test_stored_state_stays_flat_over_twenty_batches_and_a_restart(spark, tmp_path, kind):
+    limits, path = table(spark, [reading(hourly_limit=50)], "pollutant_limits"), str(tmp_path)
+    start, state, results = {
+        "alerts": (lambda s: LimitAlerts(spark, path).start(s, limits), "states", LimitAlerts),
+        "latest": (lambda s: LatestReadings(spark, path).start(s, SMALL_STATE), "table", LatestReadings),
+        "pairs": (lambda s: ParticlePairs(spark, path).start(s), "waiting", ParticlePairs),
+    }[kind]
+    sent = [
+        (24 * day, raw("A", 24 * day, 99.0 * (day % 2), pollutant=pollutant))
+        for day in range(20)
+        for pollutant in ("pm10", "pm25")
+    ]
+    with deliveries(spark, *sent) as replay:
+        for runs, batches in enumerate([3, 17], start=1):
+            replay.deliver(batches)
+            control.run_through(start(replay.folder.stream().drop(SEGMENT)))
+            assert len(list(tmp_path.glob(f"{state}/run-*/*/"))) == 2 * runs
+    assert results(spark, path).read().count() == dict(alerts=19, latest=2, pairs=20)[kind]
+
+
+def test_alerts_go_by_arrival_where_there_are_several_partitions(spark, tmp_path):
+    sent = [(0, 900, 1, 99.0), (1, 5, 2, 1.0), (0, 901, 3, 99.0)]
+    messages = [
+        dict(message(offset, raw("A", hour, value), hour), topic_partition=partition)
+        for partition, offset, hour, value in sent
+    ]
+    alerts = LimitAlerts(spark, str(tmp_path))
+    limits = table(spark, [reading(hourly_limit=50)], "pollutant_limits")
+    with Replay.by_delivery(table(spark, messages, "recreated_topic_messages")) as replay:
+        control.run_through(alerts.start(replay.stream(), limits))
+    found = tuples(alerts.read(), "msg_offset", "alert")
+    assert found == [(5, "cleared"), (900, "raised"), (901, "raised")]
 
 
 def test_large_state_goes_to_disk(spark):
