@@ -1,6 +1,7 @@
 """The Spark session of the command line. Library functions work in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,3 +20,19 @@ def build_session(name: str, conf: Mapping[str, str] | None = None) -> SparkSess
     """A session with the defaults above. Master, sizes and the rest come from ``spark-submit``."""
     builder = SparkSession.builder.appName(f"measurelake-{name}")
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -3,12 +3,12 @@
 import logging
 import math
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from measurelake.session import session_options
 from measurelake.settings import State
 from measurelake.storage import files
 
@@ -74,7 +74,7 @@ def start(
     writer = writer.trigger(availableNow=True) if bounded else writer
     mounted = files.qualified(spark, checkpoint).startswith("file:")
     wanted = {**(_MOUNTED_CHECKPOINT if mounted else {}), **(options or {})}
-    with _starting, _session_options(spark, wanted):
+    with _starting, session_options(spark, wanted):
         return writer.start(checkpointLocation=checkpoint)
 
 
@@ -113,18 +113,3 @@ def report_late_rows(query: StreamingQuery, after_batch: int = -1) -> int:
             if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
                 log.warning("micro-batch %d: %d rows or groups came too late", after_batch, late)
     return after_batch
-
-
-@contextmanager
-def _session_options(spark: SparkSession, options: Options) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in options}
-    try:
-        for name, value in options.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
