@@ -1,8 +1,8 @@
 """One index of web captures in the order of URL key and time, by an external merge.
 
-Every task sorts the captures that it holds into runs and cuts them at the same splitters. All pieces
-between two splitters go to one task, which merges them with a loser tree. Splitters compare whole
-sort keys, so the captures of a very frequent URL spread over ranges like any others.
+Every task sorts the captures that it holds into runs and cuts them at the same splitters. All
+pieces between two splitters go to one task, which merges them with a loser tree. Splitters compare
+whole sort keys, so the captures of a very frequent URL spread over ranges like any others.
 """
 
 import math
@@ -51,8 +51,8 @@ def url_key(url: Column) -> Column:
 def capture_histories(captures: DataFrame, range_captures: int = RANGE_CAPTURES) -> DataFrame:
     """Number the captures that ``warc.read_archives`` gives, by ``url_key`` and then time.
 
-    Adds ``url_key``, ``index_no`` from 0 over the whole index, and ``capture_no`` from 1 within each
-    key's history; columns with these names are replaced, and payloads are left out. Ties go by
+    Adds ``url_key``, ``index_no`` from 0 over the whole index, and ``capture_no`` from 1 within
+    each key's history; columns with these names are replaced, and payloads are left out. Ties go by
     ``page_id`` and then ``offset``, and nulls come first. A task holds about ``range_captures``.
     """
     spark = captures.sparkSession
@@ -133,8 +133,8 @@ def _merge_runs(schema: pa.Schema, runs: pa.Table) -> pa.Table:
     keys = [(key, row) for row, key in enumerate(entries["sort_key"].to_pylist())]
     bounds = pairwise(arrays.offsets_of(arrays.sizes_of(runs["run"])))
     merged = entries.take([row for _, row in merge_sorted([keys[a:b] for a, b in bounds])])
-    position = np.arange(len(merged))
-    history_start = np.maximum.accumulate(position * arrays.run_starts(merged["url_key"].to_numpy()))
+    position, opens = np.arange(len(merged)), arrays.run_starts(merged["url_key"].to_numpy())
+    history_start = np.maximum.accumulate(position * opens)
     return table_of(
         schema,
         **dict(zip(merged.column_names, merged.columns)),

@@ -2,7 +2,8 @@
 
 The prefix sums of a conversation's turn tokens lay its turns on one axis. A window takes the turns
 that end in one stride of that axis, and a stride is what the budget leaves beside the system turn
-and the history. So every turn finds its window by arithmetic, with no walk through the conversation.
+and the history. So every turn finds its window by arithmetic, with no walk through the
+conversation.
 """
 
 import re
@@ -23,7 +24,8 @@ class Template:
     """A turn is written as opening, role, separator, text and closing.
 
     Where a role or text holds a marker or a ``reserved`` string, a backslash is put after that
-    string's first character. One that already has backslashes there gets one more, so nothing is lost.
+    string's first character. One that already has backslashes there gets one more, so nothing is
+    lost.
     """
 
     opening: str = "<s>"
@@ -73,7 +75,7 @@ class Template:
 
 
 def estimated_tokens(text: Column) -> Column:
-    """A stand-in for a tokenizer: up to four letters or any other visible character make a token."""
+    """A stand-in for a tokenizer: a token is up to four letters, or another visible character."""
     return F.regexp_count(text, F.lit(r"\p{L}{1,4}|\S"))
 
 
@@ -136,9 +138,10 @@ def format_windows(
 def conversation_digests(windows: DataFrame, template: Template = Template()) -> DataFrame:
     """Read formatted windows back, to show that they hold each turn and each target once.
 
-    Per conversation: ``n_turns``, ``turns_sha256`` over a line each for role and text, ``loss_chars``
-    and ``loss_sha256`` of the unescaped text under the mask, ``formatted_chars`` and ``n_windows``.
-    A digest can't be made in parts, so here alone the sections of a conversation meet in one row.
+    Per conversation: ``n_turns``, ``turns_sha256`` over a line each for role and text,
+    ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask, ``formatted_chars`` and
+    ``n_windows``. A digest can't be made in parts, so here alone the sections of a conversation
+    meet in one row.
     """
     parsed = template.parse(F.col("text"))
     new = once(parsed, lambda turns: F.slice(turns, F.col("n_repeated") + 1, F.size(turns)))
@@ -170,7 +173,7 @@ def conversation_digests(windows: DataFrame, template: Template = Template()) ->
 
 
 def _in_sections(turns: DataFrame, template: Template, section_turns: int) -> DataFrame:
-    """Each turn with its rendered ``piece``, its ``part`` and its conversation's ``system`` piece."""
+    """Each turn with its rendered ``piece``, its ``part`` and the opening ``system`` piece."""
     number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
     rows = turns.select(
         F.struct("conv_id", F.floor(number / section_turns).alias("section")).alias("part"),

@@ -43,8 +43,8 @@ def with_benchmark_overlap(
     - ``contaminated``: whether at least one word in ``one_word_in`` is hit.
 
     Every row is judged alone, so repeated rows and null ids are kept. A column named ``overlap`` is
-    replaced. A null text has no words, on either side. Benchmark rows that share an id are one item,
-    and a null id is the empty string.
+    replaced. A null text has no words, on either side. Benchmark rows that share an id are one
+    item, and a null id is the empty string.
     """
     for number, block in enumerate(_blocks(benchmark, block_bytes)):
         hits = _search(docs.sparkSession, _Phrases.of(block, window_words))

@@ -1,4 +1,4 @@
-"""Column expressions on arrays and on spans, which are structs of a half-open ``start`` and ``end``."""
+"""Column expressions on arrays, and on spans: structs of a half-open ``start`` and ``end``."""
 
 from collections.abc import Callable, Iterable
 

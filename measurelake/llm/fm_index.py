@@ -1,6 +1,7 @@
-"""An FM-index over the words of one shard (Ferragina and Manzini, "Indexing compressed text", 2005).
+"""An FM-index over the words of one shard.
 
-Every method takes an array of questions, so a whole benchmark is searched in step.
+It follows Ferragina and Manzini, "Indexing compressed text" (2005). Every method takes an array of
+questions, so a whole benchmark is searched in step.
 """
 
 import numpy as np

@@ -84,7 +84,7 @@ class LabelModel:
     @classmethod
     def _most_likely(cls, votes: np.ndarray, weights: np.ndarray) -> "LabelModel":
         said = np.stack([1 - votes, votes]).astype(float)
-        counts = np.array([[[(a.T * weight) @ b for b in said] for a in said] for weight in weights])
+        counts = np.array([[[(a.T * rows) @ b for b in said] for a in said] for rows in weights])
         totals = weights.sum(axis=1) + 4 * _SMOOTHING
         prior, joint = totals / totals.sum(), (counts + _SMOOTHING) / totals.reshape(2, 1, 1, 1, 1)
         alone = joint.sum(axis=2, keepdims=True)

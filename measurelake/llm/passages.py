@@ -44,8 +44,8 @@ _COMPARED_AT_ONCE = 8192
 class PassageRule:
     """Two passages of ``words`` words repeat each other if their shingle sets are this similar.
 
-    They are compared if ``votes`` of the ``hashes`` min-hashes agree. With the defaults, a pair right
-    at the threshold falls short of that less than once in 10,000 times.
+    They are compared if ``votes`` of the ``hashes`` min-hashes agree. With the defaults, a pair
+    right at the threshold falls short of that less than once in 10,000 times.
     """
 
     words: int = 50
@@ -151,7 +151,7 @@ class _Windows:
 
 
 def _find_candidates(texts: DataFrame, rule: PassageRule, sharding: Sharding) -> DataFrame:
-    """Passages beginning at ``start`` up to ``end`` may repeat the source's, ``shift`` tokens on."""
+    """Passages that begin in ``start`` to ``end`` may repeat those ``shift`` on in the source."""
 
     def report(shard: pa.Table) -> pa.Table:
         own = _Windows(shard, rule, sharding)
@@ -168,7 +168,7 @@ def _find_candidates(texts: DataFrame, rule: PassageRule, sharding: Sharding) ->
 
 
 def _first_holders(notes: pa.Table) -> pa.Table:
-    """Tell each shard which of its min-hashes an earlier document in another shard has, and where."""
+    """Tell each shard where earlier documents in other shards have its min-hashes."""
     keys = shards.received_keys(notes)
     order = arrays.stable_order(keys)
     keys, doc_ids = keys[order], arrays.flat(notes["doc_ids"])[order]

@@ -5,8 +5,8 @@ sorted order the words walk their trie depth first, and the forward scores of a
 still on the stack when the next word needs them.
 
 A unigram model scores a path by its pieces. The scores of a BPE model are merge ranks, whose sum
-means nothing, so there a step is possible only if merging the two pieces' text gives back those two.
-Exactly one path is left, and it is the model's own encoding (Berglund and van der Merwe,
+means nothing, so there a step is possible only if merging the two pieces' text gives back those
+two. Exactly one path is left, and it is the model's own encoding (Berglund and van der Merwe,
 "Formalizing BPE Tokenization", 2023).
 """
 
@@ -76,7 +76,9 @@ def decode(ids: Column | str, model_path: str) -> Column:
     return F.make_valid_utf8(F.arrow_udf(to_bytes, "binary")(ids).cast("string"))
 
 
-def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def encoded_documents(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text."""
     encoded = encode(tables.load_texts(spark, data_dir), model_path or default_model_path())
     return encoded.select("doc_id", "n_tokens", "ids", "round_trips")
@@ -111,7 +113,8 @@ class _Pieces:
         self._prefixes = {piece[:end] for piece in self._ids for end in range(len(piece) + 1)}
         self._may_follow = lru_cache(maxsize=1 << 18)(self._survives_merging)
 
-        kind = dict(_fields(dict(_fields(model)).get(_TRAINER_FIELD, b""))).get(_TYPE_FIELD, _UNIGRAM)
+        trainer = dict(_fields(model)).get(_TRAINER_FIELD, b"")
+        kind = dict(_fields(trainer)).get(_TYPE_FIELD, _UNIGRAM)
         self._is_bpe = kind == _BPE
         if kind not in (_UNIGRAM, _BPE) or any(_MARK in p.lstrip(_MARK) for p in self._ids):
             raise ValueError("need a unigram or BPE model whose pieces stay within one word")
@@ -131,7 +134,8 @@ class _Pieces:
         texts = pc.binary_join(arrays.lists(arrays.offsets_of(arrays.sizes_of(ids)), surfaces), b"")
         if not self._adds_space:
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        without_first = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), without_first, texts)
 
     def _surface(self, piece_id: int) -> bytes:
         piece = self._pieces[piece_id]
@@ -169,7 +173,7 @@ class _Pieces:
         It holds that path's score, its last piece and where that starts, and the earliest position
         from which a piece could still be under way.
         """
-        ids, prefixes, scores, may_follow = self._ids, self._prefixes, self._scores, self._may_follow
+        ids, prefixes, scores = self._ids, self._prefixes, self._scores
         stack, previous = [(0.0, self._unknown, 0, 0)], ""
         for word in words:
             shared = 0
@@ -191,7 +195,7 @@ class _Pieces:
                     if not self._is_bpe:
                         if (score := stack[start][0] + scores[piece]) > best[0]:
                             best = (score, piece, start, earliest)
-                    elif may_follow(stack[start][1], piece):
+                    elif self._may_follow(stack[start][1], piece):
                         best = (0.0, piece, start, earliest)
                         break
                 stack.append(best)

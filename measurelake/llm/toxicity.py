@@ -129,8 +129,8 @@ class ToxicityModel:
         about ``max_rows`` labelled documents, and the classifier is fitted on about as many.
 
         Null labels and labels without a document are ignored, and a document that is labelled twice
-        is toxic if either label says so. Without labels, the seed voters carry the model. Null texts
-        are empty, and other columns are ignored.
+        is toxic if either label says so. Without labels, the seed voters carry the model. Null
+        texts are empty, and other columns are ignored.
         """
         docs = docs.select("doc_id", "text")
         known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
@@ -234,7 +234,8 @@ def _fit_classifier(soft: DataFrame, n_features: int) -> tuple[np.ndarray, float
         F.col("features").cast("array<string>").alias("names"),
         F.posexplode("weights").alias("label", "weight"),
     )
-    rows = tasks.stored(rows, "examples").coalesce(soft.sparkSession.sparkContext.defaultParallelism)
+    cores = soft.sparkSession.sparkContext.defaultParallelism
+    rows = tasks.stored(rows, "examples").coalesce(cores)
     weight = rows.agg(F.sum("weight")).first()[0]
     if not weight:
         return np.zeros(n_features), 0.0

@@ -63,13 +63,14 @@ def write_archives(
 ) -> DataFrame:
     """Write a record for each row of ``page_id``, ``url`` and ``html``, and return the manifest.
 
-    Of equal payloads with at least ``min_revisit_bytes``, the one with the smallest id is a response
-    and the others are revisits of it. A task starts a new archive after ``archive_bytes``. The
-    manifest is also kept as ``<folder>/manifest``, which must not exist yet.
-
-    Null html is an empty payload, a null URL is ``about:blank``, and an unknown time is the start of
-    1970. Spaces and control characters in a URL are percent-encoded. Repeated rows are repeated
-    records, and a row without an id is a response that nothing refers to. Other columns are ignored.
+    Of equal payloads with at least ``min_revisit_bytes``, the one with the smallest id is a
+    response and the others are revisits of it. A task starts a new archive after ``archive_bytes``.
+    The manifest is also kept as ``<folder>/manifest``, which must not exist yet.
+
+    Null html is an empty payload, a null URL is ``about:blank``, and an unknown time is the start
+    of 1970. Spaces and control characters in a URL are percent-encoded. Repeated rows are repeated
+    records, and a row without an id is a response that nothing refers to. Other columns are
+    ignored.
     """
     spark = pages.sparkSession
     known_time = F.lit(None) if captured_at is None else captured_at

@@ -90,7 +90,7 @@ def test_overlaps_match_brute_force_in_any_number_of_blocks(spark, block_bytes):
     for doc_id, (n_words, hit, items) in brute_force(texts, ITEMS).items():
         row = found[doc_id]
         assert (row["n_words"], row["n_hit"], row["items"]) == (n_words, len(hit), items)
-        assert [at for span in row["spans"] for at in range(span["start"], span["end"])] == sorted(hit)
+        assert [at for span in row["spans"] for at in range(*span.values())] == sorted(hit)
 
 
 def test_one_word_in_twenty_contaminates(spark):
@@ -103,7 +103,8 @@ def test_one_word_in_twenty_contaminates(spark):
 
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, []), benchmark(spark, ITEMS)).isEmpty()
-    assert drop_contaminated(documents(spark, {1: ITEM, 2: None}), benchmark(spark, [])).count() == 2
+    docs = documents(spark, {1: ITEM, 2: None})
+    assert drop_contaminated(docs, benchmark(spark, [])).count() == 2
 
 
 def test_the_query_matches_brute_force(spark, tables):

@@ -18,7 +18,8 @@ def versions(spark, rows):
 
 def test_only_the_multiset_of_paragraphs_counts(spark):
     texts = ["a\nb\nb", "b\n\na\nb\n", "a\nb", "a\na\nb", "ab\nb", None, "", "\n"]
-    prints = [row[0] for row in documents(spark, [*enumerate(texts)]).select(fingerprint("text")).collect()]
+    docs = documents(spark, [*enumerate(texts)])
+    prints = [row[0] for row in docs.select(fingerprint("text")).collect()]
     assert [prints.index(one) for one in prints] == [0, 0, 2, 3, 4, 5, 5, 5]
     assert prints[5] == bytes(512)
 
@@ -31,10 +32,10 @@ def test_an_update_needs_only_the_changed_paragraphs(spark):
 
 
 def test_likeness_estimates_the_share_of_common_paragraphs_without_bias(spark):
-    pairs = [(range(at, at + 12), range(at + at % 13, at + at % 13 + 12)) for at in range(0, 2900, 12)]
+    pairs = [(numbers, numbers + numbers[0] % 13) for numbers in np.arange(2904).reshape(-1, 12)]
     rows = versions(spark, [(text_of(one), text_of(other), None) for one, other in pairs])
     found = rows.select(likeness(fingerprint("text"), fingerprint("edited"))).collect()
-    errors = np.ravel(found) - [len({*one} & {*other}) / len({*one, *other}) for one, other in pairs]
+    errors = np.ravel(found) - [len({*a} & {*b}) / len({*a, *b}) for a, b in pairs]
     assert abs(errors.mean()) < 0.01 and errors.std() < 0.05
 
 

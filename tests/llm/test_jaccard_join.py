@@ -49,7 +49,7 @@ def test_deeper_paths_and_higher_recall_take_more_runs():
 def test_pairs_at_the_threshold_chains_and_odd_rows(spark):
     made = [*ODD_TEXTS, "ONE", "one two", prose(0, 40_000), reworded(prose(0, 40_000), 200)]
     for seed in range(1, 150):
-        # 100, 80 and 63 shingles: the first two are exactly at the threshold, the last two below it.
+        # 100, 80 and 63 shingles: the first two are right at the threshold, the last two below.
         made += [" ".join(prose(seed, 104).split()[:words]) for words in (104, 84, 67)]
     chain = prose(999, 400).split()
     made += [" ".join(chain[start : start + 104]) for start in range(0, 290, 10)]

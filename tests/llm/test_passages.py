@@ -80,7 +80,8 @@ def test_the_query_finds_what_brute_force_finds_verbatim(spark, tables):
         words = (text or "").encode().lower().split()
         passages = [hash(tuple(words[i : i + 50])) for i in range(len(words) - 49)]
         shingles = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
-        repeated = {i + j for i, one in enumerate(passages) if one in seen_passages for j in range(50)}
+        starts = [start for start, one in enumerate(passages) if one in seen_passages]
+        repeated = {at for start in starts for at in range(start, start + 50)}
         expected += len(repeated)
         caught += len(repeated & removed_words(found[doc_id]))
         for span in found[doc_id]["passages"]:

@@ -57,7 +57,8 @@ def test_words_are_learnt_from_labels_but_not_from_copies(spark):
     assert set(RUDE) <= terms and "lighthouse" not in terms
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns and "Exchange" not in plan_of(kept)
-    assert [row.doc_id for row in kept.collect()] == [i for i in texts if i % 5] + [i for i, _ in odd]
+    harmless = [i for i in texts if i % 5] + [i for i, _ in odd]
+    assert [row.doc_id for row in kept.collect()] == harmless
 
 
 def test_the_seed_voters_work_without_labels(spark):
@@ -79,7 +80,8 @@ def test_the_query_is_accurate_on_held_out_labels(spark, data_root):
     for doc_id, row in found.items():
         assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 3 == 1)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7)
-    assert not any(found[row.doc_id]["held_out"] for row in training_labels(spark, folder).collect())
+    learnt_from = training_labels(spark, folder).collect()
+    assert not any(found[row.doc_id]["held_out"] for row in learnt_from)
     held_out = [row for row in stored_rows(folder, "labels") if found[row["doc_id"]]["held_out"]]
     verdicts = [(row["toxic"], found[row["doc_id"]]["predicted"]) for row in held_out]
     caught, missed, false_alarms = map(verdicts.count, [(1, 1), (1, 0), (0, 1)])

@@ -49,7 +49,8 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path):
     captures = read_archives(manifest).collect()
     assert manifest.count() > 3
     revisits = {-2: -3, 7: 5}
-    assert Counter((c.page_id, c.refers_to, c.payload_bytes, c.payload) for c in captures) == Counter(
+    found = Counter((c.page_id, c.refers_to, c.payload_bytes, c.payload) for c in captures)
+    assert found == Counter(
         (i, revisits.get(i), len(data), None if i in revisits else data)
         for i, data in ((i, (html or "").encode()) for i, _, html in rows)
     )
@@ -85,7 +86,8 @@ def test_histories_are_ordered_across_ranges(spark, tmp_path):
 
 
 def test_an_empty_table(spark, tmp_path):
-    assert capture_histories(read_archives(write_archives(pages(spark, []), str(tmp_path)))).isEmpty()
+    manifest = write_archives(pages(spark, []), str(tmp_path))
+    assert capture_histories(read_archives(manifest)).isEmpty()
 
 
 def test_the_query_accounts_for_every_page(spark, tables):
