@@ -59,7 +59,8 @@ def within_runs(
     numbers = set(numbers)
     firsts = sorted(number for number in numbers if number - 1 not in numbers)
     ends = sorted(number + 1 for number in numbers if number + 1 not in numbers)
-    tests = [(value >= start_of(first)) & (value < start_of(end)) for first, end in zip(firsts, ends)]
+    runs = zip(map(start_of, firsts), map(start_of, ends))
+    tests = [(value >= first) & (value < end) for first, end in runs]
     # Joining them in pairs keeps the expression shallow.
     while len(tests) > 1:
         tests = [*tests[2:], tests[0] | tests[1]]

@@ -51,9 +51,10 @@ def drop_repeats(
 ) -> DataFrame:
     """Pass on any one row for each key, in a batch or in a stream in append mode.
 
-    A stream drops late rows as in :func:`first_sightings`, and gains the column ``EVENT_TIME``, which
-    carries the watermark to later windows. All copies of a key meet in one task, unless they are
-    first thinned out in several ``flood_lanes``, which takes a ``msg_offset`` and doubles the state.
+    A stream drops late rows as in :func:`first_sightings`, and gains the column ``EVENT_TIME``,
+    which carries the watermark to later windows. All copies of a key meet in one task, unless they
+    are first thinned out in several ``flood_lanes``, which takes a ``msg_offset`` and doubles the
+    state.
     """
     if not readings.isStreaming:
         return readings.dropDuplicates(KEY)

@@ -45,7 +45,7 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def on_days_of(readings: DataFrame, others: DataFrame) -> DataFrame:
-    """Ahead of a join: the readings of the UTC days that ``others`` has, as a filter on the scan."""
+    """Ahead of a join: the readings on the UTC days of ``others``, by a filter on the scan."""
 
     def midnight(day: int) -> Column:
         return start_of_hour(F.lit(day * HOURS_PER_DAY).cast("long"))

@@ -29,10 +29,10 @@ _NOISE_FLOOR = 0.02
 class DriftLimits:
     """What a comparison needs, and from where a change counts.
 
-    A day counts with ``min_hours`` different hourly levels, and is compared if ``min_neighbours`` of
-    the ``neighbours`` nearest stations within ``metres`` have it too. A verdict takes ``min_days``
-    such days, of which ``min_days_each_side`` lie on either side of a jump. A change counts from
-    ``min_score`` and from ``min_factor`` up or down.
+    A day counts with ``min_hours`` different hourly levels, and is compared if ``min_neighbours``
+    of the ``neighbours`` nearest stations within ``metres`` have it too. A verdict takes
+    ``min_days`` such days, of which ``min_days_each_side`` lie on either side of a jump. A change
+    counts from ``min_score`` and from ``min_factor`` up or down.
     """
 
     neighbours: int = 12
@@ -51,9 +51,9 @@ def calibration_changes(
     """One row for every series.
 
     ``verdict`` is ``drift``, ``jump``, ``stable`` or ``not_comparable``. The last has a ``reason``:
-    ``no_position``, ``too_few_days`` or ``too_few_neighbours``. The others have a ``score``, the best
-    change's t statistic. For a change, ``since`` is the first day affected and ``factor`` is what the
-    sensor's readings had been multiplied by on its last day.
+    ``no_position``, ``too_few_days`` or ``too_few_neighbours``. The others have a ``score``, the
+    best change's t statistic. For a change, ``since`` is the first day affected and ``factor`` is
+    what the sensor's readings had been multiplied by on its last day.
     """
     days = checkpointed(_offsets(readings, catalog, limits))
     best = last_per_key(_candidates(days.dropna(subset="y"), limits), _merit(), SERIES)

@@ -23,8 +23,8 @@ class Source:
 
     ``client`` holds Kafka's own client properties, such as ``security.protocol``.
 
-    Raise ``epoch`` by one when the topic has been deleted and created again. The live job then reads
-    the new topic from its beginning, with new checkpoints, into the same two tables.
+    Raise ``epoch`` by one when the topic has been deleted and created again. The live job then
+    reads the new topic from its beginning, with new checkpoints, into the same two tables.
 
     ``max_bytes_per_batch`` bounds those streams over a ``table`` whose result doesn't depend on
     order. ``disorder_minutes`` is how far a message's arrival time may lie before that of a message

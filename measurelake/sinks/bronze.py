@@ -1,7 +1,8 @@
 """The bronze history: every clean reading, repeats included, as append-only Parquet.
 
 Spark shows of a stream's folder only the files in that stream's own log. So the first writer of a
-history takes its folder, any other gets a part under ``_parts``, and :func:`read_bronze` unites them.
+history takes its folder, any other gets a part under ``_parts``, and :func:`read_bronze` unites
+them.
 """
 
 from collections.abc import Sequence

@@ -26,8 +26,9 @@ class KeyedTable:
     """A table for one writer at a time, in which an upsert takes effect whole or not at all.
 
     It is partitioned by the UTC hour of ``time``, one of the key columns, so a key never moves. An
-    upsert writes the hours that it touches to new folders, and then publishes a small JSON file that
-    names the folder of every hour. Hours that no upsert has touched share the table's first folder.
+    upsert writes the hours that it touches to new folders, and then publishes a small JSON file
+    that names the folder of every hour. Hours that no upsert has touched share the table's first
+    folder.
     """
 
     def __init__(
@@ -56,7 +57,7 @@ class KeyedTable:
         return self._rows_of(listing)
 
     def create(self, rows: DataFrame, verify: bool = False) -> None:
-        """Fill a new table, without a shuffle. Keys must be unique; ``verify`` checks that first."""
+        """Fill a new table, without a shuffle. Keys must be unique; ``verify`` checks that."""
         if self._current()[1]:
             raise ValueError(f"{self._path} has rows already")
         name = f"first-{next(self._writes)}"
@@ -74,7 +75,8 @@ class KeyedTable:
         changes = changes.select(*self._columns).persist()
         try:
             key_bytes = sizing.total_bytes(changes.select(*self._key))
-            rows, size, hours = changes.agg(F.count("*"), key_bytes, F.collect_set(self._hour)).first()
+            extent = changes.agg(F.count("*"), key_bytes, F.collect_set(self._hour))
+            rows, size, hours = extent.first()
             if rows:
                 merged = self.merged(changes, hours, retained, size <= sizing.MAX_BROADCAST_BYTES)
                 self._publish(self._write_hours(merged, hours))

@@ -108,7 +108,7 @@ class Replay:
 
 
 def _place_among(firsts: list[int], skipped: int = 0) -> str:
-    """SQL that finds by bisection the last of some sorted offsets that ``msg_offset`` has reached."""
+    """SQL that bisects some sorted offsets for the last that ``msg_offset`` has reached."""
     if not (half := len(firsts) // 2):
         return str(skipped)
     lower, upper = _place_among(firsts[:half], skipped), _place_among(firsts[half:], skipped + half)

@@ -58,7 +58,7 @@ class SegmentFolder:
             found = files.matching(self._spark, self.path, f"{SEGMENT}=*/*.parquet")
             if set(Counter(path.rpartition("/")[0] for path in found).values()) - {width}:
                 raise ValueError(f"every segment in {self.path} must have {width} Parquet files")
-            reader = reader.options(maxFilesPerTrigger=width, maxCachedFiles=width * _LISTED_SEGMENTS)
+            reader.options(maxFilesPerTrigger=width, maxCachedFiles=width * _LISTED_SEGMENTS)
         return reader.parquet(self.path)
 
     def read(self) -> DataFrame:

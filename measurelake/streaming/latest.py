@@ -31,9 +31,9 @@ def is_credible() -> Column:
 class LatestReadings:
     """Keeps the reading with the greatest time of each series; of several, the last to arrive.
 
-    Spark's state store holds each series' maximum, which every task reduces before the shuffle. Each
-    micro-batch upserts the series that it touched into a table. A maximum doesn't depend on the
-    order of its inputs, so neither does the table.
+    Spark's state store holds each series' maximum, which every task reduces before the shuffle.
+    Each micro-batch upserts the series that it touched into a table. A maximum doesn't depend on
+    the order of its inputs, so neither does the table.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -147,7 +147,8 @@ def live_ingest_topic_recreated(spark: SparkSession, data_dir: str) -> DataFrame
         with Replay.by_delivery(messages.where(F.col("topic_epoch") == epoch)) as replay:
             replay.deliver()
             settings = replay_settings(spark, replay, workspace=workspace)
-            live.catch_up(spark, replace(settings, source=replace(settings.source, epoch=epoch)), sink)
+            source = replace(settings.source, epoch=epoch)
+            live.catch_up(spark, replace(settings, source=source), sink)
         added = read_bronze(spark, settings.bronze.path).count() - history_rows
         inserted = curated.read().count() - keys
         report.append((epoch, added, inserted, sink.written - inserted))

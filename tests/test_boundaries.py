@@ -83,7 +83,8 @@ def poll_volume_monitor(run):
 
 @case
 def cross_partition_repeats(run):
-    places = [(1, 0, 900, 5), (1, 0, 901, 1), (1, 1, 3, 6), (1, 2, 1, 5), (2, 0, 0, 0), (2, 0, 1, 0)]
+    places = [(1, 0, 900, 5), (1, 0, 901, 1), (1, 1, 3, 6), (1, 2, 1, 5)]
+    places += [(2, 0, 0, 0), (2, 0, 1, 0)]
     messages = [
         dict(message(offset, raw(value=math.nan), hour), topic_epoch=epoch, topic_partition=part)
         for epoch, part, offset, hour in places
@@ -114,7 +115,8 @@ def backfill_between_live_runs(run):
 
 @case
 def curated_database_health(run):
-    updates = [reading("A", ingested_at=at(99)), reading("A"), reading("a", TICK, ingested_at=at(0))]
+    updates = [reading("A", ingested_at=at(99)), reading("A")]
+    updates.append(reading("a", TICK, ingested_at=at(0)))
     found = run("*", curated_updates=updates)
     assert found == [("after", 2, 2, at(TICK), at(0.25)), ("before", 0, 0, None, None)]
 
@@ -188,8 +190,8 @@ def daily_station_summary(run):
 @case
 def exceedance_episodes(run):
     rows = series([51, 51, 50, 51, 52, 53, None, 51, 51], start=19)
-    found = run("episode_start episode_end mean_value", curated_readings=rows, pollutant_limits=LIMITS)
-    assert found == [(at(22), at(25), 52)]
+    columns = "episode_start episode_end mean_value"
+    assert run(columns, curated_readings=rows, pollutant_limits=LIMITS) == [(at(22), at(25), 52)]
 
 
 @case
@@ -247,7 +249,8 @@ def hourly_gap_fill(run):
 
 @case
 def hourly_wide_table(run):
-    rows = series([1, 3], step=1 - TICK) + series([9], pollutant="pm2.5") + series([9], pollutant="o3")
+    rows = series([1, 3], step=1 - TICK)
+    rows += series([9], pollutant="pm2.5") + series([9], pollutant="o3")
     factors = [reading(factor=2.0), reading(pollutant="pm2.5", factor=1.0)]
     found = run("pm10 pm25 o3 readings", curated_readings=rows, unit_factors=factors)
     assert found == [(4, None, None, 2)]
@@ -312,14 +315,16 @@ def nearest_stations(run):
 
 @case
 def neighbour_cross_check(run):
-    rows, catalog = series([1]) + series([10], "B") + series([20], "C"), in_a_row(A=0, B=9, C=200, D=1)
-    found = run("own_mean neighbours_used neighbour_mean", curated_readings=rows, station_catalog=catalog)
+    rows = series([1]) + series([10], "B") + series([20], "C")
+    catalog, columns = in_a_row(A=0, B=9, C=200, D=1), "own_mean neighbours_used neighbour_mean"
+    found = run(columns, curated_readings=rows, station_catalog=catalog)
     assert found[0] == (1, 2, pytest.approx(12))
 
 
 @case
 def station_directory(run):
-    rows = [reading(city="Old"), reading(city="New", pollutant="co"), reading("A", 1, city="", lat=91.0)]
+    rows = [reading(city="Old"), reading(city="New", pollutant="co")]
+    rows.append(reading("A", 1, city="", lat=91.0))
     assert run("city lat pollutants", curated_readings=rows) == [("New", 52, "co,pm10")]
 
 
@@ -370,7 +375,7 @@ def reconcile_bronze_curated(run):
 
 @case
 def upsert_change_log(run):
-    updates = [reading(), reading(value=2.0, city=None), reading(value=2.0, city=None), reading("B")]
+    updates = [reading(), *[reading(value=2.0, city=None)] * 2, reading("B")]
     found = run("update_id changed_columns", curated_readings=[reading()], curated_updates=updates)
     assert found == [(1, ""), (2, "value,city"), (3, ""), (4, None)]
 
@@ -387,7 +392,8 @@ def outcomes(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
 
         CASES[name](run)
 
-    selected = [t.callspec.params["name"] for t in request.session.items if "outcomes" in t.fixturenames]
+    tests = (test for test in request.session.items if "outcomes" in test.fixturenames)
+    selected = [test.callspec.params["name"] for test in tests]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {name: pool.submit(check, name, tmp_path_factory.mktemp(name)) for name in selected}
     pool.shutdown(cancel_futures=True)

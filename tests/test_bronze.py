@@ -57,7 +57,8 @@ def test_a_missing_file_is_an_error_unless_its_day_has_expired(spark, tmp_path):
     next(Path(path).glob(f"*={at(0).date()}/*/*.parquet")).unlink()
     with pytest.raises(Exception, match="FILE_NOT_EXIST"):
         read_bronze(spark, path).collect()
-    assert bronze_folders.expire(spark, path, at(24).date()) == [f"{path}/event_date={at(0).date()}"]
+    expired = bronze_folders.expire(spark, path, at(24).date())
+    assert expired == [f"{path}/event_date={at(0).date()}"]
     assert tuples(read_bronze(spark, path), "station_id") == [("new",)]
 
 

@@ -53,7 +53,8 @@ def test_live_runs_and_a_backfill_leave_one_history(run, spark, tmp_path):
     live = "live", *settings, "--until-caught-up"
     for segment, command in enumerate([live, ("backfill", *settings), live]):
         sent = raw("on time", 10 * segment), raw("late", -10 * segment)
-        write_segment(tmp_path / "topic", segment, map(message, (2 * segment, 2 * segment + 1), sent))
+        offsets = 2 * segment, 2 * segment + 1
+        write_segment(tmp_path / "topic", segment, map(message, offsets, sent))
         assert run(*command)[0] == 0
     assert run("repair", *settings) == (0, "2 keys inserted\n")
     assert run("compact", *settings, f"{tmp_path}/archive")[0] == 0

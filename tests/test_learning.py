@@ -131,8 +131,12 @@ def test_the_surface_predicts_stations_that_it_has_not_seen(spark):
     assert 0.8 <= np.exp(found.level).between(found.low, found.high).mean() <= 0.98
 
 
+def readings_and_catalog(spark, data_dir: str) -> list:
+    return [load(spark, data_dir, name) for name in ("curated_readings", "station_catalog")]
+
+
 def test_a_drift_planted_in_the_sample_is_found_and_no_series_is_left_out(spark, tables):
-    curated, catalog = (load(spark, tables, name) for name in ("curated_readings", "station_catalog"))
+    curated, catalog = readings_and_catalog(spark, tables)
     found = frame(drift.sensor_drift_detection(spark, tables))
     assert len(found) == curated.select("station_id", "pollutant").distinct().count()
     assert (found.reason.notna() == found.score.isna()).all()
@@ -151,7 +155,8 @@ def test_the_map_of_the_sample_has_no_holes_between_its_stations(spark, tables):
     mapped = surface.pollution_surface(spark, tables)
     points = frame(mapped.where((F.col("pollutant") == "pm10") & (F.col("hour_start") == noon)))
     stations = frame(load(spark, tables, "station_catalog")).query("45 < lat < 56 and 2 < lon < 25")
-    lats, lons = (np.arange(np.ceil(4 * c.min()), 4 * c.max()) / 4 for c in (stations.lat, stations.lon))
+    quarters = 4 * stations.lat, 4 * stations.lon
+    lats, lons = (np.arange(np.ceil(axis.min()), axis.max()) / 4 for axis in quarters)
     grid = {(lat, lon) for lat in lats for lon in lons}
     assert len(grid) > 5 * len(stations) and grid <= set(zip(points.lat, points.lon))
     assert not points.duplicated(["lat", "lon"]).any()
@@ -159,7 +164,7 @@ def test_the_map_of_the_sample_has_no_holes_between_its_stations(spark, tables):
 
 
 def test_the_surface_holds_at_stations_left_out_of_the_sample(spark, data_root):
-    given = (load(spark, str(data_root / "sf0.1"), t) for t in ("curated_readings", "station_catalog"))
+    given = readings_and_catalog(spark, str(data_root / "sf0.1"))
     observed = surface.station_hours(*given).where("pollutant = 'pm10'")
     held_out = F.pmod(F.hash("station_id"), F.lit(5)) == 0
     found = frame(surface.Surface(observed.where(~held_out)).estimate(observed.where(held_out)))

@@ -53,7 +53,8 @@ def test_a_ranking_is_cut_before_its_shuffle_and_reads_little(spark, small_table
 
 
 def test_upkeep_scans_only_the_days_that_it_needs(spark, small_tables, plan_of):
-    curated, updates = (load(spark, small_tables, t) for t in ("curated_readings", "curated_updates"))
+    curated = load(spark, small_tables, "curated_readings")
+    updates = load(spark, small_tables, "curated_updates")
     corrections = all_jobs()["missed_corrections"](spark, small_tables)
     for rows in (corrections, touched_summaries(curated, updates)):
         assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(observed_at,", plan_of(rows))

@@ -130,8 +130,8 @@ def test_segments_of_several_files_stay_whole_and_in_order(spark, tmp_path, monk
     monkeypatch.setattr(replay_module, "_MIN_ROWS_PER_FILE", 1)
     path, batches = f"{tmp_path}/topic", []
     for hours in ([50, 1, 25, 1, 1, 50], [99] * 7):
-        sent = table(spark, (message(n, None, hour) for n, hour in enumerate(hours)), "topic_messages")
-        with Replay.by_delivery(sent, path) as replay:
+        sent = (message(n, None, hour) for n, hour in enumerate(hours))
+        with Replay.by_delivery(table(spark, sent, "topic_messages"), path) as replay:
             stream = replay.stream()
 
     def note(batch, _) -> None:
@@ -145,10 +145,10 @@ def test_segments_of_several_files_stay_whole_and_in_order(spark, tmp_path, monk
 @pytest.mark.parametrize("kind", ["alerts", "latest", "pairs"])
 def test_stored_state_stays_flat_over_twenty_batches_and_a_restart(spark, tmp_path, kind):
     limits, path = table(spark, [reading(hourly_limit=50)], "pollutant_limits"), str(tmp_path)
-    start, state, results = {
-        "alerts": (lambda s: LimitAlerts(spark, path).start(s, limits), "states", LimitAlerts),
-        "latest": (lambda s: LatestReadings(spark, path).start(s, SMALL_STATE), "table", LatestReadings),
-        "pairs": (lambda s: ParticlePairs(spark, path).start(s), "waiting", ParticlePairs),
+    monitor, arguments, state = {
+        "alerts": (LimitAlerts, [limits], "states"),
+        "latest": (LatestReadings, [SMALL_STATE], "table"),
+        "pairs": (ParticlePairs, [], "waiting"),
     }[kind]
     sent = [
         (24 * day, raw("A", 24 * day, 99.0 * (day % 2), pollutant=pollutant))
@@ -158,9 +158,10 @@ def test_stored_state_stays_flat_over_twenty_batches_and_a_restart(spark, tmp_pa
     with deliveries(spark, *sent) as replay:
         for runs, batches in enumerate([3, 17], start=1):
             replay.deliver(batches)
-            control.run_through(start(replay.folder.stream().drop(SEGMENT)))
+            messages = replay.folder.stream().drop(SEGMENT)
+            control.run_through(monitor(spark, path).start(messages, *arguments))
             assert len(list(tmp_path.glob(f"{state}/run-*/*/"))) == 2 * runs
-    assert results(spark, path).read().count() == dict(alerts=19, latest=2, pairs=20)[kind]
+    assert monitor(spark, path).read().count() == dict(alerts=19, latest=2, pairs=20)[kind]
 
 
 def test_alerts_go_by_arrival_where_there_are_several_partitions(spark, tmp_path):
