@@ -1,11 +1,12 @@
 """Linking documents whose sets of word shingles are similar, by a chosen-path join.
 
-The method is that of Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018).
+The method is that of Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join"
+(2018).
 
 1. Documents with equal sets become one set with a number of copies.
 2. A run splits all sets, again and again, on tokens sampled through min-hashes. Similar sets
-   usually stay together on some path. A bucket is final once it is small, or so alike that another
-   split would save no work. Runs are repeated until the target recall is reached.
+   usually stay together on some path. A bucket is final once it is so small, or so alike, that
+   another split would save little. Runs are repeated until the target recall is reached.
 3. Final buckets are compared by brute force, exactly and in tiles of bounded size. A tile returns a
    count and one link per document, never its pairs, and connected components give the classes.
 """
@@ -25,6 +26,7 @@ from measurelake.llm import arrays, tables, tasks
 from measurelake.llm.tasks import INT, INTS, LONG, LONGS, stored, table_of, text_function
 from measurelake.llm.texts import Texts, Words
 from measurelake.operators.components import connected_components
+from measurelake.operators.lookups import look_up
 from measurelake.operators.sizing import broadcast_if_small
 
 _SKETCH = pa.struct({"digest": pa.binary(), "size": INT, "tokens": INTS, "bits": LONG})
@@ -32,6 +34,7 @@ _TALLIES = pa.schema({"set_id": LONG, "links": LONG, "reaches": LONG})
 
 _MIN_HASHES = 64
 _FIRST_DEPTH, _USUAL_DEPTH = 2, 6
+_DENSE_SHARE = 0.9
 _TILE_SETS, _TILE_SHINGLES = 512, 1_000_000
 _COLUMNS_AT_ONCE = 4096
 
@@ -41,7 +44,8 @@ class JoinRule:
     """Documents are linked if their shingle sets have a Jaccard similarity of ``similarity``.
 
     ``recall`` is the chance to find the hardest pair: right at the threshold, on the deepest path.
-    Buckets of up to ``bucket_sets`` sets are compared by brute force.
+    A bucket is compared by brute force once a split would spare a set ``bucket_sets`` others at
+    most.
     """
 
     shingle_words: int = 5
@@ -80,7 +84,7 @@ def similarity_classes(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFram
 
 
 def drop_near_duplicates(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
-    """One row of each similarity class, the one with the smallest id, and all rows without an id."""
+    """The row with the smallest id of each similarity class, and all rows without an id."""
     firsts = _classes(docs, rule).where("doc_id = class_id").select("doc_id", "text_key")
     keyed = docs.select("doc_id", _text_key(), F.struct("*").alias("row"))
     kept = keyed.join(firsts, ["doc_id", "text_key"], "left_semi")
@@ -114,8 +118,8 @@ def _classes(docs: DataFrame, rule: JoinRule) -> DataFrame:
     components = connected_components(tallies.select("set_id", "reaches").toDF("a", "b"))
     links = tallies.groupBy("set_id").agg(F.sum("links").alias("links"))
     linked = stored(links.join(components.toDF("set_id", "component"), "set_id"), "linked")
-    names = linked.groupBy("component").agg(F.min("set_id").alias("class_id"))
-    verdicts = sets.join(linked.join(names, "component"), "set_id", "left").select(
+    names = stored(linked.groupBy("component").agg(F.min("set_id").alias("class_id")), "names")
+    verdicts = sets.join(look_up(linked, names, ["component"]), "set_id", "left").select(
         "digest",
         F.coalesce("class_id", "set_id").alias("class_id"),
         (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
@@ -164,11 +168,12 @@ def _final_buckets(sets: DataFrame, rule: JoinRule) -> DataFrame:
         for _ in range(_FIRST_DEPTH - 1):
             paths = _split(paths, rule)
         for depth in count(_FIRST_DEPTH):
-            final, unfinished = _triage(_split(paths, rule).select("bucket", "set_id"), sets, rule)
-            found.append(final)
-            if unfinished is None:
+            members = _shared_buckets(_split(paths, rule), rule, depth)
+            found.append(members.where("is_final").select("least", "set_id"))
+            unfinished = members.where("not is_final").select("bucket", "set_id")
+            if unfinished.isEmpty():
                 break
-            paths = unfinished.join(sets, "set_id")
+            paths = sets.join(broadcast_if_small(unfinished), "set_id")
         runs, deepest = needed, max(deepest, depth)
     return stored(reduce(DataFrame.union, found).toDF("bucket", "set_id").distinct(), "buckets")
 
@@ -179,36 +184,36 @@ def _split(paths: DataFrame, rule: JoinRule) -> DataFrame:
     branches = F.sequence(F.lit(1), F.floor(draw + 1 / rule.similarity).cast("int"))
     column = F.pmod(F.xxhash64("bucket", "branch"), F.lit(_MIN_HASHES)).cast("int")
     child = F.xxhash64("bucket", "branch", F.get("tokens", column))
-    return paths.withColumn("branch", F.explode(branches)).withColumn("bucket", child).drop("branch")
+    branched = paths.withColumn("branch", F.explode(branches))
+    return branched.withColumn("bucket", child).drop("branch")
 
 
-def _triage(paths: DataFrame, sets: DataFrame, rule: JoinRule) -> tuple[DataFrame, DataFrame | None]:
-    """The members of final buckets with their bucket's smallest set, and those to split further."""
-    sizes = paths.groupBy("bucket").agg(F.count("*").alias("sets"), F.min("set_id").alias("least"))
-    shared = stored(paths.join(sizes.where(F.col("sets") > 1), "bucket"), "paths")
-    is_small = F.col("sets") <= rule.bucket_sets
-    small, large = shared.where(is_small).select("least", "set_id"), shared.where(~is_small)
-    if large.isEmpty():
-        return small, None
+def _shared_buckets(paths: DataFrame, rule: JoinRule, depth: int) -> DataFrame:
+    """The sets that share a bucket, with its ``least`` set and whether it ``is_final``."""
+    # At first nearly all buckets hold a single set, and are not worth measuring.
+    similarity = _mean_similarity() if depth > _FIRST_DEPTH else F.lit(0.0)
+    size, parted_share = F.count("*"), 1 - similarity / (_DENSE_SHARE * rule.similarity)
+    is_final = size * parted_share <= rule.bucket_sets
+    verdict = size.alias("sets"), F.min("set_id").alias("least"), is_final.alias("is_final")
+    shared = stored(paths.groupBy("bucket").agg(*verdict).where("sets > 1").drop("sets"), "shared")
+    return stored(look_up(paths.select("bucket", "set_id"), shared, ["bucket"]), "paths")
 
-    # The chance that two members agree on a bit gives the mean similarity of a bucket's pairs.
-    signs = (f"sum(2 * bit_get(bits, {bit}) - 1)" for bit in range(_MIN_HASHES))
-    squares = F.expr(" + ".join(f"pow({sign}, 2)" for sign in signs)) / _MIN_HASHES
+
+def _mean_similarity() -> Column:
+    """That of a bucket's pairs, from how lopsided each of its bits is; no pair is formed."""
+    squares = (f"pow(sum(2 * bit_get(bits, {bit}) - 1), 2)" for bit in range(_MIN_HASHES))
     size = F.count("*").cast("double")
-    is_dense = (squares - size) / (size * (size - 1)) >= 0.9 * rule.similarity
-    density = large.join(sets, "set_id").groupBy("bucket").agg(is_dense.alias("is_dense"))
-    large = stored(large.join(density, "bucket"), "paths")
-    unfinished = large.where(~F.col("is_dense")).select("bucket", "set_id")
-    final = small.union(large.where("is_dense").select("least", "set_id"))
-    return final, None if unfinished.isEmpty() else unfinished
+    return F.try_divide(F.expr(" + ".join(squares)) / _MIN_HASHES - size, size * (size - 1))
 
 
 def _tiles(buckets: DataFrame, sets: DataFrame, texts: DataFrame, rule: JoinRule) -> DataFrame:
     """Cut each bucket into slices of bounded size, and send every two slices to one ``tile``."""
-    members = buckets.join(sets.select("set_id", "text_key", "copies", "size"), "set_id")
+    facts = sets.select("set_id", "text_key", "copies", "size")
+    members = stored(facts.join(broadcast_if_small(buckets), "set_id"), "members")
     load = F.greatest(F.count("*") / _TILE_SETS, F.sum("size") / _TILE_SHINGLES)
     slices = members.groupBy("bucket").agg(F.ceil(load).cast("int").alias("slices"))
-    wanted = members.join(slices, "bucket").groupBy("set_id", "text_key", "copies")
+    sliced = look_up(members, stored(slices, "slices"), ["bucket"])
+    wanted = sliced.groupBy("set_id", "text_key", "copies")
     wanted = stored(wanted.agg(F.collect_list(F.struct("bucket", "slices")).alias("all")), "wanted")
 
     shingles = text_function(partial(_shingle_sets, rule), LONGS)("text")
