@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 import measurelake
 from measurelake.llm import arrays
 from measurelake.llm.texts import Texts
+from measurelake.session import session_options
 from measurelake.storage import files
 from measurelake.storage.workspace import Workspace
 
@@ -26,6 +27,8 @@ INT, LONG = pa.int32(), pa.int64()
 INTS, LONGS = pa.list_(INT), pa.list_(LONG)
 SPANS = pa.list_(pa.struct({"start": LONG, "end": LONG}))
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _supplied_contexts = WeakSet()
 
 
@@ -45,8 +48,12 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once, into a table in the shared folder that outlives any executor."""
-    return Workspace(rows.sparkSession, label).store("rows", rows)
+    """Compute rows once, into a table in the shared folder that outlives any executor.
+
+    The shuffle files behind it are freed at once, not whenever garbage is next collected.
+    """
+    with session_options(rows.sparkSession, _FREE_SHUFFLES):
+        return Workspace(rows.sparkSession, label).store("rows", rows)
 
 
 def per_partition(
@@ -105,7 +112,7 @@ def _blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
 def text_function(
     function: Callable[..., pa.Array], returns: pa.DataType, block_bytes: int = BLOCK_BYTES
 ) -> Callable[..., Column]:
-    """A column function from one that takes a :class:`Texts` per column and gives a value per row."""
+    """A column function from one that maps a :class:`Texts` per column to a value per row."""
     ship_package(SparkSession.active())
 
     def by_blocks(*columns: pa.Array) -> pa.Array:
