@@ -12,7 +12,8 @@ two. Exactly one path is left, and it is the model's own encoding (Berglund and
 
 import math
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -24,14 +25,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from measurelake.llm import arrays, tables
-from measurelake.llm.tasks import INTS, ship_package, text_function
+from measurelake.llm.tasks import INTS, blocks_of, ship_package, text_function
 from measurelake.llm.texts import Texts
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _MARK = "▁"
 _ENCODED = pa.struct({"ids": INTS, "round_trips": pa.bool_()})
-_BLOCK_BYTES = 16 * 1024 * 1024
+_BLOCK_BYTES, _PART_BYTES = 16 * 1024 * 1024, 1024 * 1024
 _UNKNOWN_PENALTY = 10.0
 # Field numbers of the trainer settings and of the model type in a model file, and two of the types.
 _TRAINER_FIELD, _TYPE_FIELD, _UNIGRAM, _BPE = 2, 3, 1, 2
@@ -123,8 +124,18 @@ class _Pieces:
         self._surfaces = pa.array(map(self._surface, range(len(self._pieces))), pa.binary())
 
     def encode_and_check(self, texts: Texts) -> pa.Array:
-        ids = self._encode(texts)
-        return arrays.struct(ids=ids, round_trips=pc.equal(self.decode(ids), texts.to_arrow()))
+        """One trie serves all texts, while small parts of them are split and put together."""
+        whole = texts.to_arrow()
+        parts = [whole[rows] for rows in blocks_of(whole, _PART_BYTES)]
+        words, bounds = zip(*map(self._words, parts))
+        distinct = pa.concat_arrays([coded.dictionary for coded in words]).dictionary_encode()
+        encodings, places, results = self._encodings(distinct.dictionary), distinct.indices, []
+        for part, coded, offsets in zip(parts, words, bounds):
+            by_word = encodings.take(places.take(coded.indices))
+            ids = arrays.lists(by_word.offsets.take(offsets), by_word.values)
+            results.append(arrays.struct(ids=ids, round_trips=pc.equal(self.decode(ids), part)))
+            places = places[len(coded.dictionary) :]
+        return pa.concat_arrays(results)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         values = pc.list_flatten(ids)
@@ -144,17 +155,22 @@ class _Pieces:
         text = piece.replace(_MARK, " ") if piece in self._ids else self._library.decode([piece_id])
         return text.encode()
 
-    def _encode(self, texts: Texts) -> pa.ListArray:
-        plain = (self._library.normalize(text.as_py()) for text in texts.to_arrow())
-        spaced = Texts.of(pa.array((t.replace(_MARK.encode(), b" ") for t in plain), pa.binary()))
+    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The normalized words of some texts, and the offsets of each text's words."""
+        marked = (self._library.normalize(text.as_py()) for text in texts)
+        spaced = Texts.of(pa.array((t.replace(_MARK.encode(), b" ") for t in marked), pa.binary()))
         starts = self._word_starts(spaced)
         coded = Texts(spaced.data, starts).to_arrow(pa.string()).dictionary_encode()
-        in_order = pc.array_sort_indices(coded.dictionary).to_numpy()
-        words = pc.replace_substring(coded.dictionary.take(in_order), " ", _MARK)
-        encodings = pa.array(self._walk_trie(words.to_numpy(zero_copy_only=False)), INTS)
-        by_word = encodings.take(np.argsort(in_order)).take(coded.indices)
-        offsets = by_word.offsets.to_numpy()[np.searchsorted(starts, spaced.offsets)]
-        return arrays.lists(offsets, by_word.values)
+        return coded, np.searchsorted(starts, spaced.offsets)
+
+    def _encodings(self, words: pa.Array) -> pa.ListArray:
+        in_order = pc.array_sort_indices(words).to_numpy()
+        marked = pc.replace_substring(words.take(in_order), " ", _MARK)
+        ids, offsets = array("i"), array("i", [0])
+        for encoding in self._walk_trie(marked.to_numpy(zero_copy_only=False)):
+            ids.extend(encoding)
+            offsets.append(len(ids))
+        return arrays.lists(np.asarray(offsets), np.asarray(ids)).take(np.argsort(in_order))
 
     def _word_starts(self, texts: Texts) -> np.ndarray:
         """A word starts with the spaces before it. Line breaks that no piece has stand alone."""
@@ -167,7 +183,7 @@ class _Pieces:
             opens[breaks] = opens[breaks + 1] = True
         return np.flatnonzero(opens)
 
-    def _walk_trie(self, words: np.ndarray) -> Iterator[list[int]]:
+    def _walk_trie(self, words: Iterable[str]) -> Iterator[list[int]]:
         """Encode sorted words. ``stack[n]`` describes the best path through the first n characters.
 
         It holds that path's score, its last piece and where that starts, and the earliest position

@@ -74,7 +74,7 @@ def per_block(
     """Apply a function to blocks of rows whose ``text`` adds up to a bounded size."""
 
     def by_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        return (function(batch[block]) for batch in batches for block in _blocks(batch["text"]))
+        return (function(batch[block]) for batch in batches for block in blocks_of(batch["text"]))
 
     return per_partition(rows, by_blocks, schema)
 
@@ -102,7 +102,7 @@ def table_of(schema: pa.Schema, **columns) -> pa.Table:
     return pa.table({name: columns[name] for name in schema.names}).cast(schema)
 
 
-def _blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
+def blocks_of(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Consecutive rows that exceed ``block_bytes`` by their last text at most."""
     starts = arrays.offsets_of(np.asarray(pc.binary_length(texts).fill_null(0)))[:-1]
     cuts = np.flatnonzero(np.diff(starts // block_bytes)) + 1
@@ -118,7 +118,7 @@ def text_function(
     def by_blocks(*columns: pa.Array) -> pa.Array:
         results = [
             function(*(Texts.of(column[rows]) for column in columns)).cast(returns)
-            for rows in _blocks(columns[0], block_bytes)
+            for rows in blocks_of(columns[0], block_bytes)
         ]
         return results[0] if len(results) == 1 else pa.concat_arrays(results)
 
