@@ -63,7 +63,7 @@ def remove_repeated_bytes(
     sharding = Sharding.of(docs, shard_bytes)
     search = _Search(sharding, width, crowd)
     dealt = sharding.deal(texts)
-    copies = _whole_copies(dealt, width)
+    copies = _whole_copies(texts, width).withColumn("shard", sharding.shard_of("doc_id"))
     originals = _without(dealt, copies)
 
     notes = tasks.per_group(originals, "shard", search.count_anchors, _NOTES)
@@ -90,14 +90,19 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _whole_copies(dealt: DataFrame, width: int) -> DataFrame:
-    """One repeat for each exact copy of an earlier document, which then stands for its copies."""
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    texts = dealt.select("shard", "doc_id", F.octet_length("text").alias("end"), digest)
-    texts = texts.where(F.col("end") >= width)
-    firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copies = texts.join(firsts.where(F.col("n") > 1), "digest").where("doc_id > first")
-    return copies.select("shard", "doc_id", F.lit(0).alias("start"), "end")
+def _whole_copies(texts: DataFrame, width: int) -> DataFrame:
+    """One repeat for each exact copy of an earlier document, which then stands for its copies.
+
+    Ids with several rows take no part in this, and are left to the search.
+    """
+    content = F.struct(F.unhex(F.sha2("text", 256)), F.octet_length("text").alias("end"))
+    rows = F.count("*").alias("n")
+    by_id = texts.where(F.col("doc_id").isNotNull()).select("doc_id", content.alias("content"))
+    by_id = by_id.groupBy("doc_id").agg(F.max("content").alias("content"), rows)
+    contents = tasks.stored(by_id.where(f"n = 1 and content.end >= {width}").drop("n"), "contents")
+    firsts = contents.groupBy("content").agg(F.min("doc_id").alias("first"), rows)
+    copies = contents.join(firsts.where("n > 1"), "content").where("doc_id > first")
+    return tasks.stored(copies.select("doc_id", F.lit(0).alias("start"), "content.end"), "copies")
 
 
 def _without(dealt: DataFrame, copies: DataFrame) -> DataFrame:
