@@ -1,8 +1,7 @@
 """Burrows-Wheeler transforms of string collections: building them, and merging them.
 
 The merge is the interleave refinement of Holt and McMillan ("Merging of multi-string BWTs with
-applications", 2014), with common prefixes derived on the way as in Egidi and Manzini ("Lightweight
-BWT and LCP merging via the Gap algorithm", 2017).
+applications", 2014), stopped at a given depth and taken several symbols at a time.
 """
 
 from dataclasses import dataclass
@@ -13,6 +12,7 @@ from measurelake.llm import arrays
 from measurelake.llm.texts import Texts
 
 _ALPHABET = 256
+_SYMBOLS_PER_PASS = 5
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
@@ -66,22 +66,39 @@ class Transforms:
         Returns their strings and starts in merged order, and the length of the prefix, up to
         ``depth``, that each has in common with the one before it.
 
-        No suffixes are compared. A pass reads the symbol before each row from that row's own
-        transform, deals the rows out by it without changing their order otherwise, and moves each
-        to the suffix that starts with the symbol. That makes the order right for one more byte.
+        The interleave starts with one transform after the other. A pass reads the symbols before
+        each row from that row's own transform, deals the rows out by them without changing their
+        order otherwise, and moves each to the suffix that starts with those symbols. That makes the
+        order right for so many more bytes, and the texts are never rebuilt.
         """
-        symbols, longer = self.symbols.data, self._last_to_first()
-        rows, strings, starts = self._rows_from(depth, longer)
-        interleave = np.arange(len(rows))
-        common = np.zeros(len(rows), np.min_scalar_type(depth))
-        for _ in range(depth if rows.size else 0):
-            before = symbols.take(rows)
-            dealt = np.argsort(before, kind="stable")
+        last_to_first = self._last_to_first()
+        first_rows, strings, starts = self._rows_from(depth, last_to_first)
+        sizes = np.diff([*range(0, depth, _SYMBOLS_PER_PASS), depth]).tolist()
+        strides = {size: self._stride(size, last_to_first) for size in set(sizes)}
+
+        rows, interleave = first_rows, np.arange(len(first_rows))
+        for size in sizes:
+            before, longer = strides[size]
+            dealt = arrays.stable_order(before.take(rows))
             rows, interleave = longer.take(rows.take(dealt)), interleave.take(dealt)
-            common[1:] = _least_between(common, dealt) + 1
-            common[arrays.run_starts(before.take(dealt))] = 0
+
+        # Neighbours take the same steps once more. Each mismatch starts their common prefix anew.
+        rows, common = first_rows[interleave], np.zeros(len(rows), np.int32)
+        for size in sizes:
+            before, longer = strides[size]
+            symbols, rows = before.take(rows), longer.take(rows)
+            differing_bits = np.frexp(symbols[1:] ^ symbols[:-1])[1]
+            common[1:] = common[1:] * (differing_bits == 0) + size - (differing_bits + 7 >> 3)
         return strings[interleave], starts[interleave] - depth, common
 
+    def _stride(self, size: int, last_to_first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each row, the ``size`` symbols before it as one number, and the row they lead to."""
+        before, rows = self.symbols.data.astype("<i8"), last_to_first
+        for place in range(1, size):
+            before.view(np.uint8)[place::8] = self.symbols.data.take(rows)
+            rows = last_to_first.take(rows)
+        return before, rows
+
     def _last_to_first(self) -> np.ndarray:
         """For each row, the row of its own transform whose suffix is one symbol longer."""
         keys = arrays.owners(self.symbols.sizes) * _ALPHABET + self.symbols.data
@@ -94,20 +111,7 @@ class Transforms:
         ends = arrays.ranges(self.symbols.offsets[:-1], self.counts)
         walk = np.stack([ends, np.arange(len(ends)), self.lengths])
         found = [walk[:, :0]]
-        while (walk := walk[:, walk[2] >= depth]).size:
+        while (walk := walk.compress(walk[2] >= depth, axis=1)).size:
             found.append(walk)
             walk = np.stack([longer[walk[0]], walk[1], walk[2] - 1])
         return np.concatenate(found, axis=1)
-
-
-def _least_between(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """The least of ``values[a + 1:b + 1]`` for consecutive positions; arbitrary unless a < b."""
-    before, last = positions[:-1], positions[1:]
-    level = np.frexp(np.maximum(last - before, 1))[1] - 1
-    # Row k holds the least of the 2**k values that end at each position.
-    table = np.tile(values, (level.max(initial=0) + 1, 1))
-    for k in range(1, len(table)):
-        half = 1 << (k - 1)
-        np.minimum(table[k - 1, half:], table[k - 1, :-half], out=table[k, half:])
-    row = level * np.int64(len(values))
-    return np.minimum(table.take(row + last), table.take(row + before + (1 << level), mode="clip"))
