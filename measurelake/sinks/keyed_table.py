@@ -3,7 +3,7 @@
 import json
 from collections.abc import Collection, Iterable, Sequence
 from functools import cached_property
-from itertools import count
+from itertools import count, filterfalse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from measurelake.storage.commits import read_folders
 from measurelake.storage.workspace import Workspace
 
 _HOUR = "hour"
+_MAX_FOLDERS_FOR_FEW_CHANGES = 16
 
 Listing = dict[int, str]
 
@@ -26,9 +27,9 @@ class KeyedTable:
     """A table for one writer at a time, in which an upsert takes effect whole or not at all.
 
     It is partitioned by the UTC hour of ``time``, one of the key columns, so a key never moves. An
-    upsert writes the hours that it touches to new folders, and then publishes a small JSON file
-    that names the folder of every hour. Hours that no upsert has touched share the table's first
-    folder.
+    upsert writes the hours that it touches anew, and then publishes a small JSON file that names
+    the folder of every hour. Hours share a folder after the first fill, and after a few changes to
+    very many of them, which would otherwise make many tiny files.
     """
 
     def __init__(
@@ -71,6 +72,7 @@ class KeyedTable:
         """Insert or replace rows, at most one for each key, and return their number.
 
         The ``retained`` columns keep their stored values. Without changes the table stays as it is.
+        After the loss of an executor they are computed again, and must then have the same keys.
         """
         changes = changes.select(*self._columns).persist()
         try:
@@ -78,8 +80,8 @@ class KeyedTable:
             extent = changes.agg(F.count("*"), key_bytes, F.collect_set(self._hour))
             rows, size, hours = extent.first()
             if rows:
-                merged = self.merged(changes, hours, retained, size <= sizing.MAX_BROADCAST_BYTES)
-                self._publish(self._write_hours(merged, hours))
+                few = size <= sizing.MAX_BROADCAST_BYTES
+                self._publish(self._write(self.merged(changes, hours, retained, few), hours, few))
             return rows
         finally:
             changes.unpersist()
@@ -94,21 +96,20 @@ class KeyedTable:
         return changes.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()})
 
     def _rows_of(self, listing: Listing) -> DataFrame:
-        shared = {hour: folder for hour, folder in listing.items() if not _is_hour(folder)}
-        own = read_folders(self._spark, filter(_is_hour, listing.values()), self._with_hour)
-        if shared:
-            first = read_folders(self._spark, set(shared.values()), self._with_hour)
-            own = first.where(within_runs(F.col(_HOUR), shared)).union(own)
-        return own.drop(_HOUR)
-
-    def _write_hours(self, rows: DataFrame, hours: Collection[int]) -> Listing:
+        rows = read_folders(self._spark, filter(_is_hour, listing.values()), self._with_hour)
+        for folder in sorted(set(filterfalse(_is_hour, listing.values()))):
+            current = within_runs(F.col(_HOUR), (h for h in listing if listing[h] == folder))
+            rows = read_folders(self._spark, [folder], self._with_hour).where(current).union(rows)
+        return rows.drop(_HOUR)
+
+    def _write(self, rows: DataFrame, hours: Collection[int], few: bool) -> Listing:
         folder = self._run.path(f"upsert-{next(self._writes)}")
         clustered = sizing.clustered_by(rows.select(*self._columns, self._hour), _HOUR)
+        if few and len(hours) > _MAX_FOLDERS_FOR_FEW_CHANGES:
+            clustered.sortWithinPartitions(_HOUR).write.parquet(folder)
+            return dict.fromkeys(hours, folder)
         clustered.write.parquet(folder, partitionBy=_HOUR)
-        names = {hour: f"{_HOUR}={hour}" for hour in hours}
-        if set(files.names_in(self._spark, folder, _HOUR)) != set(names.values()):
-            raise RuntimeError("the changes came out differently when they were computed again")
-        return {hour: f"{folder}/{name}" for hour, name in names.items()}
+        return {hour: f"{folder}/{_HOUR}={hour}" for hour in hours}
 
     def _current(self) -> tuple[str | None, Listing]:
         """The newest listing, and the file that holds it."""
@@ -126,9 +127,12 @@ class KeyedTable:
         for path in self._superseded:
             if path.startswith(self._run.path("")):
                 self._run.remove(path.removeprefix(self._run.path("")))
-        replaced = filter(_is_hour, _only(listing, changed).values())
-        in_use = {_parent(folder) for folder in (listing | changed).values()}
-        self._superseded = [old if _parent(old) in in_use else _parent(old) for old in replaced]
+        in_use = set((listing | changed).values())
+        writes_in_use = set(map(_write_of, in_use))
+        self._superseded = [
+            old if _write_of(old) in writes_in_use else _write_of(old)
+            for old in set(listing.values()) - in_use
+        ]
         self._superseded += [previous] if previous else []
 
     @cached_property
@@ -144,8 +148,8 @@ def _is_hour(folder: str) -> bool:
     return folder.rpartition("/")[2].startswith(f"{_HOUR}=")
 
 
-def _parent(folder: str) -> str:
-    return folder.rpartition("/")[0]
+def _write_of(folder: str) -> str:
+    return folder.rpartition("/")[0] if _is_hour(folder) else folder
 
 
 def _version_of(listing_file: str) -> int:

@@ -56,6 +56,15 @@ def test_a_correction_writes_only_its_hour(spark, path):
     assert curated.read().count() == 2 * curated.read([at(0).date()]).count() == len(stored)
 
 
+def test_few_changes_to_many_hours_make_one_folder(spark, curated, path):
+    for value in (7.0, 8.0):
+        curated.upsert(changes(spark, *(reading("A", hour + value, value) for hour in range(30))))
+    curated.upsert(changes(spark, reading("A", 10, 9.0)))
+    assert len({name.rpartition("/")[0] for name in curated.read().inputFiles()}) == 4
+    counts = curated.read().groupBy("value").count()
+    assert tuples(counts) == [(1.0, 1), (2.0, 1), (7.0, 1), (8.0, 29), (9.0, 1)]
+
+
 def test_many_changes_shuffle_only_their_hours(spark, path, capsys):
     rows, hour = changes(spark, *STORED), int(at(5).timestamp()) // 3600
     target = keyed_table.KeyedTable(spark, path, rows.schema, KEY, "observed_at")
