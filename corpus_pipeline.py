@@ -49,9 +49,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written as Parquet and read again."""
+    """Apply all stages to the documents.
+
+    Each result is written as Parquet, read again by the next stage, and removed after that stage.
+    """
     workspace = Workspace(spark, "corpus")
-    docs = tables.load(spark, sf_dir, "documents")
+    docs, previous = tables.load(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         docs = workspace.store(name, stage(spark, docs, sf_dir))
+        if previous:
+            workspace.remove(previous)
+        previous = name
     return docs
