@@ -26,6 +26,7 @@ from measurelake.llm.bwt import Transforms
 from measurelake.llm.shards import SHARD_BYTES, Sharding
 from measurelake.llm.tasks import INT, INTS, LONG, LONGS, SPANS, table_of
 from measurelake.llm.texts import Texts
+from measurelake.operators.lookups import look_up
 
 _NOTES = pa.schema({"bucket": INT, "shard": INT, "keys": INTS, "counts": INTS})
 _SHARED = pa.schema({"shard": INT, "keys": LONGS, "crowded": pa.list_(pa.bool_())})
@@ -101,7 +102,8 @@ def _whole_copies(texts: DataFrame, width: int) -> DataFrame:
     by_id = by_id.groupBy("doc_id").agg(F.max("content").alias("content"), rows)
     contents = tasks.stored(by_id.where(f"n = 1 and content.end >= {width}").drop("n"), "contents")
     firsts = contents.groupBy("content").agg(F.min("doc_id").alias("first"), rows)
-    copies = contents.join(firsts.where("n > 1"), "content").where("doc_id > first")
+    firsts = tasks.stored(firsts.where("n > 1"), "firsts")
+    copies = look_up(contents, firsts, ["content"]).where("doc_id > first")
     return tasks.stored(copies.select("doc_id", F.lit(0).alias("start"), "content.end"), "copies")
 
 
