@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from measurelake.operators import proximity
 from measurelake.operators.components import connected_components
 from measurelake.operators.neighbours import nearest_neighbours
 from measurelake.operators.proximity import ProximityGraph
@@ -66,7 +67,9 @@ def test_sites_follow_chains(spark):
     assert tuples(sites(catalog(spark, PLACED | UNPLACED))) == expected
 
 
-def test_crowded_cells_are_split_until_every_link_is_found(spark):
+@pytest.mark.parametrize("smallest_side", [1e-7, 200])
+def test_crowded_cells_are_split_until_every_link_is_found(spark, monkeypatch, smallest_side):
+    monkeypatch.setattr(proximity, "_SMALLEST_SIDE_M", smallest_side)
     graph = ProximityGraph(700, box_points=1)
     placed = graph.with_nodes(catalog(spark, PLACED))
     node = dict(placed.select("station_id", "node").collect())

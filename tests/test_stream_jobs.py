@@ -100,6 +100,18 @@ def test_sessions_end_after_more_than_the_gap(spark, tmp_path, on_disk):
     ]
 
 
+@pytest.mark.parametrize("disorder, messages", [(10, 3), (100 * 60, 4)])
+def test_a_delayed_message_is_counted_or_reported(spark, tmp_path, caplog, disorder, messages):
+    sent = (message(n, raw(), hour) for n, hour in enumerate([60, 61, 62, 1]))
+    sessions = StationSessions(spark, str(tmp_path))
+    with Replay.capped(table(spark, sent, "topic_messages"), 1) as replay:
+        query = sessions.start(replay.stream(), SMALL_STATE, disorder)
+        control.run_through(query)
+    control.report_late_rows(query)
+    assert sum(count for (count,) in tuples(sessions.read(), "messages")) == messages
+    assert ("came too late" in caplog.text) == (messages < 4)
+
+
 def test_an_hour_is_published_once_when_it_is_closed(spark, tmp_path):
     sent = [(23, "A", 22.5), (25, "A", 22.5), (25, "B", 22), (25, "C", 20.5), (25, "A", 25)]
     replay = deliveries(spark, *((arrival, raw(name, hour)) for arrival, name, hour in sent))
