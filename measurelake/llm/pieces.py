@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from measurelake.llm import arrays, tables
-from measurelake.llm.tasks import INTS, blocks_of, ship_package, text_function
+from measurelake.llm.tasks import BATCH_BYTES, INTS, blocks_of, prepare, text_function
 from measurelake.llm.texts import Texts
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _MARK = "▁"
 _ENCODED = pa.struct({"ids": INTS, "round_trips": pa.bool_()})
-_BLOCK_BYTES, _PART_BYTES = 16 * 1024 * 1024, 1024 * 1024
+_PART_BYTES = 1024 * 1024
 _UNKNOWN_PENALTY = 10.0
 # Field numbers of the trainer settings and of the model type in a model file, and two of the types.
 _TRAINER_FIELD, _TYPE_FIELD, _UNIGRAM, _BPE = 2, 3, 1, 2
@@ -52,7 +52,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """
     model = _shared_model(docs.sparkSession, model_path)
     encoded = text_function(
-        lambda texts: _pieces_of(model.value).encode_and_check(texts), _ENCODED, _BLOCK_BYTES
+        lambda texts: _pieces_of(model.value).encode_and_check(texts), _ENCODED, BATCH_BYTES
     )(F.make_valid_utf8("text"))
     return docs.withColumns(
         {
@@ -87,7 +87,7 @@ def encoded_documents(
 
 def _shared_model(spark: SparkSession, path: str):
     """The model file, whose size is bounded by its vocabulary, broadcast to the executors."""
-    ship_package(spark)
+    prepare(spark)
     with open(path, "rb") as file:
         model = file.read()
     _pieces_of(model)

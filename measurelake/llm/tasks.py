@@ -21,18 +21,31 @@ from measurelake.session import session_options
 from measurelake.storage import files
 from measurelake.storage.workspace import Workspace
 
+BATCH_BYTES = 8 * 1024 * 1024
 BLOCK_BYTES = 2 * 1024 * 1024
 
 INT, LONG = pa.int32(), pa.int64()
 INTS, LONGS = pa.list_(INT), pa.list_(LONG)
 SPANS = pa.list_(pa.struct({"start": LONG, "end": LONG}))
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _supplied_contexts = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare(spark: SparkSession) -> None:
+    """Make a session ready for these tasks.
+
+    Spark and Python both hold several copies of a batch, so batches of whole documents are kept
+    small, unless the session has a size of its own.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let the executors import this library even if it is installed only where the job starts."""
     context, package = spark.sparkContext, Path(measurelake.__file__).parent
     if context in _supplied_contexts or not package.is_dir():
@@ -61,7 +74,7 @@ def per_partition(
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Table]],
     schema: pa.Schema,
 ) -> DataFrame:
-    ship_package(rows.sparkSession)
+    prepare(rows.sparkSession)
     return rows.mapInArrow(
         lambda batches: (batch for table in function(batches) for batch in table.to_batches()),
         from_arrow_schema(schema),
@@ -82,7 +95,7 @@ def per_block(
 def per_group(
     rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: pa.Schema
 ) -> DataFrame:
-    ship_package(rows.sparkSession)
+    prepare(rows.sparkSession)
     return rows.groupBy(key).applyInArrow(lambda group: function(group), from_arrow_schema(schema))
 
 
@@ -93,7 +106,7 @@ def per_cogroup(
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: pa.Schema,
 ) -> DataFrame:
-    ship_package(left.sparkSession)
+    prepare(left.sparkSession)
     groups = left.groupBy(key).cogroup(right.groupBy(key))
     return groups.applyInArrow(lambda one, other: function(one, other), from_arrow_schema(schema))
 
@@ -113,13 +126,15 @@ def text_function(
     function: Callable[..., pa.Array], returns: pa.DataType, block_bytes: int = BLOCK_BYTES
 ) -> Callable[..., Column]:
     """A column function from one that maps a :class:`Texts` per column to a value per row."""
-    ship_package(SparkSession.active())
+    prepare(SparkSession.active())
 
     def by_blocks(*columns: pa.Array) -> pa.Array:
         results = [
             function(*(Texts.of(column[rows]) for column in columns)).cast(returns)
             for rows in blocks_of(columns[0], block_bytes)
         ]
+        # Workers outlive their tasks, and would go on holding what Arrow has freed.
+        pa.default_memory_pool().release_unused()
         return results[0] if len(results) == 1 else pa.concat_arrays(results)
 
     return F.arrow_udf(by_blocks, from_arrow_type(returns))
