@@ -17,6 +17,9 @@ from measurelake.llm.expressions import excerpts, once, running_sums, span
 
 _LAST_TURN = 2**63 - 1
 _TEXTS = ("turns", "loss")
+# Every step groups by these same columns, so all of them share one shuffle of the text.
+_SECTION = ("conv_id", "section")
+_SECTION_FACTS = ("system", "is_first", "n_sections")
 
 
 @dataclass(frozen=True)
@@ -106,13 +109,13 @@ def format_windows(
     """
     placed = _placed(_in_sections(turns, template, section_turns), budget, history, count_tokens)
     turn = F.when(F.col("tokens") > 0, F.struct("start", "piece", "is_target"))
-    shared = ["part", "system", "system_tokens", "is_first", "n_sections", "room", "history"]
+    shared = [*_SECTION, *_SECTION_FACTS, "system_tokens", "room", "history"]
     windows = placed.groupBy(*shared, "slot").agg(
         F.array_sort(F.collect_list(turn)).alias("new"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
     )
-    in_order = Window.partitionBy("part").orderBy("slot")
+    in_order = Window.partitionBy(*_SECTION).orderBy("slot")
     earliest = F.greatest(F.col("start") - F.col("history"), F.col("end") - F.col("room"))
     before = F.coalesce("before", F.array())
     windows = windows.withColumns(
@@ -124,8 +127,7 @@ def format_windows(
     repeats_system = F.col("system").isNotNull() & ~opens_conversation
     first_token = F.coalesce(F.get("old", 0)["start"], "start")
     return windows.select(
-        "part.conv_id",
-        "part.section",
+        *_SECTION,
         "window_no",
         "n_sections",
         F.concat_ws("", context, "new.piece").alias("text"),
@@ -147,8 +149,7 @@ def conversation_digests(windows: DataFrame, template: Template = Template()) ->
     new = once(parsed, lambda turns: F.slice(turns, F.col("n_repeated") + 1, F.size(turns)))
     targets = F.transform(excerpts(F.col("text"), F.col("loss_spans")), template.unescape)
     read = windows.withColumn("new", new).select(
-        "conv_id",
-        "section",
+        *_SECTION,
         "n_sections",
         "window_no",
         F.concat(F.array_join(F.flatten("new"), "\n"), F.lit("\n")).alias("turns"),
@@ -157,7 +158,7 @@ def conversation_digests(windows: DataFrame, template: Template = Template()) ->
         F.length("text").alias("formatted_chars"),
     )
     counted = read.withColumns({"loss_chars": F.length("loss"), "n_windows": F.lit(1)})
-    sections = _concatenated(counted, ["conv_id", "section", "n_sections"], "window_no")
+    sections = _concatenated(counted, [*_SECTION, "n_sections"], "window_no")
     # Nearly all conversations have one section, and only their digests need to be shuffled.
     is_whole = F.col("n_sections") == 1
     joined = _concatenated(_digested(sections, is_whole), ["conv_id", "n_sections"], "section")
@@ -173,33 +174,41 @@ def conversation_digests(windows: DataFrame, template: Template = Template()) ->
 
 
 def _in_sections(turns: DataFrame, template: Template, section_turns: int) -> DataFrame:
-    """Each turn with its rendered ``piece``, its ``part`` and the opening ``system`` piece."""
+    """Each turn with its rendered ``piece``, its ``section`` and the opening ``system`` piece."""
     number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
     rows = turns.select(
-        F.struct("conv_id", F.floor(number / section_turns).alias("section")).alias("part"),
+        "conv_id",
+        F.floor(number / section_turns).alias("section"),
         number.alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
     system_text = F.when(F.col("role") == "system", F.col("text")).alias("text")
-    heads = rows.groupBy("part").agg(F.min(F.struct("turn", "role", system_text)).alias("head"))
-    conversation = Window.partitionBy("part.conv_id")
+    head = F.min(F.struct("turn", "role", system_text)).alias("head")
+    heads = rows.groupBy(*_SECTION).agg(head)
+    conversation = Window.partitionBy("conv_id")
     opening = F.min("head").over(conversation)
-    parts = heads.withColumn("opening", opening).select(
-        "part",
+    facts = heads.withColumn("opening", opening).select(
+        *_SECTION,
         template.render(F.lit("system"), F.col("opening.text")).alias("system"),
         (F.col("head") == F.col("opening")).alias("is_first"),
         F.count("*").over(conversation).alias("n_sections"),
     )
-    piece = template.render(F.col("role"), F.col("text"))
-    return rows.join(parts, "part").withColumn("piece", piece)
+    # The facts travel as one more row of their section: a null-safe join would partition otherwise.
+    section = Window.partitionBy(*_SECTION)
+    return (
+        rows.unionByName(facts, allowMissingColumns=True)
+        .withColumns({fact: F.max(fact).over(section) for fact in _SECTION_FACTS})
+        .where(F.col("turn").isNotNull())
+        .withColumn("piece", template.render(F.col("role"), F.col("text")))
+    )
 
 
 def _placed(
     rows: DataFrame, budget: int, history: int, count_tokens: Callable[[Column], Column]
 ) -> DataFrame:
     """Add each turn's ``start`` and ``end`` in tokens, and the ``slot`` that names its window."""
-    in_order = Window.partitionBy("part").orderBy("turn", "role", "text")
+    in_order = Window.partitionBy(*_SECTION).orderBy("turn", "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     opens = F.col("is_first") & F.col("system").isNotNull() & (F.row_number().over(in_order) == 1)
     # The system turn is added to every window, so its row stays only if there is no other.
