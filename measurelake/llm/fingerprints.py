@@ -4,8 +4,9 @@ Each paragraph, which is a non-empty line, is hashed to a vector of 256 lanes, a
 their sum modulo 2**16 (Lewi, Kim, Maykov and Weis, "Securing Update Propagation with Homomorphic
 Hashing", 2019). So order doesn't matter, and an edit costs only the paragraphs that it touches.
 
-The first 64 lanes are uniform and decide equality. The others are a random sign times the root of
-the paragraph's length, so that the dot product of two fingerprints estimates their shared bytes.
+The first 64 lanes are uniform and decide equality. The others hash the paragraph so that a small
+edit changes few of them: each of its five-word shingles adds a random sign to one lane. The dot
+product of two fingerprints then estimates their shared shingles, also within changed paragraphs.
 """
 
 import hashlib
@@ -19,13 +20,14 @@ from pyspark.sql import Column, DataFrame
 
 from measurelake.llm import arrays
 from measurelake.llm.tasks import text_function
-from measurelake.llm.texts import Texts
+from measurelake.llm.texts import Texts, Words
 
 _LANES, _UNIFORM_LANES = 256, 64
 _LANE = np.dtype("<u2")
 _UNIFORM_BYTES = _UNIFORM_LANES * _LANE.itemsize
-_DIGEST_BYTES = _UNIFORM_BYTES + (_LANES - _UNIFORM_LANES) // 8
-_HASHED_AT_ONCE = 1024
+_SIGNED_LANES = _LANES - _UNIFORM_LANES
+_SHINGLE_WORDS = 5
+_HASHED_AT_ONCE = 2048
 
 _REVISION = pa.struct(
     {
@@ -55,7 +57,7 @@ def updated(stored: Column | str, deleted: Column | str, inserted: Column | str)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """From two fingerprints, an estimate of the share of paragraph bytes that both texts have.
+    """From two fingerprints, an estimate of the share of shingles that both texts have.
 
     It lies between 0 and 1, and is 1 for equal fingerprints, those of empty texts included. The
     error is about 0.04, and larger for a text in which one paragraph occurs thousands of times.
@@ -123,11 +125,21 @@ def _sums(multisets: Iterable[Counter], count: int) -> np.ndarray:
 
 
 def _vectors(paragraphs: tuple[bytes, ...]) -> np.ndarray:
-    digests = b"".join(hashlib.shake_128(one).digest(_DIGEST_BYTES) for one in paragraphs)
-    digests = np.frombuffer(digests, np.uint8).reshape(-1, _DIGEST_BYTES)
-    weights = np.sqrt([len(one) for one in paragraphs]).round().astype(_LANE)
-    signs = 2 * np.unpackbits(digests[:, _UNIFORM_BYTES:], axis=1).astype(_LANE) - 1
-    return np.hstack([digests[:, :_UNIFORM_BYTES].view(_LANE), signs * weights[:, None]])
+    digests = b"".join(hashlib.shake_128(one).digest(_UNIFORM_BYTES) for one in paragraphs)
+    uniform = np.frombuffer(digests, _LANE).reshape(-1, _UNIFORM_LANES)
+    return np.hstack([uniform, _signed_lanes(Texts.of(pa.array(paragraphs, pa.large_binary())))])
+
+
+def _signed_lanes(paragraphs: Texts) -> np.ndarray:
+    """A count sketch of each paragraph's distinct shingles, so a stutter can't drown the rest."""
+    shingles, offsets = Words.of(paragraphs).shingles(_SHINGLE_WORDS)
+    pairs = np.sort(arrays.owners(np.diff(offsets)) << 32 | shingles.astype(np.uint32))
+    pairs = pairs[arrays.run_starts(pairs)]
+    paragraph, shingle = pairs >> 32, pairs.astype(np.uint32)
+    lanes = np.zeros(len(paragraphs) * _SIGNED_LANES, _LANE)
+    signs = 2 * (shingle >> 31).astype(_LANE) - 1
+    np.add.at(lanes, paragraph * _SIGNED_LANES + shingle % _SIGNED_LANES, signs)
+    return lanes.reshape(-1, _SIGNED_LANES)
 
 
 def _likeness(ones: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -39,6 +39,24 @@ def test_likeness_estimates_the_share_of_common_paragraphs_without_bias(spark):
     assert abs(errors.mean()) < 0.01 and errors.std() < 0.05
 
 
+def test_likeness_sees_what_an_edit_leaves_of_a_single_paragraph(spark):
+    def shingles(text: str) -> set[tuple]:
+        words = text.split()
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    stutter = " again" * 500
+    rows = [
+        (prose(i, 90) + stutter, f"{prose(i, 60)} {prose(1000 + i, 30)}", prose(2000 + i, 90))
+        for i in range(200)
+    ]
+    revised = with_revision(versions(spark, rows), "edited", "other")
+    found = np.array(revised.select("revision.near_edited", "revision.near_other").collect())
+    exact = [len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b, _ in rows]
+    errors = found[:, 0] - exact
+    assert abs(errors.mean()) < 0.01 and errors.std() < 0.05
+    assert found[:, 0].min() > found[:, 1].max()
+
+
 def test_a_revision_equals_hashing_anew_for_odd_and_long_texts(spark):
     texts = [*ODD_TEXTS, text_of(range(3000)), text_of(range(5, 2990)), text_of(range(5, 2990))]
     rows = [(text, edited, text) for text, edited in zip(texts, [*texts[1:], None])] * 2
