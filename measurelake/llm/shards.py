@@ -26,7 +26,11 @@ _BYTES_PER_ROW = 16
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, which is valid UTF-8 and never null."""
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
+    texts = docs.select("doc_id", text.alias("text"))
+    # A needless cast leaves an alias in some branches of a plan, which then can't share a shuffle.
+    if ("doc_id", "bigint") in texts.dtypes:
+        return texts
+    return texts.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def one_text_per_id(texts: DataFrame, *keep: str) -> DataFrame:

@@ -61,5 +61,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan_of(rows: DataFrame) -> str:
+    """The plan as it was run, in which equal shuffles are shared."""
+    rows.collect()
+    return plan_of(rows).partition("== Initial Plan ==")[0]
+
+
 def uses_python(rows: DataFrame) -> bool:
     return any(word in plan_of(rows) for word in ("Python", "Pandas", "Arrow"))

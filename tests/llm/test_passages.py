@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 
@@ -12,6 +14,7 @@ from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
     documents,
+    final_plan_of,
     prose,
     reworded,
     stored_texts,
@@ -73,6 +76,17 @@ def test_a_passage_must_be_longer_than_a_shingle():
         PassageRule(words=5)
 
 
+def test_ids_may_be_narrower_integers(spark):
+    docs = documents(spark, {1: prose(1, 60), 2: prose(1, 60)})
+    found = by_id(remove_repeated_passages(docs.selectExpr("int(doc_id) AS doc_id", "text")))
+    assert (found[2]["text"], found[2]["source_ids"]) == ("", [1])
+
+
+def test_sources_and_suspects_share_one_shuffle_of_the_text(spark, small_tables):
+    plan = final_plan_of(near_duplicate_passages(spark, small_tables))
+    assert re.search(r"ReusedExchange \[doc_id#\d+L, max#", plan)
+
+
 def test_the_query_finds_what_brute_force_finds_verbatim(spark, tables):
     found = by_id(near_duplicate_passages(spark, tables))
     seen_passages, seen_shingles, expected, caught = set(), set(), 0, 0
