@@ -137,8 +137,12 @@ class _Search:
         return table_of(_SHARED, **answers)
 
     def transforms(self, shard: pa.Table, shared: pa.Table) -> pa.Table:
-        """One transform per group. Fragments that the shard itself shows to repeat need none."""
-        shard = shard.sort_by("doc_id")
+        """One transform per group.
+
+        Fragments that the shard itself shows to repeat need none. They go to a negative group of
+        the shard's own, so a passage in a third of all documents reaches its group once per shard.
+        """
+        shard, own_group = shard.sort_by("doc_id"), -1 - shard["shard"][0].as_py()
         texts, doc_ids = Texts.of(shard["text"]), shard["doc_id"].to_numpy()
         fragments = self._routed_fragments(texts, shared)
         group_starts = np.flatnonzero(arrays.run_starts(fragments[0]))
@@ -149,6 +153,7 @@ class _Search:
             row = arrays.owner_at(texts.offsets, starts)
             kind = texts.excerpts(starts, lengths).to_arrow().dictionary_encode().indices.to_numpy()
             earliest = row == row[np.unique(kind, return_index=True)[1]][kind]
+            groups = np.where(earliest, groups, own_group)
             places = dict(doc_ids=doc_ids[row], starts=starts - texts.offsets[row], lengths=lengths)
 
             def packed(chosen: np.ndarray) -> dict:
@@ -163,23 +168,19 @@ class _Search:
         return pa.concat_tables(parts).combine_chunks()
 
     def repeats(self, group: pa.Table) -> pa.Table:
-        settled, parts = group.filter(group["symbols"].is_null()), group.drop_null()
-        doc_ids, starts = arrays.flat(parts["doc_ids"]), arrays.flat(parts["starts"])
-        counts, lengths = arrays.sizes_of(parts["lengths"]), arrays.flat(parts["lengths"])
-        transforms = Transforms(Texts.of(parts["symbols"]), counts, lengths)
+        doc_ids, starts = arrays.flat(group["doc_ids"]), arrays.flat(group["starts"])
+        counts, lengths = arrays.sizes_of(group["lengths"]), arrays.flat(group["lengths"])
+        if group["group"][0].as_py() < 0:
+            return table_of(_REPEATS, doc_id=doc_ids, start=starts, end=starts + lengths)
+        transforms = Transforms(Texts.of(group["symbols"]), counts, lengths)
         fragment, place, common = transforms.merged(self.width)
 
         opens, holder = common < self.width, doc_ids[fragment]
         later = holder > np.minimum.reduceat(holder, np.flatnonzero(opens))[np.cumsum(opens) - 1]
         place = place[later]
         fragment, start, end = arrays.merge_spans(fragment[later], place, place + self.width)
-        settled_starts = arrays.flat(settled["starts"])
-        return table_of(
-            _REPEATS,
-            doc_id=np.append(doc_ids[fragment], arrays.flat(settled["doc_ids"])),
-            start=np.append(starts[fragment] + start, settled_starts),
-            end=np.append(starts[fragment] + end, settled_starts + arrays.flat(settled["lengths"])),
-        )
+        origin = starts[fragment]
+        return table_of(_REPEATS, doc_id=doc_ids[fragment], start=origin + start, end=origin + end)
 
     def _fragments(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Key, start and number of windows for each run of windows that have the same anchor."""

@@ -7,7 +7,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from measurelake.llm import tasks
 from measurelake.llm.bwt import Transforms, suffix_order
 from measurelake.llm.repeats import remove_repeated_bytes, repeated_substrings
 from measurelake.llm.texts import Texts
@@ -81,6 +83,21 @@ def test_odd_rows_long_texts_and_a_crowd_of_copies(spark):
     assert outcome(cleaned) == brute_force(texts, 50) | {None: (text.encode(), 0)}
 
 
+def test_a_passage_in_every_document_does_not_gather_in_one_group(spark, monkeypatch):
+    grouped, per_group = {}, tasks.per_group
+
+    def noting_rows(rows, key, *others):
+        grouped[key] = rows
+        return per_group(rows, key, *others)
+
+    monkeypatch.setattr(tasks, "per_group", noting_rows)
+    texts = {i: f"{i} {'a line that all of these documents have':-<50} {i}" for i in range(2000)}
+    cleaned = remove_repeated_bytes(documents(spark, texts), shard_bytes=5000, crowd=100)
+    assert outcome(cleaned) == brute_force(texts, 50)
+    sizes = grouped["group"].groupBy("group").agg(F.sum(F.size("doc_ids")).alias("fragments"))
+    assert sizes.agg(F.max("fragments")).first()[0] < len(texts) / 2
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_bytes(documents(spark, [])).isEmpty()
 
