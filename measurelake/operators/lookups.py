@@ -14,6 +14,8 @@ from measurelake.operators.sizing import (
 )
 from measurelake.storage.workspace import checkpointed
 
+_LANE, _LANES = "join_lane", "join_lanes"
+
 
 def look_up(
     rows: DataFrame,
@@ -39,6 +41,33 @@ def look_up(
     return rows.join(hot_keys, key, "left_anti").join(table, key, how).unionByName(hot)
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    salt: str,
+    max_group_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """An inner join with a table that is too costly to measure, and so is computed just once.
+
+    The rows of a hot key are spread by their ``salt`` column over as many lanes as a shuffle has
+    partitions, and its entry is repeated in each lane. ``rows`` is read twice.
+    """
+    key = list(key)
+    hot_keys = crowded_groups(rows, key, max_group_rows)
+    if hot_keys is None:
+        return rows.join(table, key)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_keys, lanes = hot_keys.withColumn(_LANES, F.lit(partitions)), F.coalesce(_LANES, F.lit(1))
+
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        return side.join(hot_keys, key, "left").withColumn(_LANE, lane).drop(_LANES)
+
+    spread = in_lanes(rows, F.pmod(F.hash(salt), lanes))
+    repeated = in_lanes(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return spread.join(repeated, [*key, _LANE]).drop(_LANE)
+
+
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Ahead of a join: leave out the rows that can't match, if that needs no shuffle."""
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from measurelake.operators import sizing, slices
-from measurelake.operators.lookups import look_up
+from measurelake.operators.lookups import look_up, salted_join
 from measurelake.operators.medians import GroupMedians
 from measurelake.operators.ordered import OrderedGroups
 from measurelake.operators.sizing import crowded_groups
 from measurelake.plans.learning.station_kinds import level_factors
 from measurelake.plans.series.faults import spikes, stuck_runs
+from measurelake.session import session_options
 from measurelake.sources.tables import load
 from tests.comparing import assert_same_rows
 from tests.rows import tuples
@@ -57,6 +58,17 @@ def test_lookups_in_a_table_that_is_too_large_to_broadcast(spark, rows, monkeypa
     assert_same_rows(found, rows.join(table, "name", how))
 
 
+@pytest.mark.parametrize("max_group_rows, is_spread", [(50, True), (1_000, False)])
+def test_a_salted_join_spreads_only_hot_keys(spark, rows, max_group_rows, is_spread):
+    table = spark.createDataFrame([("a", 1), ("single", 2), ("other", 3)], "name string, entry int")
+    by_shuffle = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with session_options(spark, by_shuffle):
+        found = salted_join(rows, table, ["name"], "step", max_group_rows)
+        placed = tuples(found.select("name", F.spark_partition_id()))
+    assert (len({task for name, task in placed if name == "a"}) > 1) == is_spread
+    assert_same_rows(found, rows.join(table, "name"))
+
+
 def test_slices_are_even_and_follow_the_order(spark):
     sliced = slices.with_slices(spark.range(10_000), F.pow("id", 4), 10)
     spans = tuples(sliced.groupBy(slices.SLICE).agg(F.min("id"), F.max("id"), F.count("*")))
