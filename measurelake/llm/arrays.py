@@ -103,3 +103,8 @@ def flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def sizes_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The length of each list in a column; 0 for null."""
     return np.asarray(pc.list_value_length(column).fill_null(0))
+
+
+def exploded(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each value in a column of lists, and the values."""
+    return owners(sizes_of(column)), flat(column)

@@ -10,9 +10,17 @@ for them all (Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale", 20
 3. That document's tokens are fetched, and the exact Jaccard similarity decides.
 
 A passage is compared with the first holders of its min-hashes, not with all of them, so the work
-stays linear however many documents share it.
+stays linear however many documents share it. But the larger a corpus, the more shingles are first
+held by some unrelated document. Two things keep that from costing recall:
+
+- One more tree grows over *anchors*, phrases too long to recur by chance. Passages that are an edit
+  apart have half their words in one piece, and so share an anchor, which is vote enough.
+- Anchors show nearly every passage to be either new or a copy. The rest are matched by a digest of
+  all their words. So no verbatim repeat is missed, whatever else the corpus holds.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,10 +35,13 @@ from measurelake.llm.expressions import total_length
 from measurelake.llm.shards import SHARD_BYTES, Sharding
 from measurelake.llm.tasks import INT, INTS, LONG, LONGS, SPANS, table_of
 from measurelake.llm.texts import Texts, Words
+from measurelake.operators.lookups import salted_join
 
 _NOTES = pa.schema({"bucket": INT, "shard": INT, "keys": INTS, "doc_ids": LONGS, "centres": INTS})
 _HOLDERS = pa.schema({"shard": INT, "keys": LONGS, "doc_ids": LONGS, "centres": INTS})
 _CANDIDATES = pa.schema({"doc_id": LONG, "source_id": LONG, "shift": INT, "start": INT, "end": INT})
+_DIGESTS = pa.schema({"doc_id": LONG, "start": INT, "head": LONG, "tail": LONG})
+_FINDINGS = pa.unify_schemas([_CANDIDATES, _DIGESTS])
 _CHUNKS = pa.schema({"source_id": LONG, "chunk": INT, "tokens": INTS})
 _CLEANED = pa.schema(
     {"doc_id": LONG, "text": pa.string(), "n_words": LONG, "passages": SPANS, "source_ids": LONGS}
@@ -44,8 +55,8 @@ _COMPARED_AT_ONCE = 8192
 class PassageRule:
     """Two passages of ``words`` words repeat each other if their shingle sets are this similar.
 
-    They are compared if ``votes`` of the ``hashes`` min-hashes agree. With the defaults, a pair
-    right at the threshold falls short of that less than once in 10,000 times.
+    They are compared if an anchor or ``votes`` of the ``hashes`` min-hashes agree. With the
+    defaults, a pair right at the threshold falls short of the votes less than once in 10,000 times.
     """
 
     words: int = 50
@@ -55,13 +66,26 @@ class PassageRule:
     votes: int = 4
 
     def __post_init__(self):
-        if not (0 < self.shingle_words < self.words and 0 < self.votes <= self.hashes):
-            raise ValueError("need 0 < shingle_words < words and 0 < votes <= hashes")
+        if not (0 < self.shingle_words <= self.half and 0 < self.votes <= self.hashes):
+            raise ValueError("need 0 < shingle_words <= words / 2 and 0 < votes <= hashes")
 
     @property
     def tokens(self) -> int:
         return self.words - self.shingle_words + 1
 
+    @property
+    def half(self) -> int:
+        return self.words // 2
+
+    @property
+    def anchor_words(self) -> int:
+        return max(self.shingle_words, math.ceil(self.words / 4))
+
+    @property
+    def anchor_choices(self) -> int:
+        """How many phrases of an anchor's length half a passage has."""
+        return self.half - self.anchor_words + 1
+
 
 def remove_repeated_passages(
     docs: DataFrame, rule: PassageRule = PassageRule(), shard_bytes: int = SHARD_BYTES
@@ -77,8 +101,9 @@ def remove_repeated_passages(
     """
     texts = shards.texts_of(docs)
     named = shards.one_text_per_id(texts)
-    candidates = _find_candidates(texts, rule, Sharding.of(docs, shard_bytes))
+    candidates, digests = _search(texts, rule, Sharding.of(docs, shard_bytes))
     suspects = named.join(_with_source_tokens(candidates, named, rule), "doc_id", "left")
+    suspects = suspects.join(_equal_digests(digests), "doc_id", "left")
     nameless = texts.where(F.col("doc_id").isNull())
     rows = suspects.unionByName(nameless, allowMissingColumns=True)
     return tasks.per_block(rows, partial(_verify_and_cut, rule), _CLEANED)
@@ -125,33 +150,72 @@ def _zipped(evens: np.ndarray, odds: np.ndarray) -> np.ndarray:
     return np.column_stack([evens, odds]).ravel()
 
 
+def _phrase_hashes(
+    tokens: np.ndarray, starts: np.ndarray, words: int, rule: PassageRule
+) -> np.ndarray:
+    """A hash of so many ``words`` from each start on, made of the shingles that tile them."""
+    last = words - rule.shingle_words
+    places = [*range(0, last, rule.shingle_words), last]
+    factors = arrays.odd_multipliers(len(places))
+    return sum(tokens[starts + place] * factor for place, factor in zip(places, factors))
+
+
 class _Windows:
-    """The compact windows of a shard under all hash functions, by key, document and position.
+    """The compact windows of a shard in all trees, by key, document and position.
 
-    A window gives its min-hash to the passages that begin at the tokens ``start`` up to ``end``.
+    A window gives its key to the passages that begin at the tokens ``start`` up to ``end``.
     """
 
     def __init__(self, shard: pa.Table, rule: PassageRule, sharding: Sharding):
         shard = shard.sort_by("doc_id")
-        tokens, offsets = Words.of(Texts.of(shard["text"])).shingles(rule.shingle_words)
-        found = []
-        for factor in arrays.odd_multipliers(rule.hashes):
-            hashes = tokens * factor
-            left, centre, right = compact_windows(hashes, offsets, rule.tokens)
-            found.append(np.stack([sharding.keys(hashes[centre]), left, centre, right]))
-        found = np.concatenate(found, axis=1)
+        self.doc_ids = shard["doc_id"].to_numpy()
+        self.tokens, self.offsets = Words.of(Texts.of(shard["text"])).shingles(rule.shingle_words)
+        trees = [np.stack([sharding.keys(least), *nodes]) for least, nodes in self._trees(rule)]
+        found = np.concatenate(trees, axis=1)
         by_position = arrays.stable_order(found[2])
-        self.key, *nodes = found[:, by_position[arrays.stable_order(found[0, by_position])]]
-        self.row = arrays.owner_at(offsets, nodes[1])
-        left, self.centre, right = nodes - offsets[self.row]
-        self.start = np.maximum(left, self.centre - rule.tokens + 1)
-        self.end = np.minimum(self.centre, right - rule.tokens) + 1
-        self.doc_id = shard["doc_id"].to_numpy()[self.row]
+        order = by_position[arrays.stable_order(found[0, by_position])]
+        self.key, *nodes = found.take(order, axis=1)
+        self.is_anchor = order < trees[0].shape[1]
+
+        sizes = np.diff(self.offsets)
+        self.row = arrays.owners(sizes)[nodes[1]]
+        left, self.centre, right = nodes - self.offsets[self.row]
+        width = np.where(self.is_anchor, rule.anchor_choices, rule.tokens)
+        head_start = self.is_anchor * (rule.words - rule.half)
+        self.start = np.maximum(np.maximum(left, self.centre - width + 1) - head_start, 0)
+        self.end = np.minimum(self.centre, right - width).clip(0, sizes[self.row] - rule.tokens) + 1
+        self.doc_id = self.doc_ids[self.row]
         self.leads = arrays.run_starts(self.key)
 
+    def _trees(self, rule: PassageRule) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The least hashes and the nodes of each tree, first that of the anchors."""
+        sizes = np.diff(self.offsets)
+        sizes = np.where(sizes < rule.tokens, 0, sizes + rule.shingle_words - rule.anchor_words)
+        places = arrays.ranges(self.offsets[:-1], sizes)
+        hashes = _phrase_hashes(self.tokens, places, rule.anchor_words, rule)
+        nodes = compact_windows(hashes, arrays.offsets_of(sizes), rule.anchor_choices)
+        yield hashes[nodes[1]], nodes + (places[nodes[1]] - nodes[1])
+        for factor in arrays.odd_multipliers(rule.hashes):
+            hashes = self.tokens * factor
+            nodes = compact_windows(hashes, self.offsets, rule.tokens)
+            yield hashes[nodes[1]], nodes
+
+    def sources(self, holders: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The first holder of each window's key, and how many tokens further on it has that key."""
+        lead = np.flatnonzero(self.leads)[np.cumsum(self.leads) - 1]
+        answer = arrays.index_in(self.key, arrays.flat(holders["keys"]))
+        holder = np.where(answer < 0, lead, len(lead) + answer)
+        source_id = np.concatenate([self.doc_id, arrays.flat(holders["doc_ids"])])[holder]
+        centre = np.concatenate([self.centre, arrays.flat(holders["centres"])])[holder]
+        return source_id, centre - self.centre
 
-def _find_candidates(texts: DataFrame, rule: PassageRule, sharding: Sharding) -> DataFrame:
-    """Passages that begin in ``start`` to ``end`` may repeat those ``shift`` on in the source."""
+
+def _search(texts: DataFrame, rule: PassageRule, sharding: Sharding) -> tuple[DataFrame, DataFrame]:
+    """Candidates, and the digests of the passages that their anchors leave open.
+
+    The passages that begin in a candidate's ``start`` to ``end`` may repeat those ``shift`` tokens
+    further on in its source.
+    """
 
     def report(shard: pa.Table) -> pa.Table:
         own = _Windows(shard, rule, sharding)
@@ -159,12 +223,16 @@ def _find_candidates(texts: DataFrame, rule: PassageRule, sharding: Sharding) ->
         return table_of(_NOTES, **shards.notes_from(shard, own.key[own.leads], **holders))
 
     def match(shard: pa.Table, holders: pa.Table) -> pa.Table:
-        return _join_intervals(_Windows(shard, rule, sharding), holders, rule.votes)
+        own = _Windows(shard, rule, sharding)
+        sources = own.sources(holders)
+        both = _join_intervals(own, *sources, rule.votes), _open_passages(own, *sources, rule)
+        return pa.concat_tables(both, promote_options="default")
 
     dealt = sharding.deal(texts)
     notes = tasks.per_group(dealt, "shard", report, _NOTES)
     holders = tasks.per_group(notes, "bucket", _first_holders, _HOLDERS)
-    return tasks.stored(tasks.per_cogroup(dealt, holders, "shard", match, _CANDIDATES), "passages")
+    found = tasks.stored(tasks.per_cogroup(dealt, holders, "shard", match, _FINDINGS), "passages")
+    return found.select(_CANDIDATES.names).dropna(), found.select(_DIGESTS.names).dropna()
 
 
 def _first_holders(notes: pa.Table) -> pa.Table:
@@ -186,20 +254,19 @@ def _first_holders(notes: pa.Table) -> pa.Table:
     return table_of(_HOLDERS, **answers)
 
 
-def _join_intervals(own: _Windows, holders: pa.Table, votes: int) -> pa.Table:
-    """Keep the parts of windows in which ``votes`` of them have the same first holder."""
-    lead = np.flatnonzero(own.leads)[np.cumsum(own.leads) - 1]
-    answer = arrays.index_in(own.key, arrays.flat(holders["keys"]))
-    holder = np.where(answer < 0, lead, len(lead) + answer)
-    source_id = np.concatenate([own.doc_id, arrays.flat(holders["doc_ids"])])[holder]
-    shift = np.concatenate([own.centre, arrays.flat(holders["centres"])])[holder] - own.centre
+def _join_intervals(
+    own: _Windows, source_id: np.ndarray, shift: np.ndarray, votes: int
+) -> pa.Table:
+    """Keep the anchors, and the parts of windows in which ``votes`` have the same first holder."""
     matched = np.flatnonzero(source_id < own.doc_id)
 
     # Each pair of documents gets its own stretch of one axis, so that one sweep serves them all.
     pair, _ = _numbered(own.row[matched], source_id[matched])
     origin = pair * (own.end.max(initial=0) + 1)
     start, end = origin + own.start[matched], origin + own.end[matched]
-    opens, closes = np.sort(start)[votes - 1 :], np.sort(end)[: max(len(end) - votes + 1, 0)]
+    ballots = arrays.owners(np.where(own.is_anchor[matched], votes, 1))
+    opens = np.sort(start[ballots])[votes - 1 :]
+    closes = np.sort(end[ballots])[: len(opens)]
     opens, closes = opens[opens < closes], closes[opens < closes]
     first, last = np.searchsorted(closes, start, "right"), np.searchsorted(opens, end) - 1
     voted = first <= last
@@ -218,6 +285,45 @@ def _join_intervals(own: _Windows, holders: pa.Table, votes: int) -> pa.Table:
     return table_of(_CANDIDATES, **sides, shift=shift, start=start, end=end)
 
 
+def _open_passages(
+    own: _Windows, source_id: np.ndarray, shift: np.ndarray, rule: PassageRule
+) -> pa.Table:
+    """A digest of each passage whose anchors show neither that it is new nor that it is a copy.
+
+    All repeats of a new passage find it through its anchor, and a copy has found its source.
+    """
+    origin, is_first = own.offsets[own.row], (source_id == own.doc_id) & (shift == 0)
+    centre = origin + own.centre
+
+    # Of equal phrases close together, a repeat might pick another one, and be aligned wrongly.
+    new = np.flatnonzero(own.is_anchor & is_first)
+    at, steps = centre[new], range(1 - rule.anchor_choices, rule.anchor_choices)
+    token = own.tokens[at]
+    new = new[sum(own.tokens.take(at + step, mode="clip") == token for step in steps) == 1]
+
+    held = np.flatnonzero(own.is_anchor & ~is_first)
+    alignment, _ = _numbered(_numbered(own.row[held], source_id[held])[0], shift[held])
+    _, first, end = arrays.merge_spans(alignment, centre[held], centre[held] + rule.anchor_words)
+    copied = end - first >= rule.words
+
+    too_near_the_end = np.maximum(own.offsets[1:] - rule.tokens + 1, own.offsets[:-1])
+    starts, ends = np.hstack(
+        [
+            [origin[new] + own.start[new], origin[new] + own.end[new]],
+            [first[copied], end[copied] - rule.words + 1],
+            [too_near_the_end, own.offsets[1:]],
+        ]
+    )
+    _, starts, ends = arrays.merge_spans(np.zeros_like(starts), starts, ends)
+    gaps = np.append(0, ends[:-1])
+    places = arrays.ranges(gaps, starts - gaps)
+    row = arrays.owner_at(own.offsets, places)
+    head = _phrase_hashes(own.tokens, places, rule.half, rule)
+    tail = _phrase_hashes(own.tokens, places + rule.half, rule.words - rule.half, rule)
+    digest = {"head": head.view(np.int64), "tail": tail.view(np.int64)}
+    return table_of(_DIGESTS, doc_id=own.doc_ids[row], start=places - own.offsets[row], **digest)
+
+
 def _numbered(numbers: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A dense number for each distinct pair, and one position at which each occurs."""
     distinct, rank = np.unique(values, return_inverse=True)
@@ -226,6 +332,15 @@ def _numbered(numbers: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.n
     return number, example
 
 
+def _equal_digests(digests: DataFrame) -> DataFrame:
+    """Per document: the starts of the passages that earlier ones have too, and the ids of those."""
+    key, holders = ["head", "tail"], (F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    repeated = digests.groupBy(key).agg(*holders).where("first < last")
+    shared = salted_join(digests, repeated, key, "doc_id")
+    found = F.collect_list("start").alias("equal_starts"), F.collect_set("first").alias("equal_ids")
+    return shared.where("doc_id > first").groupBy("doc_id").agg(*found)
+
+
 def _with_source_tokens(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     """For each document, its ``candidates`` with the tokens that stand opposite them in the source.
 
@@ -250,7 +365,7 @@ def _with_source_tokens(candidates: DataFrame, texts: DataFrame, rule: PassageRu
     candidate = F.struct(
         "source_id", (start - F.col("shift")).alias("start"), opposite.alias("tokens")
     )
-    filled = pieces.join(chunks, ["source_id", "chunk"])
+    filled = salted_join(pieces, chunks, ["source_id", "chunk"], "doc_id")
     return filled.groupBy("doc_id").agg(F.collect_list(candidate).alias("candidates"))
 
 
@@ -279,10 +394,11 @@ def _verify_and_cut(rule: PassageRule, block: pa.RecordBatch) -> pa.Table:
 
     first, last = _similar_stretches(own, arrays.flat(opposite), sizes, rule)
     confirmed = arrays.owner_at(arrays.offsets_of(sizes), first)
-    sources = np.unique(np.stack([rows, source_ids.to_numpy()])[:, confirmed], axis=1)
-    row, start, end = arrays.merge_spans(
-        rows[confirmed], place[first], place[last] + rule.shingle_words
-    )
+    sources = np.stack([rows, source_ids.to_numpy()])[:, confirmed]
+    sources = np.unique(np.hstack([sources, arrays.exploded(block["equal_ids"])]), axis=1)
+    similar = rows[confirmed], place[first], place[last] + rule.shingle_words
+    row, start = arrays.exploded(block["equal_starts"])
+    row, start, end = arrays.merge_spans(*np.hstack([similar, [row, start, start + rule.words]]))
     word_starts = np.append(words.starts, len(texts.data))
     cut_ends = np.minimum(word_starts[words.offsets[row] + end], texts.offsets[row + 1])
     kept = texts.without(word_starts[words.offsets[row] + start], cut_ends)

@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -26,6 +27,25 @@ def removed_words(row: dict) -> set[int]:
     return {at for span in row["passages"] for at in range(span["start"], span["end"])}
 
 
+def verbatim_repeats(texts: dict, length: int = 50) -> dict[int, set[int]]:
+    """By brute force, the words of each text that lie in a passage which an earlier one has."""
+    seen, repeated = set(), {}
+    for doc_id, text in sorted(texts.items()):
+        words = (text or "").encode().lower().split()
+        passages = [hash(tuple(words[i : i + length])) for i in range(len(words) - length + 1)]
+        starts = [start for start, one in enumerate(passages) if one in seen]
+        repeated[doc_id] = {at for start in starts for at in range(start, start + length)}
+        seen.update(passages)
+    return repeated
+
+
+def scattered(text: str, length: int) -> list[str]:
+    """For every phrase of ``length`` words, a document that has it and nothing else of the text."""
+    words = text.split()
+    starts = range(len(words) - length + 1)
+    return [f"{prose(1000 + i, 60)} {' '.join(words[i : i + length])} end" for i in starts]
+
+
 def test_compact_windows_give_every_passage_its_least_token_once():
     hashes, offsets = arrays.mix(np.arange(400) % 170 + 1), np.array([0, 150, 150, 155, 400])
     windows = list(zip(*compact_windows(hashes, offsets, 10)))
@@ -56,6 +76,36 @@ def test_exact_and_near_repeats_go_and_all_else_stays(spark):
     assert all(found[doc_id]["text"] == texts[doc_id] for doc_id in (-5, 3, 5, 6, 7))
 
 
+def test_a_near_repeat_is_found_though_all_its_shingles_occur_earlier_elsewhere(spark):
+    passage = prose(1, 100)
+    texts = dict(enumerate(scattered(passage, 12))) | {500: passage, 501: reworded(passage, 51)}
+    found = by_id(remove_repeated_passages(documents(spark, texts), shard_bytes=5000))
+    assert (found[501]["text"], found[501]["source_ids"]) == ("", [500])
+    assert [doc_id for doc_id, row in found.items() if row["passages"]] == [501]
+
+
+def test_a_verbatim_repeat_is_found_though_all_its_parts_occur_earlier_elsewhere(spark):
+    passage = prose(1, 50)
+    texts = dict(enumerate(scattered(passage, 30)))
+    texts |= {500: f"{prose(2, 30)} {passage}", 501: f"{passage} {prose(3, 30)}"}
+    found = by_id(remove_repeated_passages(documents(spark, texts), shard_bytes=5000))
+    assert (found[501]["text"], found[501]["source_ids"]) == (prose(3, 30), [500])
+    assert [doc_id for doc_id, row in found.items() if row["passages"]] == [501]
+
+
+@pytest.mark.parametrize("words, shingle_words", [(50, 5), (21, 3), (10, 5)])
+def test_no_verbatim_repeat_is_missed_in_texts_of_common_lines(spark, words, shingle_words):
+    draw = random.Random(words)
+    lines = [prose(seed, draw.randint(2, words // 2)) for seed in range(8)]
+    lines += [" ".join([prose(period, period)] * (words // 2 // period)) for period in (1, 2, 3)]
+    texts = {i: "\n".join(draw.choices(lines, k=draw.randint(1, 25))) for i in range(300)}
+    rule = PassageRule(words, shingle_words, similarity=1.0)
+    found = by_id(remove_repeated_passages(documents(spark, texts), rule, shard_bytes=20_000))
+    repeated = verbatim_repeats(texts, words)
+    assert sum(map(len, repeated.values())) > 1000
+    assert [i for i in texts if not repeated[i] <= removed_words(found[i])] == []
+
+
 def test_odd_rows_and_a_crowd_of_copies(spark):
     text, endless = prose(1, 60), "again " * 50_000
     rows = [*enumerate(ODD_TEXTS), *((100 + i, text) for i in range(300))]
@@ -64,7 +114,7 @@ def test_odd_rows_and_a_crowd_of_copies(spark):
     assert [found[i]["text"] for i in range(len(ODD_TEXTS))] == [t or "" for t in ODD_TEXTS]
     assert found[100]["text"] == found[None]["text"] == text
     assert {found[i]["text"] for i in range(101, 400)} == {""}
-    assert found[50]["text"] == endless and len(removed_words(found[51])) > 49_900
+    assert found[50]["text"] == endless and found[51]["text"] == ""
 
 
 def test_an_empty_table(spark):
@@ -87,20 +137,15 @@ def test_sources_and_suspects_share_one_shuffle_of_the_text(spark, small_tables)
     assert re.search(r"ReusedExchange \[doc_id#\d+L, max#", plan)
 
 
-def test_the_query_finds_what_brute_force_finds_verbatim(spark, tables):
-    found = by_id(near_duplicate_passages(spark, tables))
-    seen_passages, seen_shingles, expected, caught = set(), set(), 0, 0
-    for doc_id, text in sorted(stored_texts(tables).items()):
+def test_the_query_finds_all_that_brute_force_finds_verbatim(spark, tables):
+    found, texts = by_id(near_duplicate_passages(spark, tables)), stored_texts(tables)
+    repeated, seen_shingles = verbatim_repeats(texts), set()
+    assert sum(map(len, repeated.values())) > 10_000
+    for doc_id, text in sorted(texts.items()):
+        assert repeated[doc_id] <= removed_words(found[doc_id])
         words = (text or "").encode().lower().split()
-        passages = [hash(tuple(words[i : i + 50])) for i in range(len(words) - 49)]
         shingles = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
-        starts = [start for start, one in enumerate(passages) if one in seen_passages]
-        repeated = {at for start in starts for at in range(start, start + 50)}
-        expected += len(repeated)
-        caught += len(repeated & removed_words(found[doc_id]))
         for span in found[doc_id]["passages"]:
             inside = shingles[span["start"] : span["end"] - 4]
             assert sum(shingle in seen_shingles for shingle in inside) >= 0.8 * len(inside)
-        seen_passages.update(passages)
         seen_shingles.update(shingles)
-    assert expected > 10_000 and caught >= 0.999 * expected
