@@ -54,6 +54,14 @@ def index_in(values: np.ndarray | pa.Array, known: np.ndarray | pa.Array) -> np.
     return pc.index_in(pa.array(values), value_set=pa.array(known)).fill_null(-1).to_numpy()
 
 
+def numbered(numbers: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A dense number for each distinct pair, and one position at which each occurs."""
+    distinct, rank = np.unique(values, return_inverse=True)
+    pairs = numbers * len(distinct) + rank
+    _, example, number = np.unique(pairs, return_index=True, return_inverse=True)
+    return number, example
+
+
 def merge_spans(
     groups: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,8 +111,3 @@ def flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def sizes_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The length of each list in a column; 0 for null."""
     return np.asarray(pc.list_value_length(column).fill_null(0))
-
-
-def exploded(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The row of each value in a column of lists, and the values."""
-    return owners(sizes_of(column)), flat(column)

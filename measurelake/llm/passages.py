@@ -19,12 +19,12 @@ held by some unrelated document. Two things keep that from costing recall:
   all their words. So no verbatim repeat is missed, whatever else the corpus holds.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
@@ -32,15 +32,19 @@ from pyspark.sql import functions as F
 
 from measurelake.llm import arrays, shards, tables, tasks
 from measurelake.llm.expressions import total_length
+from measurelake.llm.passage_windows import PassageRule, Windows
 from measurelake.llm.shards import SHARD_BYTES, Sharding
 from measurelake.llm.tasks import INT, INTS, LONG, LONGS, SPANS, table_of
 from measurelake.llm.texts import Texts, Words
 from measurelake.operators.lookups import salted_join
 
-_NOTES = pa.schema({"bucket": INT, "shard": INT, "keys": INTS, "doc_ids": LONGS, "centres": INTS})
-_HOLDERS = pa.schema({"shard": INT, "keys": LONGS, "doc_ids": LONGS, "centres": INTS})
-_CANDIDATES = pa.schema({"doc_id": LONG, "source_id": LONG, "shift": INT, "start": INT, "end": INT})
-_DIGESTS = pa.schema({"doc_id": LONG, "start": INT, "head": LONG, "tail": LONG})
+_PLACES = {"doc_ids": LONGS, "centres": INTS}
+_NOTES = pa.schema(dict(bucket=INT, shard=INT, keys=INTS, **_PLACES, again=pa.list_(pa.bool_())))
+_HOLDERS = pa.schema({"shard": INT, "keys": LONGS, **_PLACES})
+_REPEATS = pa.schema({"doc_id": LONG, "source_id": LONG, "start": INT, "end": INT})
+_CANDIDATES = _REPEATS.append(pa.field("shift", INT))
+_OPEN = ("doc_ids", "starts", "ends", "heads", "tails")
+_DIGESTS = pa.schema({"bucket": INT, **dict.fromkeys(_OPEN, LONGS)})
 _FINDINGS = pa.unify_schemas([_CANDIDATES, _DIGESTS])
 _CHUNKS = pa.schema({"source_id": LONG, "chunk": INT, "tokens": INTS})
 _CLEANED = pa.schema(
@@ -49,42 +53,8 @@ _CLEANED = pa.schema(
 
 _CHUNK_STARTS = 128
 _COMPARED_AT_ONCE = 8192
-
-
-@dataclass(frozen=True)
-class PassageRule:
-    """Two passages of ``words`` words repeat each other if their shingle sets are this similar.
-
-    They are compared if an anchor or ``votes`` of the ``hashes`` min-hashes agree. With the
-    defaults, a pair right at the threshold falls short of the votes less than once in 10,000 times.
-    """
-
-    words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hashes: int = 12
-    votes: int = 4
-
-    def __post_init__(self):
-        if not (0 < self.shingle_words <= self.half and 0 < self.votes <= self.hashes):
-            raise ValueError("need 0 < shingle_words <= words / 2 and 0 < votes <= hashes")
-
-    @property
-    def tokens(self) -> int:
-        return self.words - self.shingle_words + 1
-
-    @property
-    def half(self) -> int:
-        return self.words // 2
-
-    @property
-    def anchor_words(self) -> int:
-        return max(self.shingle_words, math.ceil(self.words / 4))
-
-    @property
-    def anchor_choices(self) -> int:
-        """How many phrases of an anchor's length half a passage has."""
-        return self.half - self.anchor_words + 1
+# The arrays of so much text stay in the cache, and their memory is reused from block to block.
+_BLOCK_BYTES = 512 * 1024
 
 
 def remove_repeated_passages(
@@ -101,12 +71,13 @@ def remove_repeated_passages(
     """
     texts = shards.texts_of(docs)
     named = shards.one_text_per_id(texts)
-    candidates, digests = _search(texts, rule, Sharding.of(docs, shard_bytes))
+    candidates, verbatim = _Search(rule, Sharding.of(docs, shard_bytes)).run(texts)
+    listed = F.collect_list(F.struct("source_id", "start", "end")).alias("verbatim")
     suspects = named.join(_with_source_tokens(candidates, named, rule), "doc_id", "left")
-    suspects = suspects.join(_equal_digests(digests), "doc_id", "left")
+    suspects = suspects.join(verbatim.groupBy("doc_id").agg(listed), "doc_id", "left")
     nameless = texts.where(F.col("doc_id").isNull())
     rows = suspects.unionByName(nameless, allowMissingColumns=True)
-    return tasks.per_block(rows, partial(_verify_and_cut, rule), _CLEANED)
+    return tasks.per_block(rows, partial(_verify_and_cut, rule), _CLEANED, _BLOCK_BYTES)
 
 
 def near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,222 +94,109 @@ def near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compact_windows(
-    hashes: np.ndarray, offsets: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(left, centre, right)`` of the Cartesian tree nodes whose stretch has ``width`` tokens.
-
-    The trees of all texts grow together, a level at a time. Equal tokens are ranked by a scrambled
-    position, which keeps the tree of a repetitive text shallow.
-    """
-    scramble, low_half = 0x9E3779B1, 0xFFFFFFFF
-    unscramble = pow(scramble, -1, 1 << 32)
-    places = arrays.ranges(np.zeros(len(offsets) - 1, np.int64), np.diff(offsets)).view(np.uint64)
-    ranked = np.append(hashes >> 32 << 32 | places * scramble & low_half, np.uint64(0))
-    nodes = [np.empty((3, 0), np.int64)]
-    origin, left, right = offsets[:-1], offsets[:-1], offsets[1:]
-    while (wide := np.flatnonzero(right - left >= width)).size:
-        origin, left, right = origin[wide], left[wide], right[wide]
-        least = np.minimum.reduceat(ranked[: right[-1] + 1], _zipped(left, right))[::2]
-        centre = origin + (least * unscramble & low_half).view(np.int64)
-        nodes.append(np.stack([left, centre, right]))
-        origin, left, right = origin.repeat(2), _zipped(left, centre + 1), _zipped(centre, right)
-    return tuple(np.concatenate(nodes, axis=1))
-
-
-def _zipped(evens: np.ndarray, odds: np.ndarray) -> np.ndarray:
-    return np.column_stack([evens, odds]).ravel()
-
-
-def _phrase_hashes(
-    tokens: np.ndarray, starts: np.ndarray, words: int, rule: PassageRule
-) -> np.ndarray:
-    """A hash of so many ``words`` from each start on, made of the shingles that tile them."""
-    last = words - rule.shingle_words
-    places = [*range(0, last, rule.shingle_words), last]
-    factors = arrays.odd_multipliers(len(places))
-    return sum(tokens[starts + place] * factor for place, factor in zip(places, factors))
-
-
-class _Windows:
-    """The compact windows of a shard in all trees, by key, document and position.
-
-    A window gives its key to the passages that begin at the tokens ``start`` up to ``end``.
-    """
-
-    def __init__(self, shard: pa.Table, rule: PassageRule, sharding: Sharding):
+@dataclass(frozen=True)
+class _Search:
+    rule: PassageRule
+    sharding: Sharding
+
+    def run(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Candidates, and the spans of words that digests have shown to repeat.
+
+        The passages that begin in a candidate's ``start`` to ``end`` may repeat those ``shift``
+        tokens further on in its source.
+        """
+        dealt = self.sharding.deal(texts)
+        notes = tasks.per_group(dealt, "shard", self._report, _NOTES)
+        holders = tasks.per_group(notes, "bucket", _first_holders, _HOLDERS)
+        found = tasks.per_cogroup(dealt, holders, "shard", self._match, _FINDINGS)
+        found = tasks.stored(found, "passages")
+        digests = found.where("bucket IS NOT NULL").select(_DIGESTS.names)
+        across_shards = tasks.per_group(digests, "bucket", _repeats_in_bucket, _REPEATS)
+        within_shards = found.where("bucket IS NULL AND shift IS NULL").select(_REPEATS.names)
+        candidates = found.where("shift IS NOT NULL").select(_CANDIDATES.names)
+        return candidates, within_shards.union(across_shards)
+
+    def _report(self, shard: pa.Table) -> pa.Table:
+        """Where the shard first has each key, and whether it has it ``again``."""
         shard = shard.sort_by("doc_id")
-        self.doc_ids = shard["doc_id"].to_numpy()
-        self.tokens, self.offsets = Words.of(Texts.of(shard["text"])).shingles(rule.shingle_words)
-        trees = [np.stack([sharding.keys(least), *nodes]) for least, nodes in self._trees(rule)]
-        found = np.concatenate(trees, axis=1)
-        by_position = arrays.stable_order(found[2])
-        order = by_position[arrays.stable_order(found[0, by_position])]
-        self.key, *nodes = found.take(order, axis=1)
-        self.is_anchor = order < trees[0].shape[1]
-
-        sizes = np.diff(self.offsets)
-        self.row = arrays.owners(sizes)[nodes[1]]
-        left, self.centre, right = nodes - self.offsets[self.row]
-        width = np.where(self.is_anchor, rule.anchor_choices, rule.tokens)
-        head_start = self.is_anchor * (rule.words - rule.half)
-        self.start = np.maximum(np.maximum(left, self.centre - width + 1) - head_start, 0)
-        self.end = np.minimum(self.centre, right - width).clip(0, sizes[self.row] - rule.tokens) + 1
-        self.doc_id = self.doc_ids[self.row]
-        self.leads = arrays.run_starts(self.key)
-
-    def _trees(self, rule: PassageRule) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The least hashes and the nodes of each tree, first that of the anchors."""
-        sizes = np.diff(self.offsets)
-        sizes = np.where(sizes < rule.tokens, 0, sizes + rule.shingle_words - rule.anchor_words)
-        places = arrays.ranges(self.offsets[:-1], sizes)
-        hashes = _phrase_hashes(self.tokens, places, rule.anchor_words, rule)
-        nodes = compact_windows(hashes, arrays.offsets_of(sizes), rule.anchor_choices)
-        yield hashes[nodes[1]], nodes + (places[nodes[1]] - nodes[1])
-        for factor in arrays.odd_multipliers(rule.hashes):
-            hashes = self.tokens * factor
-            nodes = compact_windows(hashes, self.offsets, rule.tokens)
-            yield hashes[nodes[1]], nodes
-
-    def sources(self, holders: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The first holder of each window's key, and how many tokens further on it has that key."""
-        lead = np.flatnonzero(self.leads)[np.cumsum(self.leads) - 1]
-        answer = arrays.index_in(self.key, arrays.flat(holders["keys"]))
-        holder = np.where(answer < 0, lead, len(lead) + answer)
-        source_id = np.concatenate([self.doc_id, arrays.flat(holders["doc_ids"])])[holder]
-        centre = np.concatenate([self.centre, arrays.flat(holders["centres"])])[holder]
-        return source_id, centre - self.centre
-
-
-def _search(texts: DataFrame, rule: PassageRule, sharding: Sharding) -> tuple[DataFrame, DataFrame]:
-    """Candidates, and the digests of the passages that their anchors leave open.
-
-    The passages that begin in a candidate's ``start`` to ``end`` may repeat those ``shift`` tokens
-    further on in its source.
-    """
-
-    def report(shard: pa.Table) -> pa.Table:
-        own = _Windows(shard, rule, sharding)
-        holders = {"doc_ids": own.doc_id[own.leads], "centres": own.centre[own.leads]}
-        return table_of(_NOTES, **shards.notes_from(shard, own.key[own.leads], **holders))
-
-    def match(shard: pa.Table, holders: pa.Table) -> pa.Table:
-        own = _Windows(shard, rule, sharding)
-        sources = own.sources(holders)
-        both = _join_intervals(own, *sources, rule.votes), _open_passages(own, *sources, rule)
-        return pa.concat_tables(both, promote_options="default")
-
-    dealt = sharding.deal(texts)
-    notes = tasks.per_group(dealt, "shard", report, _NOTES)
-    holders = tasks.per_group(notes, "bucket", _first_holders, _HOLDERS)
-    found = tasks.stored(tasks.per_cogroup(dealt, holders, "shard", match, _FINDINGS), "passages")
-    return found.select(_CANDIDATES.names).dropna(), found.select(_DIGESTS.names).dropna()
+        blocks = ((own.key, own.row + row << 32 | own.centre) for row, own in self._blocks(shard))
+        keys, places = map(np.concatenate, zip(*blocks))
+        order = arrays.stable_order(keys)
+        keys, places = keys[order], places[order]
+        leads = np.flatnonzero(arrays.run_starts(keys))
+        again = np.diff(leads, append=len(keys)) > 1
+        keys, places = keys[leads], np.minimum.reduceat(places, leads)
+        doc_ids, centres = shard["doc_id"].to_numpy()[places >> 32], places.astype(np.int32)
+        notes = shards.notes_from(shard, keys, doc_ids=doc_ids, centres=centres, again=again)
+        return table_of(_NOTES, **notes)
+
+    def _match(self, shard: pa.Table, holders: pa.Table) -> pa.Table:
+        known = pd.Index(arrays.flat(holders["keys"]))
+        doc_ids, centres = (np.append(arrays.flat(holders[name]), 0) for name in _PLACES)
+        found, left_open = [], []
+        for _, own in self._blocks(shard):
+            holder = known.get_indexer(own.key)
+            source_id = np.where(holder < 0, own.doc_id, doc_ids[holder])
+            shift = np.where(holder < 0, 0, centres[holder] - own.centre)
+            found.append(table_of(_CANDIDATES, **own.candidates(source_id, shift)))
+            left_open.append(own.open_passages(source_id, shift))
+        repeats, firsts = _compare_digests(*np.hstack(left_open))
+        buckets = shards.bucket_of(self.sharding.keys(firsts[-2] + firsts[-1]))
+        digests = shards.packed_by("bucket", buckets, **dict(zip(_OPEN, firsts)))
+        found += [repeats, table_of(_DIGESTS, **digests)]
+        return pa.concat_tables(found, promote_options="default").combine_chunks()
+
+    def _blocks(self, shard: pa.Table) -> Iterator[tuple[int, Windows]]:
+        for rows in tasks.blocks_of(shard["text"], _BLOCK_BYTES):
+            yield rows.start, Windows(shard[rows], self.rule, self.sharding)
 
 
 def _first_holders(notes: pa.Table) -> pa.Table:
-    """Tell each shard where earlier documents in other shards have its min-hashes."""
-    keys = shards.received_keys(notes)
+    """Tell each shard the first place of the keys that it has twice, or after another shard."""
+    keys, again = shards.received_keys(notes), arrays.flat(notes["again"])
     order = arrays.stable_order(keys)
+    leads = arrays.run_starts(keys[order])
+    order = order[again[order] | ~(leads & np.roll(leads, -1))]
     keys, doc_ids = keys[order], arrays.flat(notes["doc_ids"])[order]
     leads = arrays.run_starts(keys)
     group = np.cumsum(leads) - 1
     later = doc_ids > np.minimum.reduceat(doc_ids, np.flatnonzero(leads))[group]
-    first = np.flatnonzero(~later)[group[later]]
+    told = later | again[order]
+    first = np.flatnonzero(~later)[group[told]]
     answers = shards.packed_by(
         "shard",
-        shards.senders(notes)[order[later]],
-        keys=keys[later],
+        shards.senders(notes)[order[told]],
+        keys=keys[told],
         doc_ids=doc_ids[first],
         centres=arrays.flat(notes["centres"])[order[first]],
     )
     return table_of(_HOLDERS, **answers)
 
 
-def _join_intervals(
-    own: _Windows, source_id: np.ndarray, shift: np.ndarray, votes: int
-) -> pa.Table:
-    """Keep the anchors, and the parts of windows in which ``votes`` have the same first holder."""
-    matched = np.flatnonzero(source_id < own.doc_id)
-
-    # Each pair of documents gets its own stretch of one axis, so that one sweep serves them all.
-    pair, _ = _numbered(own.row[matched], source_id[matched])
-    origin = pair * (own.end.max(initial=0) + 1)
-    start, end = origin + own.start[matched], origin + own.end[matched]
-    ballots = arrays.owners(np.where(own.is_anchor[matched], votes, 1))
-    opens = np.sort(start[ballots])[votes - 1 :]
-    closes = np.sort(end[ballots])[: len(opens)]
-    opens, closes = opens[opens < closes], closes[opens < closes]
-    first, last = np.searchsorted(closes, start, "right"), np.searchsorted(opens, end) - 1
-    voted = first <= last
-    start = np.maximum(start[voted], opens[first[voted]]) - origin[voted]
-    end = np.minimum(end[voted], closes[last[voted]]) - origin[voted]
-
-    # In repetitive text, the first holder may lie too near its document's start to be aligned with.
-    window, shift = matched[voted], shift[matched[voted]]
-    sticks_out = np.flatnonzero(start + shift < 0)
-    tried = np.append(np.arange(len(window)), sticks_out)
-    shift = np.append(shift, -start[sticks_out])
-    alignment, example = _numbered(pair[voted][tried], shift)
-    alignment, start, end = arrays.merge_spans(alignment, start[tried], end[tried])
-    window, shift = window[tried[example[alignment]]], shift[example[alignment]]
-    sides = {"doc_id": own.doc_id[window], "source_id": source_id[window]}
-    return table_of(_CANDIDATES, **sides, shift=shift, start=start, end=end)
-
-
-def _open_passages(
-    own: _Windows, source_id: np.ndarray, shift: np.ndarray, rule: PassageRule
-) -> pa.Table:
-    """A digest of each passage whose anchors show neither that it is new nor that it is a copy.
-
-    All repeats of a new passage find it through its anchor, and a copy has found its source.
-    """
-    origin, is_first = own.offsets[own.row], (source_id == own.doc_id) & (shift == 0)
-    centre = origin + own.centre
-
-    # Of equal phrases close together, a repeat might pick another one, and be aligned wrongly.
-    new = np.flatnonzero(own.is_anchor & is_first)
-    at, steps = centre[new], range(1 - rule.anchor_choices, rule.anchor_choices)
-    token = own.tokens[at]
-    new = new[sum(own.tokens.take(at + step, mode="clip") == token for step in steps) == 1]
-
-    held = np.flatnonzero(own.is_anchor & ~is_first)
-    alignment, _ = _numbered(_numbered(own.row[held], source_id[held])[0], shift[held])
-    _, first, end = arrays.merge_spans(alignment, centre[held], centre[held] + rule.anchor_words)
-    copied = end - first >= rule.words
-
-    too_near_the_end = np.maximum(own.offsets[1:] - rule.tokens + 1, own.offsets[:-1])
-    starts, ends = np.hstack(
-        [
-            [origin[new] + own.start[new], origin[new] + own.end[new]],
-            [first[copied], end[copied] - rule.words + 1],
-            [too_near_the_end, own.offsets[1:]],
-        ]
-    )
-    _, starts, ends = arrays.merge_spans(np.zeros_like(starts), starts, ends)
-    gaps = np.append(0, ends[:-1])
-    places = arrays.ranges(gaps, starts - gaps)
-    row = arrays.owner_at(own.offsets, places)
-    head = _phrase_hashes(own.tokens, places, rule.half, rule)
-    tail = _phrase_hashes(own.tokens, places + rule.half, rule.words - rule.half, rule)
-    digest = {"head": head.view(np.int64), "tail": tail.view(np.int64)}
-    return table_of(_DIGESTS, doc_id=own.doc_ids[row], start=places - own.offsets[row], **digest)
+def _compare_digests(
+    doc_id: np.ndarray, start: np.ndarray, end: np.ndarray, head: np.ndarray, tail: np.ndarray
+) -> tuple[pa.Table, np.ndarray]:
+    """The spans whose digest an earlier document has, and the rows of those first documents.
 
+    Only the latter travel on, merged where they overlap. So a bucket hears of a passage from one
+    document per shard, however common or repetitive it is.
+    """
+    digest, example = arrays.numbered(np.unique(head, return_inverse=True)[1], tail)
+    first_ids = doc_id[example]
+    np.minimum.at(first_ids, digest, doc_id)
+    later = doc_id > first_ids[digest]
+    kept, *spans = arrays.merge_spans(digest[~later], start[~later], end[~later])
+    firsts = np.array([first_ids[kept], *spans, head[example[kept]], tail[example[kept]]])
 
-def _numbered(numbers: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A dense number for each distinct pair, and one position at which each occurs."""
-    distinct, rank = np.unique(values, return_inverse=True)
-    pairs = numbers * len(distinct) + rank
-    _, example, number = np.unique(pairs, return_index=True, return_inverse=True)
-    return number, example
+    doc_id, source_id = doc_id[later], first_ids[digest[later]]
+    pair, example = arrays.numbered(np.unique(doc_id, return_inverse=True)[1], source_id)
+    pair, start, end = arrays.merge_spans(pair, start[later], end[later])
+    sides = {"doc_id": doc_id[example[pair]], "source_id": source_id[example[pair]]}
+    return table_of(_REPEATS, **sides, start=start, end=end), firsts
 
 
-def _equal_digests(digests: DataFrame) -> DataFrame:
-    """Per document: the starts of the passages that earlier ones have too, and the ids of those."""
-    key, holders = ["head", "tail"], (F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    repeated = digests.groupBy(key).agg(*holders).where("first < last")
-    shared = salted_join(digests, repeated, key, "doc_id")
-    found = F.collect_list("start").alias("equal_starts"), F.collect_set("first").alias("equal_ids")
-    return shared.where("doc_id > first").groupBy("doc_id").agg(*found)
+def _repeats_in_bucket(digests: pa.Table) -> pa.Table:
+    return _compare_digests(*(arrays.flat(digests[name]) for name in _OPEN))[0]
 
 
 def _with_source_tokens(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -357,7 +215,8 @@ def _with_source_tokens(candidates: DataFrame, texts: DataFrame, rule: PassageRu
     wanted = pieces.groupBy(F.col("source_id").alias("doc_id")).agg(
         F.collect_set("chunk").alias("chunks")
     )
-    chunks = tasks.per_block(texts.join(wanted, "doc_id"), partial(_chunks, rule), _CHUNKS)
+    sources = texts.join(wanted, "doc_id")
+    chunks = tasks.per_block(sources, partial(_chunks, rule), _CHUNKS, _BLOCK_BYTES)
 
     chunk_start = F.col("chunk") * _CHUNK_STARTS
     start = F.greatest("start", chunk_start)
@@ -394,11 +253,13 @@ def _verify_and_cut(rule: PassageRule, block: pa.RecordBatch) -> pa.Table:
 
     first, last = _similar_stretches(own, arrays.flat(opposite), sizes, rule)
     confirmed = arrays.owner_at(arrays.offsets_of(sizes), first)
-    sources = np.stack([rows, source_ids.to_numpy()])[:, confirmed]
-    sources = np.unique(np.hstack([sources, arrays.exploded(block["equal_ids"])]), axis=1)
-    similar = rows[confirmed], place[first], place[last] + rule.shingle_words
-    row, start = arrays.exploded(block["equal_starts"])
-    row, start, end = arrays.merge_spans(*np.hstack([similar, [row, start, start + rule.words]]))
+    spans = place[first], place[last] + rule.shingle_words
+    similar = rows[confirmed], source_ids.to_numpy()[confirmed], *spans
+    holders = arrays.owners(arrays.sizes_of(block["verbatim"]))
+    verbatim = holders, *map(np.asarray, block["verbatim"].flatten().flatten())
+    row, source_id, start, end = np.hstack([similar, verbatim])
+    sources = np.unique([row, source_id], axis=1)
+    row, start, end = arrays.merge_spans(row, start, end)
     word_starts = np.append(words.starts, len(texts.data))
     cut_ends = np.minimum(word_starts[words.offsets[row] + end], texts.offsets[row + 1])
     kept = texts.without(word_starts[words.offsets[row] + start], cut_ends)

@@ -82,12 +82,16 @@ def per_partition(
 
 
 def per_block(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.Table], schema: pa.Schema
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], pa.Table],
+    schema: pa.Schema,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Apply a function to blocks of rows whose ``text`` adds up to a bounded size."""
 
     def by_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        return (function(batch[block]) for batch in batches for block in blocks_of(batch["text"]))
+        for batch in batches:
+            yield from (function(batch[block]) for block in blocks_of(batch["text"], block_bytes))
 
     return per_partition(rows, by_blocks, schema)
 

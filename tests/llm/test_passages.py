@@ -5,12 +5,8 @@ import numpy as np
 import pytest
 
 from measurelake.llm import arrays
-from measurelake.llm.passages import (
-    PassageRule,
-    compact_windows,
-    near_duplicate_passages,
-    remove_repeated_passages,
-)
+from measurelake.llm.passage_windows import CartesianTrees, PassageRule
+from measurelake.llm.passages import near_duplicate_passages, remove_repeated_passages
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -48,7 +44,7 @@ def scattered(text: str, length: int) -> list[str]:
 
 def test_compact_windows_give_every_passage_its_least_token_once():
     hashes, offsets = arrays.mix(np.arange(400) % 170 + 1), np.array([0, 150, 150, 155, 400])
-    windows = list(zip(*compact_windows(hashes, offsets, 10)))
+    windows = list(zip(*CartesianTrees(offsets).compact_windows(hashes, 10)))
     for first, last in zip(offsets, offsets[1:]):
         for start in range(first, last - 9):
             for end in range(start + 10, last + 1, 7):
