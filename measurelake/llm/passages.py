@@ -41,11 +41,14 @@ from measurelake.operators.lookups import salted_join
 _PLACES = {"doc_ids": LONGS, "centres": INTS}
 _NOTES = pa.schema(dict(bucket=INT, shard=INT, keys=INTS, **_PLACES, again=pa.list_(pa.bool_())))
 _HOLDERS = pa.schema({"shard": INT, "keys": LONGS, **_PLACES})
-_REPEATS = pa.schema({"doc_id": LONG, "source_id": LONG, "start": INT, "end": INT})
-_CANDIDATES = _REPEATS.append(pa.field("shift", INT))
+_CANDIDATES = pa.schema({"doc_id": LONG, "source_id": LONG, "shift": INT, "start": INT, "end": INT})
 _OPEN = ("doc_ids", "starts", "ends", "heads", "tails")
-_DIGESTS = pa.schema({"bucket": INT, **dict.fromkeys(_OPEN, LONGS)})
-_FINDINGS = pa.unify_schemas([_CANDIDATES, _DIGESTS])
+_DIGESTS = pa.schema({"bucket": INT, "shard": INT, **dict.fromkeys(_OPEN, LONGS)})
+_REPEATED = ("doc_ids", "source_ids", "starts", "ends")
+_REPEATS = pa.schema({"shard": INT, **dict.fromkeys(_REPEATED, LONGS)})
+_FINDINGS = pa.unify_schemas([_CANDIDATES, _DIGESTS, _REPEATS])
+_SOURCED_SPANS = pa.list_(pa.struct({"source_id": LONG, "start": LONG, "end": LONG}))
+_VERBATIM = pa.schema({"doc_id": LONG, "verbatim": _SOURCED_SPANS})
 _CHUNKS = pa.schema({"source_id": LONG, "chunk": INT, "tokens": INTS})
 _CLEANED = pa.schema(
     {"doc_id": LONG, "text": pa.string(), "n_words": LONG, "passages": SPANS, "source_ids": LONGS}
@@ -72,9 +75,8 @@ def remove_repeated_passages(
     texts = shards.texts_of(docs)
     named = shards.one_text_per_id(texts)
     candidates, verbatim = _Search(rule, Sharding.of(docs, shard_bytes)).run(texts)
-    listed = F.collect_list(F.struct("source_id", "start", "end")).alias("verbatim")
     suspects = named.join(_with_source_tokens(candidates, named, rule), "doc_id", "left")
-    suspects = suspects.join(verbatim.groupBy("doc_id").agg(listed), "doc_id", "left")
+    suspects = suspects.join(verbatim, "doc_id", "left")
     nameless = texts.where(F.col("doc_id").isNull())
     rows = suspects.unionByName(nameless, allowMissingColumns=True)
     return tasks.per_block(rows, partial(_verify_and_cut, rule), _CLEANED, _BLOCK_BYTES)
@@ -100,7 +102,7 @@ class _Search:
     sharding: Sharding
 
     def run(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Candidates, and the spans of words that digests have shown to repeat.
+        """Candidates, and per document the spans of words that digests show to be ``verbatim``.
 
         The passages that begin in a candidate's ``start`` to ``end`` may repeat those ``shift``
         tokens further on in its source.
@@ -112,9 +114,10 @@ class _Search:
         found = tasks.stored(found, "passages")
         digests = found.where("bucket IS NOT NULL").select(_DIGESTS.names)
         across_shards = tasks.per_group(digests, "bucket", _repeats_in_bucket, _REPEATS)
-        within_shards = found.where("bucket IS NULL AND shift IS NULL").select(_REPEATS.names)
+        within_shards = found.where("source_ids IS NOT NULL").select(_REPEATS.names)
+        repeats = within_shards.union(across_shards)
         candidates = found.where("shift IS NOT NULL").select(_CANDIDATES.names)
-        return candidates, within_shards.union(across_shards)
+        return candidates, tasks.per_group(repeats, "shard", _repeats_by_document, _VERBATIM)
 
     def _report(self, shard: pa.Table) -> pa.Table:
         """Where the shard first has each key, and whether it has it ``again``."""
@@ -143,7 +146,9 @@ class _Search:
         repeats, firsts = _compare_digests(*np.hstack(left_open))
         buckets = shards.bucket_of(self.sharding.keys(firsts[-2] + firsts[-1]))
         digests = shards.packed_by("bucket", buckets, **dict(zip(_OPEN, firsts)))
-        found += [repeats, table_of(_DIGESTS, **digests)]
+        home = shard["shard"][0].as_py()
+        found.append(table_of(_DIGESTS, **digests, shard=np.full(len(digests["bucket"]), home)))
+        found.append(_addressed(repeats, np.full(repeats.shape[1], home)))
         return pa.concat_tables(found, promote_options="default").combine_chunks()
 
     def _blocks(self, shard: pa.Table) -> Iterator[tuple[int, Windows]]:
@@ -175,7 +180,7 @@ def _first_holders(notes: pa.Table) -> pa.Table:
 
 def _compare_digests(
     doc_id: np.ndarray, start: np.ndarray, end: np.ndarray, head: np.ndarray, tail: np.ndarray
-) -> tuple[pa.Table, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray]:
     """The spans whose digest an earlier document has, and the rows of those first documents.
 
     Only the latter travel on, merged where they overlap. So a bucket hears of a passage from one
@@ -187,16 +192,33 @@ def _compare_digests(
     later = doc_id > first_ids[digest]
     kept, *spans = arrays.merge_spans(digest[~later], start[~later], end[~later])
     firsts = np.array([first_ids[kept], *spans, head[example[kept]], tail[example[kept]]])
+    return _merged(doc_id[later], first_ids[digest[later]], start[later], end[later]), firsts
+
 
-    doc_id, source_id = doc_id[later], first_ids[digest[later]]
+def _merged(doc_id: np.ndarray, source_id: np.ndarray, *spans: np.ndarray) -> np.ndarray:
+    """Unite the spans that a document has from one source; sorted by document."""
     pair, example = arrays.numbered(np.unique(doc_id, return_inverse=True)[1], source_id)
-    pair, start, end = arrays.merge_spans(pair, start[later], end[later])
-    sides = {"doc_id": doc_id[example[pair]], "source_id": source_id[example[pair]]}
-    return table_of(_REPEATS, **sides, start=start, end=end), firsts
+    pair, start, end = arrays.merge_spans(pair, *spans)
+    return np.array([doc_id[example[pair]], source_id[example[pair]], start, end])
+
+
+def _addressed(repeats: np.ndarray, homes: np.ndarray) -> pa.Table:
+    return table_of(_REPEATS, **shards.packed_by("shard", homes, **dict(zip(_REPEATED, repeats))))
 
 
 def _repeats_in_bucket(digests: pa.Table) -> pa.Table:
-    return _compare_digests(*(arrays.flat(digests[name]) for name in _OPEN))[0]
+    """Neighbouring passages lie in different buckets, so they go back to their shard to merge."""
+    repeats, _ = _compare_digests(*(arrays.flat(digests[name]) for name in _OPEN))
+    senders = digests["shard"].to_numpy().repeat(arrays.sizes_of(digests["doc_ids"]))
+    entries = arrays.index_in(repeats[0], arrays.flat(digests["doc_ids"]))
+    return _addressed(repeats, senders[entries])
+
+
+def _repeats_by_document(repeats: pa.Table) -> pa.Table:
+    doc_id, source_id, start, end = _merged(*(arrays.flat(repeats[name]) for name in _REPEATED))
+    doc_ids, row = np.unique(doc_id, return_inverse=True)
+    spans = arrays.struct(source_id=source_id, start=start, end=end)
+    return table_of(_VERBATIM, doc_id=doc_ids, verbatim=arrays.lists_by(row, len(doc_ids), spans))
 
 
 def _with_source_tokens(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
