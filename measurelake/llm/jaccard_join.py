@@ -26,7 +26,7 @@ from measurelake.llm import arrays, tables, tasks
 from measurelake.llm.tasks import INT, INTS, LONG, LONGS, stored, table_of, text_function
 from measurelake.llm.texts import Texts, Words
 from measurelake.operators.components import connected_components
-from measurelake.operators.lookups import look_up
+from measurelake.operators.lookups import look_up, salted_join
 from measurelake.operators.sizing import broadcast_if_small
 
 _SKETCH = pa.struct({"digest": pa.binary(), "size": INT, "tokens": INTS, "bits": LONG})
@@ -124,7 +124,8 @@ def _classes(docs: DataFrame, rule: JoinRule) -> DataFrame:
         F.coalesce("class_id", "set_id").alias("class_id"),
         (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
     )
-    classes = members.join(verdicts, "digest").select("doc_id", "text_key", "class_id", "n_links")
+    classes = salted_join(members, verdicts, ["digest"], "doc_id")
+    classes = classes.select("doc_id", "text_key", "class_id", "n_links")
     nameless = texts.where(F.col("doc_id").isNull()).select("doc_id", F.lit(0).alias("n_links"))
     return classes.unionByName(nameless, allowMissingColumns=True)
 

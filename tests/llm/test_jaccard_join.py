@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from functools import partial
 
 from measurelake.llm.jaccard_join import (
     JoinRule,
@@ -6,6 +7,7 @@ from measurelake.llm.jaccard_join import (
     near_duplicate_classes,
     similarity_classes,
 )
+from measurelake.operators.lookups import salted_join
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -59,7 +61,9 @@ def test_pairs_at_the_threshold_chains_and_odd_rows(spark):
     assert outcome(classes) == brute_force(texts) | {None: (None, 0)}
 
 
-def test_crowds_of_copies_near_copies_and_a_common_passage(spark):
+def test_crowds_of_copies_near_copies_and_a_common_passage(spark, monkeypatch):
+    soon_hot = partial(salted_join, max_group_rows=100)
+    monkeypatch.setattr("measurelake.llm.jaccard_join.salted_join", soon_hot)
     text, passage = prose(0, 70), prose(1, 40)
     made = [text] * 300 + [reworded(text, 70, seed) for seed in range(600)]
     made += [f"{passage} {prose(seed, 5 + seed % 40)}" for seed in range(2, 150)]

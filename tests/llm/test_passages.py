@@ -1,5 +1,6 @@
 import random
 import re
+from functools import partial
 
 import numpy as np
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from measurelake.llm import arrays
 from measurelake.llm.passage_windows import CartesianTrees, PassageRule
 from measurelake.llm.passages import near_duplicate_passages, remove_repeated_passages
+from measurelake.operators.lookups import salted_join
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -102,7 +104,9 @@ def test_no_verbatim_repeat_is_missed_in_texts_of_common_lines(spark, words, shi
     assert [i for i in texts if not repeated[i] <= removed_words(found[i])] == []
 
 
-def test_odd_rows_and_a_crowd_of_copies(spark):
+def test_odd_rows_and_a_crowd_of_copies(spark, monkeypatch):
+    soon_hot = partial(salted_join, max_group_rows=100)
+    monkeypatch.setattr("measurelake.llm.passages.salted_join", soon_hot)
     text, endless = prose(1, 60), "again " * 50_000
     rows = [*enumerate(ODD_TEXTS), *((100 + i, text) for i in range(300))]
     rows += [(100, text), (101, "a lesser text"), (None, text), (50, endless), (51, endless)]
