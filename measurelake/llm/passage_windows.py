@@ -141,12 +141,7 @@ class Windows:
         is_first = ((source_id == self.doc_id) & (shift == 0))[: self._anchors]
         new = self._unmistakable(np.flatnonzero(is_first))
         around_new = offsets[self.row[new]] + self._passages(new)
-
-        held = np.flatnonzero(~is_first)
-        pair, _ = arrays.numbered(self.row[held], source_id[held])
-        alignment, place = arrays.numbered(pair, shift[held])[0], self.place[held]
-        _, first, end = arrays.merge_spans(alignment, place, place + rule.anchor_words)
-        copied = np.array([first, end - rule.words + 1])[:, end - first >= rule.words]
+        copied = self._copied(np.flatnonzero(~is_first), source_id, shift)
 
         too_near_the_end = [np.maximum(offsets[1:] - rule.tokens + 1, offsets[:-1]), offsets[1:]]
         starts, ends = np.hstack([around_new, copied, too_near_the_end])
@@ -159,6 +154,36 @@ class Windows:
         tail = self._phrases(places + rule.half, rule.words - rule.half).view(np.int64)
         return np.array([self._doc_ids[row], start, start + rule.words, head, tail])
 
+    def shared_passages(
+        self, is_shared: np.ndarray, source_id: np.ndarray, shift: np.ndarray
+    ) -> dict[str, np.ndarray | pa.Array]:
+        """The passages in which an anchor, or ``votes`` windows, have any other holder.
+
+        Copies of an earlier document's passage are left out, since that one stands for them.
+        Returns each ``doc_id`` with the ranges of tokens at which its ``shared`` passages begin.
+        """
+        windows, votes, size = np.flatnonzero(is_shared), self._rule.votes, len(self._tokens) + 1
+        start, end = self._offsets[self.row[windows]] + self._passages(windows)
+        weights = np.where(windows < self._anchors, votes, 1)
+        changes = np.bincount(start, weights, size) - np.bincount(end, weights, size)
+        voted = np.cumsum(changes) >= votes
+        held = np.flatnonzero((source_id < self.doc_id)[: self._anchors])
+        start, end = self._copied(held, source_id, shift)
+        voted[arrays.ranges(start, end - start)] = False
+        start, end = np.flatnonzero(np.diff(voted, prepend=False)).reshape(-1, 2).T
+        row = arrays.owner_at(self._offsets, start)
+        spans = arrays.struct(start=start - self._offsets[row], end=end - self._offsets[row])
+        rows, row = np.unique(row, return_inverse=True)
+        return {"doc_id": self._doc_ids[rows], "shared": arrays.lists_by(row, len(rows), spans)}
+
+    def _copied(self, held: np.ndarray, source_id: np.ndarray, shift: np.ndarray) -> np.ndarray:
+        """Where the passages begin that some ``held`` anchors cover in one alignment."""
+        rule = self._rule
+        pair, _ = arrays.numbered(self.row[held], source_id[held])
+        alignment, place = arrays.numbered(pair, shift[held])[0], self.place[held]
+        _, first, end = arrays.merge_spans(alignment, place, place + rule.anchor_words)
+        return np.array([first, end - rule.words + 1])[:, end - first >= rule.words]
+
     def _trees(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The least hashes and the nodes of each tree."""
         rule, sizes = self._rule, self._sizes

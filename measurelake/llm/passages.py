@@ -9,14 +9,15 @@ for them all (Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale", 20
 2. An interval join finds the passages on which enough hash functions point to the same document.
 3. That document's tokens are fetched, and the exact Jaccard similarity decides.
 
-A passage is compared with the first holders of its min-hashes, not with all of them, so the work
-stays linear however many documents share it. But the larger a corpus, the more shingles are first
-held by some unrelated document. Two things keep that from costing recall:
+A passage is first compared with the first holders of its min-hashes, so that copies cost linear work
+however many there are. But the larger a corpus, the more shingles are first held by some unrelated
+document. Three things keep that from costing recall:
 
 - One more tree grows over *anchors*, phrases too long to recur by chance. Passages that are an edit
   apart have half their words in one piece, and so share an anchor, which is vote enough.
 - Anchors show nearly every passage to be either new or a copy. The rest are matched by a digest of
   all their words. So no verbatim repeat is missed, whatever else the corpus holds.
+- A passage that still stands goes on to all other holders, in :mod:`measurelake.llm.passage_join`.
 """
 
 from collections.abc import Iterator
@@ -32,6 +33,13 @@ from pyspark.sql import functions as F
 
 from measurelake.llm import arrays, shards, tables, tasks
 from measurelake.llm.expressions import total_length
+from measurelake.llm.passage_join import (
+    STRETCHES,
+    PassageJoin,
+    are_similar,
+    portions,
+    shared_bounds,
+)
 from measurelake.llm.passage_windows import PassageRule, Windows
 from measurelake.llm.shards import SHARD_BYTES, Sharding
 from measurelake.llm.tasks import INT, INTS, LONG, LONGS, SPANS, table_of
@@ -46,16 +54,18 @@ _OPEN = ("doc_ids", "starts", "ends", "heads", "tails")
 _DIGESTS = pa.schema({"bucket": INT, "shard": INT, **dict.fromkeys(_OPEN, LONGS)})
 _REPEATED = ("doc_ids", "source_ids", "starts", "ends")
 _REPEATS = pa.schema({"shard": INT, **dict.fromkeys(_REPEATED, LONGS)})
-_FINDINGS = pa.unify_schemas([_CANDIDATES, _DIGESTS, _REPEATS])
+_SHARED = pa.schema({"doc_id": LONG, "shared": SPANS})
+_FINDINGS = pa.unify_schemas([_CANDIDATES, _DIGESTS, _REPEATS, _SHARED])
 _SOURCED_SPANS = pa.list_(pa.struct({"source_id": LONG, "start": LONG, "end": LONG}))
 _VERBATIM = pa.schema({"doc_id": LONG, "verbatim": _SOURCED_SPANS})
 _CHUNKS = pa.schema({"source_id": LONG, "chunk": INT, "tokens": INTS})
+_CONFIRMED = pa.schema({"doc_id": LONG, "spans": _SOURCED_SPANS})
+_VERIFIED = _CONFIRMED.append(pa.field("stretches", STRETCHES))
 _CLEANED = pa.schema(
     {"doc_id": LONG, "text": pa.string(), "n_words": LONG, "passages": SPANS, "source_ids": LONGS}
 )
 
 _CHUNK_STARTS = 128
-_COMPARED_AT_ONCE = 8192
 # The arrays of so much text stay in the cache, and their memory is reused from block to block.
 _BLOCK_BYTES = 512 * 1024
 
@@ -74,12 +84,16 @@ def remove_repeated_passages(
     """
     texts = shards.texts_of(docs)
     named = shards.one_text_per_id(texts)
-    candidates, verbatim = _Search(rule, Sharding.of(docs, shard_bytes)).run(texts)
+    sharding = Sharding.of(docs, shard_bytes)
+    candidates, verbatim, shared = _Search(rule, sharding).run(texts)
     suspects = named.join(_with_source_tokens(candidates, named, rule), "doc_id", "left")
-    suspects = suspects.join(verbatim, "doc_id", "left")
+    suspects = suspects.join(verbatim, "doc_id", "left").join(shared, "doc_id", "left")
+    suspects = suspects.where("candidates IS NOT NULL OR verbatim IS NOT NULL OR shared IS NOT NULL")
+    verified = tasks.per_block(suspects, partial(_verify, rule, sharding), _VERIFIED, _BLOCK_BYTES)
+    spans = _all_spans(sharding.spread(verified), rule)
     nameless = texts.where(F.col("doc_id").isNull())
-    rows = suspects.unionByName(nameless, allowMissingColumns=True)
-    return tasks.per_block(rows, partial(_verify_and_cut, rule), _CLEANED, _BLOCK_BYTES)
+    rows = named.join(spans, "doc_id", "left").unionByName(nameless, allowMissingColumns=True)
+    return tasks.per_block(rows, _cut, _CLEANED, _BLOCK_BYTES)
 
 
 def near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +115,8 @@ class _Search:
     rule: PassageRule
     sharding: Sharding
 
-    def run(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Candidates, and per document the spans of words that digests show to be ``verbatim``.
+    def run(self, texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Candidates, the spans that digests show to be ``verbatim``, and the ``shared`` passages.
 
         The passages that begin in a candidate's ``start`` to ``end`` may repeat those ``shift``
         tokens further on in its source.
@@ -117,7 +131,8 @@ class _Search:
         within_shards = found.where("source_ids IS NOT NULL").select(_REPEATS.names)
         repeats = within_shards.union(across_shards)
         candidates = found.where("shift IS NOT NULL").select(_CANDIDATES.names)
-        return candidates, tasks.per_group(repeats, "shard", _repeats_by_document, _VERBATIM)
+        verbatim = tasks.per_group(repeats, "shard", _repeats_by_document, _VERBATIM)
+        return candidates, verbatim, found.where("shared IS NOT NULL").select(_SHARED.names)
 
     def _report(self, shard: pa.Table) -> pa.Table:
         """Where the shard first has each key, and whether it has it ``again``."""
@@ -142,6 +157,7 @@ class _Search:
             source_id = np.where(holder < 0, own.doc_id, doc_ids[holder])
             shift = np.where(holder < 0, 0, centres[holder] - own.centre)
             found.append(table_of(_CANDIDATES, **own.candidates(source_id, shift)))
+            found.append(table_of(_SHARED, **own.shared_passages(holder >= 0, source_id, shift)))
             left_open.append(own.open_passages(source_id, shift))
         repeats, firsts = _compare_digests(*np.hstack(left_open))
         buckets = shards.bucket_of(self.sharding.keys(firsts[-2] + firsts[-1]))
@@ -157,7 +173,7 @@ class _Search:
 
 
 def _first_holders(notes: pa.Table) -> pa.Table:
-    """Tell each shard the first place of the keys that it has twice, or after another shard."""
+    """Tell each shard the first place of the keys that it has twice, or shares with another."""
     keys, again = shards.received_keys(notes), arrays.flat(notes["again"])
     order = arrays.stable_order(keys)
     leads = arrays.run_starts(keys[order])
@@ -166,12 +182,11 @@ def _first_holders(notes: pa.Table) -> pa.Table:
     leads = arrays.run_starts(keys)
     group = np.cumsum(leads) - 1
     later = doc_ids > np.minimum.reduceat(doc_ids, np.flatnonzero(leads))[group]
-    told = later | again[order]
-    first = np.flatnonzero(~later)[group[told]]
+    first = np.flatnonzero(~later)[group]
     answers = shards.packed_by(
         "shard",
-        shards.senders(notes)[order[told]],
-        keys=keys[told],
+        shards.senders(notes)[order],
+        keys=keys,
         doc_ids=doc_ids[first],
         centres=arrays.flat(notes["centres"])[order[first]],
     )
@@ -264,10 +279,9 @@ def _chunks(rule: PassageRule, block: pa.RecordBatch) -> pa.Table:
     )
 
 
-def _verify_and_cut(rule: PassageRule, block: pa.RecordBatch) -> pa.Table:
-    texts = Texts.of(block["text"])
-    words = Words.of(texts)
-    tokens, offsets = words.shingles(rule.shingle_words)
+def _verify(rule: PassageRule, sharding: Sharding, block: pa.RecordBatch) -> pa.Table:
+    """The ``spans`` that first holders and digests confirm, and the ``stretches`` to go on with."""
+    tokens, offsets = Words.of(Texts.of(block["text"])).shingles(rule.shingle_words)
     source_ids, starts, opposite = block["candidates"].flatten().flatten()
     rows, sizes = arrays.owners(arrays.sizes_of(block["candidates"])), arrays.sizes_of(opposite)
     place = arrays.ranges(starts.to_numpy(), sizes)
@@ -279,7 +293,44 @@ def _verify_and_cut(rule: PassageRule, block: pa.RecordBatch) -> pa.Table:
     similar = rows[confirmed], source_ids.to_numpy()[confirmed], *spans
     holders = arrays.owners(arrays.sizes_of(block["verbatim"]))
     verbatim = holders, *map(np.asarray, block["verbatim"].flatten().flatten())
-    row, source_id, start, end = np.hstack([similar, verbatim])
+    row, source_id, start, end = _merged(*np.hstack([similar, verbatim]))
+    spans = arrays.struct(source_id=source_id, start=start, end=end)
+
+    standing = np.ones(len(tokens), bool)
+    cut, start, end = arrays.merge_spans(row, start, end)
+    standing[arrays.ranges(offsets[cut] + start, end - start - rule.shingle_words + 1)] = False
+    sharer = arrays.owners(arrays.sizes_of(block["shared"]))
+    start, end = map(np.asarray, block["shared"].flatten().flatten())
+    sizes = end - start + rule.tokens - 1
+    place, bounds = arrays.ranges(offsets[sharer] + start, sizes), arrays.offsets_of(sizes)
+    stretches = arrays.struct(
+        start=start,
+        keys=arrays.lists(bounds, sharding.keys(tokens[place])),
+        standing=arrays.lists(bounds, standing[place]),
+    )
+    return table_of(
+        _VERIFIED,
+        doc_id=block["doc_id"],
+        spans=arrays.lists_by(row, len(block), spans),
+        stretches=arrays.lists_by(sharer, len(block), stretches),
+    )
+
+
+def _all_spans(verified: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document, the ``spans`` that are confirmed already and those that other holders add."""
+    # Spark would push a plain projection below the shuffle, and then verify everything twice.
+    confirmed = tasks.per_group(verified, "shard", lambda s: s.select(_CONFIRMED.names), _CONFIRMED)
+    spans = confirmed.select("doc_id", F.inline("spans"))
+    spans = spans.unionByName(PassageJoin(rule).run(verified))
+    span = F.struct("source_id", "start", "end")
+    return spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+
+
+def _cut(block: pa.RecordBatch) -> pa.Table:
+    texts = Texts.of(block["text"])
+    words = Words.of(texts)
+    row = arrays.owners(arrays.sizes_of(block["spans"]))
+    source_id, start, end = map(np.asarray, block["spans"].flatten().flatten())
     sources = np.unique([row, source_id], axis=1)
     row, start, end = arrays.merge_spans(row, start, end)
     word_starts = np.append(words.starts, len(texts.data))
@@ -306,22 +357,9 @@ def _similar_stretches(
     differences = arrays.offsets_of(own != other)
     similar = differences[starts + width] == differences[starts]
     own, other = sliding_window_view(own, width), sliding_window_view(other, width)
-    unequal = np.flatnonzero(~similar)
-    for some in np.array_split(unequal, len(unequal) // _COMPARED_AT_ONCE + 1):
-        ours, theirs = own[starts[some]], other[starts[some]]
-        union = _distinct_counts(np.hstack([ours, theirs]))
-        shared = _distinct_counts(ours) + _distinct_counts(theirs) - union
-        similar[some] = shared / union >= rule.similarity
-
-    def shared_tokens(at: np.ndarray) -> np.ndarray:
-        return (own[at][:, :, None] == other[at][:, None, :]).any(axis=2)
-
+    for some in portions(np.flatnonzero(~similar)):
+        similar[some] = are_similar(own[starts[some]], other[starts[some]], rule)
     starts = starts[similar]
     _, first, end = arrays.merge_spans(np.zeros_like(starts), starts, starts + 1)
-    unshared_tail = shared_tokens(end - 1)[:, ::-1].argmax(axis=1)
-    return first + shared_tokens(first).argmax(axis=1), end + width - 2 - unshared_tail
-
-
-def _distinct_counts(rows: np.ndarray) -> np.ndarray:
-    rows = np.sort(rows, axis=1)
-    return 1 + np.count_nonzero(rows[:, 1:] != rows[:, :-1], axis=1)
+    opening, closing = (at + shared_bounds(own[at], other[at]) for at in (first, end - 1))
+    return opening[0], closing[1]

@@ -59,10 +59,13 @@ class Sharding:
 
     def deal(self, texts: DataFrame) -> DataFrame:
         """``shard``, ``doc_id`` and ``text``. All passes in one plan share this one shuffle."""
-        least = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return one_text_per_id(self.spread(texts), "shard")
+
+    def spread(self, docs: DataFrame) -> DataFrame:
+        """Rows with a ``doc_id``, partitioned by their ``shard``."""
+        least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         tasks = max(least, self.shards // _SHARDS_PER_TASK)
-        dealt = texts.withColumn("shard", self.shard_of("doc_id")).repartition(tasks, "shard")
-        return one_text_per_id(dealt, "shard")
+        return docs.withColumn("shard", self.shard_of("doc_id")).repartition(tasks, "shard")
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
         """Keys whose upper half is a bucket, so that only the lower half has to travel.

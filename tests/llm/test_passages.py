@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter, defaultdict
 from functools import partial
 
 import numpy as np
@@ -37,6 +38,26 @@ def verbatim_repeats(texts: dict, length: int = 50) -> dict[int, set[int]]:
     return repeated
 
 
+def near_repeats(texts: dict, rule: PassageRule = PassageRule()) -> dict[int, set[int]]:
+    """By brute force, the words from the first to the last shared shingle of all similar pairs."""
+    holders, repeated, length = defaultdict(set), {}, rule.shingle_words
+    for doc_id, text in sorted(texts.items()):
+        words = text.encode().lower().split()
+        tokens = [hash(tuple(words[i : i + length])) for i in range(len(words) - length + 1)]
+        starts = range(len(tokens) - rule.tokens + 1)
+        passages = [frozenset(tokens[start : start + rule.tokens]) for start in starts]
+        repeated[doc_id] = set()
+        for start, own in enumerate(passages):
+            for other, shared in Counter(one for token in own for one in holders[token]).items():
+                if shared / (len(own) + len(other) - shared) >= rule.similarity:
+                    places = [at for at in range(start, start + rule.tokens) if tokens[at] in other]
+                    repeated[doc_id].update(range(places[0], places[-1] + length))
+        for own in passages:
+            for token in own:
+                holders[token].add(own)
+    return repeated
+
+
 def scattered(text: str, length: int) -> list[str]:
     """For every phrase of ``length`` words, a document that has it and nothing else of the text."""
     words = text.split()
@@ -104,6 +125,29 @@ def test_no_verbatim_repeat_is_missed_in_texts_of_common_lines(spark, words, shi
     assert [i for i in texts if not repeated[i] <= removed_words(found[i])] == []
 
 
+def test_an_edited_repeat_is_found_though_earlier_documents_quote_all_its_parts(spark):
+    passage = prose(1, 100)
+    texts = dict(enumerate(scattered(passage, 30))) | {500: passage, 501: reworded(passage, 51)}
+    found = by_id(remove_repeated_passages(documents(spark, texts), shard_bytes=5000))
+    assert (found[501]["text"], found[501]["source_ids"]) == ("", [500])
+    assert [doc_id for doc_id, row in found.items() if row["passages"]] == [501]
+
+
+@pytest.mark.parametrize("rule", [PassageRule(), PassageRule(30, 3)])
+def test_edited_repeats_in_texts_of_common_lines_match_brute_force(spark, monkeypatch, rule):
+    monkeypatch.setattr("measurelake.llm.passage_join._TILE_SIDE", 5)
+    # The lines and the damage to them are made up for the test.
+    draw = random.Random(rule.words)
+    lines = [prose(seed, draw.randint(8, rule.half)) for seed in range(8)]
+    lines += [" ".join([prose(period, period)] * (rule.half // period)) for period in (1, 3)]
+    plain = (" ".join(draw.choices(lines, k=draw.randint(1, 10))) for _ in range(150))
+    texts = {i: reworded(text, draw.randint(30, 90), i) for i, text in enumerate(plain)}
+    found = by_id(remove_repeated_passages(documents(spark, texts), rule, shard_bytes=10_000))
+    repeated, verbatim = near_repeats(texts, rule), verbatim_repeats(texts, rule.words)
+    assert sum(len(repeated[i] - verbatim[i]) for i in texts) > 1000
+    assert [i for i in texts if repeated[i] != removed_words(found[i])] == []
+
+
 def test_odd_rows_and_a_crowd_of_copies(spark, monkeypatch):
     soon_hot = partial(salted_join, max_group_rows=100)
     monkeypatch.setattr("measurelake.llm.passages.salted_join", soon_hot)
