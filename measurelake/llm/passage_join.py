@@ -8,21 +8,24 @@ first few of both (Xiao et al., "Efficient Similarity Joins for Near Duplicate D
 1. Buckets count the tokens of the stretches, and name the first document of each.
 2. A passage with enough tokens of earlier documents asks for the holders of its rarest ones.
 3. All distinct passages that answer are compared with it, in tiles of bounded size.
+
+A pair is complete under its rarest shared token, so an answer leaves out all rarer ones. The many
+holders of a common line, which differ only in such tokens, then collapse into a few.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from measurelake.llm import arrays, shards, tasks
 from measurelake.llm.passage_windows import PassageRule
 from measurelake.llm.tasks import INT, INTS, LONG, LONGS, table_of
+from measurelake.operators.lookups import look_up
 
 STRETCHES = pa.list_(pa.struct({"start": INT, "keys": LONGS, "standing": pa.list_(pa.bool_())}))
 
@@ -30,8 +33,9 @@ _TALLIES = pa.schema(dict(bucket=INT, shard=INT, keys=INTS, first_ids=LONGS, cou
 _ANSWERS = pa.schema(dict(shard=INT, keys=LONGS, first_ids=LONGS, counts=INTS))
 _WANTED = pa.schema(dict(shard=INT, wanted=LONGS, sizes=INTS, limits=INTS))
 _PASSAGES = pa.schema(dict(key=LONG, doc_id=LONG, start=INT, size=INT, limit=INT, tokens=INTS))
-_MATCHES = pa.schema(dict.fromkeys(("doc_id", "source_id", "start", "end"), LONG))
+_MATCHES = pa.schema(dict(doc_id=LONG, source_id=LONG, at=INT, shift=INT, start=LONG, end=LONG))
 
+_SIDES = ("own", "other")
 _TILE_SIDE = 128
 _AT_ONCE = 8192
 # Keeps a bound that is met exactly from being lost to rounding.
@@ -43,13 +47,15 @@ class PassageJoin:
     rule: PassageRule
 
     def run(self, docs: DataFrame) -> DataFrame:
-        """The words ``start`` to ``end`` that a ``doc_id`` nearly has from an earlier ``source_id``.
+        """The words ``start`` to ``end`` that a ``doc_id`` nearly has from a ``source_id``.
 
-        ``docs`` has ``doc_id`` and ``stretches``, and is partitioned by ``shard``.
+        Their passage begins ``at`` a token, and ``shift`` tokens further on in the source. ``docs``
+        has ``doc_id`` and ``stretches``, and is partitioned by ``shard``.
         """
         tallies = tasks.per_group(docs, "shard", _tally, _TALLIES)
         answers = tasks.per_group(tallies, "bucket", _totals, _ANSWERS)
         asking = tasks.per_cogroup(docs, answers, "shard", self._asking, _PASSAGES)
+        asking = tasks.stored(asking, "asking-passages")
         asked = asking.groupBy(F.shiftright("key", 32).cast("int").alias("bucket"), "key").agg(
             F.min("size").alias("size"), F.max("limit").alias("limit")
         )
@@ -57,13 +63,14 @@ class PassageJoin:
         told = wanted.unionByName(answers, allowMissingColumns=True)
         answering = tasks.per_cogroup(docs, told, "shard", self._answering, _PASSAGES)
         distinct = answering.groupBy("key", "size", "limit", "tokens").agg(
-            F.min("doc_id").alias("doc_id")
+            F.min(F.struct("doc_id", "start")).alias("first")
         )
-        tiles = _in_lanes(asking, "own").join(_in_lanes(distinct, "other"), "key")
-        count = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tiles = tiles.repartition(count, "key", "own_lane", "other_lane")
+        distinct = distinct.select("*", "first.*").drop("first")
+        tiles = _tiles(asking, tasks.stored(distinct, "answering-passages"))
         matches = tasks.per_partition(tiles, lambda some: map(self._compare, some), _MATCHES)
-        return matches.groupBy("doc_id", "start", "end").agg(F.min("source_id").alias("source_id"))
+        first = F.min(F.struct("source_id", "shift")).alias("first")
+        earliest = matches.groupBy("doc_id", "at", "start", "end").agg(first)
+        return tasks.stored(earliest.select("*", "first.*").drop("first"), "matched-passages")
 
     def _asking(self, shard: pa.Table, answers: pa.Table) -> pa.Table:
         own = _Stretches(shard, answers, self.rule)
@@ -72,7 +79,8 @@ class PassageJoin:
         first = held[np.searchsorted(held, starts)]
         last = held[np.searchsorted(held, starts + self.rule.tokens) - 1]
         standing = arrays.offsets_of(own.standing)
-        return own.passages(own.prefixes(starts[standing[last + 1] > standing[first]], earlier))
+        starts = starts[standing[last + 1] > standing[first]]
+        return own.passages(own.prefixes(starts, earlier, must_add=True))
 
     def _answering(self, shard: pa.Table, told: pa.Table) -> pa.Table:
         wanted = pd.Index(arrays.flat(told["wanted"]))
@@ -84,10 +92,10 @@ class PassageJoin:
         found = own.prefixes(starts[requests[starts + self.rule.tokens] > requests[starts]], shared)
         _, place, size, limit = found = found[:, request[found[1]] >= 0]
         least, most = (arrays.flat(told[name])[request[place]] for name in ("sizes", "limits"))
-        return own.passages(found[:, (size <= most) & (least <= limit)])
+        return own.passages(found[:, (size <= most) & (least <= limit)], without_rarer=True)
 
     def _compare(self, tiles: pa.RecordBatch) -> pa.Table:
-        rule, sides = self.rule, (tiles["own"], tiles["other"])
+        rule, sides = self.rule, [tiles[side] for side in _SIDES]
         heights, widths = map(arrays.sizes_of, sides)
         own, other = (_fields(side.flatten(), rule) for side in sides)
         tile = arrays.owners(heights)
@@ -98,12 +106,18 @@ class PassageJoin:
         possible &= own["size"][ours] <= other["limit"][theirs]
         found = []
         for some in portions(np.flatnonzero(possible)):
-            some = some[are_similar(own["tokens"][ours[some]], other["tokens"][theirs[some]], rule)]
             one, source = ours[some], theirs[some]
+            offered = other["tokens"][source]
+            unshared = _distinct_counts(np.hstack([own["tokens"][one], offered]))
+            unshared -= _distinct_counts(offered)
+            shared, union = own["size"][one] - unshared, other["size"][source] + unshared
+            one, source = np.array([one, source])[:, shared / union >= rule.similarity]
             bounds = shared_bounds(own["tokens"][one], other["tokens"][source])
-            first, last = own["start"][one] + bounds
+            at = own["start"][one]
             ids = {"doc_id": own["doc_id"][one], "source_id": other["doc_id"][source]}
-            found.append(table_of(_MATCHES, **ids, start=first, end=last + rule.shingle_words))
+            span = {"start": at + bounds[0], "end": at + bounds[1] + rule.shingle_words}
+            shift = other["start"][source] - at
+            found.append(table_of(_MATCHES, **ids, **span, at=at, shift=shift))
         return pa.concat_tables(found).combine_chunks()
 
 
@@ -126,7 +140,7 @@ def shared_bounds(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
 
 
 class _Stretches:
-    """The tokens of one shard's stretches, with their ``counts`` and ``first_ids`` in all shards."""
+    """The tokens of one shard's stretches, with their overall ``counts`` and ``first_ids``."""
 
     def __init__(self, shard: pa.Table, answers: pa.Table, rule: PassageRule):
         self.keys, self.doc_ids, stretches = _tokens_of(shard)
@@ -151,30 +165,41 @@ class _Stretches:
         enough = self._distinct(usable) + _SLACK >= self._rule.similarity * self._sizes
         return self._starts[enough[self._starts]]
 
-    def prefixes(self, starts: np.ndarray, usable: np.ndarray) -> np.ndarray:
+    def prefixes(self, starts: np.ndarray, usable: np.ndarray, must_add=False) -> np.ndarray:
         """The tokens that may be the rarest which a passage shares with a similar one.
 
         Returns the passage's start, the token's place, the passage's size in distinct tokens, and
-        the limit to the size of the other.
+        the limit to the size of the other. A pair that ``must_add`` a word to those removed has
+        shared tokens on both sides of a standing one, or shares that one.
         """
         found, similarity = [], self._rule.similarity
         for some in portions(starts):
-            places = some[:, None] + np.arange(self._rule.tokens)
-            places = some[:, None] + np.lexsort([self.keys[places], self.counts[places]])
+            in_order = some[:, None] + np.arange(self._rule.tokens)
+            places = some[:, None] + np.lexsort([self.keys[in_order], self.counts[in_order]])
             counted = usable[places] & (np.diff(self.keys[places], prepend=-1) != 0)
             left, size = counted[:, ::-1].cumsum(axis=1)[:, ::-1], self._sizes[some]
+            if must_add:
+                standing = self.standing[in_order]
+                first = in_order[:, :1] + standing.argmax(axis=1, keepdims=True)
+                last = in_order[:, -1:] - standing[:, ::-1].argmax(axis=1, keepdims=True)
+                for side in (places >= first, places <= last):
+                    counted &= (usable[places] & side)[:, ::-1].cumsum(axis=1)[:, ::-1] > 0
             row, rank = np.nonzero(counted & (left + _SLACK >= similarity * size[:, None]))
             limit = left[row, rank] * (1 + 1 / max(similarity, _SLACK)) - size[row] + _SLACK
             limit = np.minimum(limit, self._rule.tokens).astype(np.int64)
             found.append(np.array([some[row], places[row, rank], size[row], limit]))
         return np.hstack(found)
 
-    def passages(self, prefixes: np.ndarray) -> pa.Table:
+    def passages(self, prefixes: np.ndarray, without_rarer=False) -> pa.Table:
         width, tokens, tables = self._rule.tokens, self.keys.astype(np.int32), []
         for some in portions(prefixes.T):
             start, place, size, limit = some.T
-            sizes = np.full(len(start), width)
-            lists = arrays.lists(arrays.offsets_of(sizes), tokens[arrays.ranges(start, sizes)])
+            places, key = start[:, None] + np.arange(width), place[:, None]
+            if without_rarer:
+                surplus = self.counts[places] - self.counts[key]
+                rarer = np.where(surplus == 0, self.keys[places] < self.keys[key], surplus < 0)
+                places = np.where(rarer, key, places)
+            lists = arrays.lists(np.arange(len(start) + 1) * width, tokens[places.ravel()])
             where = {"doc_id": self.doc_ids[start], "start": self._in_document[start]}
             what = {"key": self.keys[place], "size": size, "limit": limit, "tokens": lists}
             tables.append(table_of(_PASSAGES, **where, **what))
@@ -237,12 +262,27 @@ def _wanted_from(tallies: pa.Table, asked: pa.Table) -> pa.Table:
     return table_of(_WANTED, **wanted)
 
 
-def _in_lanes(passages: DataFrame, side: str) -> DataFrame:
-    """The passages of each key, packed into rows that make one side of a tile each."""
-    fields = [name for name in passages.columns if name != "key"]
-    rank = F.row_number().over(Window.partitionBy("key").orderBy(*fields)) - 1
-    laned = passages.withColumn(f"{side}_lane", F.floor(rank / _TILE_SIDE))
-    return laned.groupBy("key", f"{side}_lane").agg(F.collect_list(F.struct(*fields)).alias(side))
+def _tiles(own: DataFrame, other: DataFrame) -> DataFrame:
+    """Deal both sides of each key into lanes, and make one row of every pair of lanes."""
+    sides, lanes = dict(zip(_SIDES, (own, other))), F.ceil(F.count("*") / _TILE_SIDE)
+    down, across = (sides[side].groupBy("key").agg(lanes.alias(f"{side}_lanes")) for side in _SIDES)
+    grid = tasks.stored(down.join(across, "key"), "passage-tiles")
+
+    def dealt(side: str, opposite: str) -> DataFrame:
+        passage = F.struct(*_PASSAGES.names[1:])
+        return look_up(sides[side], grid, ["key"]).select(
+            "key",
+            passage.alias(side),
+            F.pmod(F.xxhash64("doc_id", "start"), F.col(f"{side}_lanes")).alias(f"{side}_lane"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{opposite}_lanes") - 1)).alias(
+                f"{opposite}_lane"
+            ),
+        )
+
+    both = dealt("own", "other").unionByName(dealt("other", "own"), allowMissingColumns=True)
+    tile = ("key", "own_lane", "other_lane")
+    members = (F.collect_list(side).alias(side) for side in _SIDES)
+    return both.repartition(*tile).groupBy(*tile).agg(*members)
 
 
 def _fields(passages: pa.StructArray, rule: PassageRule) -> dict[str, np.ndarray]:

@@ -24,6 +24,7 @@ class PassageRule:
 
     They are compared if an anchor or ``votes`` of the ``hashes`` min-hashes agree. With the
     defaults, a pair right at the threshold falls short of the votes less than once in 10,000 times.
+    Longer passages are held to the same similarity, along the alignments that such pairs give.
     """
 
     words: int = 50

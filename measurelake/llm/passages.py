@@ -9,7 +9,7 @@ for them all (Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale", 20
 2. An interval join finds the passages on which enough hash functions point to the same document.
 3. That document's tokens are fetched, and the exact Jaccard similarity decides.
 
-A passage is first compared with the first holders of its min-hashes, so that copies cost linear work
+A passage first meets the first holders of its min-hashes, so that copies cost linear work
 however many there are. But the larger a corpus, the more shingles are first held by some unrelated
 document. Three things keep that from costing recall:
 
@@ -18,6 +18,9 @@ document. Three things keep that from costing recall:
 - Anchors show nearly every passage to be either new or a copy. The rest are matched by a digest of
   all their words. So no verbatim repeat is missed, whatever else the corpus holds.
 - A passage that still stands goes on to all other holders, in :mod:`measurelake.llm.passage_join`.
+
+Edits that lie close together can spoil every short passage of a longer one that is similar. So in
+the end each alignment is judged along its whole stretch, in :mod:`measurelake.llm.long_passages`.
 """
 
 from collections.abc import Iterator
@@ -33,6 +36,7 @@ from pyspark.sql import functions as F
 
 from measurelake.llm import arrays, shards, tables, tasks
 from measurelake.llm.expressions import total_length
+from measurelake.llm.long_passages import similar_long_passages
 from measurelake.llm.passage_join import (
     STRETCHES,
     PassageJoin,
@@ -59,8 +63,7 @@ _FINDINGS = pa.unify_schemas([_CANDIDATES, _DIGESTS, _REPEATS, _SHARED])
 _SOURCED_SPANS = pa.list_(pa.struct({"source_id": LONG, "start": LONG, "end": LONG}))
 _VERBATIM = pa.schema({"doc_id": LONG, "verbatim": _SOURCED_SPANS})
 _CHUNKS = pa.schema({"source_id": LONG, "chunk": INT, "tokens": INTS})
-_CONFIRMED = pa.schema({"doc_id": LONG, "spans": _SOURCED_SPANS})
-_VERIFIED = _CONFIRMED.append(pa.field("stretches", STRETCHES))
+_VERIFIED = pa.schema({"doc_id": LONG, "spans": _SOURCED_SPANS, "stretches": STRETCHES})
 _CLEANED = pa.schema(
     {"doc_id": LONG, "text": pa.string(), "n_words": LONG, "passages": SPANS, "source_ids": LONGS}
 )
@@ -88,12 +91,17 @@ def remove_repeated_passages(
     candidates, verbatim, shared = _Search(rule, sharding).run(texts)
     suspects = named.join(_with_source_tokens(candidates, named, rule), "doc_id", "left")
     suspects = suspects.join(verbatim, "doc_id", "left").join(shared, "doc_id", "left")
-    suspects = suspects.where("candidates IS NOT NULL OR verbatim IS NOT NULL OR shared IS NOT NULL")
+    suspects = suspects.dropna("all", subset=["candidates", "verbatim", "shared"])
     verified = tasks.per_block(suspects, partial(_verify, rule, sharding), _VERIFIED, _BLOCK_BYTES)
-    spans = _all_spans(sharding.spread(verified), rule)
+    verified = tasks.stored(verified, "verified-passages")
+    matches = PassageJoin(rule).run(sharding.spread(verified.drop("spans")))
+
+    alignments = _with_source_tokens(_open_alignments(candidates, verified, matches), named, rule)
+    rows = named.join(alignments, "doc_id", "left")
+    rows = rows.join(_all_spans(verified, matches), "doc_id", "left")
     nameless = texts.where(F.col("doc_id").isNull())
-    rows = named.join(spans, "doc_id", "left").unionByName(nameless, allowMissingColumns=True)
-    return tasks.per_block(rows, _cut, _CLEANED, _BLOCK_BYTES)
+    rows = rows.unionByName(nameless, allowMissingColumns=True)
+    return tasks.per_block(rows, partial(_cut, rule), _CLEANED, _BLOCK_BYTES)
 
 
 def near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +267,7 @@ def _with_source_tokens(candidates: DataFrame, texts: DataFrame, rule: PassageRu
     start = F.greatest("start", chunk_start)
     opposite = F.slice("tokens", start - chunk_start + 1, F.col("end") - start + rule.tokens - 1)
     candidate = F.struct(
-        "source_id", (start - F.col("shift")).alias("start"), opposite.alias("tokens")
+        "source_id", "shift", (start - F.col("shift")).alias("start"), opposite.alias("tokens")
     )
     filled = salted_join(pieces, chunks, ["source_id", "chunk"], "doc_id")
     return filled.groupBy("doc_id").agg(F.collect_list(candidate).alias("candidates"))
@@ -282,7 +290,7 @@ def _chunks(rule: PassageRule, block: pa.RecordBatch) -> pa.Table:
 def _verify(rule: PassageRule, sharding: Sharding, block: pa.RecordBatch) -> pa.Table:
     """The ``spans`` that first holders and digests confirm, and the ``stretches`` to go on with."""
     tokens, offsets = Words.of(Texts.of(block["text"])).shingles(rule.shingle_words)
-    source_ids, starts, opposite = block["candidates"].flatten().flatten()
+    source_ids, _, starts, opposite = block["candidates"].flatten().flatten()
     rows, sizes = arrays.owners(arrays.sizes_of(block["candidates"])), arrays.sizes_of(opposite)
     place = arrays.ranges(starts.to_numpy(), sizes)
     own = tokens[offsets[rows].repeat(sizes) + place].astype(np.int32)
@@ -316,21 +324,44 @@ def _verify(rule: PassageRule, sharding: Sharding, block: pa.RecordBatch) -> pa.
     )
 
 
-def _all_spans(verified: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document, the ``spans`` that are confirmed already and those that other holders add."""
-    # Spark would push a plain projection below the shuffle, and then verify everything twice.
-    confirmed = tasks.per_group(verified, "shard", lambda s: s.select(_CONFIRMED.names), _CONFIRMED)
-    spans = confirmed.select("doc_id", F.inline("spans"))
-    spans = spans.unionByName(PassageJoin(rule).run(verified))
+def _all_spans(verified: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per document, the ``spans`` that first holders confirm and those that other holders add."""
+    spans = verified.select("doc_id", F.inline("spans"))
+    spans = spans.union(matches.select(spans.columns))
     span = F.struct("source_id", "start", "end")
-    return spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
-
-
-def _cut(block: pa.RecordBatch) -> pa.Table:
+    return spans.groupBy("doc_id").agg(F.collect_set(span).alias("spans"))
+
+
+def _open_alignments(candidates: DataFrame, verified: DataFrame, matches: DataFrame) -> DataFrame:
+    """The candidates from any holder, for the documents that first holders have not settled."""
+    unsettled = verified.where(F.array_contains(F.flatten("stretches.standing"), True))
+    further = matches.withColumns({"start": F.col("at"), "end": F.col("at") + 1}).drop("at")
+    return candidates.join(unsettled, "doc_id", "left_semi").unionByName(further)
+
+
+def _long_spans(rule: PassageRule, words: Words, candidates: pa.ListArray) -> tuple:
+    """The row, source, start and end of the similar passages in whole runs of candidates."""
+    tokens, offsets = words.shingles(rule.shingle_words)
+    *fields, opposite = candidates.flatten().flatten()
+    source_ids, shifts, starts = map(np.asarray, fields)
+    rows, sizes = arrays.owners(arrays.sizes_of(candidates)), arrays.sizes_of(opposite)
+    alignment, _ = arrays.numbered(arrays.numbered(rows, source_ids)[0], shifts)
+    piece, place = arrays.owners(sizes), arrays.ranges(starts, sizes)
+    on_axis, once = np.unique(alignment[piece] << 32 | place, return_index=True)
+    piece, place = piece[once], place[once]
+    stretch = np.cumsum(np.diff(on_axis, prepend=-2) != 1) - 1
+    own = tokens[offsets[rows[piece]] + place].astype(np.int32)
+    first, end = similar_long_passages(own, arrays.flat(opposite)[once], stretch, rule)
+    spans = place[first], place[end - 1] + rule.shingle_words
+    return rows[piece[first]], source_ids[piece[first]], *spans
+
+
+def _cut(rule: PassageRule, block: pa.RecordBatch) -> pa.Table:
     texts = Texts.of(block["text"])
     words = Words.of(texts)
-    row = arrays.owners(arrays.sizes_of(block["spans"]))
-    source_id, start, end = map(np.asarray, block["spans"].flatten().flatten())
+    holders = arrays.owners(arrays.sizes_of(block["spans"]))
+    short = holders, *map(np.asarray, block["spans"].flatten().flatten())
+    row, source_id, start, end = np.hstack([short, _long_spans(rule, words, block["candidates"])])
     sources = np.unique([row, source_id], axis=1)
     row, start, end = arrays.merge_spans(row, start, end)
     word_starts = np.append(words.starts, len(texts.data))

@@ -1,7 +1,10 @@
 import random
 import re
 from collections import Counter, defaultdict
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import accumulate
+from operator import or_
 
 import numpy as np
 import pytest
@@ -58,6 +61,31 @@ def near_repeats(texts: dict, rule: PassageRule = PassageRule()) -> dict[int, se
     return repeated
 
 
+def long_repeats(text: str, sources: list[str], rule: PassageRule) -> set[int]:
+    """By brute force, the words in passages of any length that are similar to one of a source."""
+
+    def passages(text: str) -> Iterator[tuple[int, int, int]]:
+        words, length = text.split(), rule.shingle_words
+        tokens = [tuple(words[i : i + length]) for i in range(len(words) - length + 1)]
+        bits = [1 << numbers.setdefault(token, len(numbers)) for token in tokens]
+        for start in range(len(bits)):
+            ends = enumerate(accumulate(bits[start:], or_), start + length)
+            yield from ((start, end, held) for end, held in ends if end - start >= rule.words)
+
+    numbers, repeated = {}, set()
+    ours = sorted(passages(text), key=lambda passage: passage[0] - passage[1])
+    for source in sources:
+        theirs = {held for *_, held in passages(source)}
+        whole = reduce(or_, theirs)
+        for start, end, own in ours:
+            may_be = (own & whole).bit_count() / own.bit_count() >= rule.similarity
+            if may_be and not repeated.issuperset(range(start, end)):
+                scores = ((own & other).bit_count() / (own | other).bit_count() for other in theirs)
+                if any(score >= rule.similarity for score in scores):
+                    repeated.update(range(start, end))
+    return repeated
+
+
 def scattered(text: str, length: int) -> list[str]:
     """For every phrase of ``length`` words, a document that has it and nothing else of the text."""
     words = text.split()
@@ -145,7 +173,29 @@ def test_edited_repeats_in_texts_of_common_lines_match_brute_force(spark, monkey
     found = by_id(remove_repeated_passages(documents(spark, texts), rule, shard_bytes=10_000))
     repeated, verbatim = near_repeats(texts, rule), verbatim_repeats(texts, rule.words)
     assert sum(len(repeated[i] - verbatim[i]) for i in texts) > 1000
-    assert [i for i in texts if repeated[i] != removed_words(found[i])] == []
+    assert [i for i in texts if repeated[i] - removed_words(found[i])] == []
+    for i, row in found.items():
+        if further := removed_words(row) - repeated[i]:
+            sources = [texts[source] for source in row["source_ids"] if source < i]
+            assert further <= long_repeats(texts[i], sources, rule)
+
+
+def test_a_long_passage_goes_though_its_short_ones_differ_too_much(spark):
+    def replaced(text: str, *places: int) -> str:
+        # The damage is made up for the test.
+        return " ".join(f"x{at}" if at in places else word for at, word in enumerate(text.split()))
+
+    texts = {1: prose(1, 80), 2: prose(2, 400), 3: prose(3, 80), 4: prose(4, 400)}
+    texts[11] = replaced(texts[1], 39, 40)
+    texts[12] = replaced(texts[2], *range(120, 135))
+    texts[13] = replaced(texts[3], *range(37, 42))
+    texts[14] = replaced(texts[4], 39, 40, *range(80, 400, 27), *range(81, 400, 27))
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert near_repeats(texts)[11] == near_repeats(texts)[14] == set()
+    assert (found[11]["text"], found[11]["source_ids"]) == ("", [1])
+    assert (found[12]["text"], found[12]["source_ids"]) == ("", [2])
+    assert set(range(80)) <= removed_words(found[14]) <= set(range(110))
+    assert all(found[doc_id]["text"] == texts[doc_id] for doc_id in (1, 2, 3, 4, 13))
 
 
 def test_odd_rows_and_a_crowd_of_copies(spark, monkeypatch):
