@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from measurelake.llm.expressions import excerpts, once, running_sums, span
+from measurelake.operators.lookups import narrowed_to
 
 _LAST_TURN = 2**63 - 1
 _TEXTS = ("turns", "loss")
@@ -101,23 +102,27 @@ def format_windows(
     - ``n_repeated``: how many leading turns an earlier window has had;
     - ``loss_spans``: the code points of the new assistant texts, so each is a target exactly once.
 
-    Every ``section_turns`` turn numbers start a section without history. Sections are formatted
-    apart, so an endless conversation spreads over tasks.
+    Every ``section_turns`` turn numbers start a section. Sections are formatted apart, so an
+    endless conversation spreads over tasks. Each borrows its first history from those before it.
 
     Null roles and texts are empty, and null turn numbers come last. Ties go by role, then text, and
     repeated rows are repeated turns. Null ids are one conversation. Other columns are ignored.
     """
-    placed = _placed(_in_sections(turns, template, section_turns), budget, history, count_tokens)
+    rows = _numbered(turns, section_turns)
+    lenders = _placed(_in_sections(_with_long_ones(rows), template), budget, history, count_tokens)
+    sections = _in_sections(rows, template, _lent_turns(lenders, history))
+    placed = _placed(sections, budget, history, count_tokens)
     turn = F.when(F.col("tokens") > 0, F.struct("start", "piece", "is_target"))
     shared = [*_SECTION, *_SECTION_FACTS, "system_tokens", "room", "history"]
     windows = placed.groupBy(*shared, "slot").agg(
         F.array_sort(F.collect_list(turn)).alias("new"),
+        F.flatten(F.collect_list("lent")).alias("lent"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
     )
     in_order = Window.partitionBy(*_SECTION).orderBy("slot")
     earliest = F.greatest(F.col("start") - F.col("history"), F.col("end") - F.col("room"))
-    before = F.coalesce("before", F.array())
+    before = F.coalesce("before", "lent")
     windows = windows.withColumns(
         {"before": F.lag("new").over(in_order), "window_no": F.row_number().over(in_order) - 1}
     ).withColumn("old", F.filter(before, lambda old: old["start"] >= earliest))
@@ -173,16 +178,56 @@ def conversation_digests(windows: DataFrame, template: Template = Template()) ->
     )
 
 
-def _in_sections(turns: DataFrame, template: Template, section_turns: int) -> DataFrame:
-    """Each turn with its rendered ``piece``, its ``section`` and the opening ``system`` piece."""
+def _numbered(turns: DataFrame, section_turns: int) -> DataFrame:
     number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
-    rows = turns.select(
+    return turns.select(
         "conv_id",
         F.floor(number / section_turns).alias("section"),
         number.alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
+
+
+def _with_long_ones(rows: DataFrame) -> DataFrame:
+    """The turns of the conversations that have several sections, and perhaps of others."""
+    rows = rows.withColumn("conversation", F.xxhash64("conv_id"))
+    is_long = (F.min("section") < F.max("section")).alias("is_long")
+    long = rows.groupBy("conversation").agg(is_long).where("is_long").select("conversation")
+    return narrowed_to(rows, long).drop("conversation")
+
+
+def _lent_turns(placed: DataFrame, history: int) -> DataFrame:
+    """For each later section, the turns ``lent`` to it, placed ahead of its own first token."""
+    last = F.max("end").over(Window.partitionBy(*_SECTION))
+    rows = placed.where(F.col("n_sections") > 1).withColumn("start", F.col("start") - last)
+    is_recent = (F.col("tokens") > 0) & (F.col("start") >= -history)
+    tail = F.collect_list(F.when(is_recent, F.struct("start", "piece", "is_target")))
+    sections = rows.groupBy(*_SECTION, "history").agg(
+        F.sum("tokens").alias("tokens"), F.array_sort(tail).alias("tail")
+    )
+
+    def moved(turns: str, by: Column) -> Column:
+        return F.transform(turns, lambda turn: turn.withField("start", turn["start"] + by))
+
+    in_order = Window.partitionBy("conv_id").orderBy("section")
+    # A section may be shorter than the history, which then reaches back over several.
+    within_reach = Window.partitionBy("conv_id").orderBy("end").rangeBetween(-history, 0)
+    return (
+        sections.withColumn("end", F.sum("tokens").over(in_order))
+        .withColumn("tail", moved("tail", F.col("end")))
+        .withColumn("recent", F.flatten(F.collect_list("tail").over(within_reach)))
+        .withColumn("recent", moved("recent", F.col("history") - F.col("end")))
+        .select(*_SECTION, F.lag("recent").over(in_order).alias("lent"))
+        .where(F.col("lent").isNotNull())
+    )
+
+
+def _in_sections(rows: DataFrame, template: Template, lent: DataFrame | None = None) -> DataFrame:
+    """Each turn with its rendered ``piece`` and the opening ``system`` piece.
+
+    What is ``lent`` to a section goes to its first turn.
+    """
     system_text = F.when(F.col("role") == "system", F.col("text")).alias("text")
     head = F.min(F.struct("turn", "role", system_text)).alias("head")
     heads = rows.groupBy(*_SECTION).agg(head)
@@ -196,9 +241,13 @@ def _in_sections(turns: DataFrame, template: Template, section_turns: int) -> Da
     )
     # The facts travel as one more row of their section: a null-safe join would partition otherwise.
     section = Window.partitionBy(*_SECTION)
+    rows = rows.unionByName(facts, allowMissingColumns=True)
+    if lent is not None:
+        # With a role but no number, this row sorts between the facts and the first turn.
+        rows = rows.unionByName(lent.withColumn("role", F.lit("")), allowMissingColumns=True)
+        rows = rows.withColumn("lent", F.lag("lent").over(section.orderBy("turn", "role", "text")))
     return (
-        rows.unionByName(facts, allowMissingColumns=True)
-        .withColumns({fact: F.max(fact).over(section) for fact in _SECTION_FACTS})
+        rows.withColumns({fact: F.max(fact).over(section) for fact in _SECTION_FACTS})
         .where(F.col("turn").isNotNull())
         .withColumn("piece", template.render(F.col("role"), F.col("text")))
     )
@@ -217,17 +266,18 @@ def _placed(
 
     tokens = F.greatest(count_tokens(F.col("piece")), F.lit(1))
     system_tokens = F.when(F.col("system").isNull(), 0).otherwise(count_tokens(F.col("system")))
+    borrowed = F.when(F.col("is_first"), 0).otherwise(F.col("history"))
     stride = F.col("room") - F.col("history")
     cell = F.greatest(F.floor((F.col("end") - F.col("history") - 1) / stride), F.lit(0))
     starts_too_early = F.col("start") < cell * stride
     return (
         rows.withColumn("tokens", F.when(F.col("opens"), 0).otherwise(tokens))
         .withColumn("is_target", F.col("role") == "assistant")
-        .withColumn("end", F.sum("tokens").over(so_far))
-        .withColumn("start", F.col("end") - F.col("tokens"))
         .withColumn("system_tokens", system_tokens)
         .withColumn("room", F.greatest(budget - F.col("system_tokens"), F.lit(1)))
         .withColumn("history", F.least(F.lit(history), F.floor(F.col("room") / 2)))
+        .withColumn("end", F.sum("tokens").over(so_far) + borrowed)
+        .withColumn("start", F.col("end") - F.col("tokens"))
         .withColumn("slot", 2 * cell - starts_too_early.cast("int"))
     )
 

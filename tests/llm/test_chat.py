@@ -77,6 +77,22 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(spark):
     assert done == len(pieces) and histories > 3
 
 
+@pytest.mark.parametrize("conv_id, spacing", [(1, 1), (None, 10_000)])
+def test_history_crosses_the_cuts_between_sections(spark, conv_id, spacing):
+    rows = [(conv_id, i * spacing, ("user", "assistant")[i % 2], prose(i, 2)) for i in range(60)]
+    windows = format_windows(turns(spark, rows), 400, 120, count_tokens=F.length, section_turns=15)
+    pieces, done = [f"<s>{role}<|text|>{text}</s>" for *_, role, text in rows], 0
+    for window in sorted(windows.collect(), key=lambda row: (row.section, row.window_no)):
+        old = max(n for n in range(done + 1) if len("".join(pieces[done - n : done])) <= 120)
+        end = done - old + window.text.count("<s>")
+        assert (window.n_repeated, window.text) == (old, "".join(pieces[done - old : end]))
+        assert window.n_tokens == len(window.text) <= 400
+        targets = [text for *_, role, text in rows[done:end] if role == "assistant"]
+        assert [window.text[slice(*span)] for span in window.loss_spans] == targets
+        done = end
+    assert done == len(pieces)
+
+
 def test_every_turn_and_target_reads_back_once(spark):
     rows = [*long_conversation(1, 300), *long_conversation(2, 7)[1:], (3, 0, "system", "Alone.")]
     rows += [(4, i, "assistant", text) for i, text in enumerate([*HOSTILE, *ODD_TEXTS])]
