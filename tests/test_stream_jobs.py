@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from measurelake.session import session_options
 from measurelake.settings import State
 from measurelake.sources import replay as replay_module
 from measurelake.sources.replay import Replay
@@ -193,3 +194,10 @@ def test_alerts_go_by_arrival_where_there_are_several_partitions(spark, tmp_path
 def test_large_state_goes_to_disk(spark):
     assert control.state_for(spark, 0) == SMALL_STATE
     assert control.state_for(spark, 10**12) == State(partitions=8, on_disk=True)
+
+
+@pytest.mark.parametrize("rows_per_core, per_core", [(30_000, 1), (300_000, 1), (1_800_000, 4)])
+def test_state_partitions_outnumber_the_cores_only_for_large_tasks(spark, rows_per_core, per_core):
+    cores = spark.sparkContext.defaultParallelism
+    with session_options(spark, {"spark.sql.shuffle.partitions": str(100 * cores)}):
+        assert control.state_for(spark, rows_per_core * cores).partitions == per_core * cores
