@@ -109,6 +109,18 @@ def test_runs(groups, min_length):
     assert tuples(found) == expected
 
 
+def test_runs_are_found_in_tasks_of_bounded_size_without_a_table_of_all(spark, monkeypatch, capsys):
+    monkeypatch.setattr(sizing, "MAX_TASK_ROWS", 100)
+    count = 300 * spark.sparkContext.defaultParallelism
+    rows = spark.range(count).selectExpr("id div 10 AS name", "id AS step", "id div 2 AS value")
+    runs = OrderedGroups(rows, ["name"], "step").equal_value_runs("step")
+    runs.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan and plan.count("Sort ") == 1
+    assert runs.rdd.getNumPartitions() == count // 100
+    assert tuples(runs, "first_stamp", "length") == [(step, 2) for step in range(0, count, 2)]
+
+
 @pytest.mark.parametrize("max_rows", [0, 50, 1_000])
 def test_medians(rows, max_rows):
     centres = {name: median(value for _, value in group) for name, group in GROUPS.items()}
