@@ -75,6 +75,20 @@ def test_many_changes_shuffle_only_their_hours(spark, path, capsys):
     assert tuples(merged, "station_id") == [("B",), ("Z",)]
 
 
+def test_many_changes_are_merged_and_laid_out_by_one_shuffle(spark, path, capsys):
+    rows = changes(spark, *(reading(station, hour) for station in "ABCD" for hour in range(48)))
+    target = keyed_table.KeyedTable(spark, path, rows.schema, KEY, "observed_at")
+    target.create(rows)
+    updates = changes(spark, *(reading(name, hour, 9.0) for name in "BZ" for hour in range(48)))
+    hours = [int(at(hour).timestamp()) // 3600 for hour in range(48)]
+    merged = target.merged(updates, hours, retained=(), few=False)
+    merged.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    values = dict(A=1.0, B=9.0, C=1.0, D=1.0, Z=9.0)
+    in_order = [(row.hour, row.station_id, row.value) for row in merged.collect()]
+    assert in_order == [(hour, *entry) for hour in hours for entry in values.items()]
+
+
 def test_empty_and_failed_upserts_change_nothing(spark, curated, path):
     before = set(curated.read().inputFiles())
     assert curated.upsert(changes(spark)) == 0

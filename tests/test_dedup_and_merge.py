@@ -40,3 +40,12 @@ def test_upsert(spark, few_changes):
     expected = [(None, "", "new"), (1, "kept", "old"), (2, "nulled", None), (3, None, "new")]
     assert tuples(merged) == expected
     assert tuples(upsert(merged, changes, ["k"], ["id"], few_changes)) == expected
+
+
+def test_an_upsert_by_key_ranges_treats_null_and_repeated_keys_as_a_join_does(spark):
+    keys = ["kept", "kept", "twice", "twice", "nulled", None]
+    stored = spark.createDataFrame([(*row, "old") for row in enumerate(keys)], ["id", "k", "v"])
+    updates = [("twice", "new"), ("nulled", None), (None, "new"), ("", "new")]
+    changes = spark.createDataFrame(updates, ["k", "v"])
+    merged = upsert(stored, changes, ["k"], ["id"], few_changes=False, by_key_ranges=True)
+    assert tuples(merged) == tuples(upsert(stored, changes, ["k"], ["id"], few_changes=False))
