@@ -1,12 +1,14 @@
 """Joins of many rows, whose keys may be hot, with a table that has each key once."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from measurelake.functions.times import HOURS_PER_DAY, start_of_hour, utc_day, within_runs
 from measurelake.operators.sizing import (
+    MAX_BROADCAST_BYTES,
     MAX_GROUP_ROWS,
     broadcast_if_small,
     crowded_groups,
@@ -16,6 +18,10 @@ from measurelake.storage.workspace import checkpointed
 
 _LANE, _LANES = "join_lane", "join_lanes"
 
+_WORD, _BITS = "filter_word", "filter_bits"
+_KEYS_PER_WORD = 4
+_MAX_WORDS = MAX_BROADCAST_BYTES // 16
+
 
 def look_up(
     rows: DataFrame,
@@ -69,8 +75,19 @@ def salted_join(
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Ahead of a join: leave out the rows that can't match, if that needs no shuffle."""
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
+    """Ahead of a join: leave out rows that can't match, without shuffling any.
+
+    Keys that are too many to broadcast are sent as a Bloom filter of bounded size. It keeps every
+    row that matches and under one in a hundred of the others, or more beyond eight million keys.
+    """
+    if is_small(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    words = min(keys.count() // _KEYS_PER_WORD + 1, _MAX_WORDS)
+    digest = F.xxhash64(*(F.col(c).try_cast(rows.schema[c].dataType) for c in keys.columns))
+    word, bits = F.pmod(F.shiftright(digest, 24), F.lit(words)), _four_bits(digest)
+    bloom = keys.groupBy(word.alias(_WORD)).agg(F.bit_or(bits).alias(_BITS))
+    is_marked = (word == F.col(_WORD)) & (F.col(_BITS).bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), is_marked, "left_semi")
 
 
 def on_days_of(readings: DataFrame, others: DataFrame) -> DataFrame:
@@ -81,3 +98,10 @@ def on_days_of(readings: DataFrame, others: DataFrame) -> DataFrame:
 
     days = others.agg(F.collect_set(F.unix_date(utc_day("observed_at")))).first()[0]
     return readings.where(within_runs(F.col("observed_at"), days, midnight))
+
+
+def _four_bits(digest: Column) -> Column:
+    """A word in which each six of a hash's lowest 24 bits set one bit."""
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return reduce(lambda word, bit: word.bitwiseOR(bit), bits)

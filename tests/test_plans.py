@@ -6,12 +6,14 @@ import pytest
 
 from measurelake.jobs import all_jobs
 from measurelake.model import KEY
-from measurelake.operators import lookups
+from measurelake.operators import lookups, sizing
 from measurelake.operators.cleaning import clean_messages
 from measurelake.operators.merge import upsert
 from measurelake.plans.learning import fault_scores
+from measurelake.plans.upkeep.changes import upsert_change_log
 from measurelake.plans.upkeep.summary_refresh import touched_summaries
 from measurelake.sources.tables import load
+from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture
@@ -45,6 +47,20 @@ def test_few_changes_shuffle_nothing(spark, small_tables, plan_of):
     assert shuffles(plan_of(upsert(stored, changes, KEY, ["id"], few_changes=False))) == 2
 
 
+def test_keys_too_many_to_broadcast_still_narrow_a_table(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
+    keys = spark.range(0, 100_000, 50).selectExpr("int(id) AS id")
+    kept = [row.id for row in lookups.narrowed_to(spark.range(100_000), keys).collect()]
+    assert set(kept) >= set(range(0, 100_000, 50))
+    assert len(kept) == len(set(kept)) < 3_000
+
+
+def test_the_change_log_of_many_updates_is_exact(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
+    log = upsert_change_log(spark, awkward_tables)
+    assert_matches_sql(log, "upsert_change_log", awkward_tables)
+
+
 def test_a_ranking_is_cut_before_its_shuffle_and_reads_little(spark, small_tables, plan_of):
     plan = plan_of(all_jobs()["top_polluted_stations"](spark, small_tables))
     assert "row_number(), 10, Partial" in plan
