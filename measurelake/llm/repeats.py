@@ -141,30 +141,36 @@ class _Search:
 
         Fragments that the shard itself shows to repeat need none. They go to a negative group of
         the shard's own, so a passage in a third of all documents reaches its group once per shard.
+        They are united first, so that each copy of it is one span and not one for every window.
         """
         shard, own_group = shard.sort_by("doc_id"), -1 - shard["shard"][0].as_py()
         texts, doc_ids = Texts.of(shard["text"]), shard["doc_id"].to_numpy()
         fragments = self._routed_fragments(texts, shared)
         group_starts = np.flatnonzero(arrays.run_starts(fragments[0]))
         portion = arrays.offsets_of(fragments[2])[group_starts] // _BYTES_SORTED_AT_ONCE
-        parts = [_TRANSFORMS.empty_table()]
+        parts, settled = [_TRANSFORMS.empty_table()], np.zeros(fragments.shape[1], bool)
+
+        def packed(groups: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> dict:
+            row = arrays.owner_at(texts.offsets, starts)
+            places = dict(doc_ids=doc_ids[row], starts=starts - texts.offsets[row], lengths=lengths)
+            return shards.packed_by("group", groups, **places)
+
         for first, last in pairwise([*group_starts[arrays.run_starts(portion)], None]):
             groups, starts, lengths = fragments[:, first:last]
             row = arrays.owner_at(texts.offsets, starts)
             kind = texts.excerpts(starts, lengths).to_arrow().dictionary_encode().indices.to_numpy()
             earliest = row == row[np.unique(kind, return_index=True)[1]][kind]
-            groups = np.where(earliest, groups, own_group)
-            places = dict(doc_ids=doc_ids[row], starts=starts - texts.offsets[row], lengths=lengths)
-
-            def packed(chosen: np.ndarray) -> dict:
-                columns = {name: values[chosen] for name, values in places.items()}
-                return shards.packed_by("group", groups[chosen], **columns)
-
-            open_, settled = packed(earliest), packed(~earliest)
+            settled[first:last] = ~earliest
+            open_ = packed(groups[earliest], starts[earliest], lengths[earliest])
             strings = texts.excerpts(starts[earliest], lengths[earliest])
             symbols = Transforms.of(strings, arrays.sizes_of(open_["lengths"])).symbols
             parts.append(table_of(_TRANSFORMS, **open_, symbols=symbols.to_arrow()))
-            parts.append(table_of(_TRANSFORMS, **settled, symbols=pa.nulls(len(settled["group"]))))
+
+        starts, lengths = fragments[1:, settled]
+        row = arrays.owner_at(texts.offsets, starts)
+        _, starts, ends = arrays.merge_spans(row, starts, starts + lengths)
+        spans = packed(np.full_like(starts, own_group), starts, ends - starts)
+        parts.append(table_of(_TRANSFORMS, **spans, symbols=pa.nulls(len(spans["group"]))))
         return pa.concat_tables(parts).combine_chunks()
 
     def repeats(self, group: pa.Table) -> pa.Table:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from measurelake.llm import tasks
 from measurelake.llm.bwt import Transforms, suffix_order
 from measurelake.llm.repeats import remove_repeated_bytes, repeated_substrings
+from measurelake.llm.shards import Sharding
 from measurelake.llm.texts import Texts
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored_texts, with_clashing_columns
 
@@ -98,6 +99,21 @@ def test_a_passage_in_every_document_does_not_gather_in_one_group(spark, monkeyp
     assert sizes.agg(F.max("fragments")).first()[0] < len(texts) / 2
 
 
+def test_a_common_passage_costs_a_span_per_copy_and_not_one_per_window(spark, monkeypatch):
+    made, per_group = {}, tasks.per_group
+
+    def noting_results(rows, key, *others):
+        made[key] = per_group(rows, key, *others)
+        return made[key]
+
+    monkeypatch.setattr(tasks, "per_group", noting_results)
+    monkeypatch.setattr(Sharding, "of", lambda *_: Sharding(4))
+    texts = {i: f"{i} {prose(3, 25)} {i}" for i in range(2000)}
+    cleaned = remove_repeated_bytes(documents(spark, texts), crowd=100)
+    assert outcome(cleaned) == brute_force(texts, 50)
+    assert made["group"].count() < 3 * len(texts)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_bytes(documents(spark, [])).isEmpty()
 
