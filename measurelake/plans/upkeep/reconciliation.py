@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from measurelake.functions.times import utc_day
 from measurelake.model import CURATED_FIELDS, KEY
 from measurelake.operators.dedup import first_per_key, last_per_key
-from measurelake.operators.lookups import on_days_of
+from measurelake.operators.lookups import narrowed_to, on_days_of
+from measurelake.operators.merge import join_on_key
 from measurelake.operators.sizing import broadcast_if_small
 from measurelake.sinks.curated import CuratedTable
 from measurelake.sinks.keyed_table import KeyedTable
@@ -42,10 +43,16 @@ def reconcile(bronze: DataFrame, curated: DataFrame) -> DataFrame:
 
 
 def repair(table: CuratedTable, bronze: DataFrame) -> int:
-    """Insert the first arrival of each key that the table lacks, and return how many there were."""
+    """Insert the first arrival of each key that the table lacks, and return how many there were.
+
+    The two are compared by their keys alone. Whole rows are sorted only for the missing ones.
+    """
     stored = table.read(bronze.agg(F.collect_set(F.unix_date(utc_day("observed_at")))).first()[0])
-    firsts = first_per_key(bronze.select(*CURATED_FIELDS), _arrival())
-    return table.upsert(firsts.join(stored, KEY, "left_anti"))
+    missing = checkpointed(bronze.select(*KEY).distinct().join(stored, KEY, "left_anti"))
+    digest = F.xxhash64(*KEY).alias("key_digest")
+    candidates = narrowed_to(bronze.select(*CURATED_FIELDS, digest), missing.select(digest))
+    firsts = first_per_key(candidates.drop("key_digest"), _arrival())
+    return table.upsert(join_on_key(firsts, missing, KEY, "left_semi"))
 
 
 def newest_versions(bronze: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from measurelake.model import KEY
 from measurelake.operators import sizing
+from measurelake.plans.upkeep import reconciliation
 from measurelake.plans.upkeep.reconciliation import repair
 from measurelake.sinks import keyed_table
 from measurelake.sinks.curated import CuratedTable
@@ -130,3 +131,16 @@ def test_a_repair_only_inserts_and_only_once(spark, curated):
     bronze = changes(spark, reading("A", 0, 50.0), reading("C", 0, 8.0), reading("C", 0, 6.0))
     assert [repair(curated, bronze) for _ in range(2)] == [1, 0]
     assert tuples(curated.read(), "value") == [(1.0,), (2.0,), (3.0,), (6.0,)]
+
+
+def test_a_repair_sorts_only_the_rows_of_missing_keys(spark, curated, monkeypatch):
+    sorted_rows, first_per_key = [], reconciliation.first_per_key
+
+    def noting_rows(rows, order):
+        sorted_rows.extend(tuples(rows, "station_id", "value"))
+        return first_per_key(rows, order)
+
+    monkeypatch.setattr(reconciliation, "first_per_key", noting_rows)
+    missed = reading("C", 0, 8.0), reading("C", 0, 6.0), reading(None, 0, 7.0)
+    assert repair(curated, changes(spark, *STORED, *missed)) == 2
+    assert sorted_rows == [(None, 7.0), ("C", 6.0), ("C", 8.0)]

@@ -35,6 +35,11 @@ def test_ingestion_parses_once_in_the_jvm_without_a_shuffle(spark, small_tables,
     assert "Python" not in plan
 
 
+def test_ingestion_converts_each_number_once(spark, small_tables, plan_of):
+    plan = plan_of(clean_messages(load(spark, small_tables, "topic_messages")))
+    assert sorted(re.findall(r"cast\((\w+)#\d+ as double\)", plan)) == ["lat", "lon", "value"]
+
+
 def test_copies_are_reduced_before_the_only_shuffle(spark, small_tables, plan_of):
     plan = plan_of(all_jobs()["dedup_measurements"](spark, small_tables))
     assert "partial_min_by" in plan and shuffles(plan) == 1
