@@ -6,17 +6,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from measurelake.operators import sizing
 from measurelake.session import session_options
 from measurelake.settings import State
 from measurelake.sources import replay as replay_module
 from measurelake.sources.replay import Replay
 from measurelake.sources.segments import SEGMENT
-from measurelake.streaming import control, particle_pairs, windows
+from measurelake.streaming import control, ingest, particle_pairs, windows
 from measurelake.streaming.alerts import LimitAlerts
 from measurelake.streaming.latest import LatestReadings
 from measurelake.streaming.particle_pairs import ParticlePairs
 from measurelake.streaming.sessions import StationSessions
-from tests.rows import at, message, raw, reading, table, tuples
+from tests.rows import at, message, raw, reading, table, tuples, write_tables
 
 SMALL_STATE = State(partitions=1, on_disk=False)
 
@@ -191,6 +192,24 @@ def test_alerts_go_by_arrival_where_there_are_several_partitions(spark, tmp_path
     assert found == [(5, "cleared"), (900, "raised"), (901, "raised")]
 
 
+def test_large_batches_of_corrections_shuffle_only_what_is_stored(spark, tmp_path, monkeypatch):
+    shuffled, regrouped, last_per_key = set(), [], ingest.last_per_key
+
+    def noting_columns(rows, order):
+        shuffled.update(rows.columns)
+        return last_per_key(rows, order)
+
+    monkeypatch.setattr(ingest, "last_per_key", noting_columns)
+    monkeypatch.setattr(sizing, "clustered_by", lambda rows, *by: regrouped.append(by) or rows)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
+    sent = [message(n, raw(station, 0, 10.0 + n)) for n, station in enumerate("ACACA")]
+    data_dir = write_tables(tmp_path, topic_messages=sent, curated_readings=map(reading, "AB"))
+    found = ingest.stream_apply_corrections(spark, data_dir)
+    expected = [("A", 14.0, 1, True), ("B", 1.0, 2, False), ("C", 13.0, None, True)]
+    assert tuples(found, "station_id", "value", "prior_id", "written") == expected
+    assert not regrouped and not shuffled & {"msg_key", "event_date"}
+
+
 def test_large_state_goes_to_disk(spark):
     assert control.state_for(spark, 0) == SMALL_STATE
     assert control.state_for(spark, 10**12) == State(partitions=8, on_disk=True)
