@@ -33,6 +33,15 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return first
 
 
+def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of every ``width`` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = extreme(values[:-step], values[step:]), covered + step
+    return values
+
+
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable argsort of non-negative integers.
 

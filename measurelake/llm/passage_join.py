@@ -22,17 +22,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from measurelake.llm import arrays, shards, tasks
+from measurelake.llm import arrays, blobs, shards, tasks
+from measurelake.llm.blobs import BLOB, Layout
 from measurelake.llm.passage_windows import PassageRule
 from measurelake.llm.tasks import INT, INTS, LONG, LONGS, table_of
 from measurelake.operators.lookups import look_up
 
-STRETCHES = pa.list_(pa.struct({"start": INT, "keys": LONGS, "standing": pa.list_(pa.bool_())}))
+STRETCHES = pa.list_(pa.struct({"start": INT, "keys": BLOB, "standing": BLOB}))
 
-_TALLIES = pa.schema(dict(bucket=INT, shard=INT, keys=INTS, first_ids=LONGS, counts=INTS))
-_ANSWERS = pa.schema(dict(shard=INT, keys=LONGS, first_ids=LONGS, counts=INTS))
+_TALLIES = Layout(pa.schema(dict(bucket=INT, shard=INT, keys=INTS, first_ids=LONGS, counts=INTS)))
+_ANSWERS = Layout(pa.schema(dict(shard=INT, keys=LONGS, first_ids=LONGS, counts=INTS)))
 _WANTED = pa.schema(dict(shard=INT, wanted=LONGS, sizes=INTS, limits=INTS))
-_PASSAGES = pa.schema(dict(key=LONG, doc_id=LONG, start=INT, size=INT, limit=INT, tokens=INTS))
+_PASSAGES = pa.schema(dict(key=LONG, doc_id=LONG, start=INT, size=INT, limit=INT, tokens=BLOB))
 _MATCHES = pa.schema(dict(doc_id=LONG, source_id=LONG, at=INT, shift=INT, start=LONG, end=LONG))
 
 _SIDES = ("own", "other")
@@ -52,8 +53,8 @@ class PassageJoin:
         Their passage begins ``at`` a token, and ``shift`` tokens further on in the source. ``docs``
         has ``doc_id`` and ``stretches``, and is partitioned by ``shard``.
         """
-        tallies = tasks.per_group(docs, "shard", _tally, _TALLIES)
-        answers = tasks.per_group(tallies, "bucket", _totals, _ANSWERS)
+        tallies = tasks.per_group(docs, "shard", _tally, _TALLIES.schema)
+        answers = tasks.per_group(tallies, "bucket", _totals, _ANSWERS.schema)
         asking = tasks.per_cogroup(docs, answers, "shard", self._asking, _PASSAGES)
         asking = tasks.stored(asking, "asking-passages")
         asked = asking.groupBy(F.shiftright("key", 32).cast("int").alias("bucket"), "key").agg(
@@ -144,13 +145,14 @@ class _Stretches:
 
     def __init__(self, shard: pa.Table, answers: pa.Table, rule: PassageRule):
         self.keys, self.doc_ids, stretches = _tokens_of(shard)
-        self.standing = arrays.flat(stretches.field("standing"))
+        self.standing, sizes = blobs.contents(stretches.field("standing"), np.bool_)
+        answers = _ANSWERS.opened(answers)
         answer = pd.Index(arrays.flat(answers["keys"])).get_indexer(self.keys)
         self.counts = np.append(arrays.flat(answers["counts"]), 1)[answer]
         first_ids = np.append(arrays.flat(answers["first_ids"]), 0)[answer]
         self.first_ids = np.where(answer < 0, self.doc_ids, first_ids)
 
-        self._rule, sizes = rule, arrays.sizes_of(stretches.field("keys"))
+        self._rule = rule
         self._in_document = arrays.ranges(stretches.field("start").to_numpy(), sizes)
         self._starts = arrays.ranges(arrays.offsets_of(sizes)[:-1], sizes - rule.tokens + 1)
         # A token counts in the passages that begin after its last occurrence.
@@ -159,6 +161,9 @@ class _Stretches:
         again = np.flatnonzero(~arrays.run_starts(self.keys[order]))
         np.maximum.at(self._counts_from, order[again], order[again - 1] + 1)
         self._sizes = self._distinct(np.ones(len(self.keys), bool))
+        by_rarity = order[arrays.stable_order(self.counts[order])]
+        self._ranks = np.empty_like(by_rarity)
+        self._ranks[by_rarity] = np.cumsum(arrays.run_starts(self.keys[by_rarity]))
 
     def with_enough(self, usable: np.ndarray) -> np.ndarray:
         """The starts of the passages whose ``usable`` tokens could make them similar to another."""
@@ -173,10 +178,12 @@ class _Stretches:
         shared tokens on both sides of a standing one, or shares that one.
         """
         found, similarity = [], self._rule.similarity
+        steps, bits = np.arange(self._rule.tokens), self._rule.tokens.bit_length()
         for some in portions(starts):
-            in_order = some[:, None] + np.arange(self._rule.tokens)
-            places = some[:, None] + np.lexsort([self.keys[in_order], self.counts[in_order]])
-            counted = usable[places] & (np.diff(self.keys[places], prepend=-1) != 0)
+            in_order = some[:, None] + steps
+            ranked = np.sort(self._ranks[in_order] << bits | steps)
+            places = some[:, None] + (ranked & (1 << bits) - 1)
+            counted = usable[places] & (self._counts_from[places] <= some[:, None])
             left, size = counted[:, ::-1].cumsum(axis=1)[:, ::-1], self._sizes[some]
             if must_add:
                 standing = self.standing[in_order]
@@ -196,10 +203,8 @@ class _Stretches:
             start, place, size, limit = some.T
             places, key = start[:, None] + np.arange(width), place[:, None]
             if without_rarer:
-                surplus = self.counts[places] - self.counts[key]
-                rarer = np.where(surplus == 0, self.keys[places] < self.keys[key], surplus < 0)
-                places = np.where(rarer, key, places)
-            lists = arrays.lists(np.arange(len(start) + 1) * width, tokens[places.ravel()])
+                places = np.where(self._ranks[places] < self._ranks[key], key, places)
+            lists = blobs.of(np.arange(len(start) + 1) * width, tokens[places.ravel()])
             where = {"doc_id": self.doc_ids[start], "start": self._in_document[start]}
             what = {"key": self.keys[place], "size": size, "limit": limit, "tokens": lists}
             tables.append(table_of(_PASSAGES, **where, **what))
@@ -215,8 +220,8 @@ def _tokens_of(shard: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.StructArray]
     """The key and the document of each token, and the stretches that hold them."""
     stretches = pc.list_flatten(shard["stretches"].combine_chunks())
     doc_ids = shard["doc_id"].to_numpy().repeat(arrays.sizes_of(shard["stretches"]))
-    keys = stretches.field("keys")
-    return arrays.flat(keys), doc_ids.repeat(arrays.sizes_of(keys)), stretches
+    keys, sizes = blobs.contents(stretches.field("keys"), np.int64)
+    return keys, doc_ids.repeat(sizes), stretches
 
 
 def _tally(shard: pa.Table) -> pa.Table:
@@ -225,11 +230,12 @@ def _tally(shard: pa.Table) -> pa.Table:
     leads = np.flatnonzero(arrays.run_starts(keys[order]))
     first_ids, counts = np.minimum.reduceat(doc_ids[order], leads), np.diff(leads, append=len(keys))
     notes = shards.notes_from(shard, keys[order[leads]], first_ids=first_ids, counts=counts)
-    return table_of(_TALLIES, **notes)
+    return _TALLIES.table(**notes)
 
 
 def _totals(tallies: pa.Table) -> pa.Table:
     """Tell each shard the count and the first document of its tokens that occur more than once."""
+    tallies = _TALLIES.opened(tallies)
     keys = shards.received_keys(tallies)
     order = arrays.stable_order(keys)
     leads = arrays.run_starts(keys[order])
@@ -244,11 +250,12 @@ def _totals(tallies: pa.Table) -> pa.Table:
         first_ids=first_ids[told],
         counts=counts[told].clip(max=np.iinfo(np.int32).max),
     )
-    return table_of(_ANSWERS, **answers)
+    return _ANSWERS.table(**answers)
 
 
 def _wanted_from(tallies: pa.Table, asked: pa.Table) -> pa.Table:
     """Pass each token that is asked for on to all shards that have it."""
+    tallies = _TALLIES.opened(tallies)
     keys = shards.received_keys(tallies)
     request = pd.Index(asked["key"].to_numpy()).get_indexer(keys)
     told = np.flatnonzero(request >= 0)
@@ -287,7 +294,7 @@ def _tiles(own: DataFrame, other: DataFrame) -> DataFrame:
 
 def _fields(passages: pa.StructArray, rule: PassageRule) -> dict[str, np.ndarray]:
     fields = {field.name: values for field, values in zip(passages.type, passages.flatten())}
-    tokens = arrays.flat(fields.pop("tokens")).reshape(-1, rule.tokens)
+    tokens = blobs.contents(fields.pop("tokens"), np.int32)[0].reshape(-1, rule.tokens)
     return {name: values.to_numpy() for name, values in fields.items()} | {"tokens": tokens}
 
 

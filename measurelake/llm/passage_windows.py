@@ -4,7 +4,7 @@ This is the work inside one task of :mod:`measurelake.llm.passages`, which descr
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,6 @@ from measurelake.llm.shards import Sharding
 from measurelake.llm.texts import Texts, Words
 
 _SCRAMBLE, _LOW_HALF = 0x9E3779B1, 0xFFFFFFFF
-_UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 32)
 
 
 @dataclass(frozen=True)
@@ -56,31 +55,60 @@ class PassageRule:
 
 
 class CartesianTrees:
-    """Grows the trees of consecutive texts together, a level at a time.
+    """Grows the upper parts of the trees of consecutive texts together.
+
+    A node's stretch lies between the nearest lesser tokens on either side, which are its ancestors.
+    So wide nodes are bounded by wide nodes, and the many tokens below them need not be linked.
 
     Equal tokens are ranked by a scrambled position, which keeps a repetitive text's tree shallow.
     """
 
     def __init__(self, offsets: np.ndarray):
-        places = arrays.ranges(np.zeros(len(offsets) - 1, np.int64), np.diff(offsets))
-        self._offsets, self._ties = offsets, places.view(np.uint64) * _SCRAMBLE & _LOW_HALF
-        self._ranks = np.zeros(len(places) + 1, np.uint64)
+        self._offsets = offsets
 
     def compact_windows(self, hashes: np.ndarray, width: int) -> np.ndarray:
         """``(left, centre, right)`` of the nodes whose stretch has at least ``width`` tokens."""
-        np.bitwise_and(hashes, _LOW_HALF << 32, out=self._ranks[:-1])
-        self._ranks[:-1] |= self._ties
-        nodes = [np.empty((3, 0), np.int64)]
-        origin, bounds = self._offsets[:-1], self._offsets.repeat(2)[1:-1].reshape(-1, 2)
-        while (wide := np.flatnonzero(bounds[:, 1] - bounds[:, 0] >= width)).size:
-            origin, bounds = origin[wide], bounds.take(wide, axis=0)
-            left, right = bounds.T
-            least = np.minimum.reduceat(self._ranks[: right[-1] + 1], bounds.ravel())[::2]
-            centre = origin + (least * _UNSCRAMBLE & _LOW_HALF).view(np.int64)
-            nodes.append(np.array([left, centre, right]))
-            bounds = np.array([left, centre, centre + 1, right]).T.reshape(-1, 2)
-            origin = origin.repeat(2)
-        return np.concatenate(nodes, axis=1)
+        return self.under_each([hashes], width)[1]
+
+    def under_each(self, orders: Iterable[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The least hashes and the compact windows under several hashes of the same tokens."""
+        found = []
+        for hashes in orders:
+            centre = _least_of_some_run((hashes >> 32).astype(np.uint32), width)
+            found.append((centre, hashes[centre], np.diff(np.searchsorted(centre, self._offsets))))
+        centre, least, counts = map(np.concatenate, zip(*found))
+        start, end = np.tile([self._offsets[:-1], self._offsets[1:]], len(found))
+        ties = (centre - start.repeat(counts)).view(np.uint64) * _SCRAMBLE & _LOW_HALF
+
+        # Both ends of each tree get a slot that no token is less than.
+        bounds = arrays.offsets_of(counts + 2)
+        slots = arrays.ranges(bounds[:-1] + 1, counts)
+        ranks, places = np.zeros(bounds[-1], np.uint64), np.empty(bounds[-1], np.int64)
+        ranks[slots] = least & _LOW_HALF << 32 | ties
+        places[bounds[:-1]], places[slots], places[bounds[1:] - 1] = start - 1, centre, end
+        before, after = (places[_nearest_lesser(ranks, slots, side)] for side in (-1, 1))
+        wide = np.flatnonzero(after - before > width)
+        return least[wide], np.array([before[wide] + 1, centre[wide], after[wide]])
+
+
+def _least_of_some_run(values: np.ndarray, width: int) -> np.ndarray:
+    """The places whose value is the least, or one of the least, of ``width`` consecutive ones."""
+    if len(values) < width:
+        return np.empty(0, np.int64)
+    margin = np.zeros(width - 1, values.dtype)
+    least = np.concatenate([margin, arrays.sliding(np.minimum, values, width), margin])
+    return np.flatnonzero(arrays.sliding(np.maximum, least, width) == values)
+
+
+def _nearest_lesser(ranks: np.ndarray, slots: np.ndarray, side: int) -> np.ndarray:
+    """For each slot, the next one to a ``side`` whose rank is not greater.
+
+    A slot that points to a greater one takes over that one's pointer, and so skips its subtree.
+    """
+    nearest, open_ = np.arange(side, len(ranks) + side), slots
+    while (open_ := open_.compress(ranks[nearest[open_]] > ranks[open_])).size:
+        nearest[open_] = nearest[nearest[open_]]
+    return nearest[slots]
 
 
 class Windows:
@@ -186,7 +214,7 @@ class Windows:
         return np.array([first, end - rule.words + 1])[:, end - first >= rule.words]
 
     def _trees(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The least hashes and the nodes of each tree."""
+        """The least hashes and the nodes of the anchors' tree, and then of all the others."""
         rule, sizes = self._rule, self._sizes
         sizes = np.where(sizes < rule.tokens, 0, sizes + rule.shingle_words - rule.anchor_words)
         places = arrays.ranges(self._offsets[:-1], sizes)
@@ -194,11 +222,8 @@ class Windows:
         trees = CartesianTrees(arrays.offsets_of(sizes))
         nodes = trees.compact_windows(hashes, rule.anchor_choices)
         yield hashes[nodes[1]], nodes + (places[nodes[1]] - nodes[1])
-        trees = CartesianTrees(self._offsets)
-        for factor in arrays.odd_multipliers(rule.hashes):
-            hashes = self._tokens * factor
-            nodes = trees.compact_windows(hashes, rule.tokens)
-            yield hashes[nodes[1]], nodes
+        orders = (self._tokens * factor for factor in arrays.odd_multipliers(rule.hashes))
+        yield CartesianTrees(self._offsets).under_each(orders, rule.tokens)
 
     def _phrases(self, places: np.ndarray, words: int) -> np.ndarray:
         """A hash of so many ``words`` from each place on, made of the shingles that tile them."""

@@ -1,12 +1,13 @@
 """A block of texts inside a task: its bytes, its words and its word shingles."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 from measurelake.llm import arrays
+from measurelake.llm.word_hashes import hashes_of
 
 
 def _folding(is_letter) -> bytes:
@@ -62,13 +63,14 @@ class Texts:
 class Words:
     """The words of a block, with A-Z in lower case. Text ``i`` has ``offsets[i]:offsets[i + 1]``.
 
-    ``starts`` are byte positions in the block, and ``ids`` point into ``vocabulary``.
+    ``starts`` and ``ends`` are byte positions in the block. ``ids`` point into ``vocabulary``,
+    which is built only if it is asked for.
     """
 
+    folded: bytes
     starts: np.ndarray
+    ends: np.ndarray
     offsets: np.ndarray
-    ids: np.ndarray
-    vocabulary: pa.BinaryArray
 
     @classmethod
     def of(cls, texts: Texts, folding: bytes = BETWEEN_SPACES) -> "Words":
@@ -78,11 +80,22 @@ class Words:
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[texts.offsets] = False
         starts = np.flatnonzero(inside & ~joined[:-1])
-        sizes = np.flatnonzero(inside & ~joined[1:]) + 1 - starts
-        letters = np.frombuffer(folded.translate(None, b"\0"), np.uint8)
-        coded = Texts(letters, arrays.offsets_of(sizes)).to_arrow().dictionary_encode()
-        offsets = np.searchsorted(starts, texts.offsets)
-        return cls(starts, offsets, coded.indices.to_numpy(), coded.dictionary)
+        ends = np.flatnonzero(inside & ~joined[1:]) + 1
+        return cls(folded, starts, ends, np.searchsorted(starts, texts.offsets))
+
+    @cached_property
+    def _coded(self) -> pa.DictionaryArray:
+        bounds = np.append(0, np.column_stack([self.starts, self.ends]))
+        with_gaps = Texts(np.frombuffer(self.folded, np.uint8), bounds).to_arrow()
+        return with_gaps.take(np.arange(1, len(with_gaps), 2)).dictionary_encode()
+
+    @property
+    def ids(self) -> np.ndarray:
+        return self._coded.indices.to_numpy()
+
+    @property
+    def vocabulary(self) -> pa.BinaryArray:
+        return self._coded.dictionary
 
     @property
     def counts(self) -> np.ndarray:
@@ -93,14 +106,21 @@ class Words:
 
         A text of fewer words, but not none, is one shingle.
         """
-        distinct = self.vocabulary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        counts = self.counts
+        hashes, counts = hashes_of(self.folded, self.starts, self.ends), self.counts
         spaced_starts = self.offsets[:-1] + length * np.arange(len(counts))
-        spaced = np.zeros(len(self.ids) + length * (len(counts) + 1), np.uint64)
-        spaced[arrays.ranges(spaced_starts, counts)] = hashes[self.ids]
+        spaced = np.zeros(len(self.starts) + length * (len(counts) + 1), np.uint64)
+        spaced[arrays.ranges(spaced_starts, counts)] = hashes
         total = np.zeros(len(spaced) - length, np.uint64)
         for place, factor in enumerate(arrays.odd_multipliers(length)):
             total += spaced[place : place - length] * factor
         sizes = np.maximum(counts - length + 1, counts > 0)
         return arrays.mix(total[arrays.ranges(spaced_starts, sizes)]), arrays.offsets_of(sizes)
+
+    def shingles_at(
+        self, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int
+    ) -> np.ndarray:
+        """Some ranges of the texts' shingles, one after the other. Only their words are hashed."""
+        counts = np.where(sizes > 0, sizes + length - 1, 0)
+        words = arrays.ranges(self.offsets[rows] + starts, counts)
+        parts = Words(self.folded, self.starts[words], self.ends[words], arrays.offsets_of(counts))
+        return parts.shingles(length)[0]

@@ -3,15 +3,24 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from operator import or_
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
 from measurelake.llm import arrays
-from measurelake.llm.passage_windows import CartesianTrees, PassageRule
-from measurelake.llm.passages import near_duplicate_passages, remove_repeated_passages
+from measurelake.llm.passage_join import are_similar
+from measurelake.llm.passage_windows import CartesianTrees, PassageRule, Windows
+from measurelake.llm.passages import (
+    _similar_stretches,
+    near_duplicate_passages,
+    remove_repeated_passages,
+)
+from measurelake.llm.shards import Sharding
 from measurelake.operators.lookups import salted_join
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -103,6 +112,52 @@ def test_compact_windows_give_every_passage_its_least_token_once():
                 assert hashes[centre] == hashes[start:end].min()
 
 
+@pytest.mark.parametrize("distinct", [1, 3, 1000])
+@pytest.mark.parametrize("width", [1, 10, 46, 500])
+def test_compact_windows_are_the_wide_nodes_of_a_tree(distinct, width):
+    hashes = arrays.mix(np.random.default_rng(width).integers(distinct, size=400) + 1)
+    offsets = np.array([0, 0, 150, 150, 155, 201, 400, 400])
+    windows = CartesianTrees(offsets).compact_windows(hashes, width).T
+    centres = {(left, right): centre for left, centre, right in windows}
+    assert len(centres) == len(windows)
+    stretches = list(pairwise(offsets))
+    while stretches:
+        left, right = stretches.pop()
+        if right - left >= width:
+            centre = centres.pop((left, right))
+            assert hashes[centre] == hashes[left:right].min()
+            stretches += [(left, centre), (centre + 1, right)]
+    assert not centres
+
+
+def test_windows_cost_no_call_for_each_ordinary_word(monkeypatch):
+    hashed = Mock(wraps=xxhash.xxh3_64_intdigest)
+    monkeypatch.setattr(xxhash, "xxh3_64_intdigest", hashed)
+    block = pa.table({"doc_id": [1], "text": [f"{prose(1, 2000)} {'long' * 20}"]})
+    assert Windows(block, PassageRule(), Sharding(1)).key.size
+    assert hashed.call_count == 1
+
+
+@pytest.mark.parametrize("distinct", [5, 300, 2**31])
+def test_aligned_passages_are_sorted_only_if_a_token_recurs(monkeypatch, distinct):
+    compared = Mock(wraps=are_similar)
+    monkeypatch.setattr("measurelake.llm.passages.are_similar", compared)
+    rule, draw = PassageRule(), np.random.default_rng(distinct)
+    own, edits = draw.integers(-distinct, distinct, (2, 3000), np.int32)
+    other = np.where(draw.random(len(own)) < 0.1, edits, own)
+    expected, recurring = set(), 0
+    for start in range(len(own) - rule.tokens + 1):
+        ours, theirs = (side[start : start + rule.tokens] for side in (own, other))
+        union = {*ours, *theirs}
+        recurring += len(union) < rule.tokens + np.count_nonzero(ours != theirs)
+        if len({*ours} & {*theirs}) / len(union) >= rule.similarity:
+            shared = start + np.flatnonzero(np.isin(ours, theirs))
+            expected.update(range(shared[0], shared[-1] + 1))
+    first, last = _similar_stretches(own, other, np.array([len(own)]), rule)
+    assert set(arrays.ranges(first, last - first + 1)) == expected
+    assert sum(len(call.args[0]) for call in compared.call_args_list) <= recurring
+
+
 def test_exact_and_near_repeats_go_and_all_else_stays(spark):
     passage, long_passage = prose(1, 55), prose(2, 300)
     texts = {

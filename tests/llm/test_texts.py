@@ -1,13 +1,17 @@
+import random
 import re
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from measurelake.llm import arrays, expressions
+from measurelake.llm.blobs import BLOB, Layout
 from measurelake.llm.texts import LETTERS_AND_DIGITS, Texts, Words
+from measurelake.llm.word_hashes import hashes_of
 
 any_texts = st.lists(st.none() | st.text("aB1 ,\né", max_size=12), max_size=6)
 quickly = settings(deadline=None, database=None)
@@ -31,6 +35,31 @@ def test_shingles_are_equal_exactly_where_their_words_are(texts):
     assert len(set(runs)) == len(set(hashes)) == len(set(zip(runs, hashes)))
 
 
+def test_hashes_are_those_of_the_library_at_every_length():
+    data = random.Random(0).randbytes(400)
+    starts = np.arange(300).repeat(70)
+    ends = starts + np.tile(np.arange(1, 71), 300)
+    expected = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(starts, ends)]
+    assert hashes_of(data, starts, ends).tolist() == expected
+
+
+def test_ranges_of_shingles_are_those_of_the_whole_texts():
+    words = Words.of(Texts.of(pa.array(["a b c d e f", None, " G h\ni é j "])))
+    hashes, offsets = words.shingles(2)
+    rows, starts, sizes = np.array([(2, 1, 3), (0, 0, 4), (1, 7, 0), (0, 2, 3), (2, 0, 1)]).T
+    expected = hashes[arrays.ranges(offsets[rows] + starts, sizes)]
+    assert words.shingles_at(rows, starts, sizes, 2).tolist() == expected.tolist()
+
+
+def test_lists_come_back_from_their_blobs():
+    lists = pa.table(dict(n=[1, 2, 3], keys=[[-(2**62), 5], [], [7]], flags=[[], [True], [False]]))
+    layout = Layout(lists.schema)
+    sent = layout.table(**lists.to_pydict())
+    assert sent.schema.types == [pa.int64(), BLOB, BLOB]
+    for rows in (slice(None), slice(1, None), slice(0)):
+        assert layout.opened(sent[rows]) == lists[rows]
+
+
 @quickly
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 20), st.integers(1, 5))))
 def test_merged_spans_cover_the_same_places_without_touching(spans):
