@@ -1,38 +1,46 @@
 """Burrows-Wheeler transforms of string collections: building them, and merging them.
 
 The merge is the interleave refinement of Holt and McMillan ("Merging of multi-string BWTs with
-applications", 2014), stopped at a given depth and taken several symbols at a time.
+applications", 2014), stopped at a given depth and taken several symbols at a time. As in Egidi and
+Manzini ("Lightweight BWT and LCP merging via the Gap algorithm", 2017), a pass skips the blocks
+that it cannot change, and a common prefix is known from the pass that splits its block.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 
 from measurelake.llm import arrays
 from measurelake.llm.texts import Texts
 
-_ALPHABET = 256
 _SYMBOLS_PER_PASS = 5
+_ROWS_IN_CACHE = 32 * 1024
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """The suffix array of non-negative symbols, of which the last occurs nowhere else.
+    """The suffix array of non-negative symbols, of which the last occurs nowhere else."""
+    symbols = symbols.astype(np.int64)
+    pairs = symbols * (int(symbols.max(initial=0)) + 1) + np.roll(symbols, -1)
+    order = arrays.stable_order(pairs)
+    return _untied(order, arrays.run_starts(pairs[order]), 2)
+
+
+def _untied(order: np.ndarray, leads: np.ndarray, step: int) -> np.ndarray:
+    """Finish an order that is right for ``step`` symbols, where ``leads`` starts each run of ties.
 
     Each step doubles the sorted prefix of those suffixes that are still tied.
     """
-    rank = symbols.astype(np.int64)
-    order, tied, step = np.arange(len(rank)), np.arange(len(rank)), 1
-    base = max(len(rank), int(rank.max(initial=0)) + 1)
-    classes = rank
-    while tied.size:
-        suffixes = order[tied]
-        keys = classes * base + rank.take(suffixes + step, mode="clip")
+    rank = np.empty(len(order), np.min_scalar_type(-len(order)))
+    suffixes, tied = order, np.arange(len(order))
+    while (still_tied := np.flatnonzero(~(leads & np.roll(leads, -1)))).size:
+        rank[suffixes] = classes = np.maximum.accumulate(tied * leads)
+        tied, suffixes = tied[still_tied], suffixes[still_tied]
+        keys = classes[still_tied] * len(rank) + rank[step:][suffixes]
         by_key = arrays.stable_order(keys)
-        suffixes, leads = suffixes[by_key], arrays.run_starts(keys[by_key])
+        suffixes, leads, step = suffixes[by_key], arrays.run_starts(keys[by_key]), step * 2
         order[tied] = suffixes
-        rank[suffixes] = np.maximum.accumulate(tied * leads)
-        still_tied = np.flatnonzero(~(leads & np.roll(leads, -1)))
-        tied, classes, step = tied[still_tied], np.cumsum(leads[still_tied]), step * 2
     return order
 
 
@@ -52,13 +60,20 @@ class Transforms:
     def of(cls, strings: Texts, counts: np.ndarray) -> "Transforms":
         symbols = np.insert(strings.data + np.uint8(1), strings.offsets[1:], 0)
         firsts = arrays.offsets_of(counts)
-        # Ranks put each collection after the one before, and its distinct ends before its letters.
-        collection, string = arrays.owners(counts), np.arange(len(strings))
-        letters_from = collection * _ALPHABET + firsts[1:][collection]
-        ranks = letters_from.repeat(strings.sizes + 1) + symbols
-        ranks[strings.offsets[1:] + string] = collection * _ALPHABET + string
-        transformed = Texts(symbols[suffix_order(ranks) - 1], strings.offsets[firsts] + firsts)
-        return cls(transformed, counts, strings.sizes)
+        offsets = strings.offsets[firsts] + firsts
+        # The first sort is by collection and several symbols, of which none follows a string's end.
+        keys, letters = np.zeros(len(symbols), np.int64), np.ones_like(symbols)
+        for place in range(_SYMBOLS_PER_PASS):
+            letters = np.roll(symbols, -place) * (letters != 0)
+            keys <<= 8
+            keys |= letters
+        order = arrays.stable_order(keys)
+        order = order[np.argsort(_collections(offsets)[order], kind="stable")]
+        keys = keys[order]
+        # Equal suffixes that have reached their end stay in the order of their strings.
+        leads = arrays.run_starts(keys) | (keys.astype(np.uint8) == 0)
+        transformed = symbols[_untied(order, leads, _SYMBOLS_PER_PASS) - 1]
+        return cls(Texts(transformed, offsets), counts, strings.sizes)
 
     def merged(self, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Interleave the suffixes of at least ``depth`` bytes by their first ``depth`` bytes.
@@ -66,52 +81,100 @@ class Transforms:
         Returns their strings and starts in merged order, and the length of the prefix, up to
         ``depth``, that each has in common with the one before it.
 
-        The interleave starts with one transform after the other. A pass reads the symbols before
-        each row from that row's own transform, deals the rows out by them without changing their
-        order otherwise, and moves each to the suffix that starts with those symbols. That makes the
-        order right for so many more bytes, and the texts are never rebuilt.
+        The interleave starts as one block, with one transform after the other. Each pass splits the
+        blocks by the next symbols of their rows, without changing their order otherwise. That makes
+        the order right for so many more bytes. Every row reads its symbols from its own transform,
+        by the last-to-first mapping.
         """
-        last_to_first = self._last_to_first()
-        first_rows, strings, starts = self._rows_from(depth, last_to_first)
         sizes = np.diff([*range(0, depth, _SYMBOLS_PER_PASS), depth]).tolist()
+        counts = np.maximum(self.lengths - depth + 1, 0)
+        suffixes, firsts = np.empty(counts.sum(), np.int64), arrays.offsets_of(counts)
+        ahead = np.empty((len(sizes), len(suffixes)), np.int64)
+        for strings, some in self._portions():
+            own = slice(firsts[strings.start], firsts[strings.stop])
+            suffixes[own] = own.start + some._read(counts[strings], sizes, ahead[:, own])
+
+        interleave, common = np.arange(len(suffixes)), np.full(len(suffixes), depth, np.int32)
+        common[:1] = 0
+        for reached, symbols in zip(accumulate(sizes), ahead):
+            symbols, tied = symbols[interleave], common == depth
+            places, sources = _moves_within_blocks(symbols, tied)
+            interleave[places], symbols[places] = interleave[sources], symbols[sources]
+            splits = np.flatnonzero(tied & arrays.run_starts(symbols))
+            differing_bits = np.frexp(symbols[splits] ^ symbols[splits - 1])[1]
+            common[splits] = reached - (differing_bits + 7 >> 3)
+        suffixes = suffixes[interleave]
+        strings = arrays.owners(counts)[suffixes]
+        return strings, suffixes - firsts[strings], common
+
+    def _portions(self) -> Iterator[tuple[slice, "Transforms"]]:
+        """A few transforms at a time, so that jumps between their rows stay in the cache."""
+        offsets, firsts = self.symbols.offsets, arrays.offsets_of(self.counts)
+        cuts = np.flatnonzero(arrays.run_starts(offsets[:-1] // _ROWS_IN_CACHE))
+        for first, end in pairwise([*cuts, len(self.counts)]):
+            strings, bounds = slice(firsts[first], firsts[end]), offsets[first : end + 1]
+            symbols = Texts(self.symbols.data[bounds[0] : bounds[-1]], bounds - bounds[0])
+            yield strings, Transforms(symbols, self.counts[first:end], self.lengths[strings])
+
+    def _read(self, counts: np.ndarray, sizes: list[int], ahead: np.ndarray) -> np.ndarray:
+        """Put into ``ahead`` each pass's symbols for the first ``counts`` suffixes of each string.
+
+        Returns the number of the suffix in each column, counted string by string.
+        """
+        last_to_first = self._last_to_first()
         strides = {size: self._stride(size, last_to_first) for size in set(sizes)}
-
-        rows, interleave = first_rows, np.arange(len(first_rows))
-        for size in sizes:
-            before, longer = strides[size]
-            dealt = arrays.stable_order(before.take(rows))
-            rows, interleave = longer.take(rows.take(dealt)), interleave.take(dealt)
-
-        # Neighbours take the same steps once more. Each mismatch starts their common prefix anew.
-        rows, common = first_rows[interleave], np.zeros(len(rows), np.int32)
-        for size in sizes:
+        rows, suffixes = self._last_rows(counts, last_to_first)
+        for size, symbols in zip(sizes[::-1], ahead[::-1]):
             before, longer = strides[size]
-            symbols, rows = before.take(rows), longer.take(rows)
-            differing_bits = np.frexp(symbols[1:] ^ symbols[:-1])[1]
-            common[1:] = common[1:] * (differing_bits == 0) + size - (differing_bits + 7 >> 3)
-        return strings[interleave], starts[interleave] - depth, common
+            symbols[:], rows = before[rows], longer[rows]
+        return suffixes
 
     def _stride(self, size: int, last_to_first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each row, the ``size`` symbols before it as one number, and the row they lead to."""
-        before, rows = self.symbols.data.astype("<i8"), last_to_first
-        for place in range(1, size):
-            before.view(np.uint8)[place::8] = self.symbols.data.take(rows)
-            rows = last_to_first.take(rows)
+        if size == 1:
+            return self.symbols.data.astype(np.int64), last_to_first
+        before, rows = self._stride(size // 2, last_to_first)
+        before, rows = before[rows] << 8 * (size // 2) | before, rows[rows]
+        if size % 2:
+            return before[last_to_first] << 8 | self.symbols.data, rows[last_to_first]
         return before, rows
 
     def _last_to_first(self) -> np.ndarray:
         """For each row, the row of its own transform whose suffix is one symbol longer."""
-        keys = arrays.owners(self.symbols.sizes) * _ALPHABET + self.symbols.data
-        longer = np.empty(len(keys), np.int64)
-        longer[arrays.stable_order(keys)] = np.arange(len(keys))
+        order = np.lexsort((self.symbols.data, _collections(self.symbols.offsets)))
+        longer = np.empty_like(order)
+        longer[order] = np.arange(len(order))
         return longer
 
-    def _rows_from(self, depth: int, longer: np.ndarray) -> np.ndarray:
-        """Row, string and start of every suffix that has ``depth`` or more bytes before it."""
-        ends = arrays.ranges(self.symbols.offsets[:-1], self.counts)
-        walk = np.stack([ends, np.arange(len(ends)), self.lengths])
-        found = [walk[:, :0]]
-        while (walk := walk.compress(walk[2] >= depth, axis=1)).size:
-            found.append(walk)
-            walk = np.stack([longer[walk[0]], walk[1], walk[2] - 1])
-        return np.concatenate(found, axis=1)
+    def _last_rows(self, counts: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the last ``counts`` suffixes of each string, and the number of each."""
+        longest_first = np.argsort(-counts)
+        rows = arrays.ranges(self.symbols.offsets[:-1], self.counts)[longest_first]
+        lasts, numbers = np.cumsum(counts)[longest_first] - 1, np.full(len(longer), -1)
+        for step, left in enumerate(len(counts) - np.cumsum(np.bincount(counts))[:-1]):
+            rows = rows[:left]
+            numbers[rows], rows = lasts[:left] - step, longer[rows]
+        rows = np.flatnonzero(numbers >= 0)
+        return rows, numbers[rows]
+
+
+def _collections(offsets: np.ndarray) -> np.ndarray:
+    """The collection of each row, in few bytes: one or two are sorted in linear time."""
+    numbers = np.arange(len(offsets) - 1, dtype=np.min_scalar_type(len(offsets)))
+    return numbers.repeat(np.diff(offsets))
+
+
+def _moves_within_blocks(symbols: np.ndarray, tied: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in blocks whose symbols are out of order, and where each gets its row from.
+
+    A row that is ``tied`` is in one block with the row before it.
+    """
+    bounds = np.append(np.flatnonzero(~tied), len(tied))
+    blocks = arrays.owner_at(bounds, np.flatnonzero(tied[1:] & (symbols[1:] < symbols[:-1])))
+    blocks = blocks[arrays.run_starts(blocks)]
+    sizes = bounds[blocks + 1] - bounds[blocks]
+    places = arrays.ranges(bounds[blocks], sizes)
+    order = arrays.stable_order(symbols[places])
+    if len(blocks) > 1:
+        order = order[arrays.stable_order(arrays.owners(sizes)[order])]
+    return places, places[order]

@@ -158,11 +158,12 @@ class _Search:
         for first, last in pairwise([*group_starts[arrays.run_starts(portion)], None]):
             groups, starts, lengths = fragments[:, first:last]
             row = arrays.owner_at(texts.offsets, starts)
-            kind = texts.excerpts(starts, lengths).to_arrow().dictionary_encode().indices.to_numpy()
+            strings = texts.excerpts(starts, lengths).to_arrow()
+            kind = strings.dictionary_encode().indices.to_numpy()
             earliest = row == row[np.unique(kind, return_index=True)[1]][kind]
             settled[first:last] = ~earliest
             open_ = packed(groups[earliest], starts[earliest], lengths[earliest])
-            strings = texts.excerpts(starts[earliest], lengths[earliest])
+            strings = Texts.of(strings.filter(earliest))
             symbols = Transforms.of(strings, arrays.sizes_of(open_["lengths"])).symbols
             parts.append(table_of(_TRANSFORMS, **open_, symbols=symbols.to_arrow()))
 
@@ -241,10 +242,7 @@ def _anchor_changes(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarra
         words = arrays.mix(_machine_words(data[origin : origin + _BYTES_IN_CACHE + width - 1]))
         count = len(words) - (lanes - 1) * _WORD_BYTES
         least = sum(words[lane * _WORD_BYTES :][:count] * factors[lane] for lane in range(lanes))
-        covered = 1
-        while covered < choices:
-            step = min(covered, choices - covered)
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        least = arrays.sliding(np.minimum, least, choices)
         changes = np.flatnonzero(arrays.run_starts(least))
         starts.append(origin + changes)
         anchors.append(least[changes])

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from measurelake.llm import tasks
+from measurelake.llm import arrays, tasks
 from measurelake.llm.bwt import Transforms, suffix_order
 from measurelake.llm.repeats import remove_repeated_bytes, repeated_substrings
 from measurelake.llm.shards import Sharding
@@ -61,6 +62,20 @@ def test_merging_transforms_sorts_suffixes_and_finds_common_prefixes(collections
     assert common.tolist() == [len(os.path.commonprefix(pair)) for pair in neighbours]
 
 
+@pytest.mark.parametrize("collections", [3, 300])
+def test_suffixes_that_are_in_order_are_not_sorted_again(monkeypatch, collections):
+    strings = [prose(seed, 15) for seed in range(100)] * 3
+    counts = np.full(collections, len(strings) // collections)
+    transforms = Transforms.of(Texts.of(pa.array(strings)), counts)
+    sorts = Mock(wraps=arrays.stable_order)
+    monkeypatch.setattr(arrays, "stable_order", sorts)
+    string, start, _ = transforms.merged(50)
+    data = [one.encode() for one in strings]
+    windows = sorted(one[at : at + 50] for one in data for at in range(len(one) - 49))
+    assert [data[i][at : at + 50] for i, at in zip(string, start)] == windows
+    assert sum(len(call.args[0]) for call in sorts.call_args_list) < 4 * len(windows)
+
+
 @pytest.mark.parametrize(("width", "shard_bytes", "crowd"), [(50, 2000, 10_000), (9, 10**6, 3)])
 def test_overlapping_repeats_match_brute_force(spark, width, shard_bytes, crowd):
     draw, source = random.Random(0), prose(0, 150)
